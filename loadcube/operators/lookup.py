@@ -12,12 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.functions.columns import named, tuple_hash
+from loadcube.functions.columns import tuple_hash
 from loadcube.functions.parsing import year_number
 from loadcube.model import Chain
 from loadcube.operators.frames import scale, sum_by
 from loadcube.operators.layout import pivot_dimension
 from loadcube.operators.mapping import follow_all
+from loadcube.operators.summation import WEIGHT, sum_relabelled
 from loadcube.workspace import stage
 
 FACTOR = "scaling_factor"
@@ -78,19 +79,22 @@ def apply_scaling_factor(
     """Sum the series, each times its lookup rows' factors, per combination of `keys`.
 
     The keys may come from either table. Factors that feed the same group are added first, so a
-    profile that a million lookup rows share is read once per group and not once per row.
+    profile that a million lookup rows share is read once per group and not once per row. The
+    series are reduced before the join too, unless they keep every hour and hardly fan out.
     """
-    series_keys = [key for key in keys if key not in lookup.columns]
-    lookup_keys = [key for key in keys if key in lookup.columns and key != "id"]
-    weighed = lookup.where(F.col("id").isNotNull()).withColumn(FACTOR, scaling_factor(lookup))
-    factors = stage(sum_by(weighed, ["id", *lookup_keys], [FACTOR]))
-
-    series = series.select("id", *series_keys, *map(named, values))
-    if "ts" not in series_keys or _widely_shared(factors):
-        series = sum_by(series, ["id", *series_keys], values)
-    if not series_keys:
-        series = stage(series)
-    return sum_by(scale(series.join(factors, "id"), F.col(FACTOR), values), keys, values)
+    series_keys = ["id", *[key for key in keys if key not in lookup.columns]]
+    factors = series_factors(lookup, [key for key in keys if key not in series_keys])
+    if series_keys == ["id"]:
+        series = stage(sum_by(series, series_keys, values))
+    elif "ts" not in series_keys or _widely_shared(factors):
+        return sum_relabelled(series, series_keys, lambda df: df.join(factors, "id"), keys, values)
+    return sum_by(scale(series.join(factors, "id"), F.col(WEIGHT), values), keys, values)
+
+
+def series_factors(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `WEIGHT` with which each series `id` feeds each combination of the lookup's `keys`."""
+    weighed = lookup.where(F.isnotnull("id")).withColumn(WEIGHT, scaling_factor(lookup))
+    return stage(sum_by(weighed, ["id", *keys], [WEIGHT]))
 
 
 def _widely_shared(factors: DataFrame) -> bool:

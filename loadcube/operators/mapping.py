@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loadcube.model import Chain, MappingType
 from loadcube.operators.frames import scale, sum_by
+from loadcube.operators.summation import WEIGHT, sum_relabelled
 from loadcube.workspace import stage
 
 
@@ -59,9 +60,20 @@ def map_to_project(
     mappings: Mapping[str, Chain],
     keys: Sequence[str],
     values: Sequence[str] = ("value",),
+    tallies: Sequence[str] = (),
 ) -> DataFrame:
-    """Map several dimensions at once and sum per combination of `keys`, in a single shuffle."""
-    return sum_by(follow_all(df, mappings, values), keys, values)
+    """Map several dimensions of large facts at once, and sum per combination of `keys`.
+
+    `tallies` are summed over the mapped rows too, but without the weights.
+    """
+    if not any(mappings.values()):
+        return sum_by(df, keys, [*values, *tallies])
+
+    def relabel(reduced: DataFrame) -> DataFrame:
+        return follow_all(reduced.withColumn(WEIGHT, F.lit(1.0)), mappings, [WEIGHT])
+
+    own_keys = list(dict.fromkeys([*keys, *mappings]))
+    return sum_relabelled(df, own_keys, relabel, keys, values, tallies)
 
 
 def require_covered(df: DataFrame, dimension: str, edges: DataFrame) -> DataFrame:

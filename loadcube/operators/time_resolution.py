@@ -17,7 +17,15 @@ from loadcube.functions.numeric import or_zero
 from loadcube.operators.frames import scale, spread, sum_by
 from loadcube.operators.layout import unpivot_metrics
 from loadcube.operators.time_alignment import adjust_leap_day, attach_clock
-from loadcube.timeaxis import HOUR, HOURS_PER_COMMON_YEAR, Label, LeapDay, TimeGrid, micros
+from loadcube.timeaxis import (
+    HOUR,
+    HOURS_PER_COMMON_YEAR,
+    HOURS_PER_WEEK,
+    Label,
+    LeapDay,
+    TimeGrid,
+    micros,
+)
 from loadcube.workspace import stage
 
 
@@ -71,17 +79,24 @@ def to_representative_week(
 
     Rows of the same instant are first averaged into one reading. Each slot has the number of its
     `readings` and their `mean`, `min` and `max`.
+
+    The up to five instants that share a slot in one month are averaged side by side in one row,
+    so even the first shuffle is a fraction of the input.
     """
-    present = series.where(named(value).isNotNull())
-    readings = present.groupBy(*keys, "ts").agg(F.avg(named(value)).alias("reading"))
-    date = clock.local_date("ts", zone)
-    slot = [
-        F.month(date).alias("month"),
-        F.weekday(date).alias("day_of_week"),
-        clock.local_hour("ts", zone).alias("hour"),
-    ]
+    dated = series.where(named(value).isNotNull()).withColumn("_date", clock.local_date("ts", zone))
+    week = F.floor((F.dayofmonth("_date") - 1) / 7)
+    slot = {
+        "month": F.month("_date"),
+        "day_of_week": F.weekday("_date"),
+        "hour": clock.local_hour("ts", zone),
+    }
+    in_first_week = F.unix_micros("ts") - week * micros(HOURS_PER_WEEK * HOUR)
+    placed = dated.withColumns({**slot, "_week": week, "_in_first_week": in_first_week})
+    weekly = [F.avg(F.when(F.col("_week") == index, named(value))) for index in range(5)]
+    packed = placed.groupBy(*keys, *slot, "_in_first_week").agg(F.array(*weekly).alias("_weekly"))
+    readings = packed.withColumn("reading", F.explode("_weekly"))
     return readings.groupBy(*keys, *slot).agg(
-        F.count("*").alias("readings"),
+        F.count("reading").alias("readings"),
         F.avg("reading").alias("mean"),
         F.min("reading").alias("min"),
         F.max("reading").alias("max"),

@@ -85,10 +85,11 @@ def compact_dataset(
     """Rewrite all Parquet files under nested folders as one partitioned dataset, row for row.
 
     No folder gets more than `max_files` files. By default that is as many as the whole source
-    would fill, so that even a folder with most of the rows is written by many tasks.
+    would fill, but at least one for each core.
     """
     scattered = scan_parquet_recursive(spark, root)
     if max_files is None:
-        max_files = max(1, math.ceil(filesystem.total_bytes(spark, root) / TARGET_FILE_BYTES))
-    run = F.hash("_metadata.file_path").cast("long") + F.floor(F.col("_metadata.row_index") / RUN_ROWS)
+        filled = math.ceil(filesystem.total_bytes(spark, root) / TARGET_FILE_BYTES)
+        max_files = max(filled, spark.sparkContext.defaultParallelism)
+    run = F.hash("_metadata.file_path", F.floor(F.col("_metadata.row_index") / RUN_ROWS))
     return sink_compacted(scattered, output, max_files, overwrite, partition_by, run)

@@ -1,8 +1,8 @@
 """Bringing one dataset onto a project's dimensions and clock.
 
 Mapping is linear, so its steps may run in any order. Spark will not move an aggregate across a
-join, so the order is chosen here: whatever merges rows runs before the one shuffle of the facts,
-and whatever multiplies them (metrics, years, hours) after it.
+join, so the order is chosen here: whatever merges rows runs first, and whatever multiplies them
+(metrics, years, hours) runs last.
 """
 
 from __future__ import annotations
@@ -80,10 +80,10 @@ def _map_and_sum(source: Source, keep: Sequence[str]) -> DataFrame:
 
     stored = [*dataset.data_dimensions, *dataset.lookup_dimensions, *dataset.time.columns]
     keys = [name for name in keep if name in stored]
-    data = follow_all(dataset.data, mappings_of(dataset.data_dimensions), dataset.values)
     if dataset.lookup is None:
-        cube = sum_by(data, keys, dataset.values)
+        cube = map_to_project(dataset.data, mappings_of(stored), keys, dataset.values)
     else:
+        data = follow_all(dataset.data, mappings_of(dataset.data_dimensions), dataset.values)
         lookup = map_lookup(dataset.lookup, mappings_of(dataset.lookup_dimensions))
         cube = apply_scaling_factor(data, lookup, keys, dataset.values)
 
@@ -91,7 +91,7 @@ def _map_and_sum(source: Source, keep: Sequence[str]) -> DataFrame:
         cube = unpivot_metrics(cube, keys, dataset.metrics)
         if "metric" in mappings or "metric" not in keep:
             kept = [name for name in keep if name not in dataset.trivial]
-            cube = map_to_project(cube, mappings_of(["metric"]), kept)
+            cube = sum_by(follow_all(cube, mappings_of(["metric"])), kept)
 
     for dimension, record in dataset.trivial.items():
         if chain := mappings.get(dimension):

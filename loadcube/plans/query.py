@@ -111,7 +111,8 @@ def project_query(
 
     aggregations = list(result.aggregations)
     if aggregations and _can_sum_while_mapping(aggregations[0], opened.values()):
-        cube = _sum_while_mapping(opened, grid, aggregations.pop(0))
+        first = aggregations.pop(0)
+        cube = _sum_while_mapping(opened, grid, first, {} if aggregations else result.filters)
     else:
         cube = union_datasets({name: harmonize(source, grid) for name, source in opened.items()})
         if len(sources) == 1 and not aggregations:
@@ -145,14 +146,19 @@ def _can_sum_while_mapping(step: Aggregation, sources: Collection[Source]) -> bo
 
 
 def _sum_while_mapping(
-    sources: Mapping[str, Source], grid: TimeGrid | None, step: Aggregation
+    sources: Mapping[str, Source], grid: TimeGrid | None, step: Aggregation, wanted: Selection
 ) -> DataFrame:
-    """Map straight to the views, so that the cube on the base dimensions is never built."""
+    """Map straight to the views, and only what feeds the `wanted` ids of the result.
+
+    The cube on the base dimensions is never built.
+    """
     keep = [key for key in step.keys if key != "dataset_id"]
     cubes = {}
     for name, source in sources.items():
         onward = {key: [*source.mappings.get(key, ()), *view] for key, view in step.views.items()}
-        cubes[name] = harmonize(replace(source, mappings={**source.mappings, **onward}), grid, keep)
+        viewed = replace(source, mappings={**source.mappings, **onward})
+        selection = {key: ids for key, ids in wanted.items() if key in source.dataset.dimensions}
+        cubes[name] = harmonize(restrict(viewed, selection), grid, keep)
     combined = union_datasets(cubes)
     if len(cubes) > 1 and "dataset_id" not in step.keys:
         return sum_by(combined, step.keys)

@@ -27,9 +27,8 @@ def map_to_project(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ProjectTables(spark, data_dir)
     mappings = {**sources.homes(tables).mappings, "metric": tables.metric_chain("home_metric", "end_use")}
     keys = [*mappings, "ts"]
-    totals = mapping.follow_all(tables["home_loads"], mappings).groupBy(*keys).agg(
-        F.sum("value").alias("value"), F.count("*").alias("source_rows")
-    )
+    counted = tables["home_loads"].withColumn("source_rows", F.lit(1))
+    totals = mapping.map_to_project(counted, mappings, keys, tallies=["source_rows"])
     with_units = attach_attributes(totals, "metric", tables.records("end_use"), ["unit"])
     return with_units.select(*keys, "unit", "value", "source_rows")
 

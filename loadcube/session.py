@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small shuffle is often expanded over years or hours, so it should stay spread out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hourly facts compress to about three bytes a row, so even a small file is worth splitting.

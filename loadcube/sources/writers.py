@@ -89,14 +89,15 @@ def sink_compacted(
 ) -> DataFrame:
     """Write Parquet with at most `max_files` files in each folder.
 
-    The rows of a folder are dealt to its files by the integer `run`, by default a hash of the row.
+    The rows are ordered by folder and then by `run`, by default a hash of the row, and cut into
+    `max_files` equal tasks. So a small folder gets a single file and a large one its share.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
     if partition_by:
         run = F.hash(*map(named, df.columns)) if run is None else run
-        dealt = df.withColumn("_file", F.pmod(run, F.lit(max_files)))
-        compact = dealt.repartition(*partition_by, "_file").drop("_file")
+        runs = df.withColumn("_run", run)
+        compact = runs.repartitionByRange(max_files, *partition_by, "_run").drop("_run")
     else:
         compact = df.repartition(max_files)
     return sink_parquet(compact, path, overwrite, partition_by)

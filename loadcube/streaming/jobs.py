@@ -16,15 +16,16 @@ from loadcube.functions import clock
 from loadcube.functions.numeric import or_zero
 from loadcube.model import Chain
 from loadcube.operators.frames import sum_by
-from loadcube.operators.lookup import FACTOR, map_lookup
+from loadcube.operators.lookup import map_lookup, series_factors
 from loadcube.operators.mapping import follow_all
+from loadcube.operators.summation import WEIGHT
 from loadcube.operators.time_alignment import shift_interval_convention
 from loadcube.plans import uploads
 from loadcube.quality.coverage import SINGLE, count_of, first_missing_slot
 from loadcube.streaming.arrivals import catch_up
 from loadcube.streaming.upserts import UpsertTable
 from loadcube.timeaxis import Label, TimeGrid
-from loadcube.workspace import cached, concurrently, stage
+from loadcube.workspace import cached, concurrently
 
 WORD_BITS = 64
 
@@ -120,9 +121,9 @@ def track_daily_peaks(
     and each batch recomputes the days that it touched.
     """
     spark = series.sparkSession
-    factors = stage(sum_by(map_lookup(lookup, {"geography": places}), ["id", "geography"], [FACTOR]))
+    factors = series_factors(map_lookup(lookup, {"geography": places}), ["geography"])
     pairs = shift_interval_convention(series, grid, Label.BEGINNING).join(factors, "id")
-    loads = sum_by(pairs.withColumn("value", sum(map(or_zero, metrics)) * F.col(FACTOR)), ["geography", "ts"])
+    loads = sum_by(pairs.withColumn("value", sum(map(or_zero, metrics)) * F.col(WEIGHT)), ["geography", "ts"])
     dated = loads.withColumn("day", clock.local_date("ts", grid.zone))
 
     day = ["geography", "day"]
