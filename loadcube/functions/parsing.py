@@ -19,8 +19,8 @@ FOUR_DIGITS = r"\A[0-9]{4}\z"
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number in ASCII, with optional sign, exponent and outer spaces."""
-    number = F.when(F.trim(text).rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(is_finite(number), number)
+    number = text.try_cast("double")
+    return F.when(F.trim(text).rlike(DECIMAL_NUMBER) & is_finite(number), number)
 
 
 def is_blank(text: Column) -> Column:

@@ -28,10 +28,11 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def sum_by(df: DataFrame, keys: Sequence[str], values: Sequence[str] = ("value",)) -> DataFrame:
-    """One row per combination of `keys`, with the sum of each value column."""
-    if not values:
-        return df.select(*keys).distinct()
-    return df.groupBy(*keys).agg(*[F.sum(named(name)).alias(name) for name in values])
+    """One row per combination of `keys` that has rows, with the sum of each value column."""
+    sums = [F.sum(named(name)).alias(name) for name in values]
+    if not keys:
+        return df.agg(F.count("*").alias("_rows"), *sums).where("_rows > 0").drop("_rows")
+    return df.groupBy(*keys).agg(*sums) if sums else df.select(*keys).distinct()
 
 
 def scale(df: DataFrame, factor: Column | float, values: Sequence[str] = ("value",)) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.model import Chain, MappingType
-from loadcube.operators.frames import scale, sum_by
+from loadcube.operators.frames import expand_over, scale, sum_by
 from loadcube.operators.summation import WEIGHT, sum_relabelled
 from loadcube.workspace import stage
 
@@ -100,10 +100,23 @@ def map_dimension(
     """
     if strict:
         df = require_covered(df, dimension, edges)
-    mapped = follow(df, dimension, [edges], values)
     if not kind.merges:
-        return mapped
-    return sum_by(mapped, [name for name in df.columns if name not in values], values)
+        return follow(df, dimension, [edges], values)
+    keys = [name for name in df.columns if name not in values]
+    return map_to_project(df, {dimension: [edges]}, keys, values)
+
+
+def map_single_record(
+    df: DataFrame, dimension: str, record: str, chain: Chain, values: Sequence[str] = ("value",)
+) -> DataFrame:
+    """Add a dimension that is not stored, by mapping its only record.
+
+    A join on a constant would be a nested loop. The record's targets are worked out first instead,
+    each once, so no two rows meet and a cube needs no regrouping.
+    """
+    edges = compose_mappings(chain).where(F.col("from_id") == record)
+    targets = edges.select("to_id", "from_fraction").toDF(dimension, WEIGHT)
+    return scale(expand_over(df, targets), F.col(WEIGHT), values).drop(WEIGHT)
 
 
 def compose_mappings(chain: Chain) -> DataFrame:

@@ -67,7 +67,8 @@ def expand_representative_week(
     calendar = repeat_over_grid(zones, grid).withColumns(
         {"month": F.month(clock.local_date(start, zone)), "_slot": clock.hour_of_week(start, zone)}
     )
-    placed = attach_clock(weeks, geography, records).withColumn("_slot", clock.week_slot(label))
+    needed = weeks.where(F.col("month").isin(*grid.months_anywhere))
+    placed = attach_clock(needed, geography, records).withColumn("_slot", clock.week_slot(label))
     expanded = placed.join(calendar, ["clock", "month", "_slot"])
     return expanded.drop("clock", "_slot", "month", "day_of_week", "hour")
 

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from loadcube.model import Chain, Dataset, Selection, Source
 from loadcube.operators import time_alignment, time_resolution
 from loadcube.operators.filters import filter_by_supplemental
-from loadcube.operators.frames import expand_over, scale, sum_by
+from loadcube.operators.frames import sum_by
 from loadcube.operators.layout import select_metric_columns, unpivot_metrics
 from loadcube.operators.lookup import apply_scaling_factor, map_lookup
 from loadcube.operators.mapping import (
-    compose_mappings,
     follow_all,
+    map_single_record,
     map_to_project,
     mapping_preimage,
     restrict_targets,
@@ -95,19 +95,10 @@ def _map_and_sum(source: Source, keep: Sequence[str]) -> DataFrame:
 
     for dimension, record in dataset.trivial.items():
         if chain := mappings.get(dimension):
-            cube = _fan_out(cube, dimension, record, chain, kept=dimension in keep)
+            cube = map_single_record(cube, dimension, record, chain)
         elif dimension in keep:
             cube = cube.withColumn(dimension, F.lit(record))
-    return cube
-
-
-def _fan_out(cube: DataFrame, dimension: str, record: str, chain: Chain, kept: bool) -> DataFrame:
-    """Map a single-record dimension. No two rows can meet, so the cube is not regrouped."""
-    edges = compose_mappings(chain).where(F.col("from_id") == record)
-    targets = edges.select(F.col("to_id").alias(dimension), "from_fraction")
-    if not kept:
-        targets = sum_by(targets, [], ["from_fraction"]).dropna()
-    return scale(expand_over(cube, targets), F.col("from_fraction")).drop("from_fraction")
+    return cube if set(cube.columns) == {*keep, "value"} else sum_by(cube, keep)
 
 
 def _change_time_axis(source: Source, grid: TimeGrid, keep: Sequence[str]) -> DataFrame:

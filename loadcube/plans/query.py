@@ -110,7 +110,7 @@ def project_query(
         raise ValueError("the query has no source dataset that is not excluded")
 
     aggregations = list(result.aggregations)
-    if aggregations and _can_sum_while_mapping(aggregations[0], opened.values()):
+    if aggregations and aggregations[0].function == "sum":
         first = aggregations.pop(0)
         cube = _sum_while_mapping(opened, grid, first, {} if aggregations else result.filters)
     else:
@@ -139,32 +139,32 @@ def dataset_query(
     return project_query({"dataset": lambda: source}, grid, result=result)
 
 
-def _can_sum_while_mapping(step: Aggregation, sources: Collection[Source]) -> bool:
-    """A sum commutes with mapping, except that local clocks are read in the base geography."""
-    needs_places = "geography" in step.views and any(each.uses_local_clocks for each in sources)
-    return step.function == "sum" and not needs_places
-
-
 def _sum_while_mapping(
     sources: Mapping[str, Source], grid: TimeGrid | None, step: Aggregation, wanted: Selection
 ) -> DataFrame:
-    """Map straight to the views, and only what feeds the `wanted` ids of the result.
-
-    The cube on the base dimensions is never built.
-    """
-    keep = [key for key in step.keys if key != "dataset_id"]
-    cubes = {}
-    for name, source in sources.items():
-        onward = {key: [*source.mappings.get(key, ()), *view] for key, view in step.views.items()}
-        viewed = replace(source, mappings={**source.mappings, **onward})
-        selection = {key: ids for key, ids in wanted.items() if key in source.dataset.dimensions}
-        cubes[name] = harmonize(restrict(viewed, selection), grid, keep)
+    """Apply a first sum to each source as it is mapped, so the base cube is never built."""
+    cubes = {name: _sum_source(source, grid, step, wanted) for name, source in sources.items()}
     combined = union_datasets(cubes)
     if len(cubes) > 1 and "dataset_id" not in step.keys:
         return sum_by(combined, step.keys)
     return combined.select(*step.keys, "value")
 
 
+def _sum_source(
+    source: Source, grid: TimeGrid | None, step: Aggregation, wanted: Selection
+) -> DataFrame:
+    """Map a source straight to the views, reading only what feeds the `wanted` ids."""
+    keep = [key for key in step.keys if key != "dataset_id"]
+    if source.uses_local_clocks and "geography" in step.views:
+        # Local clocks are those of the base geography, so its view has to wait for them.
+        base = harmonize(source, grid, list(dict.fromkeys([*keep, *step.views])))
+        return aggregate_supplemental(base, step.views, keep)
+    onward = {key: [*source.mappings.get(key, ()), *view] for key, view in step.views.items()}
+    viewed = replace(source, mappings={**source.mappings, **onward})
+    selection = {key: ids for key, ids in wanted.items() if key in source.dataset.dimensions}
+    return harmonize(restrict(viewed, selection), grid, keep)
+
+
 def _present(cube: DataFrame, result: ResultSettings) -> DataFrame:
     table = filter_dimensions(cube, result.filters)
     if result.pivot:

@@ -15,6 +15,7 @@ from loadcube.timeaxis import Annual, Label, RepresentativeWeek, TimeGrid, Timel
 PROJECT_ZONE = "Etc/GMT+5"
 WEATHER_YEAR = 2012
 HOME_YEAR = 2018
+CHARGING_YEARS = (2030, 2040, 2050)
 
 PROJECT_WEEK = TimeGrid("2012-10-29 00:00:00", "2012-11-04 23:00:00", PROJECT_ZONE)
 PROJECT_YEAR = TimeGrid.of_year(WEATHER_YEAR, PROJECT_ZONE)

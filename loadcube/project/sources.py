@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from loadcube.model import Dataset, Source
 from loadcube.operators.growth import project_growth
 from loadcube.operators.mapping import map_replicate
+from loadcube.operators.records import attribute_mapping
+from loadcube.operators.units import unit_mapping
 from loadcube.project import datasets
 from loadcube.project.tables import ProjectTables
 from loadcube.sources.datasets import stack_dataset
@@ -73,6 +76,18 @@ def solar(tables: ProjectTables, dataset: Dataset, outside: Outside = Outside.ER
     return Source(dataset, mappings, outside)
 
 
+def end_use_to_fuel(tables: ProjectTables) -> DataFrame:
+    """The edges from each of the project's end uses to its fuel."""
+    return attribute_mapping(tables.records("end_use"), "fuel_id")
+
+
+def by_fuel(tables: ProjectTables, source: Source, metric_dimension: str) -> Source:
+    """The same source wrapped into the project's time, in kWh, with fuels as its metrics."""
+    in_kwh = unit_mapping(tables.records(metric_dimension), "kWh")
+    chain = [in_kwh, tables.edges(metric_dimension, "end_use"), end_use_to_fuel(tables)]
+    return replace(source, mappings={**source.mappings, "metric": chain}, outside=Outside.WRAP)
+
+
 def benchmark_rates(tables: ProjectTables) -> DataFrame:
     """The growth `rate` of each `division`, `outlook_type` and `outlook_metric`."""
     rates = stack_dataset(datasets.growth_rates(tables))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions import clock
+from loadcube.functions.columns import named
+from loadcube.operators.time_alignment import time_grid
 from loadcube.timeaxis import HOURS_PER_WEEK, Label, TimeGrid
 
 MISSING, SINGLE, REPEATED = "012"
@@ -79,6 +81,18 @@ def check_time_coverage(series: DataFrame, keys: Sequence[str], grid: TimeGrid)
     return time_coverage(series, keys, grid).where(~F.col("complete")).drop("complete")
 
 
+def reporting_profile(series: DataFrame, values: Sequence[str], grid: TimeGrid) -> DataFrame:
+    """The `row_count` and `null_cells` of all series together at each instant of a grid.
+
+    An outage that hits many series at once stands out here, where per series it is one small gap.
+    """
+    nulls = sum(named(name).isNull().cast("int") for name in values)
+    stored = series.groupBy("ts").agg(
+        F.count("*").alias("row_count"), F.sum(nulls).alias("null_cells")
+    )
+    return time_grid(series.sparkSession, [grid]).join(stored, "ts", "left").fillna(0)
+
+
 def check_representative_weeks(weeks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The series that do not have each hour of one week for all twelve months exactly once."""
     slots, strip = 12 * HOURS_PER_WEEK, F.col("strip")

@@ -10,7 +10,7 @@ from loadcube.operators.lookup import lookup_with_series
 from loadcube.operators.records import subset_members
 from loadcube.plans import validation
 from loadcube.project import expectations
-from loadcube.project.datasets import BUILDING_HOURS, SOLAR_HOURS
+from loadcube.project.datasets import BUILDING_HOURS, BUILDING_METRICS, SOLAR_HOURS
 from loadcube.project.tables import SCHEMAS, ProjectTables
 from loadcube.quality import associations, coverage, mappings, records, requirements, schema
 from loadcube.quality.requirements import Requirement
@@ -113,6 +113,12 @@ def check_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(reports, "dataset")
 
 
+def hourly_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many building rows and null cells each hour of the grid has, to show shared outages."""
+    series = ProjectTables(spark, data_dir)["load_series"]
+    return coverage.reporting_profile(series, BUILDING_METRICS, BUILDING_HOURS)
+
+
 def check_representative_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charging series that do not have each hour of twelve weeks exactly once."""
     weeks = ProjectTables(spark, data_dir)["charging_weeks"]

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcube.functions.numeric import is_finite
+from loadcube.model import Source
 from loadcube.operators import growth
 from loadcube.operators.layout import pivot_dimension
+from loadcube.plans.harmonize import harmonize
 from loadcube.project import datasets
-from loadcube.project.datasets import HOME_YEAR, OUTLOOK_METRICS
+from loadcube.project.datasets import CHARGING_YEARS, HOME_YEAR, OUTLOOK_METRICS
 from loadcube.project.tables import ProjectTables
 from loadcube.sources.datasets import stack_dataset
 from loadcube.sources.writers import sink_csv
@@ -22,6 +24,15 @@ def interpolate_model_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.interpolate_years(capacities, ["geography", "sector", "subsector"])
 
 
+def interpolate_charging_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's stored charging kWh per month, for every year between the modelled decades."""
+    weeks = datasets.charging(ProjectTables(spark, data_dir))
+    every_year = range(min(CHARGING_YEARS), max(CHARGING_YEARS) + 1)
+    edges = growth.interpolation_weights(spark, CHARGING_YEARS, every_year)
+    source = Source(weeks, {"model_year": [edges]})
+    return harmonize(source, keep=["geography", "metric", "model_year", "month"])
+
+
 def derive_growth_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:

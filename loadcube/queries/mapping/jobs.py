@@ -97,6 +97,12 @@ def compose_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping.compose_mappings(chain)
 
 
+def mapping_preimage(spark: SparkSession, data_dir: str, region: str = "sunset") -> DataFrame:
+    """The tracts whose load reaches one region, in whole or in part, through planning areas."""
+    chain = ProjectTables(spark, data_dir).chain("tract", "county", "area", "region")
+    return mapping.mapping_preimage(chain, [region])
+
+
 def map_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark's growth rates, copied to every tract and project subsector beneath them."""
     tables = ProjectTables(spark, data_dir)

@@ -113,6 +113,27 @@ def project_query_report(
     return project_query({"homes": lambda: homes}, PROJECT_WEEK, result=result)
 
 
+def project_query_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's peak hour of buildings and charging together in 2040, in kWh, under its name."""
+    tables = ProjectTables(spark, data_dir)
+    members = {
+        "buildings": lambda: sources.by_fuel(tables, sources.buildings(tables), "building_metric"),
+        "charging": lambda: sources.by_fuel(tables, sources.charging(tables), "ev_metric"),
+    }
+    to_region = {"geography": tables.chain("county", "state", "division", "region")}
+    result = ResultSettings(
+        aggregations=[
+            Aggregation(["geography", "metric", "ts"], to_region),
+            Aggregation(["geography", "metric"], function="max"),
+        ],
+        names={"geography": tables.records("region")},
+        replace_ids=True,
+        sort_columns=["geography", "metric"],
+        renames={"geography": "region", "metric": "fuel_id", "value": "peak_kwh"},
+    )
+    return project_query(members, PROJECT_WEEK, filters={"model_year": ["2040"]}, result=result)
+
+
 def union_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings and homes in kWh by county, end use and hour, each under its id; no charging."""
     tables = ProjectTables(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,8 @@ from loadcube.model import Source
 from loadcube.operators.frames import expand_over, scale, sum_by, union_all, union_labelled
 from loadcube.operators.layout import pivot_dimension
 from loadcube.operators.mapping import follow, map_disaggregate, reachable
-from loadcube.operators.records import attach_attributes, attribute_mapping, record_ids
+from loadcube.operators.records import attach_attributes, record_ids
 from loadcube.operators.time_resolution import shape_annual_totals
-from loadcube.operators.units import unit_mapping
 from loadcube.plans.harmonize import harmonize
 from loadcube.project import datasets, expectations, sources
 from loadcube.project.datasets import PROJECT_WEEK
@@ -23,12 +22,13 @@ from loadcube.project.tables import ProjectTables
 from loadcube.sources.datasets import stack_dataset
 from loadcube.sources.writers import sink_parquet
 from loadcube.timeaxis import HOURS_PER_COMMON_YEAR, Outside
-from loadcube.workspace import output_folder, stage
+from loadcube.workspace import concurrently, output_folder, stage
 
 MODEL_YEARS = (2010, 2020, 2030, 2040, 2050)
 DEMANDS = ("buildings_kwh", "homes_kwh", "charging_kwh", "benchmark_kwh")
 LOADS = (*DEMANDS, "solar_kwh", "other_fuels_kwh")
 KEYS = ("geography", "model_year", "scenario", "ts")
+BY_FUEL = ("geography", "metric", "model_year", "ts")
 
 
 def build_whole_project(
@@ -49,53 +49,59 @@ def build_whole_project(
     that a county's buildings lack without saying so, and warns that its load is understated.
     """
     tables = ProjectTables(spark, data_dir)
-    by_fuel = ["geography", "metric", "model_year", "ts"]
-    solar = sources.solar(tables, datasets.solar_output(tables), Outside.DROP)
-    electric = {
-        "benchmark_kwh": _unmodelled_electricity(tables),
-        "solar_kwh": harmonize(solar, PROJECT_WEEK, ["geography", "model_year", "ts"]),
-    }
-    in_every_scenario = {
-        "buildings_kwh": harmonize(_to_fuels(tables, sources.buildings(tables), "building_metric"), PROJECT_WEEK, by_fuel),
-        "charging_kwh": harmonize(_to_fuels(tables, sources.charging(tables), "ev_metric"), PROJECT_WEEK, by_fuel),
-        **{name: df.withColumn("metric", F.lit("electricity")) for name, df in electric.items()},
+    builders = {
+        "buildings_kwh": _buildings,
+        "homes_kwh": _projected_homes,
+        "charging_kwh": _charging,
+        "benchmark_kwh": _unmodelled_electricity,
+        "solar_kwh": _solar,
+        "gaps": _undeclared_gaps,
     }
+
+    def build(name: str) -> DataFrame:
+        return stage(builders[name](tables))
+
+    parts = concurrently(spark, {name: partial(build, name) for name in builders})
+    gaps, homes = parts.pop("gaps"), parts.pop("homes_kwh").withColumn("load", F.lit("homes_kwh"))
     scenarios = record_ids(tables.records("scenario"), "scenario")
-    rows = union_all(
-        [
-            expand_over(union_labelled(in_every_scenario, "load"), scenarios),
-            _projected_homes(tables).withColumn("load", F.lit("homes_kwh")),
-        ]
-    ).where(F.col("model_year").isin(*map(str, MODEL_YEARS)))
+    rows = union_all([expand_over(union_labelled(parts, "load"), scenarios), homes])
 
     load = F.when(F.col("metric") == "electricity", F.col("load")).otherwise("other_fuels_kwh")
-    loads = pivot_dimension(rows.withColumn("load", load), KEYS, "load", LOADS)
-    table = loads.join(_undeclared_gaps(tables), "geography", "left").select(
+    in_years = rows.where(F.col("model_year").isin(*map(str, MODEL_YEARS)))
+    loads = pivot_dimension(in_years.withColumn("load", load), KEYS, "load", LOADS)
+    table = loads.join(gaps, "geography", "left").select(
         F.col("geography").alias("county"),
         *KEYS[1:],
         *[or_zero(name).alias(name) for name in LOADS],
         (sum(map(or_zero, DEMANDS)) - or_zero("solar_kwh")).alias("net_kwh"),
         F.zeroifnull("count").alias("undeclared_gaps"),
     )
-    return sink_parquet(table, f"{output_folder(spark, output_dir)}/project_load.parquet", overwrite)
+    path = f"{output_folder(spark, output_dir)}/project_load.parquet"
+    return sink_parquet(table, path, overwrite)
+
+
+def _buildings(tables: ProjectTables) -> DataFrame:
+    source = sources.by_fuel(tables, sources.buildings(tables), "building_metric")
+    return harmonize(source, PROJECT_WEEK, BY_FUEL)
 
 
-def _fuel_of_end_use(tables: ProjectTables) -> DataFrame:
-    return attribute_mapping(tables.records("end_use"), "fuel_id")
+def _charging(tables: ProjectTables) -> DataFrame:
+    source = sources.by_fuel(tables, sources.charging(tables), "ev_metric")
+    return harmonize(source, PROJECT_WEEK, BY_FUEL)
 
 
-def _to_fuels(tables: ProjectTables, source: Source, metric: str) -> Source:
-    """The same source, wrapped, with its metrics in kWh and merged into their fuels."""
-    in_kwh = unit_mapping(tables.records(metric), "kWh")
-    chain = [in_kwh, tables.edges(metric, "end_use"), _fuel_of_end_use(tables)]
-    return replace(source, mappings={**source.mappings, "metric": chain}, outside=Outside.WRAP)
+def _solar(tables: ProjectTables) -> DataFrame:
+    source = sources.solar(tables, datasets.solar_output(tables), Outside.DROP)
+    output = harmonize(source, PROJECT_WEEK, ["geography", "model_year", "ts"])
+    return output.withColumn("metric", F.lit("electricity"))
 
 
 def _projected_homes(tables: ProjectTables) -> DataFrame:
     keep = ["geography", "subsector", "metric", "scenario", "ts"]
     base = harmonize(sources.homes(tables), PROJECT_WEEK, keep)
     projected = sources.grow_homes(tables, base, MODEL_YEARS)
-    return follow(projected, "metric", [_fuel_of_end_use(tables)]).drop("subsector")
+    by_fuel = follow(projected, "metric", [sources.end_use_to_fuel(tables)])
+    return sum_by(by_fuel, [*BY_FUEL, "scenario"])
 
 
 def _unmodelled_electricity(tables: ProjectTables) -> DataFrame:
@@ -105,12 +111,11 @@ def _unmodelled_electricity(tables: ProjectTables) -> DataFrame:
     modelled electricity of buildings.
     """
     modelled = reachable(tables.chain("building_metric", "end_use", "outlook_metric"))
-    outlook = replace(datasets.annual_outlook(tables), metrics=datasets.OUTLOOK_ELECTRICITY)
-    commercial = stack_dataset(outlook).where(
+    commercial = stack_dataset(datasets.outlook_electricity(tables)).where(
         (F.col("subsector") != "dwellings") & F.col("time_year").isin(*MODEL_YEARS)
     )
-    lacking = commercial.join(modelled, F.col("metric") == F.col("to_id"), "anti").select(
-        F.col("geography").alias("state"), F.col("time_year").cast("string").alias("model_year"), "value"
+    lacking = commercial.join(modelled, F.col("metric") == F.col("to_id"), "anti").withColumns(
+        {"state": F.col("geography"), "model_year": F.col("time_year").cast("string")}
     )
     week_in_kwh = units.factor("trillion_btu", "kWh") * PROJECT_WEEK.size / HOURS_PER_COMMON_YEAR
     by_state = scale(sum_by(lacking, ["state", "model_year"]), week_in_kwh)
@@ -121,10 +126,11 @@ def _unmodelled_electricity(tables: ProjectTables) -> DataFrame:
     weights = sum_by(shapes, ["geography"]).withColumnRenamed("value", "weight")
     located = attach_attributes(weights, "geography", tables.records("county"), ["state"])
     by_county = map_disaggregate(by_state, "state", located).drop("state", "share")
-    return shape_annual_totals(by_county, shapes, ["geography"], PROJECT_WEEK)
+    hourly = shape_annual_totals(by_county, shapes, ["geography"], PROJECT_WEEK)
+    return hourly.withColumn("metric", F.lit("electricity"))
 
 
 def _undeclared_gaps(tables: ProjectTables) -> DataFrame:
     gaps = expectations.association_problems(tables).where(F.col("problem") == "missing")
     by_county = follow(gaps, "geography", tables.chain("tract", "county"), values=())
-    return stage(by_county.groupBy("geography").count())
+    return by_county.groupBy("geography").count()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loadcube.functions.clock import local_date, shift
 from loadcube.functions.columns import one_row_each
+from loadcube.model import DIMENSIONS
 from loadcube.operators import layout, records
-from loadcube.operators.frames import sum_by
+from loadcube.operators.frames import sum_by, union_labelled
 from loadcube.operators.lookup import apply_scaling_factor
 from loadcube.project.datasets import BUILDING_METRICS, CHARGING_METRICS, PROJECT_ZONE
 from loadcube.project.tables import SELECTORS, ProjectTables
@@ -19,6 +20,17 @@ SOLAR_YEARS = ("2020", "2028", "2032", "2040", "2050")
 BIN_COMPONENTS = ("household", "income", "setting", "body", "range")
 
 
+def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id that each table uses in each of its dimensions, with its number of rows."""
+    tables = ProjectTables(spark, data_dir)
+
+    def in_use(table: DataFrame) -> DataFrame:
+        return records.distinct_ids(table, [name for name in DIMENSIONS if name in table.columns])
+
+    names = ["home_loads", "load_lookup", "solar_lookup", "charging_weeks"]
+    return union_labelled({name: in_use(tables[name]) for name in names}, "table_name")
+
+
 def subset_to_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subsets of subsectors and end uses as edges from records to selectors."""
     stored = ProjectTables(spark, data_dir)["dimension_records"]

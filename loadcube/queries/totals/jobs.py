@@ -30,6 +30,17 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.summary_stats(stored)
 
 
+def summary_stats_by(spark: SparkSession, data_dir: str, dimension: str = "geography") -> DataFrame:
+    """The same statistics of the three load datasets for each of their own ids of a dimension."""
+    tables = ProjectTables(spark, data_dir)
+    loads = {
+        "homes": datasets.homes(tables),
+        "buildings": datasets.buildings(tables),
+        "charging": datasets.charging(tables),
+    }
+    return statistics.summary_stats(loads, by=[dimension])
+
+
 def summary_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:

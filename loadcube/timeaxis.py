@@ -103,6 +103,14 @@ class TimeGrid:
         first, last = (datetime.fromisoformat(text) + to_start for text in (self.start, self.end))
         return range(first.year, last.year + 1)
 
+    @property
+    def months_anywhere(self) -> list[int]:
+        """The months, 1 to 12, that the grid can touch on the clock of any zone."""
+        margin = timedelta(days=2)
+        first = datetime.fromisoformat(self.start) - margin
+        days = (datetime.fromisoformat(self.end) + margin - first).days + 1
+        return sorted({(first + timedelta(days=day)).month for day in range(days + 1)})
+
 
 @dataclass(frozen=True)
 class LocalClock:

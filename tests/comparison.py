@@ -31,7 +31,8 @@ def _in_order(table: pa.Table) -> pa.Table:
     }
     numbers = [name for name, column in columns.items() if pa.types.is_floating(column.type)]
     keys = {name: column for name, column in columns.items() if name not in numbers}
-    keys |= {name: columns[name].cast(pa.float32()) for name in numbers}
+    keys |= {f"rough {name}": columns[name].cast(pa.float32()) for name in numbers}
+    keys |= {name: columns[name] for name in numbers}
     order = pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys])
     return pa.table(columns).take(order)
 
