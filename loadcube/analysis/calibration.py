@@ -1,4 +1,4 @@
-"""Iterative proportional fitting of modelled values to a benchmark's shares along two dimensions."""
+"""Iterative proportional fitting of modelled values to a benchmark's shares by two dimensions."""
 
 from __future__ import annotations
 

@@ -45,13 +45,20 @@ def shape_features(series: DataFrame, metrics: Sequence[str], zone: str) -> Data
         F.when(is_finite(named(name)), F.sqrt(F.abs(named(name)))).alias(f"root_{index}")
         for index, name in enumerate(metrics)
     ]
-    rows = series.select("id", clock.hour_of_week("ts", zone).alias("hour"), *roots).withColumns(waves)
+    rows = series.select("id", clock.hour_of_week("ts", zone).alias("hour"), *roots).withColumns(
+        waves
+    )
 
     def describe(root: Column) -> list[Column]:
         level = F.avg(root)
         features = [level, F.try_divide(F.avg(F.when(hour >= FIRST_WEEKEND_HOUR, root)), level)]
         for cycles in HARMONICS:
-            parts = [F.try_divide(F.avg(root * F.col(f"{wave}_{cycles}")), level) - F.avg(f"{wave}_{cycles}") for wave in ("cos", "sin")]
+            parts = [
+                F.try_divide(F.avg(root * F.col(f"{wave}_{cycles}")), level) - F.avg(
+                    f"{wave}_{cycles}"
+                )
+                for wave in ("cos", "sin")
+            ]
             features += [*parts, F.hypot(*parts)]
         return features
 
@@ -74,7 +81,9 @@ def infer_labels(features: DataFrame, labels: DataFrame, held_out: Column, seed:
         return examples.select("id", "label", "role", F.lit(None).cast("string").alias("predicted"))
 
     inputs = [name for name in features.columns if name != "id"]
-    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(training)
+    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(
+        training
+    )
     steps = [
         VectorAssembler(inputCols=inputs, outputCol="features"),
         RandomForestClassifier(labelCol="class", numTrees=60, maxDepth=7, seed=seed),

@@ -15,6 +15,10 @@ from loadcube.workspace import stage
 HOURS_OF_DAY = range(24)
 
 
+def _array_sum(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def daily_shapes(df: DataFrame, unit: str, used: Column) -> DataFrame:
     """Each unit's `shape`: the 24 hourly means of its `used`, finite values, divided by their sum.
 
@@ -24,16 +28,15 @@ def daily_shapes(df: DataFrame, unit: str, used: Column) -> DataFrame:
     """
     starts = stage(df.groupBy(unit).agg(F.unix_micros(F.min("ts")).alias("start")))
     rows = df.where(used & is_finite(F.col("value"))).join(starts, unit)
-    hour = clock.whole(F.unix_micros("ts") - F.col("start"), HOUR) % 24
-    means = rows.withColumn("hour", hour).groupBy(unit).agg(
-        F.array(*[F.expr(f"avg(if(hour = {hour}, value, null))") for hour in HOURS_OF_DAY]).alias("means")
-    )
-    summed = means.withColumn("total", F.aggregate("means", F.lit(0.0), lambda a, b: a + b))
-    shapes = summed.where(F.col("total") > 0).select(
-        unit, F.transform("means", lambda mean: mean / F.col("total")).alias("shape")
-    )
+    hourly = rows.withColumn("hour", clock.whole(F.unix_micros("ts") - F.col("start"), HOUR) % 24)
+    by_hour = [F.expr(f"avg(value) FILTER (WHERE hour = {hour})") for hour in HOURS_OF_DAY]
+    means = hourly.groupBy(unit).agg(F.array(*by_hour).alias("means"))
+    whole = means.withColumn("total", _array_sum("means")).where(F.col("total") > 0)
+    shares = F.transform("means", lambda mean: mean / F.col("total"))
+
     levels = F.transform("shape", lambda share: comparable(share, 9))
-    return shapes.withColumn("peak_hour", (F.array_position(levels, F.array_max(levels)) - 1).cast("int"))
+    peak_hour = (F.array_position(levels, F.array_max(levels)) - 1).cast("int")
+    return whole.select(unit, shares.alias("shape")).withColumn("peak_hour", peak_hour)
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -42,17 +45,19 @@ def cluster_shapes(shapes: DataFrame, clusters: int, seed: int) -> tuple[DataFra
     Returns the shapes with their `cluster` and squared `distance` from its mean, and each cluster
     with its number of `members` and `mean_shape`.
     """
-    shapes = stage(shapes)
-    if shapes.isEmpty():
-        assigned = shapes.withColumn("cluster", F.lit(0))
-    else:
-        points = shapes.withColumn("features", array_to_vector("shape"))
-        model = KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=100).fit(points)
-        assigned = model.transform(points).drop("features")
+    assigned = stage(_assign(stage(shapes), clusters, seed))
     mean_shape = F.array(*[F.expr(f"avg(shape[{hour}])") for hour in HOURS_OF_DAY])
-    centres = assigned.groupBy("cluster").agg(F.count("*").alias("members"), mean_shape.alias("mean_shape"))
-    centres = stage(centres)
+    summary = [F.count("*").alias("members"), mean_shape.alias("mean_shape")]
+    centres = stage(assigned.groupBy("cluster").agg(*summary))
     squares = F.zip_with("shape", "mean_shape", lambda share, mean: F.pow(share - mean, 2))
-    distance = F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
-    members = assigned.join(centres, "cluster").select(*assigned.columns, distance.alias("distance"))
-    return members, centres
+    distance = _array_sum(squares).alias("distance")
+    return assigned.join(centres, "cluster").select(*assigned.columns, distance), centres
+
+
+def _assign(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
+    # Spark's k-means fails unless it has at least two different points.
+    if shapes.select("shape").distinct().limit(2).count() < 2:
+        return shapes.withColumn("cluster", F.lit(0))
+    points = shapes.withColumn("features", array_to_vector("shape"))
+    model = KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=100).fit(points)
+    return model.transform(points).drop("features")

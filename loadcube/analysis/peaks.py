@@ -54,7 +54,7 @@ def coincident_peak(loads: DataFrame, part: str, system: Sequence[str]) -> DataF
 
 
 def load_duration_curve(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each hour's `hour_rank` by falling load, and the `time_share` and `energy_share` so far."""
+    """Add `hour_rank` by falling load, with `time_share` and `energy_share` so far."""
     series = Window.partitionBy(*keys)
     falling = series.orderBy(F.desc("_level"), "ts")
     so_far = falling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -98,7 +98,9 @@ def daily_load(loads: DataFrame, keys: Sequence[str], zone: Column | str) -> Dat
     A ramp is a load less that of exactly one hour before, even if that was the day before.
     """
     an_hour_ago = -micros(HOUR)
-    before = Window.partitionBy(*keys).orderBy(F.unix_micros("ts")).rangeBetween(an_hour_ago, an_hour_ago)
+    before = Window.partitionBy(*keys).orderBy(F.unix_micros("ts")).rangeBetween(
+        an_hour_ago, an_hour_ago
+    )
     load = F.col("value")
     ramps = loads.withColumn("ramp", load - F.max(load).over(before))
     return ramps.groupBy(*keys, clock.local_date("ts", zone).alias("day")).agg(

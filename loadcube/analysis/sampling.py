@@ -57,7 +57,7 @@ def sample_dataset(
 
 
 def estimate_totals(sample: DataFrame, strata: Sequence[str], unit: str) -> DataFrame:
-    """Each stratum's design, the ascending list of its drawn `units`, and its total's `estimate`."""
+    """Each stratum's design, its drawn `units` in ascending order, and its total's `estimate`."""
     design = [*strata, "population", "drawn", "weight"]
     return sum_by(sample, [*design, unit]).groupBy(*design).agg(
         F.sort_array(F.collect_list(unit)).alias("units"),

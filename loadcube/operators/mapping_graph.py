@@ -57,7 +57,9 @@ def _concatenate(first: DataFrame, second: DataFrame) -> DataFrame:
 def _shortest(chains: DataFrame) -> DataFrame:
     """Merge the chains of least length between each two different records."""
     ends = [*START, *END]
-    leaves = (F.col("from_dimension") != F.col("to_dimension")) | (F.col("from_id") != F.col("to_id"))
+    leaves = (F.col("from_dimension") != F.col("to_dimension")) | (
+        F.col("from_id") != F.col("to_id")
+    )
     by_length = sum_by(chains.where(leaves), [*ends, "hops"], ["paths", "from_fraction"])
     return keep_least(by_length, ends, ["hops"])
 

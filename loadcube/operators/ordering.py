@@ -32,7 +32,10 @@ def number_rows(df: DataFrame, columns: Sequence[str], name: str = "position") -
     starts = accumulate((size for _, _, size in parts), initial=1)
     offsets = constant_frame(
         df.sparkSession,
-        [{"_part": part, "_offset": start - first} for (part, first, _), start in zip(parts, starts)],
+        [
+            {"_part": part, "_offset": start - first}
+            for (part, first, _), start in zip(parts, starts)
+        ],
         "_part int, _offset long",
     )
     position = (F.col("_serial") + F.col("_offset")).alias(name)

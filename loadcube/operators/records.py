@@ -87,7 +87,9 @@ def cross_dimensions(
     components: Mapping[str, DataFrame], separator: str = COMPOSITE_SEPARATOR
 ) -> DataFrame:
     """A composite dimension: every combination of its components, with their ids joined as `id`."""
-    return dimension_product(components).select(F.concat_ws(separator, *components).alias("id"), "*")
+    return dimension_product(components).select(
+        F.concat_ws(separator, *components).alias("id"), "*"
+    )
 
 
 def split_composite_id(

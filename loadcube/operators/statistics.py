@@ -90,7 +90,9 @@ def summary_rollup(
     only fuels. A subtotal's maximum is its greatest cell and not a coincident peak.
     """
     dataset = F.col("dataset")
-    in_groups = labels_where({name: dataset.isin(list(members)) for name, members in groups.items()})
+    in_groups = labels_where(
+        {name: dataset.isin(list(members)) for name, members in groups.items()}
+    )
     levels = {
         "geography": F.array("geography", F.lit("overall")),
         "dataset": F.concat(F.array(dataset, F.lit("total")), in_groups),

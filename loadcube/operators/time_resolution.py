@@ -120,7 +120,9 @@ def annual_to_hourly(
     bounded = spread(annual).withColumns({"_first": new_year(year), "_stop": new_year(year + 1)})
     keep_leap_day = LeapDay(leap_day) is LeapDay.KEEP
     if additive:
-        hours = (F.col("_stop") - F.col("_first")) / step if keep_leap_day else F.lit(HOURS_PER_COMMON_YEAR)
+        hours = (F.col("_stop") - F.col("_first")) / step if keep_leap_day else F.lit(
+            HOURS_PER_COMMON_YEAR
+        )
         bounded = bounded.withColumn("value", F.col("value") / hours)
     starts = F.explode(F.sequence("_first", F.col("_stop") - step, F.lit(step)))
     hourly = bounded.withColumn("ts", starts).withColumn("ts", F.timestamp_micros("ts"))
@@ -139,7 +141,9 @@ def shape_annual_totals(
     and neither do shapes whose weights over the grid have no positive sum.
     """
     _require_hourly(grid)
-    weekly = sum_by(loads.withColumn("_hour", clock.hour_of_week("ts", grid.zone)), [*keys, "_hour"])
+    weekly = sum_by(
+        loads.withColumn("_hour", clock.hour_of_week("ts", grid.zone)), [*keys, "_hour"]
+    )
     shapes = weekly.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("_hour", "value"))).alias("_shape")
     )
@@ -174,12 +178,16 @@ def fill_time_gaps(
 
     def observations(name: str) -> Column:
         point = F.struct(slot.alias("slot"), named(name).alias("value"))
-        return F.sort_array(F.collect_list(F.when(slot.isNotNull() & named(name).isNotNull(), point)))
+        return F.sort_array(
+            F.collect_list(F.when(slot.isNotNull() & named(name).isNotNull(), point))
+        )
 
     gathered = hourly.groupBy(*keys).agg(*[observations(name).alias(name) for name in metrics])
     points = unpivot_metrics(gathered, keys, metrics, "_points")
     ends = F.arrays_zip(
-        F.array_prepend("_points", None).alias("_from"), F.array_append("_points", None).alias("_to")
+        F.array_prepend("_points", None).alias("_from"), F.array_append("_points", None).alias(
+            "_to"
+        )
     )
     left, right = F.col("_from"), F.col("_to")
     first, stop = F.coalesce(left.slot, F.lit(0)), F.coalesce(right.slot, F.lit(grid.size))

@@ -53,7 +53,9 @@ def extract_dataset(
     kept_lookup = stage(restrict_lookup(lookup, {"geography": selection.places}))
     kept_series = restrict_series(project_columns(early, ["id", "ts", *metrics]), kept_lookup)
     folder = f"{output_dir}/{name}"
-    return sink_two_table(kept_series, kept_lookup, folder, overwrite, Format.CSV, Format.JSON_LINES)
+    return sink_two_table(
+        kept_series, kept_lookup, folder, overwrite, Format.CSV, Format.JSON_LINES
+    )
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,7 @@ def split_profiles_capacities(
 
 
 def subset_records(records: DataFrame, selection: Selection) -> DataFrame:
-    """The records of all dimensions, less the unselected ones of each `dimension` in `selection`."""
+    """All records, less the unselected ones of each `dimension` in `selection`."""
     return records.where(_is_selected("dimension", "id", selection))
 
 
@@ -127,7 +129,9 @@ def subset_edges(edges: DataFrame, selection: Selection) -> DataFrame:
 
 def _is_selected(dimension: str, record: str, selection: Selection) -> Column:
     return all_of(
-        (F.col(dimension) != name) | F.col(record).isin(list(ids)) for name, ids in selection.items()
+        (F.col(dimension) != name) | F.col(record).isin(
+            list(ids)
+        ) for name, ids in selection.items()
     )
 
 

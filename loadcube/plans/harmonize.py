@@ -120,7 +120,9 @@ def _change_time_axis(source: Source, grid: TimeGrid, keep: Sequence[str]) -> Da
             instants = time_alignment.local_time_to_instants(cube, "geography", source.zones, label)
             return sum_by(from_hour_starts(instants, source.outside), keep)
         case RepresentativeWeek(label):
-            cube = time_resolution.expand_representative_week(cube, label, grid, "geography", source.zones)
+            cube = time_resolution.expand_representative_week(
+                cube, label, grid, "geography", source.zones
+            )
         case Annual(additive):
             years = cube.where(F.col("time_year").isin(*grid.years))
             hourly = time_resolution.annual_to_hourly(years, grid.zone, additive)

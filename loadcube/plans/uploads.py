@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from loadcube.functions.clock import grid_slot
 from loadcube.functions.columns import any_of, named
-from loadcube.functions.parsing import is_blank, parse_number, parse_timestamps, timestamp_from_parts
+from loadcube.functions.parsing import (
+    is_blank,
+    parse_number,
+    parse_timestamps,
+    timestamp_from_parts,
+)
 from loadcube.operators.frames import keep_greatest, union_all
 from loadcube.sources.datasets import TIME_PARTS
 from loadcube.sources.versions import write_version
@@ -44,10 +49,14 @@ def judge_lines(lines: DataFrame, metrics: Sequence[str], grid: TimeGrid) -> Dat
         F.when(F.isnull("id"), "no_id")
         .when(typed["ts"].isNull(), "bad_time")
         .when(grid_slot(typed["ts"], grid).isNull(), "off_grid")
-        .when(any_of(typed[name].isNull() & ~is_blank(named(name)) for name in metrics), "bad_value")
+        .when(
+            any_of(typed[name].isNull() & ~is_blank(named(name)) for name in metrics), "bad_value"
+        )
         .otherwise("ok")
     )
-    return lines.withColumn("typed", F.struct(ts.alias("ts"), *numbers)).withColumn("status", status)
+    return lines.withColumn("typed", F.struct(ts.alias("ts"), *numbers)).withColumn(
+        "status", status
+    )
 
 
 def accepted_lines(judged: DataFrame) -> DataFrame:

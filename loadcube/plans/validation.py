@@ -51,7 +51,9 @@ def validate_dataset(
     checked as far as they fit it. The series are read once.
     """
     spark = series.sparkSession
-    tables = {"series": (series, expected.series_schema), "lookup": (lookup, expected.lookup_schema)}
+    tables = {
+        "series": (series, expected.series_schema), "lookup": (lookup, expected.lookup_schema)
+    }
     offenders = _offenders(*(conform(*table) for table in tables.values()), expected)
     bad_columns = [
         {"table_name": name, "column_name": column, "problem": problem}
@@ -73,7 +75,9 @@ def validate_dataset(
     return report.withColumn("passed", F.col("violations") == 0)
 
 
-def _offenders(series: DataFrame, lookup: DataFrame, expected: Expectations) -> dict[str, DataFrame]:
+def _offenders(
+    series: DataFrame, lookup: DataFrame, expected: Expectations
+) -> dict[str, DataFrame]:
     dimensions = list(expected.records)
     coverage = stage(time_coverage(series, ["id"], expected.grid).select("id", "complete"))
     lookup_ids = lookup.select("id").dropna().distinct()
@@ -86,7 +90,9 @@ def _offenders(series: DataFrame, lookup: DataFrame, expected: Expectations) ->
         "id_without_series": lookup_ids.join(coverage, "id", "anti"),
         "series_without_lookup": coverage.join(lookup_ids, "id", "anti").select("id"),
         "unknown_record": _with_unknown_record(lookup, expected.records),
-        "repeated_tuple": lookup.groupBy(*dimensions).count().where(F.col("count") > 1).drop("count"),
+        "repeated_tuple": lookup.groupBy(*dimensions).count().where(F.col("count") > 1).drop(
+            "count"
+        ),
         "unexpected_pair": with_a_sector.join(pairs, ["sector", "subsector"], "anti"),
         "undeclared_gap": gaps.where(F.col("declarations") == 0).select(*dimensions),
         "bad_time": coverage.where(~F.col("complete")).select("id"),

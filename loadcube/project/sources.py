@@ -32,7 +32,9 @@ BASE_DIMENSIONS = {
 
 def base_records(tables: ProjectTables, columns: Iterable[str]) -> dict[str, DataFrame]:
     """The project's records for those of the columns that are dimensions."""
-    return {name: tables.records(BASE_DIMENSIONS[name]) for name in columns if name in BASE_DIMENSIONS}
+    return {
+        name: tables.records(BASE_DIMENSIONS[name]) for name in columns if name in BASE_DIMENSIONS
+    }
 
 
 def buildings(tables: ProjectTables) -> Source:

@@ -1,4 +1,4 @@
-"""The project's streaming jobs. Each takes a stream from `read_arrivals` and a folder of its own."""
+"""The project's streaming jobs. Each takes a stream from `read_arrivals` and its own folder."""
 
 from __future__ import annotations
 
@@ -32,5 +32,7 @@ def series_coverage(series: DataFrame, store: str) -> DataFrame:
 def daily_peak(series: DataFrame, tables: ProjectTables, store: str) -> DataFrame:
     """Each state's daily MWh of building electricity and its coincident peak."""
     lookup, to_state = tables["load_lookup"], tables.tract_to_state()
-    days = jobs.track_daily_peaks(series, lookup, to_state, BUILDING_ELECTRICITY, BUILDING_HOURS, store)
+    days = jobs.track_daily_peaks(
+        series, lookup, to_state, BUILDING_ELECTRICITY, BUILDING_HOURS, store
+    )
     return days.withColumnsRenamed({"geography": "state", "total": "mwh", "peak": "peak_mwh"})

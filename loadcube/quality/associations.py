@@ -20,7 +20,7 @@ from loadcube.workspace import stage
 
 
 def present_associations(dataset: Dataset) -> DataFrame:
-    """The distinct combinations of the stored dimensions and `metric` that have a non-null value."""
+    """The distinct combinations of the stored dimensions and `metric` that have a value."""
     keys = [*dataset.data_dimensions, *([] if dataset.lookup is None else ["id"])]
     if dataset.pivoted:
         filled = labels_where({name: F.count(named(name)) > 0 for name in dataset.metrics})
@@ -43,7 +43,9 @@ def expected_associations(
     with every table.
     """
     covered = {name for table in valid for name in table.columns}
-    free = [record_ids(records, name) for name, records in dimensions.items() if name not in covered]
+    free = [
+        record_ids(records, name) for name, records in dimensions.items() if name not in covered
+    ]
     order = list(dimensions)
     expected, *factors = sorted(
         [*(table.dropna().distinct() for table in valid), *free],

@@ -90,12 +90,16 @@ def audit_mapping_totals(
     tuples = facts.groupBy(*dict.fromkeys([*keys, *columns.values()])).agg(
         F.count("*").alias("rows"), F.sum("value").alias("value")
     )
-    ids = one_row_each({name: F.col(column) for name, column in columns.items()}, "mapping", "from_id")
+    ids = one_row_each(
+        {name: F.col(column) for name, column in columns.items()}, "mapping", "from_id"
+    )
     sources = edges.groupBy("mapping", "from_id").agg(
         F.sum(F.when(F.isnotnull("to_id"), edge_weight(edges))).alias("weight"),
         F.when(F.count("to_id") > 0, "mapped").otherwise("excluded").alias("outcome"),
     )
-    judged = tuples.select(*keys, "rows", "value", ids).join(sources, ["mapping", "from_id"], "left")
+    judged = tuples.select(*keys, "rows", "value", ids).join(
+        sources, ["mapping", "from_id"], "left"
+    )
     outcome = F.coalesce("outcome", F.lit("uncovered")).alias("outcome")
     return judged.groupBy("mapping", *keys, outcome).agg(
         F.sum("rows").alias("row_count"),

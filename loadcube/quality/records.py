@@ -23,7 +23,9 @@ def _usage(facts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return distinct_ids(project_columns(facts, list(renames), renames), list(columns))
 
 
-def _ledger(usages: Sequence[DataFrame], records: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def _ledger(
+    usages: Sequence[DataFrame], records: DataFrame, dimensions: Sequence[str]
+) -> DataFrame:
     """Each id with its fact rows (`row_count`) and stored `copies`, which are null if none."""
     stored = records.where(F.col("dimension").isin(list(dimensions))).select(
         "dimension", "id", F.lit(None).cast("long").alias("row_count"), F.lit(1).alias("copies")

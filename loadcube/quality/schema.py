@@ -28,7 +28,9 @@ def column_problems(df: DataFrame, schema: Schema) -> dict[str, str]:
 def conform(df: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the declared columns and types, with null for what is missing or does not fit."""
     declared = as_struct(schema)
-    padded = df.withColumns({name: F.lit(None) for name in declared.names if name not in df.columns})
+    padded = df.withColumns(
+        {name: F.lit(None) for name in declared.names if name not in df.columns}
+    )
     return padded.select(*[named(column.name).try_cast(column.dataType) for column in declared])
 
 

@@ -74,18 +74,22 @@ def check_trivial_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def check(table: str, *unstored: str, **stored: str) -> DataFrame:
         declared = dict.fromkeys([*unstored, "weather_year"]) | stored
-        return records.check_trivial_dimensions(tables[table], declared, tables["dimension_records"])
+        return records.check_trivial_dimensions(
+            tables[table], declared, tables["dimension_records"]
+        )
 
     reports = {
         "homes": check("home_loads", "home_sector", "home_year", home_scenario="scenario"),
-        "buildings": check("load_lookup", "building_year", "building_scenario", building_sector="sector"),
+        "buildings": check(
+            "load_lookup", "building_year", "building_scenario", building_sector="sector"
+        ),
         "solar": check("solar_lookup", "solar_scenario", solar_year="model_year"),
     }
     return union_labelled(reports, "dataset")
 
 
 def check_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated edges, unknown or uncovered ids, and shapes or weights that a mapping's type bars."""
+    """Repeated edges, unknown or uncovered ids, and shapes or weights that their type forbids."""
     tables = ProjectTables(spark, data_dir)
     return mappings.check_mapping(tables["mapping_edges"], tables["dimension_records"])
 
@@ -99,7 +103,9 @@ def audit_mapping_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "home_type_to_outlook_group_draft": "subsector",
         "home_metric_to_end_use": "metric",
     }
-    audit = mappings.audit_mapping_totals(tables["home_loads"], tables["mapping_edges"], columns, ["scenario"])
+    audit = mappings.audit_mapping_totals(
+        tables["home_loads"], tables["mapping_edges"], columns, ["scenario"]
+    )
     return audit.withColumnsRenamed({"input": "input_kwh", "output": "output_kwh"})
 
 
@@ -130,7 +136,9 @@ def check_lookup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ProjectTables(spark, data_dir)
     dimensions = ["geography", "sector", "subsector"]
     reports = {
-        "buildings": records.check_lookup_ids(tables["load_series"], tables["load_lookup"], dimensions),
+        "buildings": records.check_lookup_ids(
+            tables["load_series"], tables["load_lookup"], dimensions
+        ),
         "solar": records.check_lookup_ids(
             tables["solar_profiles"], tables["solar_lookup"], [*dimensions, "model_year"]
         ),
@@ -152,7 +160,9 @@ def missing_associations(
 ) -> DataFrame:
     """Write as CSV every combination of the buildings' records for which they have no data."""
     tables = ProjectTables(spark, data_dir)
-    present, known = expectations.present_combinations(tables), expectations.building_records(tables)
+    present, known = expectations.present_combinations(tables), expectations.building_records(
+        tables
+    )
     path = f"{output_folder(spark, output_dir)}/missing_associations.csv"
     return sink_csv(associations.missing_associations(present, known), path, overwrite)
 
@@ -167,7 +177,9 @@ def compact_missing_associations(
 ) -> DataFrame:
     """The shortest patterns of what the buildings lack, written as one CSV table per shape."""
     tables = ProjectTables(spark, data_dir)
-    present, known = expectations.present_combinations(tables), expectations.building_records(tables)
+    present, known = expectations.present_combinations(tables), expectations.building_records(
+        tables
+    )
     patterns = stage(associations.compact_missing_associations(present, known))
     sink_associations(patterns, list(known), f"{output_folder(spark, output_dir)}/missing_patterns")
     return patterns

@@ -38,7 +38,9 @@ def derive_growth_rates(
 ) -> DataFrame:
     """The benchmark's yearly growth from 2018 to 2050, also written as a timeless, pivoted CSV."""
     annual = stack_dataset(datasets.annual_outlook(ProjectTables(spark, data_dir)))
-    rates = growth.derive_growth_rates(annual, ["geography", "subsector", "metric"], HOME_YEAR, 2050)
+    rates = growth.derive_growth_rates(
+        annual, ["geography", "subsector", "metric"], HOME_YEAR, 2050
+    )
     pivoted = pivot_dimension(rates, ["geography", "subsector"], "metric", OUTLOOK_METRICS, "rate")
     sink_csv(pivoted, f"{output_folder(spark, output_dir)}/growth_rates.csv", overwrite)
     return rates

@@ -27,14 +27,20 @@ def _county_electricity(tables: ProjectTables) -> DataFrame:
     """Hourly kWh of home electricity per county and scenario."""
     to_county = {"geography": tables.chain("home_county", "county")}
     source = Source(datasets.home_electricity(tables), to_county)
-    return harmonize(source, keep=["geography", "scenario", "ts"]).toDF(*COUNTY_SERIES, "ts", "value")
+    return harmonize(source, keep=["geography", "scenario", "ts"]).toDF(
+        *COUNTY_SERIES, "ts", "value"
+    )
 
 
 def coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's peak hour of home electricity, its counties' loads then, and their own peaks."""
     tables = ProjectTables(spark, data_dir)
-    loads = attach_attributes(_county_electricity(tables), "county", tables.records("county"), ["state"])
-    found = peaks.coincident_peak(loads.where(F.isnotnull("state")), "county", ["scenario", "state"])
+    loads = attach_attributes(
+        _county_electricity(tables), "county", tables.records("county"), ["state"]
+    )
+    found = peaks.coincident_peak(
+        loads.where(F.isnotnull("state")), "county", ["scenario", "state"]
+    )
     return found.withColumnsRenamed(
         {
             "system_peak_ts": "state_peak_ts",
@@ -72,7 +78,9 @@ def net_load(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["geography", "ts"]
     from_tracts = {"geography": tables.chain("tract", "county")}
     from_home_counties = {"geography": tables.chain("home_county", "county")}
-    buildings = Source(datasets.building_electricity(tables), from_tracts, Outside.DROP, units.KWH_PER_MWH)
+    buildings = Source(
+        datasets.building_electricity(tables), from_tracts, Outside.DROP, units.KWH_PER_MWH
+    )
     homes = restrict(
         Source(datasets.homes(tables), from_home_counties, Outside.WRAP),
         {"scenario": ["as_built"], "metric": datasets.HOME_ELECTRICITY},
@@ -102,7 +110,12 @@ def compare_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = map_to_project(values, mappings, [*mappings, "scenario", "ts"])
     compared = comparison.compare_scenarios(loads, list(mappings), "as_built", "heat_pumps")
     return compared.withColumnsRenamed(
-        {"geography": "state", "metric": "fuel_id", "base_total": "base_kwh", "other_total": "other_kwh"}
+        {
+            "geography": "state",
+            "metric": "fuel_id",
+            "base_total": "base_kwh",
+            "other_total": "other_kwh",
+        }
     )
 
 
@@ -110,7 +123,9 @@ def solar_monthly_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly solar kWh and capacity factor for every tract and model year."""
     solar = datasets.solar_output(ProjectTables(spark, data_dir))
     monthly = yields.monthly_yield(
-        solar.data, solar.lookup, ["geography", "model_year"], "electricity_pv", WEATHER_YEAR, PROJECT_ZONE
+        solar.data, solar.lookup, [
+            "geography", "model_year"
+        ], "electricity_pv", WEATHER_YEAR, PROJECT_ZONE
     )
     return monthly.withColumnsRenamed({"capacity": "kw", "energy": "kwh"})
 
@@ -125,7 +140,7 @@ def annual_charging_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_to_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Modelled building energy, scaled to a year, beside the benchmark on its dimensions and unit."""
+    """Modelled building energy, scaled to a year, beside the benchmark in its ids and unit."""
     tables = ProjectTables(spark, data_dir)
     mappings = {
         "geography": tables.chain("tract", "county", "state"),
@@ -133,8 +148,12 @@ def compare_to_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric": tables.chain("building_metric", "end_use", "outlook_metric"),
     }
     to_annual = units.factor("MWh", "trillion_btu") * HOURS_PER_COMMON_YEAR / PROJECT_WEEK.size
-    modelled = harmonize(Source(datasets.buildings(tables), mappings, scale=to_annual), keep=list(mappings))
-    benchmark = stack_dataset(datasets.annual_outlook(tables)).where(F.col("time_year") == BENCHMARK_YEAR)
+    modelled = harmonize(
+        Source(datasets.buildings(tables), mappings, scale=to_annual), keep=list(mappings)
+    )
+    benchmark = stack_dataset(datasets.annual_outlook(tables)).where(
+        F.col("time_year") == BENCHMARK_YEAR
+    )
     compared = comparison.compare_to_benchmark(modelled, benchmark, list(mappings))
     return compared.withColumnRenamed("geography", "state")
 
@@ -144,10 +163,14 @@ def calibrate_to_outlook(spark: SparkSession, data_dir: str, iterations: int = 2
     tables = ProjectTables(spark, data_dir)
     to_type = {"subsector": tables.chain("building_type", "subsector", "outlook_type")}
     source = Source(datasets.building_electricity(tables), to_type)
-    by_tract = harmonize(source, keep=["geography", "subsector"]).withColumn("state", F.col("geography"))
+    by_tract = harmonize(source, keep=["geography", "subsector"]).withColumn(
+        "state", F.col("geography")
+    )
     to_state = {"state": tables.chain("tract", "county", "state")}
     modelled = map_to_project(by_tract, to_state, ["geography", "state", "subsector"])
-    outlook = stack_dataset(datasets.outlook_electricity(tables)).withColumnRenamed("geography", "state")
+    outlook = stack_dataset(datasets.outlook_electricity(tables)).withColumnRenamed(
+        "geography", "state"
+    )
     benchmark = outlook.where(F.col("time_year") == BENCHMARK_YEAR)
     calibrated = calibration.calibrate(modelled, benchmark, ("state", "subsector"), iterations)
     return calibrated.withColumnsRenamed({"value": "mwh", "calibrated": "calibrated_mwh"})

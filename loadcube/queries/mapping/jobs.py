@@ -25,7 +25,9 @@ from loadcube.workspace import stage
 def map_to_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """The homes on four of the project's dimensions at once, in each end use's own unit."""
     tables = ProjectTables(spark, data_dir)
-    mappings = {**sources.homes(tables).mappings, "metric": tables.metric_chain("home_metric", "end_use")}
+    mappings = {
+        **sources.homes(tables).mappings, "metric": tables.metric_chain("home_metric", "end_use")
+    }
     keys = [*mappings, "ts"]
     counted = tables["home_loads"].withColumn("source_rows", F.lit(1))
     totals = mapping.map_to_project(counted, mappings, keys, tallies=["source_rows"])
@@ -50,7 +52,9 @@ def map_with_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
         "subsector": tables.chain("building_type", "subsector", "trade"),
     }
     mapped = lookup.map_lookup(tables["load_lookup"], mappings)
-    return lookup.apply_scaling_factor(tables["load_series"], mapped, [*mappings, "ts"], BUILDING_METRICS)
+    return lookup.apply_scaling_factor(
+        tables["load_series"], mapped, [*mappings, "ts"], BUILDING_METRICS
+    )
 
 
 def map_solar_profiles(spark: SparkSession, data_dir: str, wrap: bool = True) -> DataFrame:
@@ -118,9 +122,13 @@ def map_disaggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark's state totals, split among tracts by their modelled building electricity."""
     tables = ProjectTables(spark, data_dir)
     modelled = harmonize(Source(datasets.building_electricity(tables)), keep=["geography"])
-    weights = attach_attributes(modelled.toDF("geography", "weight"), "geography", tables["tracts"], ["county"])
+    weights = attach_attributes(
+        modelled.toDF("geography", "weight"), "geography", tables["tracts"], ["county"]
+    )
     weights = attach_attributes(weights, "county", tables.records("county"), ["state"])
-    annual = harmonize(Source(datasets.annual_outlook(tables)), keep=["geography", "metric", "time_year"])
+    annual = harmonize(
+        Source(datasets.annual_outlook(tables)), keep=["geography", "metric", "time_year"]
+    )
     totals = annual.where(F.isnotnull("time_year")).withColumnRenamed("geography", "state")
     split = mapping.map_disaggregate(totals, "state", weights)
     return split.select("geography", "state", "metric", "time_year", "share", "value")
@@ -137,10 +145,14 @@ def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
         "solar_metric": datasets.solar_capacities(tables),
     }
     converted = {
-        name: units.convert_units(harmonize(Source(dataset), keep=["metric"]), tables.records(name), "MWh")
+        name: units.convert_units(
+            harmonize(Source(dataset), keep=["metric"]), tables.records(name), "MWh"
+        )
         for name, dataset in by_metric_dimension.items()
     }
-    totals = union_labelled(converted, "dimension").withColumnsRenamed({"value": "stored", "converted": "mwh"})
+    totals = union_labelled(converted, "dimension").withColumnsRenamed(
+        {"value": "stored", "converted": "mwh"}
+    )
     return totals.select("dimension", "metric", "unit", "stored", "mwh", "convertible")
 
 

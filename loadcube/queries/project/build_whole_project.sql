@@ -1,0 +1,167 @@
+WITH edges AS (
+    SELECT mapping, from_id, to_id, coalesce(from_fraction, 1) AS weight
+    FROM mapping_edges WHERE to_id IS NOT NULL
+),
+records AS (
+    SELECT DISTINCT * FROM dimension_records
+),
+clocks AS (
+    SELECT DISTINCT id, time_zone FROM dimension_records
+    WHERE dimension = 'county' AND time_zone IN (SELECT name FROM pg_timezone_names())
+),
+building_cells AS (
+    SELECT * FROM (SELECT * FROM load_series JOIN load_lookup USING (id))
+    UNPIVOT INCLUDE NULLS (value FOR metric IN (bld_cooling, bld_fans, bld_heating))
+),
+charging_cells AS (
+    SELECT * FROM charging_weeks
+    UNPIVOT INCLUDE NULLS (value FOR metric IN (ev_home, ev_work, ev_fast))
+),
+outlook_cells AS (
+    SELECT * FROM outlooks
+    UNPIVOT INCLUDE NULLS (value FOR metric IN (el_chill, el_vent, el_warm, el_misc, gas_warm))
+),
+present AS (
+    SELECT DISTINCT geography, sector, subsector, metric FROM building_cells WHERE value IS NOT NULL
+),
+expected AS (
+    SELECT t.id AS geography, b.sector, b.id AS subsector, m.id AS metric
+    FROM tracts t
+    JOIN records b ON b.dimension = 'building_type' AND b.sector IS NOT NULL
+    JOIN records m ON m.dimension = 'building_metric'
+),
+week_grid AS (
+    SELECT TIMESTAMPTZ '2012-10-29 06:00:00+00' + to_hours(n) AS ts FROM range(168) r(n)
+),
+units AS (
+    SELECT dimension, id,
+        CASE unit WHEN 'kWh' THEN 1 WHEN 'MWh' THEN 1000 ELSE 1e12 / 3412.14163 END AS kwh
+    FROM records WHERE unit IN ('kWh', 'MWh', 'trillion_btu')
+),
+building_hours AS (
+    SELECT t.county, c.subsector, c.metric, c.value,
+        TIMESTAMPTZ '2012-10-29 05:00:00+00' + to_microseconds((
+            (epoch_us(c.ts - INTERVAL 1 HOUR) - epoch_us(TIMESTAMPTZ '2012-10-29 05:00:00+00'))
+            % 604_800_000_000 + 604_800_000_000) % 604_800_000_000) AS start
+    FROM building_cells c
+    JOIN tracts t ON t.id = c.geography AND t.county IS NOT NULL
+),
+calendar AS (
+    SELECT id AS county, ts - INTERVAL 1 HOUR AS start,
+        month(start AT TIME ZONE time_zone) AS month,
+        (24 * (isodow(start AT TIME ZONE time_zone) - 1) + hour(start AT TIME ZONE time_zone) + 1)
+            % 168 AS slot
+    FROM clocks JOIN week_grid ON true
+),
+shapes AS (
+    SELECT county, epoch_us(start) // 3_600_000_000 AS hour, sum(value) AS weight
+    FROM building_hours WHERE metric IN ('bld_cooling', 'bld_fans') GROUP BY ALL
+),
+served AS (
+    SELECT county, k.state, sum(sum(weight)) OVER (PARTITION BY k.state) AS state_weight
+    FROM shapes
+    JOIN records k ON k.dimension = 'county' AND k.id = county
+    GROUP BY county, k.state HAVING sum(weight) > 0
+),
+unmodelled AS (
+    SELECT geography AS state, time_year::VARCHAR AS model_year,
+        sum(value) * 1e12 / 3412.14163 * 168 / 8760 AS kwh
+    FROM outlook_cells
+    WHERE dataset = 'annual_use' AND subsector <> 'dwellings' AND metric <> 'gas_warm'
+        AND value IS NOT NULL
+        AND metric NOT IN (
+            SELECT u.to_id FROM edges m
+            JOIN edges u ON u.mapping = 'end_use_to_outlook_metric' AND u.from_id = m.to_id
+            WHERE m.mapping = 'building_metric_to_end_use')
+    GROUP BY ALL
+),
+in_every_scenario AS (
+    SELECT 'buildings' AS source, county, y.to_id AS model_year, start, e.fuel_id,
+        value * u.kwh * s.weight * m.weight * y.weight AS kwh
+    FROM building_hours c
+    JOIN edges s ON s.mapping = 'building_type_to_subsector' AND s.from_id = c.subsector
+    JOIN edges m ON m.mapping = 'building_metric_to_end_use' AND m.from_id = c.metric
+    JOIN edges y ON y.mapping = 'building_year_to_model_year' AND y.from_id = '2012'
+    JOIN records e ON e.dimension = 'end_use' AND e.id = m.to_id
+    JOIN units u ON u.dimension = 'building_metric' AND u.id = c.metric
+    UNION ALL
+    SELECT 'charging', k.county, model_year, k.start, e.fuel_id, value * u.kwh * s.weight * m.weight
+    FROM charging_cells c
+    JOIN edges s ON s.mapping = 'ev_bin_to_subsector' AND s.from_id = c.subsector
+    JOIN edges m ON m.mapping = 'ev_metric_to_end_use' AND m.from_id = c.metric
+    JOIN records e ON e.dimension = 'end_use' AND e.id = m.to_id
+    JOIN units u ON u.dimension = 'ev_metric' AND u.id = c.metric
+    JOIN calendar k
+        ON k.county = c.geography AND k.month = c.month AND k.slot = 24 * day_of_week + hour
+    WHERE day_of_week BETWEEN 0 AND 6 AND hour BETWEEN 0 AND 23
+    UNION ALL
+    SELECT 'solar', t.county, y.to_id, ts, 'electricity',
+        electricity_pv * coalesce(scaling_factor, 1) * s.weight * y.weight
+    FROM solar_profiles p
+    JOIN solar_lookup l ON l.id = p.id
+    JOIN tracts t ON t.id = l.geography AND t.county IS NOT NULL
+    JOIN edges s ON s.mapping = 'panel_to_subsector' AND s.from_id = l.subsector
+    JOIN edges y ON y.mapping = 'solar_year_to_model_year' AND y.from_id = l.model_year
+    WHERE ts >= TIMESTAMPTZ '2012-10-29 05:00:00+00' AND ts < TIMESTAMPTZ '2012-11-05 05:00:00+00'
+    UNION ALL
+    SELECT 'benchmark', c.county, model_year, g.ts - INTERVAL 1 HOUR, 'electricity',
+        kwh * coalesce(weight, 0) / state_weight
+    FROM unmodelled JOIN served c USING (state) JOIN week_grid g ON true
+    LEFT JOIN shapes s ON s.county = c.county AND s.hour = epoch_us(g.ts) // 3_600_000_000 - 1
+),
+rates AS (
+    SELECT county, subsector, metric, avg(value) AS rate
+    FROM (
+        SELECT DISTINCT g.from_id AS county, s.from_id AS subsector, m.from_id AS metric,
+            (o.geography, o.subsector, o.metric) AS cell, o.value
+        FROM outlook_cells o
+        JOIN edges d ON d.mapping = 'state_to_division' AND d.to_id = o.geography
+        JOIN edges g ON g.mapping = 'county_to_state' AND g.to_id = d.from_id
+        JOIN edges s ON s.mapping = 'subsector_to_outlook_type' AND s.to_id = o.subsector
+        JOIN edges m ON m.mapping = 'end_use_to_outlook_metric' AND m.to_id = o.metric
+        WHERE dataset = 'growth_rate' AND time_year IS NULL)
+    GROUP BY ALL
+),
+parts AS (
+    SELECT l.*, r.id AS scenario FROM in_every_scenario l JOIN records r ON r.dimension = 'scenario'
+    UNION ALL
+    SELECT 'homes', g.to_id, year::VARCHAR,
+        TIMESTAMPTZ '2012-10-29 05:00:00+00' + to_microseconds((
+            (epoch_us(ts) - epoch_us(TIMESTAMPTZ '2012-10-29 05:00:00+00'))
+            % 604_800_000_000 + 604_800_000_000) % 604_800_000_000),
+        e.fuel_id,
+        value * g.weight * s.weight * m.weight * c.weight * pow(1 + coalesce(rate, 0), year - 2018),
+        c.to_id
+    FROM (SELECT *, unnest(range(2010, 2051, 10)) AS year FROM home_loads) h
+    JOIN edges g ON g.mapping = 'home_county_to_county' AND g.from_id = h.geography
+    JOIN edges s ON s.mapping = 'home_type_to_subsector' AND s.from_id = h.subsector
+    JOIN edges m ON m.mapping = 'home_metric_to_end_use' AND m.from_id = h.metric
+    JOIN edges c ON c.mapping = 'home_scenario_to_scenario' AND c.from_id = h.scenario
+    JOIN records e ON e.dimension = 'end_use' AND e.id = m.to_id
+    LEFT JOIN rates r ON r.county = g.to_id AND r.subsector = s.to_id AND r.metric = m.to_id
+),
+gaps AS (
+    SELECT t.county, count(*) AS undeclared
+    FROM (SELECT * FROM expected EXCEPT SELECT * FROM present) e
+    JOIN tracts t ON t.id = e.geography AND t.county IS NOT NULL
+    WHERE NOT EXISTS (
+        SELECT 1 FROM declared_gaps d WHERE
+            (d.geography IS NULL OR d.geography = e.geography)
+            AND (d.sector IS NULL OR d.sector = e.sector)
+            AND (d.subsector IS NULL OR d.subsector = e.subsector)
+            AND (d.metric IS NULL OR d.metric = e.metric))
+    GROUP BY ALL
+)
+SELECT county, model_year, scenario, start AS ts,
+    coalesce(sum(kwh) FILTER (source = 'buildings' AND electric), 0) AS buildings_kwh,
+    coalesce(sum(kwh) FILTER (source = 'homes' AND electric), 0) AS homes_kwh,
+    coalesce(sum(kwh) FILTER (source = 'charging' AND electric), 0) AS charging_kwh,
+    coalesce(sum(kwh) FILTER (source = 'benchmark'), 0) AS benchmark_kwh,
+    coalesce(sum(kwh) FILTER (source = 'solar'), 0) AS solar_kwh,
+    coalesce(sum(kwh) FILTER (NOT electric), 0) AS other_fuels_kwh,
+    buildings_kwh + homes_kwh + charging_kwh + benchmark_kwh - solar_kwh AS net_kwh,
+    coalesce(undeclared, 0) AS undeclared_gaps
+FROM (SELECT *, fuel_id = 'electricity' AS electric FROM parts WHERE fuel_id IS NOT NULL)
+LEFT JOIN gaps USING (county)
+WHERE model_year IN ('2010', '2020', '2030', '2040', '2050')
+GROUP BY county, model_year, scenario, start, undeclared

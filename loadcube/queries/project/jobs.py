@@ -29,8 +29,12 @@ from loadcube.workspace import output_folder
 def _query_buildings(
     tables: ProjectTables, aggregations: list[Aggregation], folder: str, overwrite: bool
 ) -> DataFrame:
-    result = ResultSettings(aggregations, output=Output(f"{folder}/table.parquet", overwrite=overwrite))
-    return project_query({"buildings": partial(sources.buildings, tables)}, PROJECT_WEEK, result=result)
+    result = ResultSettings(
+        aggregations, output=Output(f"{folder}/table.parquet", overwrite=overwrite)
+    )
+    return project_query(
+        {"buildings": partial(sources.buildings, tables)}, PROJECT_WEEK, result=result
+    )
 
 
 def project_query_baseline(
@@ -46,11 +50,15 @@ def project_query_five_year(
 ) -> DataFrame:
     """The buildings on the project's dimensions, with its decades blended into five-year steps."""
     tables = ProjectTables(spark, data_dir)
-    steps = Aggregation([*DIMENSIONS, "ts"], {"model_year": tables.chain("model_year", "five_year")})
+    steps = Aggregation(
+        [*DIMENSIONS, "ts"], {"model_year": tables.chain("model_year", "five_year")}
+    )
     return _query_buildings(tables, [steps], output_folder(spark, output_dir), overwrite)
 
 
-def _query_homes(tables: ProjectTables, places: list[str], folder: str, overwrite: bool) -> DataFrame:
+def _query_homes(
+    tables: ProjectTables, places: list[str], folder: str, overwrite: bool
+) -> DataFrame:
     targets = {
         "geography": tables.chain("home_county", *places),
         "metric": tables.metric_chain("home_metric", "end_use"),
@@ -114,7 +122,7 @@ def project_query_report(
 
 
 def project_query_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's peak hour of buildings and charging together in 2040, in kWh, under its name."""
+    """The peak kWh of buildings and charging together in 2040, by named region and fuel."""
     tables = ProjectTables(spark, data_dir)
     members = {
         "buildings": lambda: sources.by_fuel(tables, sources.buildings(tables), "building_metric"),
@@ -153,9 +161,13 @@ def union_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         return Source(datasets.homes(tables), mappings, Outside.WRAP)
 
-    members = {"buildings": buildings, "homes": homes, "charging": partial(sources.charging, tables)}
+    members = {
+        "buildings": buildings, "homes": homes, "charging": partial(sources.charging, tables)
+    }
     totals = Aggregation(["dataset_id", "geography", "sector", "metric", "scenario", "ts"])
-    return project_query(members, PROJECT_WEEK, excluded=["charging"], result=ResultSettings([totals]))
+    return project_query(
+        members, PROJECT_WEEK, excluded=["charging"], result=ResultSettings([totals])
+    )
 
 
 def derive_projected_dataset(
@@ -163,7 +175,9 @@ def derive_projected_dataset(
 ) -> DataFrame:
     """Project hourly home load to 2020 and 2040 by the benchmark's growth, and save the dataset."""
     tables, store = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
-    base = harmonize(sources.homes(tables), keep=["geography", "subsector", "metric", "scenario", "ts"])
+    base = harmonize(
+        sources.homes(tables), keep=["geography", "subsector", "metric", "scenario", "ts"]
+    )
     projected = sources.grow_homes(tables, base, [2020, 2040]).select(
         "geography", "subsector", "metric", "scenario", "model_year", "ts", "value"
     )

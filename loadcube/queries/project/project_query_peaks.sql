@@ -26,7 +26,8 @@ units AS (
     FROM records WHERE unit IN ('kWh', 'MWh', 'trillion_btu')
 ),
 calendar AS (
-    SELECT id AS county, ts - INTERVAL 1 HOUR AS start, month(start AT TIME ZONE time_zone) AS month,
+    SELECT id AS county, ts - INTERVAL 1 HOUR AS start,
+        month(start AT TIME ZONE time_zone) AS month,
         (24 * (isodow(start AT TIME ZONE time_zone) - 1) + hour(start AT TIME ZONE time_zone) + 1)
             % 168 AS slot
     FROM clocks JOIN week_grid ON true

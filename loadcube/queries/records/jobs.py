@@ -40,7 +40,9 @@ def subset_to_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installed solar kW by tract, sector and panel, with a column per model year."""
-    lookup, keys = ProjectTables(spark, data_dir)["solar_lookup"], ["geography", "sector", "subsector"]
+    lookup, keys = ProjectTables(spark, data_dir)["solar_lookup"], [
+        "geography", "sector", "subsector"
+    ]
     return layout.pivot_dimension(lookup, keys, "model_year", SOLAR_YEARS, "scaling_factor", "kw_")
 
 
@@ -51,20 +53,26 @@ def replace_ids_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     series = tables["load_series"].withColumn("day", local_date(shift("ts", -HOUR), PROJECT_ZONE))
     daily = apply_scaling_factor(series, tables["load_lookup"], keys, BUILDING_METRICS)
     places = {"geography": tables.records("tract"), "subsector": tables.records("building_type")}
-    stacked = layout.unpivot_metrics(records.replace_ids_with_names(daily, places), keys, BUILDING_METRICS)
+    stacked = layout.unpivot_metrics(
+        records.replace_ids_with_names(daily, places), keys, BUILDING_METRICS
+    )
     named = records.replace_ids_with_names(stacked, {"metric": tables.records("building_metric")})
     return named.select("geography", "subsector", "metric", "day", "value")
 
 
 def attach_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly building MWh by state, region and fuel. Unknown ones are null, so no energy is lost."""
+    """Hourly building MWh by state, region and fuel. Unknown ones are null, so nothing is lost."""
     tables = ProjectTables(spark, data_dir)
-    lookup = records.attach_attributes(tables["load_lookup"], "geography", tables["tracts"], ["county"])
+    lookup = records.attach_attributes(
+        tables["load_lookup"], "geography", tables["tracts"], ["county"]
+    )
     lookup = records.attach_attributes(lookup, "county", tables.records("county"), ["state"])
     hourly = apply_scaling_factor(tables["load_series"], lookup, ["state", "ts"], BUILDING_METRICS)
     stacked = layout.unpivot_metrics(hourly, ["state", "ts"], BUILDING_METRICS)
     stacked = records.attach_attributes(stacked, "state", tables.records("state"), ["region"])
-    stacked = records.attach_attributes(stacked, "metric", tables.records("building_metric"), ["fuel_id"])
+    stacked = records.attach_attributes(
+        stacked, "metric", tables.records("building_metric"), ["fuel_id"]
+    )
     return sum_by(stacked, ["state", "region", "fuel_id", "ts"])
 
 
@@ -75,7 +83,9 @@ def cross_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = records.record_ids(tables.records("ev_bin"), "id").withColumn("listed", F.lit(True))
     used = tables["charging_weeks"].groupBy("subsector").count().toDF("id", "fact_rows")
     described = bins.join(listed, "id", "left").join(used, "id", "left")
-    return described.fillna({"listed": False, "fact_rows": 0}).withColumnRenamed("range", "battery_range")
+    return described.fillna({"listed": False, "fact_rows": 0}).withColumnRenamed(
+        "range", "battery_range"
+    )
 
 
 def split_composite_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +93,8 @@ def split_composite_id(spark: SparkSession, data_dir: str) -> DataFrame:
     values = ["row_count", *CHARGING_METRICS]
     weeks = ProjectTables(spark, data_dir)["charging_weeks"].withColumn("row_count", F.lit(1))
     bins = sum_by(weeks, ["subsector", "model_year"], values)
-    pieces = one_row_each({name: F.col(name) for name in BIN_COMPONENTS}, "component", "component_id")
+    pieces = one_row_each(
+        {name: F.col(name) for name in BIN_COMPONENTS}, "component", "component_id"
+    )
     split = records.split_composite_id(bins, "subsector", BIN_COMPONENTS).select("*", pieces)
     return sum_by(split, ["component", "component_id", "model_year"], values)

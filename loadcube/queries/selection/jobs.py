@@ -27,7 +27,9 @@ def filter_by_supplemental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building series of the tracts in two states."""
     tables = ProjectTables(spark, data_dir)
     to_state = tables.chain("tract", "county", "state")
-    lookup = filters.filter_by_supplemental(tables["load_lookup"], "geography", to_state, ["CY", "DU"])
+    lookup = filters.filter_by_supplemental(
+        tables["load_lookup"], "geography", to_state, ["CY", "DU"]
+    )
     pairs = join_lookup(tables["load_series"], lookup)
     return pairs.select("geography", "sector", "subsector", "ts", *BUILDING_METRICS)
 

@@ -81,12 +81,16 @@ def subset_project(
     overwrite: bool = False,
     selection: Selection = PILOT,
 ) -> DataFrame:
-    """Write a smaller project for selected counties, subsectors and end uses, and count its rows."""
+    """Write a project of only selected counties, subsectors and end uses, and count its rows."""
     tables, folder = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
 
     def subset(dataset: Dataset, **routes: tuple[str, ...]) -> Dataset:
         mappings = {column: tables.chain(*route) for column, route in routes.items()}
-        wanted = {column: selection[route[-1]] for column, route in routes.items() if route[-1] in selection}
+        wanted = {
+            column: selection[route[-1]]
+            for column, route in routes.items()
+            if route[-1] in selection
+        }
         return extraction.subset_dataset(Source(dataset, mappings), wanted)
 
     buildings = subset(
@@ -117,7 +121,9 @@ def subset_project(
         "home_loads": homes.data,
         "charging_weeks": charging.data,
     }
-    written = sink_tables({f"{folder}/{name}.parquet": df for name, df in reduced.items()}, overwrite)
+    written = sink_tables(
+        {f"{folder}/{name}.parquet": df for name, df in reduced.items()}, overwrite
+    )
 
     counted_by = {
         "dimension_records": "dimension",
@@ -138,12 +144,18 @@ def to_two_table(
 ) -> DataFrame:
     """Store the homes, summed over their samples, as pivoted series and a lookup."""
     homes = datasets.homes(ProjectTables(spark, data_dir))
-    split = conversion.to_two_table(homes, HOME_METRICS, output_folder(spark, output_dir), overwrite)
+    split = conversion.to_two_table(
+        homes, HOME_METRICS, output_folder(spark, output_dir), overwrite
+    )
     return split.lookup.join(split.data, "id")
 
 
 def compact_homes(
-    spark: SparkSession, root: str, output: str, max_files: int | None = None, overwrite: bool = False
+    spark: SparkSession,
+    root: str,
+    output: str,
+    max_files: int | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Compact scattered files of home load into a folder per scenario and metric, and list it.
 
@@ -167,7 +179,9 @@ def ingest_uploads(
 ) -> DataFrame:
     """Type the uploaded lines, set the bad ones aside, and report the status of each."""
     lines, folder = ProjectTables(spark, data_dir)["load_uploads"], output_folder(spark, output_dir)
-    accepted, rejected = uploads.ingest_uploads(lines, BUILDING_METRICS, BUILDING_HOURS, folder, overwrite)
+    accepted, rejected = uploads.ingest_uploads(
+        lines, BUILDING_METRICS, BUILDING_HOURS, folder, overwrite
+    )
     verdict = [*uploads.LINE_KEY, "status", "id"]
     typed = accepted.withColumn("status", F.lit("ok")).select(*verdict, "ts", *BUILDING_METRICS)
     return typed.unionByName(rejected.select(*verdict), allowMissingColumns=True)
@@ -180,7 +194,9 @@ def upsert_series(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     tables, store = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
     series = read_latest(spark, f"{store}/series") or tables["load_series"]
-    return uploads.upsert_series(series, tables["load_uploads"], BUILDING_METRICS, BUILDING_HOURS, store)
+    return uploads.upsert_series(
+        series, tables["load_uploads"], BUILDING_METRICS, BUILDING_HOURS, store
+    )
 
 
 def materialize_mapped_dataset(
@@ -206,6 +222,7 @@ def materialize_mapped_dataset(
         "subsector": F.col("subsector"),
         "day": local_date(shift("ts", -HOUR), PROJECT_ZONE).cast("string"),
     }
-    return cells.select(one_row_each(items, "report", "item"), "value").groupBy("report", "item").agg(
+    reported = cells.select(one_row_each(items, "report", "item"), "value")
+    return reported.groupBy("report", "item").agg(
         F.count("*").alias("cells"), F.sum("value").alias("total"), F.max("value").alias("peak")
     )

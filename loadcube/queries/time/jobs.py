@@ -74,7 +74,9 @@ def repeat_annual_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     annual = harmonize(source, keep=["geography", "time_year"])
     years = annual.where(F.col("time_year").isin(*HOURLY_YEARS))
     hourly = time_resolution.annual_to_hourly(years, PROJECT_ZONE, additive=False)
-    return hourly.select(F.col("geography").alias("state"), "time_year", "ts", F.col("value").alias("kw"))
+    return hourly.select(
+        F.col("geography").alias("state"), "time_year", "ts", F.col("value").alias("kw")
+    )
 
 
 def shape_annual_totals(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
@@ -84,16 +86,22 @@ def shape_annual_totals(spark: SparkSession, data_dir: str, year: int = 2020) ->
     annual = harmonize(dwellings, keep=["geography", "time_year"])
     totals = annual.where(F.col("time_year") == year)
     to_state = {"geography": tables.chain("home_county", "county", "state")}
-    homes = restrict(Source(datasets.home_electricity(tables), to_state), {"scenario": ["as_built"]})
+    homes = restrict(
+        Source(datasets.home_electricity(tables), to_state), {"scenario": ["as_built"]}
+    )
     loads = harmonize(homes, keep=["geography", "ts"])
     grid = TimeGrid.of_year(year, PROJECT_ZONE)
     shaped = time_resolution.shape_annual_totals(totals, loads, ["geography"], grid)
     return shaped.select(F.col("geography").alias("state"), "ts", "value")
 
 
-def adjust_leap_day(spark: SparkSession, data_dir: str, policy: LeapDay = LeapDay.DROP) -> DataFrame:
+def adjust_leap_day(
+    spark: SparkSession, data_dir: str, policy: LeapDay = LeapDay.DROP
+) -> DataFrame:
     """The leap year's UTC solar profiles as 8,760-hour profiles on the project's clock."""
-    wrapped = time_alignment.wrap_time(ProjectTables(spark, data_dir)["solar_profiles"], PROJECT_YEAR)
+    wrapped = time_alignment.wrap_time(
+        ProjectTables(spark, data_dir)["solar_profiles"], PROJECT_YEAR
+    )
     adjusted = time_alignment.adjust_leap_day(wrapped, PROJECT_ZONE, policy)
     return adjusted.select("id", "ts", "hour_of_year", "electricity_pv")
 

@@ -24,7 +24,9 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = {
         "home_loads": datasets.homes(tables),
         "load_series": datasets.building_series(tables),
-        "solar_profiles": Dataset(tables["solar_profiles"], SOLAR_HOURS, metrics=["electricity_pv"]),
+        "solar_profiles": Dataset(
+            tables["solar_profiles"], SOLAR_HOURS, metrics=["electricity_pv"]
+        ),
         "charging_weeks": datasets.charging(tables),
     }
     return statistics.summary_stats(stored)
@@ -70,7 +72,9 @@ def aggregate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     to_area = {"geography": tables.chain("home_county", "county", "area")}
     hourly = harmonize(Source(datasets.homes(tables), to_area), keep=[*keys, "ts"])
     outputs = {"hours": "count", "value_sum": "sum", "value_max": "max", "value_mean": "mean"}
-    return aggregation.aggregate_dimensions(hourly, keys, outputs).withColumnRenamed("geography", "area")
+    return aggregation.aggregate_dimensions(hourly, keys, outputs).withColumnRenamed(
+        "geography", "area"
+    )
 
 
 def aggregate_supplemental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,7 @@ def approx_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dimension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated numbers of the homes' samples, series and series hours, by place and overall."""
+    """Estimated numbers of home samples, series and series hours, by place and overall."""
     series = ["sample_id", "scenario", "metric"]
     counts = {"samples": ["sample_id"], "series": series, "series_hours": [*series, "ts"]}
     homes = ProjectTables(spark, data_dir)["home_loads"]

@@ -72,14 +72,16 @@ class DatasetSpec:
 
     @classmethod
     def from_json(cls, text: str) -> DatasetSpec:
-        """Read what `to_json` wrote. The time's `kind` is one of `TIME_KINDS`; steps are seconds."""
+        """The inverse of `to_json`. A time's `kind` is in `TIME_KINDS`; steps are seconds."""
         document = json.loads(text)
         time = dict(document["time"])
         if "label" in time:
             time["label"] = Label(time["label"])
         if "step" in time:
             time["step"] = timedelta(seconds=time["step"])
-        tables = {role: TableFile(**document[role]) for role in ("data", "lookup") if document.get(role)}
+        tables = {
+            role: TableFile(**document[role]) for role in ("data", "lookup") if document.get(role)
+        }
         return cls(**document | tables | {"time": TIME_KINDS[time.pop("kind")](**time)})
 
 

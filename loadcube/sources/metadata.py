@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadcube import filesystem
-from loadcube.functions.columns import labels_where, named
+from loadcube.functions.columns import labels_where
 from loadcube.operators.frames import constant_frame, union_all
 from loadcube.sources.readers import CSV_DIALECT, Format, require_columns
 from loadcube.sources.writers import sink_tables
@@ -65,7 +65,9 @@ def _table_name(label: str) -> Column:
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     name = F.regexp_extract(path, r"([^/]+?)(\.csv)?(/part-[^/]*)?$", 1)
     # Spark escapes special characters once more in the folders of a partitioned table.
-    partition = F.url_decode(F.replace(F.substr(name, F.lit(len(label) + 2)), F.lit("+"), F.lit("%2B")))
+    partition = F.url_decode(
+        F.replace(F.substr(name, F.lit(len(label) + 2)), F.lit("+"), F.lit("%2B"))
+    )
     return F.when(name.startswith(f"{label}="), partition).otherwise(name).alias(label)
 
 
@@ -104,7 +106,10 @@ def load_mapping_files(spark: SparkSession, root: str) -> DataFrame:
     text = F.coalesce("from_fraction", F.lit("1"))
     complaint = F.raise_error(F.format_string("%s has the fraction '%s'", "mapping", text))
     return edges.withColumns(
-        {"from_fraction": F.coalesce(text.try_cast("double"), complaint), "excluded": F.isnull("to_id")}
+        {
+            "from_fraction": F.coalesce(text.try_cast("double"), complaint),
+            "excluded": F.isnull("to_id"),
+        }
     )
 
 

@@ -59,7 +59,11 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     header = spark.read.options(**CSV_DIALECT).csv(filesystem.require(spark, path)).columns
     require_columns(header, declared.names, path)
     stored = StructType(
-        [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
+        [
+            declared[name]
+            if name in declared.names else StructField(name, StringType())
+            for name in header
+        ]
     )
     reader = spark.read.options(**CSV_READING, enforceSchema=False, multiLine=has_text(stored))
     return reader.csv(path, stored).select(*map(named, declared.names))

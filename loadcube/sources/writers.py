@@ -37,7 +37,9 @@ def check_target(df: DataFrame, path: str, overwrite: bool) -> None:
     if not overwrite:
         raise FileExistsError(f"{path} exists; pass overwrite=True to replace it")
     for name in filesystem.list_names(spark, path):
-        if not name.startswith(("part-", filesystem.SUCCESS_MARKER, "_temporary")) and "=" not in name:
+        if not name.startswith(
+            ("part-", filesystem.SUCCESS_MARKER, "_temporary")
+        ) and "=" not in name:
             raise FileExistsError(f"{path} holds {name}, which is no part of a table; it is kept")
     target = urlsplit(filesystem.uri(spark, path))
     for source in map(urlsplit, df.inputFiles()):

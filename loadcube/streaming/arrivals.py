@@ -13,7 +13,9 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the rows of the Parquet files that arrive anywhere beneath a folder."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    )
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file whose own time is a week older than the newest it has seen.
@@ -27,7 +29,9 @@ def catch_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], store:
     or was stopped. A batch that was stopped halfway comes again under the same number.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    query = writer.option("checkpointLocation", f"{store}/progress").trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", f"{store}/progress").trigger(
+        availableNow=True
+    ).start()
     try:
         query.awaitTermination()
     finally:

@@ -58,7 +58,7 @@ def track_uploads(
 def track_mapped_totals(
     facts: DataFrame, mappings: Mapping[str, Chain], keys: Sequence[str], store: str
 ) -> DataFrame:
-    """Keep the mapped sum `value` and its `source_rows` per combination of `keys` in `store/totals`.
+    """Keep the mapped sum `value` and its `source_rows` by `keys` in `store/totals`.
 
     Rows that are equal in all columns count once, however far apart they arrive. The state for
     that has an entry per distinct row, spread evenly over the partitions by the row's hash.
@@ -82,7 +82,9 @@ def track_coverage(series: DataFrame, grid: TimeGrid, store: str) -> DataFrame:
     slot, strip = F.col("slot"), F.col("strip")
 
     def word(start: int) -> Column:
-        bit = F.when(slot.between(start, start + WORD_BITS - 1), F.expr(f"shiftleft(1L, slot - {start})"))
+        bit = F.when(
+            slot.between(start, start + WORD_BITS - 1), F.expr(f"shiftleft(1L, slot - {start})")
+        )
         return F.reverse(F.lpad(F.bin(F.zeroifnull(F.bit_or(bit))), WORD_BITS, "0"))
 
     words = F.concat(*map(word, range(0, grid.size, WORD_BITS)))
@@ -123,7 +125,9 @@ def track_daily_peaks(
     spark = series.sparkSession
     factors = series_factors(map_lookup(lookup, {"geography": places}), ["geography"])
     pairs = shift_interval_convention(series, grid, Label.BEGINNING).join(factors, "id")
-    loads = sum_by(pairs.withColumn("value", sum(map(or_zero, metrics)) * F.col(WEIGHT)), ["geography", "ts"])
+    loads = sum_by(
+        pairs.withColumn("value", sum(map(or_zero, metrics)) * F.col(WEIGHT)), ["geography", "ts"]
+    )
     dated = loads.withColumn("day", clock.local_date("ts", grid.zone))
 
     day = ["geography", "day"]
