@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcube.functions import clock
 from loadcube.functions.numeric import comparable, is_finite
-from loadcube.timeaxis import HOUR
+from loadcube.timeaxis import HOUR, micros
 from loadcube.workspace import stage
 
 HOURS_OF_DAY = range(24)
@@ -26,11 +26,18 @@ def daily_shapes(df: DataFrame, unit: str, used: Column) -> DataFrame:
     their own clocks. Units that lack an hour or a positive sum drop. `peak_hour` is the earliest
     hour with the greatest share.
     """
-    starts = stage(df.groupBy(unit).agg(F.unix_micros(F.min("ts")).alias("start")))
-    rows = df.where(used & is_finite(F.col("value"))).join(starts, unit)
-    hourly = rows.withColumn("hour", clock.whole(F.unix_micros("ts") - F.col("start"), HOUR) % 24)
-    by_hour = [F.expr(f"avg(value) FILTER (WHERE hour = {hour})") for hour in HOURS_OF_DAY]
-    means = hourly.groupBy(unit).agg(F.array(*by_hour).alias("means"))
+    value = F.when(used & is_finite(F.col("value")), F.col("value"))
+    time_of_day = F.pmod(F.unix_micros("ts"), F.lit(micros(24 * HOUR))).alias("time_of_day")
+    times = df.groupBy(unit, time_of_day).agg(
+        F.unix_micros(F.min("ts")).alias("earliest"),
+        F.sum(value).alias("total"),
+        F.count(value).alias("readings"),
+    )
+    elapsed = F.col("earliest") - F.min("earliest").over(Window.partitionBy(unit))
+    hours = times.withColumn("hour", clock.whole(elapsed, HOUR) % 24).groupBy(unit, "hour")
+    hourly = hours.agg(F.try_divide(F.sum("total"), F.sum("readings")).alias("mean"))
+    in_order = F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"]
+    means = hourly.groupBy(unit).agg(in_order.alias("means")).where(F.size("means") == 24)
     whole = means.withColumn("total", _array_sum("means")).where(F.col("total") > 0)
     shares = F.transform("means", lambda mean: mean / F.col("total"))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +18,6 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0.0))
 
 
-def row_total(columns: Sequence[str]) -> Column:
-    """The sum across columns. Like SQL's sum, it skips nulls and is null without values."""
-    return F.when(F.coalesce(*columns).isNotNull(), sum(or_zero(name) for name in columns))
-
-
 def ratio_if_positive(dividend: Column, divisor: Column) -> Column:
     """A ratio, or null unless the divisor is positive."""
     return F.when(divisor > 0, F.try_divide(dividend, divisor))

@@ -119,9 +119,13 @@ def map_single_record(
     return scale(expand_over(df, targets), F.col(WEIGHT), values).drop(WEIGHT)
 
 
+def _paths(chain: Chain) -> DataFrame:
+    return follow(live_edges(chain[0]), "to_id", chain[1:], ["from_fraction"])
+
+
 def compose_mappings(chain: Chain) -> DataFrame:
     """The single mapping that does what a chain does, with the number of `paths` per edge."""
-    paths = follow(live_edges(chain[0]), "to_id", chain[1:], ["from_fraction"])
+    paths = _paths(chain)
     return paths.groupBy("from_id", "to_id").agg(
         F.sum("from_fraction").alias("from_fraction"), F.count("*").alias("paths")
     )
@@ -129,7 +133,7 @@ def compose_mappings(chain: Chain) -> DataFrame:
 
 def reachable(chain: Chain) -> DataFrame:
     """Each `from_id` and `to_id` that a chain connects, once and without a weight."""
-    return compose_mappings(chain).select("from_id", "to_id")
+    return _paths(chain).select("from_id", "to_id").distinct()
 
 
 def restrict_targets(chain: Chain, targets: Sequence[str] | DataFrame) -> list[DataFrame]:
@@ -146,8 +150,7 @@ def restrict_targets(chain: Chain, targets: Sequence[str] | DataFrame) -> list[D
 
 def mapping_preimage(chain: Chain, targets: Sequence[str] | DataFrame) -> DataFrame:
     """The distinct `id` of the sources that feed any of the targets, whatever the weights."""
-    pairs = compose_mappings(restrict_targets(chain, targets))
-    return pairs.select(F.col("from_id").alias("id")).distinct()
+    return _paths(restrict_targets(chain, targets)).select(F.col("from_id").alias("id")).distinct()
 
 
 def map_replicate(df: DataFrame, parent: str, child: str, chain: Chain) -> DataFrame:

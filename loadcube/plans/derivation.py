@@ -34,8 +34,8 @@ def derive_dataset(
     An id without a record gets one that is named after it.
     """
     folder = f"{store}/{name}"
-    table = TableFile(f"{folder}/data.parquet", Format.PARQUET, cube.schema.toNullable().toDDL())
-    saved = sink_parquet(cube, table.path, overwrite)
+    table = TableFile("data.parquet", Format.PARQUET, cube.schema.toNullable().toDDL())
+    saved = sink_parquet(cube, f"{folder}/{table.path}", overwrite)
 
     known = union_all(df.withColumn("dimension", F.lit(column)) for column, df in records.items())
     in_use = distinct_ids(saved, list(records)).join(known.distinct(), ["dimension", "id"], "left")

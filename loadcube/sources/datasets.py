@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +88,15 @@ class DatasetSpec:
 
 
 def read_spec(spark: SparkSession, path: str) -> DatasetSpec:
-    """Read a dataset's description from a JSON file."""
-    return DatasetSpec.from_json(filesystem.read_text(spark, path))
+    """Read a dataset's description from a JSON file. Relative paths start at that file's folder."""
+
+    def anchored(table: TableFile | None) -> TableFile | None:
+        if table is None or urlsplit(table.path).scheme:
+            return table
+        return replace(table, path=posixpath.join(posixpath.dirname(path), table.path))
+
+    spec = DatasetSpec.from_json(filesystem.read_text(spark, path))
+    return replace(spec, data=anchored(spec.data), lookup=anchored(spec.lookup))
 
 
 def open_dataset(spark: SparkSession, spec: DatasetSpec) -> Dataset:

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcube.sources.readers import Schema
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
@@ -22,17 +32,35 @@ def read_arrivals(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def catch_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], store: str) -> None:
+def catch_up(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    store: str,
+    large_state: bool = False,
+) -> None:
     """Pass the changed rows of every waiting batch, and its number, to `handle`, then return.
 
     Progress and state are kept in `store/progress`, so the next call goes on where this one ended
-    or was stopped. A batch that was stopped halfway comes again under the same number.
+    or was stopped. A batch that was stopped halfway comes again under the same number. With
+    `large_state`, the state lives on disk unless the session has chosen otherwise.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    query = writer.option("checkpointLocation", f"{store}/progress").trigger(
-        availableNow=True
-    ).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
+    with _defaults(stream.sparkSession, STATE_ON_DISK if large_state else {}):
+        query = writer.start(checkpointLocation=f"{store}/progress")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply settings that the session lacks, just while a starting stream copies them."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -17,7 +17,7 @@ from loadcube.functions.numeric import or_zero
 from loadcube.model import Chain
 from loadcube.operators.frames import sum_by
 from loadcube.operators.lookup import map_lookup, series_factors
-from loadcube.operators.mapping import follow_all
+from loadcube.operators.mapping import map_to_project
 from loadcube.operators.summation import WEIGHT
 from loadcube.operators.time_alignment import shift_interval_convention
 from loadcube.plans import uploads
@@ -61,16 +61,21 @@ def track_mapped_totals(
     """Keep the mapped sum `value` and its `source_rows` by `keys` in `store/totals`.
 
     Rows that are equal in all columns count once, however far apart they arrive. The state for
-    that has an entry per distinct row, spread evenly over the partitions by the row's hash.
+    that has an entry per distinct row; it is spread evenly by the row's hash and kept on disk.
     """
+    spark = facts.sparkSession
+    table = UpsertTable(spark, f"{store}/totals", keys, totals=["value", "source_rows"])
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        counted = rows.withColumn("source_rows", F.lit(1))
+        return map_to_project(counted, mappings, keys, tallies=["source_rows"])
+
     # The state compares bytes, in which 0.0 and -0.0 differ; adding 0 makes them equal.
-    distinct = facts.withColumn("value", F.col("value") + 0.0).dropDuplicates()
-    totals = follow_all(distinct, mappings).groupBy(*keys).agg(
-        F.sum("value").alias("value"), F.count("*").alias("source_rows")
+    unseen = facts.withColumn("value", F.col("value") + 0.0).dropDuplicates()
+    catch_up(
+        unseen, lambda rows, batch: table.upsert(totals_of(rows), batch), store, large_state=True
     )
-    table = UpsertTable(facts.sparkSession, f"{store}/totals", keys)
-    catch_up(totals, table.upsert, store)
-    return table.read(totals.schema)
+    return table.read(totals_of(facts).schema)
 
 
 def track_coverage(series: DataFrame, grid: TimeGrid, store: str) -> DataFrame:
@@ -122,23 +127,23 @@ def track_daily_peaks(
     grid's clock. A late row can lower a peak, so the hourly loads are kept too, in `store/hourly`,
     and each batch recomputes the days that it touched.
     """
-    spark = series.sparkSession
+    spark, day = series.sparkSession, ["geography", "day"]
+    hourly = UpsertTable(spark, f"{store}/hourly", [*day, "ts"], totals=["value"])
+    daily = UpsertTable(spark, f"{store}/daily", day)
     factors = series_factors(map_lookup(lookup, {"geography": places}), ["geography"])
-    pairs = shift_interval_convention(series, grid, Label.BEGINNING).join(factors, "id")
-    loads = sum_by(
-        pairs.withColumn("value", sum(map(or_zero, metrics)) * F.col(WEIGHT)), ["geography", "ts"]
-    )
-    dated = loads.withColumn("day", clock.local_date("ts", grid.zone))
 
-    day = ["geography", "day"]
-    hourly = UpsertTable(spark, f"{store}/hourly", [*day, "ts"])
-    daily = UpsertTable(spark, f"{store}/daily", day)
+    # Joined batch by batch, since in a stream with state Spark would not split a hot series id.
+    def loads_of(rows: DataFrame) -> DataFrame:
+        pairs = shift_interval_convention(rows, grid, Label.BEGINNING).join(factors, "id")
+        weighed = pairs.withColumn("value", sum(map(or_zero, metrics)) * F.col(WEIGHT))
+        loads = sum_by(weighed, ["geography", "ts"])
+        return loads.withColumn("day", clock.local_date("ts", grid.zone))
 
-    def apply(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            hourly.upsert(changed, batch)
-            touched = hourly.read(dated.schema).join(changed.select(*day), day, "semi")
+    def apply(rows: DataFrame, batch: int) -> None:
+        with cached(loads_of(rows)) as added:
+            hourly.upsert(added, batch)
+            touched = hourly.read(added.schema).join(added.select(*day), day, "semi")
             daily.upsert(period_peaks(touched, day), batch)
 
-    catch_up(dated, apply, store)
-    return daily.read(period_peaks(dated, day).schema)
+    catch_up(series, apply, store)
+    return daily.read(period_peaks(loads_of(series), day).schema)

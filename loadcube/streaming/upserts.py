@@ -22,6 +22,8 @@ _FOLDER = re.compile(r"(?P<batch>[0-9]{12})-(?P<kind>changes|merged)-[0-9a-f]+")
 class UpsertTable:
     """A table with one current row per key: the greatest by `precedence`, then the latest.
 
+    If the table has `totals`, a batch adds to those columns instead of replacing rows.
+
     A batch writes only its own rows, to a folder of its own, so it costs what it changes. After
     `merge_every` such folders a batch writes the whole merged table, and readers start from there.
     A folder counts once it is finished, so each batch takes effect exactly once.
@@ -31,6 +33,7 @@ class UpsertTable:
     path: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    totals: Sequence[str] = ()
     merge_every: int = 16
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
@@ -57,6 +60,9 @@ class UpsertTable:
         return self._merge(reader.parquet(*folders)).drop("_batch")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
+        if self.totals:
+            sums = [F.sum(name).alias(name) for name in self.totals]
+            return rows.groupBy(*self.keys).agg(*sums, F.max("_batch").alias("_batch"))
         return keep_greatest(rows, self.keys, [*self.precedence, "_batch"])
 
     def _current_folders(self) -> dict[int, str]:
