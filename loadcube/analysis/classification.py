@@ -35,39 +35,35 @@ def shape_features(series: DataFrame, metrics: Sequence[str], zone: str) -> Data
     All are averages, so gaps and repeated rows hardly move them and a series of any length is
     reduced in one pass. Square roots damp spikes. A feature that cannot be computed is 0.
     """
-    hour = F.col("hour")
-    waves = {
-        f"{wave.__name__}_{cycles}": wave(hour * (2 * math.pi * cycles / 24))
-        for cycles in HARMONICS
-        for wave in (F.cos, F.sin)
-    }
-    roots = [
-        F.when(is_finite(named(name)), F.sqrt(F.abs(named(name)))).alias(f"root_{index}")
+    roots = {
+        f"root_{index}": F.when(is_finite(named(name)), F.sqrt(F.abs(named(name))))
         for index, name in enumerate(metrics)
-    ]
-    rows = series.select("id", clock.hour_of_week("ts", zone).alias("hour"), *roots).withColumns(
-        waves
-    )
-
-    def describe(root: Column) -> list[Column]:
-        level = F.avg(root)
-        features = [level, F.try_divide(F.avg(F.when(hour >= FIRST_WEEKEND_HOUR, root)), level)]
-        for cycles in HARMONICS:
-            parts = [
-                F.try_divide(F.avg(root * F.col(f"{wave}_{cycles}")), level) - F.avg(
-                    f"{wave}_{cycles}"
-                )
-                for wave in ("cos", "sin")
-            ]
-            features += [*parts, F.hypot(*parts)]
-        return features
-
-    features = [each for index in range(len(metrics)) for each in describe(F.col(f"root_{index}"))]
+    }
+    waves = {}
+    for cycles in HARMONICS:
+        angle = F.col("hour") * (2 * math.pi * cycles / 24)
+        waves |= {f"cos_{cycles}": F.cos(angle), f"sin_{cycles}": F.sin(angle)}
+    rows = series.withColumn("hour", clock.hour_of_week("ts", zone)).withColumns(roots | waves)
+    features = [feature for root in roots for feature in _describe(F.col(root))]
     return rows.groupBy("id").agg(
         *[or_zero(feature).alias(f"feature_{index}") for index, feature in enumerate(features)]
     )
 
 
+def _describe(root: Column) -> list[Column]:
+    level = F.avg(root)
+
+    def relative_covariance(wave: str) -> Column:
+        return F.try_divide(F.avg(root * F.col(wave)), level) - F.avg(wave)
+
+    on_weekends = F.avg(F.when(F.col("hour") >= FIRST_WEEKEND_HOUR, root))
+    features = [level, F.try_divide(on_weekends, level)]
+    for cycles in HARMONICS:
+        cosine, sine = relative_covariance(f"cos_{cycles}"), relative_covariance(f"sin_{cycles}")
+        features += [cosine, sine, F.hypot(cosine, sine)]
+    return features
+
+
 def infer_labels(features: DataFrame, labels: DataFrame, held_out: Column, seed: int) -> DataFrame:
     """Each `id` with its `label`, its `role` and the label `predicted` by a random forest.
 
@@ -81,9 +77,8 @@ def infer_labels(features: DataFrame, labels: DataFrame, held_out: Column, seed:
         return examples.select("id", "label", "role", F.lit(None).cast("string").alias("predicted"))
 
     inputs = [name for name in features.columns if name != "id"]
-    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(
-        training
-    )
+    classes = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
+    indexer = classes.fit(training)
     steps = [
         VectorAssembler(inputCols=inputs, outputCol="features"),
         RandomForestClassifier(labelCol="class", numTrees=60, maxDepth=7, seed=seed),

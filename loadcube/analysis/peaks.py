@@ -98,9 +98,8 @@ def daily_load(loads: DataFrame, keys: Sequence[str], zone: Column | str) -> Dat
     A ramp is a load less that of exactly one hour before, even if that was the day before.
     """
     an_hour_ago = -micros(HOUR)
-    before = Window.partitionBy(*keys).orderBy(F.unix_micros("ts")).rangeBetween(
-        an_hour_ago, an_hour_ago
-    )
+    in_time = Window.partitionBy(*keys).orderBy(F.unix_micros("ts"))
+    before = in_time.rangeBetween(an_hour_ago, an_hour_ago)
     load = F.col("value")
     ramps = loads.withColumn("ramp", load - F.max(load).over(before))
     return ramps.groupBy(*keys, clock.local_date("ts", zone).alias("day")).agg(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+import posixpath
 from contextlib import closing
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -10,6 +13,8 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+log = logging.getLogger(__name__)
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -54,10 +59,10 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Write a short UTF-8 document."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short UTF-8 document to a path that is still free."""
     system, location = _resolve(spark, path)
-    with closing(system.create(location, overwrite)) as stream:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
 
 
@@ -84,6 +89,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free a path without deleting anything: what is there moves to `_replaced` beside it."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return
+    parent, name = posixpath.split(path.rstrip("/"))
+    kept = posixpath.join(parent, "_replaced", f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{name}")
+    _, target = _resolve(spark, kept)
+    if not (system.mkdirs(target.getParent()) and system.rename(location, target)):
+        raise OSError(f"could not move {path} to {kept}")
+    log.info("the earlier %s is kept as %s", path, kept)
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in `parent`. It alone is removed when the application ends."""
     path = f"{parent}/scratch-{uuid4().hex}"

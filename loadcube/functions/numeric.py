@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadcube.functions.columns import named
+
 
 def is_finite(number: Column) -> Column:
     """Whether a number is neither infinite nor NaN, which Spark sorts above infinity."""
@@ -18,6 +21,12 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0.0))
 
 
+def row_total(names: Sequence[str]) -> Column:
+    """The sum across columns. Like SQL's sum, it skips nulls and is null without values."""
+    cells = [named(name) for name in names]
+    return F.when(F.coalesce(*cells).isNotNull(), sum(map(or_zero, cells)))
+
+
 def ratio_if_positive(dividend: Column, divisor: Column) -> Column:
     """A ratio, or null unless the divisor is positive."""
     return F.when(divisor > 0, F.try_divide(dividend, divisor))

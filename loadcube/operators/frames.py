@@ -40,6 +40,11 @@ def scale(df: DataFrame, factor: Column | float, values: Sequence[str] = ("value
     return df.withColumns({name: named(name) * factor for name in values})
 
 
+def repeated(df: DataFrame, keys: Sequence[str], more_than: int = 1) -> DataFrame:
+    """The combinations of `keys` that have more than a given number of rows."""
+    return df.groupBy(*keys).count().where(F.col("count") > more_than).select(*keys)
+
+
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that is greatest by `order` for each combination of `keys`.
 

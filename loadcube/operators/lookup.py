@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadcube.functions.columns import tuple_hash
 from loadcube.functions.parsing import year_number
 from loadcube.model import Chain
-from loadcube.operators.frames import scale, sum_by
+from loadcube.operators.frames import repeated, scale, sum_by
 from loadcube.operators.layout import pivot_dimension
 from loadcube.operators.mapping import follow_all
 from loadcube.operators.summation import WEIGHT, sum_relabelled
@@ -86,7 +86,7 @@ def apply_scaling_factor(
     factors = series_factors(lookup, [key for key in keys if key not in series_keys])
     if series_keys == ["id"]:
         series = stage(sum_by(series, series_keys, values))
-    elif "ts" not in series_keys or _widely_shared(factors):
+    elif "ts" not in series_keys or not repeated(factors, ["id"], MAX_UNSUMMED_FAN_OUT).isEmpty():
         return sum_relabelled(series, series_keys, lambda df: df.join(factors, "id"), keys, values)
     return sum_by(scale(series.join(factors, "id"), F.col(WEIGHT), values), keys, values)
 
@@ -97,10 +97,6 @@ def series_factors(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stage(sum_by(weighed, ["id", *keys], [WEIGHT]))
 
 
-def _widely_shared(factors: DataFrame) -> bool:
-    return not factors.groupBy("id").count().where(F.col("count") > MAX_UNSUMMED_FAN_OUT).isEmpty()
-
-
 def capacity_from_lookup(lookup: DataFrame) -> DataFrame:
     """Read the scaling factors of normalized profiles as an annual dataset of their own."""
     annual = lookup.drop("id").withColumn("time_year", year_number(F.col("model_year")))
@@ -122,7 +118,7 @@ def split_series(
     for seed in itertools.count():
         series_id = tuple_hash(dimensions, seed).alias("id")
         lookup = tuples.select(series_id, *dimensions)
-        if lookup.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        if repeated(lookup, ["id"]).isEmpty():
             break
     identified = stacked.select(series_id, *time_columns, "metric", "value")
     return pivot_dimension(identified, ["id", *time_columns], "metric", metrics), lookup

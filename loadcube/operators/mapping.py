@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.model import Chain, MappingType
-from loadcube.operators.frames import expand_over, scale, sum_by
+from loadcube.operators.frames import expand_over, scale, spread, sum_by
 from loadcube.operators.summation import WEIGHT, sum_relabelled
 from loadcube.workspace import stage
 
@@ -171,6 +171,6 @@ def map_disaggregate(totals: DataFrame, parent: str, weights: DataFrame) -> Data
     """
     children = stage(weights.where(F.col(parent).isNotNull() & (F.col("weight") > 0)))
     parents = children.groupBy(parent).agg(F.sum("weight").alias("_parent_weight"))
-    split = children.join(stage(totals.join(parents, parent)), parent)
+    split = spread(children).join(stage(totals.join(parents, parent)), parent)
     shared = split.withColumn("share", F.col("weight") / F.col("_parent_weight"))
     return scale(shared, F.col("share")).drop("weight", "_parent_weight")

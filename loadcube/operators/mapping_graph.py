@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcube.functions.columns import any_of
 from loadcube.operators.frames import keep_least, sum_by, union_all
 from loadcube.operators.mapping import edge_weight, live_edges
 from loadcube.workspace import stage
@@ -57,9 +58,7 @@ def _concatenate(first: DataFrame, second: DataFrame) -> DataFrame:
 def _shortest(chains: DataFrame) -> DataFrame:
     """Merge the chains of least length between each two different records."""
     ends = [*START, *END]
-    leaves = (F.col("from_dimension") != F.col("to_dimension")) | (
-        F.col("from_id") != F.col("to_id")
-    )
+    leaves = any_of(F.col(start) != F.col(end) for start, end in zip(START, END))
     by_length = sum_by(chains.where(leaves), [*ends, "hops"], ["paths", "from_fraction"])
     return keep_least(by_length, ends, ["hops"])
 

@@ -120,9 +120,8 @@ def annual_to_hourly(
     bounded = spread(annual).withColumns({"_first": new_year(year), "_stop": new_year(year + 1)})
     keep_leap_day = LeapDay(leap_day) is LeapDay.KEEP
     if additive:
-        hours = (F.col("_stop") - F.col("_first")) / step if keep_leap_day else F.lit(
-            HOURS_PER_COMMON_YEAR
-        )
+        all_hours = (F.col("_stop") - F.col("_first")) / step
+        hours = all_hours if keep_leap_day else HOURS_PER_COMMON_YEAR
         bounded = bounded.withColumn("value", F.col("value") / hours)
     starts = F.explode(F.sequence("_first", F.col("_stop") - step, F.lit(step)))
     hourly = bounded.withColumn("ts", starts).withColumn("ts", F.timestamp_micros("ts"))
@@ -185,9 +184,8 @@ def fill_time_gaps(
     gathered = hourly.groupBy(*keys).agg(*[observations(name).alias(name) for name in metrics])
     points = unpivot_metrics(gathered, keys, metrics, "_points")
     ends = F.arrays_zip(
-        F.array_prepend("_points", None).alias("_from"), F.array_append("_points", None).alias(
-            "_to"
-        )
+        F.array_prepend("_points", None).alias("_from"),
+        F.array_append("_points", None).alias("_to"),
     )
     left, right = F.col("_from"), F.col("_to")
     first, stop = F.coalesce(left.slot, F.lit(0)), F.coalesce(right.slot, F.lit(grid.size))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadcube import filesystem
 from loadcube.model import Dataset
-from loadcube.operators.frames import union_all
+from loadcube.operators.frames import union_labelled
 from loadcube.operators.records import distinct_ids
 from loadcube.sources.datasets import DatasetSpec, TableFile, open_dataset, read_spec
 from loadcube.sources.readers import Format
@@ -37,13 +37,15 @@ def derive_dataset(
     table = TableFile("data.parquet", Format.PARQUET, cube.schema.toNullable().toDDL())
     saved = sink_parquet(cube, f"{folder}/{table.path}", overwrite)
 
-    known = union_all(df.withColumn("dimension", F.lit(column)) for column, df in records.items())
-    in_use = distinct_ids(saved, list(records)).join(known.distinct(), ["dimension", "id"], "left")
+    known = union_labelled(records, "dimension").distinct()
+    in_use = distinct_ids(saved, list(records)).join(known, ["dimension", "id"], "left")
     described = in_use.withColumn("name", F.coalesce("name", "id")).drop("row_count")
     sink_parquet(described, f"{folder}/dimensions.parquet", overwrite, partition_by=["dimension"])
 
-    description = DatasetSpec(table, time).to_json()
-    filesystem.write_text(cube.sparkSession, f"{folder}/dataset.json", description, overwrite)
+    spark, description = cube.sparkSession, f"{folder}/dataset.json"
+    if overwrite:
+        filesystem.set_aside(spark, description)
+    filesystem.write_text(spark, description, DatasetSpec(table, time).to_json())
 
 
 def open_derived(spark: SparkSession, store: str, name: str) -> Dataset:

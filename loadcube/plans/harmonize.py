@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcube.functions.numeric import row_total
 from loadcube.model import Chain, Dataset, Selection, Source
 from loadcube.operators import time_alignment, time_resolution
 from loadcube.operators.filters import filter_by_supplemental
@@ -57,23 +58,25 @@ def harmonize(
     if grid is None:
         cube = _map_and_sum(source, keep)
     elif isinstance(dataset.time, TimeGrid):
-        aligned = replace(dataset, data=_align_instants(source, grid))
-        cube = _map_and_sum(replace(source, dataset=aligned), keep)
+        aligned = _align(dataset.data, dataset.time, grid, source.outside)
+        cube = _map_and_sum(replace(source, dataset=replace(dataset, data=aligned)), keep)
     else:
         cube = _change_time_axis(source, grid, keep)
     return cube.select(*keep, (F.col("value") * source.scale).alias("value"))
 
 
-def _align_instants(source: Source, grid: TimeGrid) -> DataFrame:
-    data, time = source.dataset.data, source.dataset.time
+def _align(data: DataFrame, time: TimeGrid, grid: TimeGrid, outside: Outside) -> DataFrame:
     if time.step != grid.step:
         raise ValueError(f"the dataset has steps of {time.step} and the project of {grid.step}")
     relabelled = time_alignment.shift_interval_convention(data, time, grid.label)
-    return time_alignment.wrap_time(relabelled, grid, source.outside)
+    return time_alignment.wrap_time(relabelled, grid, outside)
 
 
 def _map_and_sum(source: Source, keep: Sequence[str]) -> DataFrame:
     dataset, mappings = source.dataset, source.mappings
+    if dataset.metrics and "metric" not in (*keep, *mappings):
+        summed = dataset.data.withColumn("value", row_total(dataset.metrics))
+        dataset = replace(dataset, data=summed, metrics=None)
 
     def mappings_of(dimensions: Sequence[str]) -> dict[str, Chain]:
         return {name: chain for name, chain in mappings.items() if name in dimensions}
@@ -111,14 +114,11 @@ def _change_time_axis(source: Source, grid: TimeGrid, keep: Sequence[str]) -> Da
         dimensions = list(dict.fromkeys([*dimensions, "geography"]))
     cube = _map_and_sum(source, [*dimensions, *time.columns])
 
-    def from_hour_starts(hourly: DataFrame, outside: Outside) -> DataFrame:
-        starts = Dataset(hourly, replace(grid, label=Label.BEGINNING, step=HOUR))
-        return _align_instants(Source(starts, outside=outside), grid)
-
+    hour_starts = replace(grid, label=Label.BEGINNING, step=HOUR)
     match time:
         case LocalClock(label):
             instants = time_alignment.local_time_to_instants(cube, "geography", source.zones, label)
-            return sum_by(from_hour_starts(instants, source.outside), keep)
+            return sum_by(_align(instants, hour_starts, grid, source.outside), keep)
         case RepresentativeWeek(label):
             cube = time_resolution.expand_representative_week(
                 cube, label, grid, "geography", source.zones
@@ -126,7 +126,7 @@ def _change_time_axis(source: Source, grid: TimeGrid, keep: Sequence[str]) -> Da
         case Annual(additive):
             years = cube.where(F.col("time_year").isin(*grid.years))
             hourly = time_resolution.annual_to_hourly(years, grid.zone, additive)
-            cube = from_hour_starts(hourly, Outside.DROP)
+            cube = _align(hourly, hour_starts, grid, Outside.DROP)
         case Timeless():
             cube = time_resolution.repeat_over_grid(cube, grid)
     return cube if {*dimensions, "ts"} == set(keep) else sum_by(cube, keep)

@@ -40,9 +40,8 @@ def judge_lines(lines: DataFrame, metrics: Sequence[str], grid: TimeGrid) -> Dat
     Times are on the grid's clock, and a bad `ts_text` never falls back on the other fields.
     """
     text = F.col("ts_text")
-    ts = F.when(text.isNull(), timestamp_from_parts(*map(F.col, TIME_PARTS), grid.zone)).otherwise(
-        parse_timestamps(text, grid.zone)
-    )
+    from_parts = timestamp_from_parts(*map(F.col, TIME_PARTS), grid.zone)
+    ts = F.when(text.isNull(), from_parts).otherwise(parse_timestamps(text, grid.zone))
     numbers = [parse_number(named(name)).alias(name) for name in metrics]
     typed = F.col("typed")
     status = (
@@ -54,9 +53,8 @@ def judge_lines(lines: DataFrame, metrics: Sequence[str], grid: TimeGrid) -> Dat
         )
         .otherwise("ok")
     )
-    return lines.withColumn("typed", F.struct(ts.alias("ts"), *numbers)).withColumn(
-        "status", status
-    )
+    parsed = lines.withColumn("typed", F.struct(ts.alias("ts"), *numbers))
+    return parsed.withColumn("status", status)
 
 
 def accepted_lines(judged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions.columns import any_of
-from loadcube.operators.frames import constant_frame, sum_by, union_all, union_labelled
+from loadcube.operators.frames import constant_frame, repeated, sum_by, union_all, union_labelled
 from loadcube.operators.records import attach_attributes
 from loadcube.quality.associations import count_declarations, expected_associations
 from loadcube.quality.coverage import time_coverage
@@ -90,9 +90,7 @@ def _offenders(
         "id_without_series": lookup_ids.join(coverage, "id", "anti"),
         "series_without_lookup": coverage.join(lookup_ids, "id", "anti").select("id"),
         "unknown_record": _with_unknown_record(lookup, expected.records),
-        "repeated_tuple": lookup.groupBy(*dimensions).count().where(F.col("count") > 1).drop(
-            "count"
-        ),
+        "repeated_tuple": repeated(lookup, dimensions),
         "unexpected_pair": with_a_sector.join(pairs, ["sector", "subsector"], "anti"),
         "undeclared_gap": gaps.where(F.col("declarations") == 0).select(*dimensions),
         "bad_time": coverage.where(~F.col("complete")).select("id"),

@@ -97,9 +97,8 @@ def audit_mapping_totals(
         F.sum(F.when(F.isnotnull("to_id"), edge_weight(edges))).alias("weight"),
         F.when(F.count("to_id") > 0, "mapped").otherwise("excluded").alias("outcome"),
     )
-    judged = tuples.select(*keys, "rows", "value", ids).join(
-        sources, ["mapping", "from_id"], "left"
-    )
+    audited = tuples.select(*keys, "rows", "value", ids)
+    judged = audited.join(sources, ["mapping", "from_id"], "left")
     outcome = F.coalesce("outcome", F.lit("uncovered")).alias("outcome")
     return judged.groupBy("mapping", *keys, outcome).agg(
         F.sum("rows").alias("row_count"),

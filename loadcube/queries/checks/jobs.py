@@ -160,9 +160,8 @@ def missing_associations(
 ) -> DataFrame:
     """Write as CSV every combination of the buildings' records for which they have no data."""
     tables = ProjectTables(spark, data_dir)
-    present, known = expectations.present_combinations(tables), expectations.building_records(
-        tables
-    )
+    present = expectations.present_combinations(tables)
+    known = expectations.building_records(tables)
     path = f"{output_folder(spark, output_dir)}/missing_associations.csv"
     return sink_csv(associations.missing_associations(present, known), path, overwrite)
 
@@ -177,9 +176,8 @@ def compact_missing_associations(
 ) -> DataFrame:
     """The shortest patterns of what the buildings lack, written as one CSV table per shape."""
     tables = ProjectTables(spark, data_dir)
-    present, known = expectations.present_combinations(tables), expectations.building_records(
-        tables
-    )
+    present = expectations.present_combinations(tables)
+    known = expectations.building_records(tables)
     patterns = stage(associations.compact_missing_associations(present, known))
     sink_associations(patterns, list(known), f"{output_folder(spark, output_dir)}/missing_patterns")
     return patterns

@@ -27,9 +27,8 @@ def _county_electricity(tables: ProjectTables) -> DataFrame:
     """Hourly kWh of home electricity per county and scenario."""
     to_county = {"geography": tables.chain("home_county", "county")}
     source = Source(datasets.home_electricity(tables), to_county)
-    return harmonize(source, keep=["geography", "scenario", "ts"]).toDF(
-        *COUNTY_SERIES, "ts", "value"
-    )
+    loads = harmonize(source, keep=["geography", "scenario", "ts"])
+    return loads.withColumnRenamed("geography", "county")
 
 
 def coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +150,8 @@ def compare_to_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     modelled = harmonize(
         Source(datasets.buildings(tables), mappings, scale=to_annual), keep=list(mappings)
     )
-    benchmark = stack_dataset(datasets.annual_outlook(tables)).where(
-        F.col("time_year") == BENCHMARK_YEAR
-    )
+    outlook = stack_dataset(datasets.annual_outlook(tables))
+    benchmark = outlook.where(F.col("time_year") == BENCHMARK_YEAR)
     compared = comparison.compare_to_benchmark(modelled, benchmark, list(mappings))
     return compared.withColumnRenamed("geography", "state")
 
@@ -163,14 +161,12 @@ def calibrate_to_outlook(spark: SparkSession, data_dir: str, iterations: int = 2
     tables = ProjectTables(spark, data_dir)
     to_type = {"subsector": tables.chain("building_type", "subsector", "outlook_type")}
     source = Source(datasets.building_electricity(tables), to_type)
-    by_tract = harmonize(source, keep=["geography", "subsector"]).withColumn(
-        "state", F.col("geography")
-    )
+    totals = harmonize(source, keep=["geography", "subsector"])
+    by_tract = totals.withColumn("state", F.col("geography"))
     to_state = {"state": tables.chain("tract", "county", "state")}
     modelled = map_to_project(by_tract, to_state, ["geography", "state", "subsector"])
-    outlook = stack_dataset(datasets.outlook_electricity(tables)).withColumnRenamed(
-        "geography", "state"
-    )
+    stacked = stack_dataset(datasets.outlook_electricity(tables))
+    outlook = stacked.withColumnRenamed("geography", "state")
     benchmark = outlook.where(F.col("time_year") == BENCHMARK_YEAR)
     calibrated = calibration.calibrate(modelled, benchmark, ("state", "subsector"), iterations)
     return calibrated.withColumnsRenamed({"value": "mwh", "calibrated": "calibrated_mwh"})

@@ -40,9 +40,8 @@ def subset_to_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installed solar kW by tract, sector and panel, with a column per model year."""
-    lookup, keys = ProjectTables(spark, data_dir)["solar_lookup"], [
-        "geography", "sector", "subsector"
-    ]
+    lookup = ProjectTables(spark, data_dir)["solar_lookup"]
+    keys = ["geography", "sector", "subsector"]
     return layout.pivot_dimension(lookup, keys, "model_year", SOLAR_YEARS, "scaling_factor", "kw_")
 
 
@@ -83,9 +82,8 @@ def cross_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = records.record_ids(tables.records("ev_bin"), "id").withColumn("listed", F.lit(True))
     used = tables["charging_weeks"].groupBy("subsector").count().toDF("id", "fact_rows")
     described = bins.join(listed, "id", "left").join(used, "id", "left")
-    return described.fillna({"listed": False, "fact_rows": 0}).withColumnRenamed(
-        "range", "battery_range"
-    )
+    filled = described.fillna({"listed": False, "fact_rows": 0})
+    return filled.withColumnRenamed("range", "battery_range")
 
 
 def split_composite_id(spark: SparkSession, data_dir: str) -> DataFrame:

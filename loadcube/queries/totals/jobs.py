@@ -72,9 +72,8 @@ def aggregate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     to_area = {"geography": tables.chain("home_county", "county", "area")}
     hourly = harmonize(Source(datasets.homes(tables), to_area), keep=[*keys, "ts"])
     outputs = {"hours": "count", "value_sum": "sum", "value_max": "max", "value_mean": "mean"}
-    return aggregation.aggregate_dimensions(hourly, keys, outputs).withColumnRenamed(
-        "geography", "area"
-    )
+    over_time = aggregation.aggregate_dimensions(hourly, keys, outputs)
+    return over_time.withColumnRenamed("geography", "area")
 
 
 def aggregate_supplemental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,13 +62,17 @@ def _table_name(label: str) -> Column:
 
     `county.csv`, `county/part-0.csv` and `dimension=county/part-0.csv` all name `county`.
     """
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    name = F.regexp_extract(path, r"([^/]+?)(\.csv)?(/part-[^/]*)?$", 1)
+    segments = F.split("_metadata.file_path", "/")
+    file, folder = F.element_at(segments, -1), F.element_at(segments, -2)
+    entry = _unescape(F.when(file.startswith("part-"), folder).otherwise(file))
     # Spark escapes special characters once more in the folders of a partitioned table.
-    partition = F.url_decode(
-        F.replace(F.substr(name, F.lit(len(label) + 2)), F.lit("+"), F.lit("%2B"))
-    )
-    return F.when(name.startswith(f"{label}="), partition).otherwise(name).alias(label)
+    partition = F.when(entry.startswith(f"{label}="), _unescape(F.substring_index(entry, "=", -1)))
+    return F.coalesce(partition, F.regexp_replace(entry, r"\.csv$", "")).alias(label)
+
+
+def _unescape(text: Column) -> Column:
+    """Undo percent-encoding. Unlike in a form, a plus in a path is no space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _no_rows(spark: SparkSession, columns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ Schema = StructType | str
 CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 # An unquoted empty cell is always null. Naming a non-character as the null marker keeps Spark
 # from reading quoted empty text as null too.
-CSV_READING = {**CSV_DIALECT, "nullValue": "￿", "mode": "FAILFAST"}
+CSV_READING = {**CSV_DIALECT, "nullValue": "\uffff", "mode": "FAILFAST"}
 
 
 class Format(StrEnum):

@@ -1,11 +1,13 @@
 """Sinks for CSV, JSON lines and Parquet. Each returns the table that it wrote, read back lazily.
 
 Text, instants and numbers survive every format unchanged. Existing output raises FileExistsError
-unless `overwrite` is set, and even then only a table that Spark wrote is replaced.
+unless `overwrite` is set. Even then only a table that Spark wrote is replaced, and it is not
+deleted: it is kept in a folder `_replaced` beside the new one, which Spark's readers skip.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 from urllib.parse import urlsplit
@@ -27,6 +29,10 @@ EXACT_TIMESTAMPS = {
 # The names of the two tables in the folder of a two-table dataset.
 SERIES_TABLE = "load_series"
 LOOKUP_TABLE = "load_lookup"
+# How the entries of a table's folder begin, apart from `column=value` partitions.
+TABLE_ENTRIES = ("part-", filesystem.SUCCESS_MARKER, "_temporary")
+
+log = logging.getLogger(__name__)
 
 
 def check_target(df: DataFrame, path: str, overwrite: bool) -> None:
@@ -37,9 +43,7 @@ def check_target(df: DataFrame, path: str, overwrite: bool) -> None:
     if not overwrite:
         raise FileExistsError(f"{path} exists; pass overwrite=True to replace it")
     for name in filesystem.list_names(spark, path):
-        if not name.startswith(
-            ("part-", filesystem.SUCCESS_MARKER, "_temporary")
-        ) and "=" not in name:
+        if not (name.startswith(TABLE_ENTRIES) or "=" in name):
             raise FileExistsError(f"{path} holds {name}, which is no part of a table; it is kept")
     target = urlsplit(filesystem.uri(spark, path))
     for source in map(urlsplit, df.inputFiles()):
@@ -48,15 +52,19 @@ def check_target(df: DataFrame, path: str, overwrite: bool) -> None:
 
 
 def _writer(df: DataFrame, path: str, overwrite: bool) -> DataFrameWriter:
+    """A writer for a path that is free, once any earlier table has been set aside."""
     check_target(df, path, overwrite)
-    return df.write.mode("overwrite" if overwrite else "errorifexists")
+    if overwrite:
+        filesystem.set_aside(df.sparkSession, path)
+    log.info("writing %s", path)
+    return df.write.mode("errorifexists")
 
 
 def sink_parquet(
     df: DataFrame, path: str, overwrite: bool = False, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write Snappy Parquet, optionally in a folder per combination of `partition_by`."""
-    writer = _writer(df, path, overwrite).option("partitionOverwriteMode", "static")
+    writer = _writer(df, path, overwrite)
     writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(named, df.columns))
 

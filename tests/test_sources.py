@@ -44,7 +44,7 @@ def test_values_survive_every_format(frame, tmp_path, file_format):
 
 
 def test_csv_types_are_bound_by_name(spark, tmp_path):
-    path = write(tmp_path / "t.csv", "﻿weight,extra,id\r\n0.5,x,06073\r\n,y,00001")
+    path = write(tmp_path / "t.csv", "\ufeffweight,extra,id\r\n0.5,x,06073\r\n,y,00001")
     assert rows(readers.scan_csv_typed(spark, path, "id string, weight double")) == [
         ("00001", None), ("06073", 0.5)
     ]
@@ -74,6 +74,9 @@ def test_output_is_replaced_only_on_request(frame, tmp_path):
         writers.sink_parquet(first, path, overwrite=True)
     assert rows(first) == [(1,)]
     assert rows(writers.sink_parquet(frame("n int", (2,)), path, overwrite=True)) == [(2,)]
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert rows(readers.scan_parquet(first.sparkSession, str(earlier))) == [(1,)]
+    assert rows(readers.scan_parquet_recursive(first.sparkSession, str(tmp_path))) == [(2,)]
 
 
 def test_a_folder_that_is_no_table_is_never_replaced(frame, tmp_path):
@@ -104,7 +107,7 @@ def test_a_large_folder_gets_its_share_of_the_files(spark, tmp_path):
 
 
 def test_dimension_files_may_differ_in_everything_but_id_and_name(spark, tmp_path):
-    write(tmp_path / "county.csv", '﻿name,state,id\r\n" A,\r\n""B"" ",CY,03902\r\nC,,03904')
+    write(tmp_path / "county.csv", '\ufeffname,state,id\r\n" A,\r\n""B"" ",CY,03902\r\nC,,03904')
     write(tmp_path / "span" / "part-0.csv", "id,name\n2013_2050,All\n2013_2050,All\n")
     write(tmp_path / "a b+c [1].csv", "id,name,other\nx,X,ignored\n")
     write(tmp_path / "readme.txt", "This is no table.")
