@@ -37,7 +37,8 @@ def derive_dataset(
     table = TableFile("data.parquet", Format.PARQUET, cube.schema.toNullable().toDDL())
     saved = sink_parquet(cube, f"{folder}/{table.path}", overwrite)
 
-    known = union_labelled(records, "dimension").distinct()
+    by_column = {column: df.drop("dimension") for column, df in records.items()}
+    known = union_labelled(by_column, "dimension").distinct()
     in_use = distinct_ids(saved, list(records)).join(known, ["dimension", "id"], "left")
     described = in_use.withColumn("name", F.coalesce("name", "id")).drop("row_count")
     sink_parquet(described, f"{folder}/dimensions.parquet", overwrite, partition_by=["dimension"])

@@ -153,6 +153,7 @@ def test_a_derived_dataset_is_a_source_for_later_queries(spark, frame, tmp_path)
         "geography string, time_year int, value double", ("01", 2020, 1.0), ("new", 2020, 2.0)
     )
     places = frame("id string, name string", ("01", "One"), ("01", "One"), ("02", "Unused"))
+    places = places.selectExpr("'county' AS dimension", "*")
     derive_dataset(cube.limit(1), Annual(), {"geography": places}, str(tmp_path), "yearly")
     derive_dataset(cube, Annual(), {"geography": places}, str(tmp_path), "yearly", overwrite=True)
     saved = open_derived(spark, str(tmp_path), "yearly")
