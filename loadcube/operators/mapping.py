@@ -66,13 +66,15 @@ def map_to_project(
 
     `tallies` are summed over the mapped rows too, but without the weights.
     """
-    if not any(mappings.values()):
-        return sum_by(df, keys, [*values, *tallies])
+    own_keys, summed = list(dict.fromkeys([*keys, *mappings])), [*values, *tallies]
+    # Reducing first pays for its shuffle only if there are hours to pack or columns to sum away.
+    shrinks = "ts" in keys or not set(df.columns) <= {*own_keys, *summed}
+    if not (shrinks and any(mappings.values())):
+        return sum_by(follow_all(df, mappings, values), keys, summed)
 
     def relabel(reduced: DataFrame) -> DataFrame:
         return follow_all(reduced.withColumn(WEIGHT, F.lit(1.0)), mappings, [WEIGHT])
 
-    own_keys = list(dict.fromkeys([*keys, *mappings]))
     return sum_relabelled(df, own_keys, relabel, keys, values, tallies)
 
 

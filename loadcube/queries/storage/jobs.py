@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from loadcube.project.tables import ProjectTables
 from loadcube.sources.versions import materialize, read_latest
 from loadcube.sources.writers import sink_tables
 from loadcube.timeaxis import HOUR
-from loadcube.workspace import output_folder
+from loadcube.workspace import concurrently, output_folder
 
 # The records of a small pilot project.
 PILOT = {
@@ -82,35 +85,38 @@ def subset_project(
     selection: Selection = PILOT,
 ) -> DataFrame:
     """Write a project of only selected counties, subsectors and end uses, and count its rows."""
+    if unknown := sorted(set(selection) - set(PILOT)):
+        raise ValueError(f"cannot select in {unknown}; choose from {list(PILOT)}")
     tables, folder = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
 
-    def subset(dataset: Dataset, **routes: tuple[str, ...]) -> Dataset:
+    def subset(dataset: Dataset, **routes: tuple[str, ...]) -> Callable[[], Dataset]:
+        """Each route leads from a column's own dimension to one that may have a selection."""
         mappings = {column: tables.chain(*route) for column, route in routes.items()}
-        wanted = {
-            column: selection[route[-1]]
-            for column, route in routes.items()
-            if route[-1] in selection
-        }
-        return extraction.subset_dataset(Source(dataset, mappings), wanted)
+        bases = {column: route[-1] for column, route in routes.items()}
+        wanted = {column: selection[base] for column, base in bases.items() if base in selection}
+        return partial(extraction.subset_dataset, Source(dataset, mappings), wanted)
 
-    buildings = subset(
-        datasets.buildings(tables),
-        geography=("tract", "county"),
-        subsector=("building_type", "subsector"),
-        metric=("building_metric", "end_use"),
-    )
-    homes = subset(
-        datasets.homes(tables),
-        geography=("home_county", "county"),
-        subsector=("home_type", "subsector"),
-        metric=("home_metric", "end_use"),
-    )
-    charging = subset(
-        datasets.charging(tables),
-        geography=("county",),
-        subsector=("ev_bin", "subsector"),
-        metric=("ev_metric", "end_use"),
-    )
+    cuts = {
+        "buildings": subset(
+            datasets.buildings(tables),
+            geography=("tract", "county"),
+            subsector=("building_type", "subsector"),
+            metric=("building_metric", "end_use"),
+        ),
+        "homes": subset(
+            datasets.homes(tables),
+            geography=("home_county", "county"),
+            subsector=("home_type", "subsector"),
+            metric=("home_metric", "end_use"),
+        ),
+        "charging": subset(
+            datasets.charging(tables),
+            geography=("county",),
+            subsector=("ev_bin", "subsector"),
+            metric=("ev_metric", "end_use"),
+        ),
+    }
+    buildings, homes, charging = concurrently(spark, cuts).values()
     counties = {name: ids for name, ids in selection.items() if name == "county"}
     reduced = {
         "dimension_records": extraction.subset_records(tables["dimension_records"], selection),
@@ -193,7 +199,8 @@ def upsert_series(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The merge starts from the last version in `output_dir`, or else from the project's table.
     """
     tables, store = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
-    series = read_latest(spark, f"{store}/series") or tables["load_series"]
+    latest = read_latest(spark, f"{store}/series")
+    series = tables["load_series"] if latest is None else latest
     return uploads.upsert_series(
         series, tables["load_uploads"], BUILDING_METRICS, BUILDING_HOURS, store
     )

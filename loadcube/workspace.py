@@ -60,9 +60,13 @@ def stage(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors while several actions use it. Lost blocks are recomputed."""
+    """Keep a frame on the executors while several actions use it. Lost blocks are recomputed.
+
+    It is computed at once, or concurrent actions would each compute it.
+    """
     df.persist()
     try:
+        df.count()
         yield df
     finally:
         df.unpersist()

@@ -6,11 +6,14 @@ import contextlib
 import io
 from datetime import UTC, date, datetime
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+NULL = "<null>"
+
 
 def make_frame(spark: SparkSession, schema: str, *data: tuple) -> DataFrame:
     """A frame of the given rows."""
@@ -24,6 +27,12 @@ def make_frame(spark: SparkSession, schema: str, *data: tuple) -> DataFrame:
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def read_table(data_dir: str, name: str) -> pd.DataFrame:
+    """A stored table for brute-force checks, with `NULL` standing in for null text."""
+    table = pd.read_parquet(f"{data_dir}/{name}.parquet")
+    return table.fillna(dict.fromkeys(table.select_dtypes(object), NULL))
+
+
 def _plain(cell: object) -> object:
     if isinstance(cell, datetime):
         naive = cell.astimezone(UTC).replace(tzinfo=None) if cell.tzinfo else cell

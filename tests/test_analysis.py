@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from loadcube.analysis import calibration, classification, clustering, peaks, sampling
 from loadcube.operators import frames
-from loadcube.queries.loads.jobs import calibrate_to_outlook
 from loadcube.queries.models import jobs as models
 from loadcube.queries.totals import jobs as totals
-from tests.comparison import run_sql
-from tests.helpers import rows
+from tests.helpers import NULL, read_table, rows
 
 LOADS = "place string, ts timestamp, value double"
 
@@ -70,35 +68,10 @@ def test_small_and_large_tables_of_cells_are_fitted_alike(frame, monkeypatch, in
     assert [row[3] for row in fitted] == pytest.approx(expected.tolist())
 
 
-def test_calibrated_tracts_equal_fitting_every_row(spark, awkward_dir):
-    sql = """
-        WITH e AS (SELECT *, coalesce(from_fraction, 1) AS w FROM mapping_edges)
-        SELECT l.geography, g.to_id AS state, o.to_id AS subsector,
-            list_sum([el_chill, el_vent, el_warm, el_misc]) AS benchmark,
-            sum(list_sum([bld_cooling, bld_fans]) * g.w * s.w * o.w) AS mwh
-        FROM load_series JOIN load_lookup l USING (id)
-        JOIN tracts t ON t.id = l.geography
-        JOIN e g ON g.mapping = 'county_to_state' AND g.from_id = t.county
-        JOIN e s ON s.mapping = 'building_type_to_subsector' AND s.from_id = l.subsector
-        JOIN e o ON o.mapping = 'subsector_to_outlook_type' AND o.from_id = s.to_id
-        JOIN outlooks b ON b.geography = g.to_id AND b.subsector = o.to_id
-        WHERE dataset = 'annual_use' AND time_year = 2018
-        GROUP BY ALL HAVING mwh > 0 AND benchmark > 0 ORDER BY ALL"""
-    table = run_sql(sql, awkward_dir).to_pandas()
-    keys = ["geography", "state", "subsector"]
-    result = calibrate_to_outlook(spark, awkward_dir).orderBy(keys).toArrow().to_pandas()
-    assert result[keys].equals(table[keys])
-    np.testing.assert_allclose(result.mwh, table.mwh, rtol=1e-9)
-    np.testing.assert_allclose(result.calibrated_mwh, fit_row_by_row(table, 20), rtol=1e-9)
-
-
 def test_percentiles_are_values_near_their_rank(spark, awkward_dir):
-    sql = """SELECT geography, scenario, metric, list(value ORDER BY value) AS sorted
-        FROM home_loads WHERE isfinite(value) GROUP BY ALL"""
-    groups = {
-        tuple(row.values())[:3]: row["sorted"] for row in run_sql(sql, awkward_dir).to_pylist()
-    }
-    result = totals.approx_load_percentiles(spark, awkward_dir).collect()
+    homes = read_table(awkward_dir, "home_loads").dropna()
+    groups = homes.groupby(["geography", "scenario", "metric"]).value.agg(sorted)
+    result = totals.approx_load_percentiles(spark, awkward_dir).fillna(NULL).collect()
     assert len(result) == len(groups)
     for row in result:
         values = groups[row[:3]]
@@ -109,14 +82,16 @@ def test_percentiles_are_values_near_their_rank(spark, awkward_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, large_dir):
-    sql = """SELECT if(grouping(geography) = 1, 'overall', 'geography'), geography, count(*),
-            count(DISTINCT sample_id), count(DISTINCT (sample_id, scenario, metric)),
-            count(DISTINCT (sample_id, scenario, metric, ts))
-        FROM home_loads GROUP BY ROLLUP (geography)"""
-    exact = {row[:2]: row[2:] for row in zip(*run_sql(sql, large_dir).to_pydict().values())}
-    estimated = {
-        row[:2]: row[2:] for row in rows(totals.approx_dimension_profile(spark, large_dir))
-    }
+    def count(table):
+        series = ["sample_id", "scenario", "metric"]
+        kinds = ["sample_id"], series, [*series, "ts"]
+        return (len(table), *(len(table.drop_duplicates(columns)) for columns in kinds))
+
+    homes = read_table(large_dir, "home_loads")
+    exact = {("geography", place): count(table) for place, table in homes.groupby("geography")}
+    exact["overall", NULL] = count(homes)
+    profile = totals.approx_dimension_profile(spark, large_dir).fillna(NULL)
+    estimated = {row[:2]: row[2:] for row in rows(profile)}
     assert estimated.keys() == exact.keys()
     for key, counts in estimated.items():
         assert counts[0] == exact[key][0]
@@ -138,27 +113,26 @@ def test_a_draw_has_the_exact_size_in_any_row_order(spark):
 
 
 def test_a_sample_holds_whole_units_and_estimates_the_total(spark, large_dir, tmp_path):
-    strata = models.sample_dataset(spark, large_dir, str(tmp_path)).collect()
-    sql = """SELECT geography, sample_id, count(*), coalesce(sum(value), 0)
-        FROM home_loads GROUP BY ALL"""
-    units = {row[:2]: row[2:] for row in zip(*run_sql(sql, large_dir).to_pydict().values())}
+    strata = models.sample_dataset(spark, large_dir, str(tmp_path)).fillna(NULL).collect()
+    homes = read_table(large_dir, "home_loads")
+    units = homes.groupby(["geography", "sample_id"]).value.agg(rows="size", kwh="sum")
     assert sum(row.population for row in strata) == len(units)
     drawn_rows = 0
     for row in strata:
-        counts, sums = zip(*[units[row.geography, unit] for unit in row.sample_ids])
-        assert row.drawn == len(counts) == math.ceil(row.population / 10)
-        assert row.estimated_kwh == pytest.approx(sum(sums) * row.population / row.drawn)
-        drawn_rows += sum(counts)
+        drawn = units.loc[row.geography].loc[row.sample_ids]
+        assert row.sample_ids == sorted(set(row.sample_ids))
+        assert row.drawn == len(drawn) == math.ceil(row.population / 10)
+        assert row.estimated_kwh == pytest.approx(drawn.kwh.mean() * row.population)
+        drawn_rows += drawn.rows.sum()
     assert spark.read.parquet(str(tmp_path / "sample.parquet")).count() == drawn_rows
-    true_total = sum(total for _, total in units.values())
-    assert sum(row.estimated_kwh for row in strata) == pytest.approx(true_total, rel=0.35)
+    assert sum(row.estimated_kwh for row in strata) == pytest.approx(units.kwh.sum(), rel=0.35)
 
 
 def test_clusters_are_tight_and_their_distances_exact(spark, awkward_dir, tmp_path):
-    sql = """SELECT sample_id, (epoch_us(ts) - start) // 3600000000 % 24 AS hour, avg(value) AS mean
-        FROM (SELECT *, min(epoch_us(ts)) OVER (PARTITION BY sample_id) AS start FROM home_loads)
-        WHERE metric = 'el_plug' AND isfinite(value) GROUP BY ALL"""
-    means = run_sql(sql, awkward_dir).to_pandas().pivot(index="sample_id", columns="hour").dropna()
+    homes = read_table(awkward_dir, "home_loads")
+    elapsed = homes.ts - homes.groupby("sample_id").ts.transform("min")
+    plugs = homes.assign(hour=elapsed.dt.seconds // 3600)[homes.metric == "el_plug"]
+    means = plugs.pivot_table("value", "sample_id", "hour").dropna()
     shapes = means.div(means.sum(axis=1), axis=0).to_numpy()
     clustered = models.cluster_load_shapes(spark, awkward_dir, str(tmp_path))
     result = clustered.orderBy("sample_id").toArrow().to_pandas()
@@ -183,11 +157,12 @@ def test_fewer_shapes_than_clusters_are_no_obstacle(frame, count):
 
 def test_held_out_series_get_their_building_type(spark, awkward_dir):
     result = models.infer_building_type(spark, awkward_dir).collect()
-    sql = """SELECT s.id, if(count(DISTINCT r.id) = 1, min(r.id), NULL)
-        FROM (SELECT DISTINCT id FROM load_series) s LEFT JOIN load_lookup l ON l.id = s.id
-        LEFT JOIN dimension_records r ON r.dimension = 'building_type' AND r.id = l.subsector
-        GROUP BY s.id"""
-    labels = dict(zip(*run_sql(sql, awkward_dir).to_pydict().values()))
+    records = read_table(awkward_dir, "dimension_records")
+    lookup = read_table(awkward_dir, "load_lookup")
+    known = lookup[lookup.subsector.isin(records.id[records.dimension == "building_type"])]
+    certain = known.drop_duplicates(["id", "subsector"]).drop_duplicates("id", keep=False)
+    types = dict(zip(certain.id, certain.subsector))
+    labels = {n: types.get(n) for n in set(read_table(awkward_dir, "load_series").id)}
     assert len(result) == len(labels) and {row.id: row.label for row in result} == labels
     assert {row.predicted for row in result} <= {row.label for row in result if row.role == "train"}
     held_out = [row for row in result if row.role == "test"]

@@ -14,7 +14,6 @@ QUERIES = {name: query for name, query in available().items() if equivalent_sql(
 WITHOUT_SQL = {
     "approx_dimension_profile",
     "approx_load_percentiles",
-    "calibrate_to_outlook",
     "cluster_load_shapes",
     "infer_building_type",
     "sample_dataset",

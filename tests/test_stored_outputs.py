@@ -3,6 +3,7 @@
 import csv
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +16,7 @@ from loadcube.queries.project import jobs as project
 from loadcube.queries.storage import jobs as storage
 from loadcube.sources.writers import sink_parquet
 from loadcube.timeaxis import Annual
-from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import rows
+from tests.helpers import NULL, read_table, rows
 
 
 def test_two_delivered_tables_become_one(spark, tmp_path):
@@ -39,11 +39,11 @@ def test_two_delivered_tables_become_one(spark, tmp_path):
 
 def test_one_table_becomes_two_with_an_id_for_each_tuple(spark, awkward_dir, tmp_path):
     paired = storage.to_two_table(spark, awkward_dir, str(tmp_path))
-    sums = ", ".join(
-        f"sum(value) FILTER (metric = '{name}') AS {name}" for name in paired.columns[5:]
-    )
-    sql = f"SELECT geography, subsector, scenario, ts, {sums} FROM home_loads GROUP BY ALL"
-    assert_same_rows(paired.drop("id"), run_sql(sql, awkward_dir))
+    keys, metrics = paired.columns[1:5], paired.columns[5:]
+    sums = read_table(awkward_dir, "home_loads").groupby([*keys, "metric"]).value.sum(min_count=1)
+    stored = paired.fillna(NULL).toArrow().to_pandas().set_index(keys).sort_index()
+    assert stored.index.tolist() == sums.unstack().index.tolist()
+    np.testing.assert_allclose(stored[metrics], sums.unstack()[metrics], atol=1e-11)
     lookup = rows(spark.read.parquet(str(tmp_path / "load_lookup.parquet")))
     assert len({row[0] for row in lookup} - {None}) == len({row[1:] for row in lookup}) == len(
         lookup

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from loadcube.project.tables import SCHEMAS
 from loadcube.streaming import jobs
-from loadcube.streaming.arrivals import read_arrivals
+from loadcube.streaming.arrivals import catch_up, read_arrivals
 from loadcube.streaming.upserts import UpsertTable
 from loadcube.timeaxis import Label, TimeGrid
 from tests.helpers import rows
@@ -48,6 +48,15 @@ def test_a_table_keeps_the_latest_row_through_merges_and_replays(spark, frame, t
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_totals_add_up_through_merges_within_a_stream(spark, frame, tmp_path):
+    inbox = Inbox(frame, tmp_path, "key string, n long")
+    for n in (1, 2, 4, 8):
+        inbox.deliver(("a", n), ("b", None))
+    table = UpsertTable(spark, f"{inbox.store}/totals", ["key"], totals=["n"], merge_every=2)
+    catch_up(inbox.stream, table.upsert, inbox.store)
+    assert rows(table.read()) == [("a", 15), ("b", None)]
+
+
 @pytest.mark.parametrize("written_before_the_stop", [False, True])
 def test_totals_survive_a_stop_within_a_batch(
     frame, tmp_path, monkeypatch, written_before_the_stop
