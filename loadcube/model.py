@@ -30,7 +30,9 @@ DIMENSIONS = (
 )
 
 Chain = Sequence[DataFrame]
-Selection = Mapping[str, Sequence[str]]
+# Ids are listed, or they are the `id` of records such as a subset's members.
+Ids = Sequence[str] | DataFrame
+Selection = Mapping[str, Ids]
 
 
 class MappingType(StrEnum):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions.clock import instant
-from loadcube.model import Chain, Selection
+from loadcube.model import Chain, Ids, Selection
 from loadcube.operators.frames import fetch_if_few
 from loadcube.operators.mapping import mapping_preimage
 from loadcube.operators.records import subset_members
@@ -26,7 +26,7 @@ def filter_time_range(
     return df
 
 
-def filter_record_ids(df: DataFrame, column: str, ids: Sequence[str] | DataFrame) -> DataFrame:
+def filter_record_ids(df: DataFrame, column: str, ids: Ids) -> DataFrame:
     """Keep the rows of facts, records or edges whose id is in a list or in a frame's `id`.
 
     A short list is pushed into the scan, where it skips folders and row groups. A long one is
@@ -47,7 +47,7 @@ def filter_dimensions(df: DataFrame, selection: Selection) -> DataFrame:
 
 
 def filter_by_supplemental(
-    df: DataFrame, dimension: str, chain: Chain, targets: Sequence[str] | DataFrame
+    df: DataFrame, dimension: str, chain: Chain, targets: Ids
 ) -> DataFrame:
     """Keep the rows that a chain leads to one of the targets, such as the places in two states."""
     return filter_record_ids(df, dimension, mapping_preimage(chain, targets) if chain else targets)

@@ -97,15 +97,15 @@ def fetch_if_few(column: DataFrame) -> list | None:
     return [row[0] for row in rows] if len(rows) <= MAX_INLINE_ROWS else None
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows over the whole cluster before each of them is expanded many times.
+def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Deal rows over the whole cluster, by `keys` if any, before each is expanded many times.
 
     Adaptive execution sizes tasks by what they read, so it would leave a small input with a huge
     output to a single task.
     """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism))
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def expand_over(df: DataFrame, records: DataFrame) -> DataFrame:

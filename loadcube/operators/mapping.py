@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.model import Chain, MappingType
+from loadcube.model import Chain, Ids, MappingType
 from loadcube.operators.frames import expand_over, scale, spread, sum_by
 from loadcube.operators.summation import WEIGHT, sum_relabelled
 from loadcube.workspace import stage
@@ -138,7 +138,7 @@ def reachable(chain: Chain) -> DataFrame:
     return _paths(chain).select("from_id", "to_id").distinct()
 
 
-def restrict_targets(chain: Chain, targets: Sequence[str] | DataFrame) -> list[DataFrame]:
+def restrict_targets(chain: Chain, targets: Ids) -> list[DataFrame]:
     """A chain that ends only in the listed ids, or in the records of one dimension.
 
     Where a project has several base dimensions of one type, such as energy, capacity and profile
@@ -150,7 +150,7 @@ def restrict_targets(chain: Chain, targets: Sequence[str] | DataFrame) -> list[D
     return [*before, last.where(F.col("to_id").isin(list(targets)))]
 
 
-def mapping_preimage(chain: Chain, targets: Sequence[str] | DataFrame) -> DataFrame:
+def mapping_preimage(chain: Chain, targets: Ids) -> DataFrame:
     """The distinct `id` of the sources that feed any of the targets, whatever the weights."""
     return _paths(restrict_targets(chain, targets)).select(F.col("from_id").alias("id")).distinct()
 

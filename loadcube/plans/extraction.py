@@ -116,18 +116,18 @@ def split_profiles_capacities(
     return ProfilesAndCapacities(*(written[path] for path in facts))
 
 
-def subset_records(records: DataFrame, selection: Selection) -> DataFrame:
+def subset_records(records: DataFrame, selection: Mapping[str, Sequence[str]]) -> DataFrame:
     """All records, less the unselected ones of each `dimension` in `selection`."""
     return records.where(_is_selected("dimension", "id", selection))
 
 
-def subset_edges(edges: DataFrame, selection: Selection) -> DataFrame:
+def subset_edges(edges: DataFrame, selection: Mapping[str, Sequence[str]]) -> DataFrame:
     """All edges, less those with an unselected or null end in a dimension in `selection`."""
     ends = (_is_selected(f"{end}_dimension", f"{end}_id", selection) for end in ("from", "to"))
     return edges.where(all_of(ends))
 
 
-def _is_selected(dimension: str, record: str, selection: Selection) -> Column:
+def _is_selected(dimension: str, record: str, selection: Mapping[str, Sequence[str]]) -> Column:
     return all_of(
         (F.col(dimension) != name) | F.col(record).isin(
             list(ids)

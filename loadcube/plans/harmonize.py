@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions.numeric import row_total
-from loadcube.model import Chain, Dataset, Selection, Source
+from loadcube.model import Chain, Dataset, Ids, Selection, Source
 from loadcube.operators import time_alignment, time_resolution
 from loadcube.operators.filters import filter_by_supplemental
-from loadcube.operators.frames import sum_by
+from loadcube.operators.frames import spread, sum_by
 from loadcube.operators.layout import select_metric_columns, unpivot_metrics
 from loadcube.operators.lookup import apply_scaling_factor, map_lookup
 from loadcube.operators.mapping import (
+    follow,
     follow_all,
     map_single_record,
     map_to_project,
@@ -73,29 +74,39 @@ def _align(data: DataFrame, time: TimeGrid, grid: TimeGrid, outside: Outside) ->
 
 
 def _map_and_sum(source: Source, keep: Sequence[str]) -> DataFrame:
-    dataset, mappings = source.dataset, source.mappings
-    if dataset.metrics and "metric" not in (*keep, *mappings):
+    dataset = source.dataset
+    if dataset.metrics and "metric" not in (*keep, *source.mappings):
         summed = dataset.data.withColumn("value", row_total(dataset.metrics))
-        dataset = replace(dataset, data=summed, metrics=None)
-
-    def mappings_of(dimensions: Sequence[str]) -> dict[str, Chain]:
-        return {name: chain for name, chain in mappings.items() if name in dimensions}
-
+        source = replace(source, dataset=replace(dataset, data=summed, metrics=None))
     stored = [*dataset.data_dimensions, *dataset.lookup_dimensions, *dataset.time.columns]
     keys = [name for name in keep if name in stored]
+    return _map_unstored(_map_stored(source, keys), source, keys, keep)
+
+
+def _map_stored(source: Source, keys: Sequence[str]) -> DataFrame:
+    """Map the dimensions that are columns, and sum to one row per key in the stored layout."""
+    dataset = source.dataset
+    in_data, in_lookup = (
+        {name: chain for name, chain in source.mappings.items() if name in dimensions}
+        for dimensions in (dataset.data_dimensions, dataset.lookup_dimensions)
+    )
     if dataset.lookup is None:
-        cube = map_to_project(dataset.data, mappings_of(stored), keys, dataset.values)
-    else:
-        data = follow_all(dataset.data, mappings_of(dataset.data_dimensions), dataset.values)
-        lookup = map_lookup(dataset.lookup, mappings_of(dataset.lookup_dimensions))
-        cube = apply_scaling_factor(data, lookup, keys, dataset.values)
+        return map_to_project(dataset.data, in_data, keys, dataset.values)
+    series = follow_all(dataset.data, in_data, dataset.values)
+    return apply_scaling_factor(series, map_lookup(dataset.lookup, in_lookup), keys, dataset.values)
+
 
+def _map_unstored(
+    cube: DataFrame, source: Source, keys: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """Add and map the dimensions that are no columns: pivoted metrics and single records."""
+    dataset, mappings = source.dataset, source.mappings
+    if "ts" in keys and any(mappings.get(dimension) for dimension in dataset.trivial):
+        cube = spread(cube, keys)
     if dataset.pivoted:
         cube = unpivot_metrics(cube, keys, dataset.metrics)
-        if "metric" in mappings or "metric" not in keep:
-            kept = [name for name in keep if name not in dataset.trivial]
-            cube = sum_by(follow_all(cube, mappings_of(["metric"])), kept)
-
+        if chain := mappings.get("metric"):
+            cube = sum_by(follow(cube, "metric", chain), [*keys, "metric"])
     for dimension, record in dataset.trivial.items():
         if chain := mappings.get(dimension):
             cube = map_single_record(cube, dimension, record, chain)
@@ -157,10 +168,11 @@ def select_from(source: Source, selection: Selection) -> Dataset:
     return replace(dataset, data=data, lookup=lookup, metrics=metrics)
 
 
-def _feeding(own_ids: Sequence[str], chain: Chain, targets: Sequence[str]) -> list[str]:
-    if chain:
-        return select_metric_columns(own_ids, mapping_preimage(chain, targets))
-    return [record for record in own_ids if record in targets]
+def _feeding(own_ids: Sequence[str], chain: Chain, targets: Ids) -> list[str]:
+    wanted = mapping_preimage(chain, targets) if chain else targets
+    if isinstance(wanted, DataFrame):
+        return select_metric_columns(own_ids, wanted)
+    return [record for record in own_ids if record in wanted]
 
 
 def restrict(source: Source, selection: Selection) -> Source:

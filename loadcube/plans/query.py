@@ -97,7 +97,8 @@ def project_query(
         sources: For each dataset id, a function that opens it. An excluded one is never opened.
         grid: The project's time, or None to leave each dataset's as it is.
         excluded: Dataset ids to leave out.
-        filters: Project ids to keep. They are applied to the inputs, before anything is mapped.
+        filters: Project ids to keep, listed or as records, such as `subset_members` or a
+            `mapping_preimage`. They are applied to the inputs, before anything is mapped.
         result: Aggregation and presentation. Unless they are aggregated, the rows of a project
             with several datasets stay apart, under their `dataset_id`.
     """

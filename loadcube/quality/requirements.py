@@ -11,26 +11,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.model import Chain
+from loadcube.model import Chain, Ids
 from loadcube.operators.frames import constant_frame, expand_over, union_all
 from loadcube.operators.mapping import follow, follow_all
 from loadcube.operators.records import distinct_ids, record_ids
 from loadcube.workspace import stage
 
-# Required ids are listed, or they are the `id` of records such as a subset's members.
-RequiredIds = Sequence[str] | DataFrame
-
 
 @dataclass(frozen=True)
 class Requirement:
     """The ids that a fact column must lead to through a chain."""
 
     column: str
-    ids: RequiredIds
+    ids: Ids
     chain: Chain = ()
 
 
-def _id_column(like: DataFrame, ids: RequiredIds, name: str) -> DataFrame:
+def _id_column(like: DataFrame, ids: Ids, name: str) -> DataFrame:
     if isinstance(ids, DataFrame):
         return record_ids(ids, name)
     rows = [{name: record} for record in dict.fromkeys(ids)]
@@ -54,7 +51,7 @@ def check_required_single(facts: DataFrame, requirements: Mapping[str, Requireme
 def check_required_multi(
     facts: DataFrame,
     mappings: Mapping[str, Chain],
-    requirements: Sequence[Mapping[str, RequiredIds]],
+    requirements: Sequence[Mapping[str, Ids]],
 ) -> DataFrame:
     """Each required combination that no mapped fact row has.
 

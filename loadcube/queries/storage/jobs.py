@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadcube.functions.clock import local_date, shift
 from loadcube.functions.columns import one_row_each
-from loadcube.model import Dataset, Selection, Source
+from loadcube.model import Dataset, Source
 from loadcube.operators.filters import filter_dimensions, filter_record_ids
 from loadcube.operators.frames import union_labelled
 from loadcube.operators.layout import unpivot_metrics
@@ -82,7 +82,7 @@ def subset_project(
     data_dir: str,
     output_dir: str | None = None,
     overwrite: bool = False,
-    selection: Selection = PILOT,
+    selection: Mapping[str, Sequence[str]] = PILOT,
 ) -> DataFrame:
     """Write a project of only selected counties, subsectors and end uses, and count its rows."""
     if unknown := sorted(set(selection) - set(PILOT)):

@@ -18,7 +18,7 @@ from loadcube.model import Dataset
 from loadcube.operators.frames import scale
 from loadcube.operators.layout import add_trivial_dimensions, project_columns, unpivot_metrics
 from loadcube.operators.lookup import join_lookup, scaling_factor
-from loadcube.sources.readers import Format, scan_declared
+from loadcube.sources.readers import Format, scan_csv_typed, scan_json_lines, scan_parquet_typed
 from loadcube.timeaxis import (
     Annual,
     Label,
@@ -41,15 +41,26 @@ TIME_KINDS = {
 
 @dataclass(frozen=True)
 class TableFile:
-    """A stored table: its place, its format, its columns in DDL, and new names for any of them."""
+    """A stored table: its place, its format, its columns in DDL, and new names for any of them.
+
+    `multiline` says that quoted text in a CSV table may hold line breaks.
+    """
 
     path: str
     format: Format
     schema: str
     renames: Mapping[str, str] = field(default_factory=dict)
+    multiline: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        table = scan_declared(spark, self.path, self.format, self.schema)
+        """The declared columns, bound by name and with their declared types."""
+        match Format(self.format):
+            case Format.CSV:
+                table = scan_csv_typed(spark, self.path, self.schema, self.multiline)
+            case Format.JSON_LINES:
+                table = scan_json_lines(spark, self.path, self.schema)
+            case Format.PARQUET:
+                table = scan_parquet_typed(spark, self.path, self.schema)
         return project_columns(table, table.columns, self.renames)
 
 
@@ -68,6 +79,7 @@ class DatasetSpec:
     trivial: Mapping[str, str] = field(default_factory=dict)
 
     def to_json(self) -> str:
+        """The description as a JSON document with the same field names."""
         kind = next(name for name, axis in TIME_KINDS.items() if isinstance(self.time, axis))
         document = asdict(self) | {"time": {"kind": kind, **asdict(self.time)}}
         return json.dumps(document, indent=2, default=timedelta.total_seconds)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from loadcube import filesystem
 from loadcube.functions.columns import named
@@ -49,29 +49,24 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READING).csv(filesystem.require(spark, path), inferSchema=True)
 
 
-def scan_csv_typed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def scan_csv_typed(
+    spark: SparkSession, path: str, schema: Schema, multiline: bool = False
+) -> DataFrame:
     """Read the declared columns of CSV, binding types by name where Spark would by position.
 
     The job fails on a value that does not fit, or a file whose header differs from the first's.
-    Text may hold line breaks, so only files without text columns are split among tasks.
+    `multiline` allows line breaks in quoted text, but then a file cannot be split among tasks.
     """
     declared = as_struct(schema)
-    header = spark.read.options(**CSV_DIALECT).csv(filesystem.require(spark, path)).columns
-    require_columns(header, declared.names, path)
-    stored = StructType(
-        [
-            declared[name]
-            if name in declared.names else StructField(name, StringType())
-            for name in header
-        ]
-    )
-    reader = spark.read.options(**CSV_READING, enforceSchema=False, multiLine=has_text(stored))
-    return reader.csv(path, stored).select(*map(named, declared.names))
+    header = spark.read.options(**CSV_DIALECT).csv(filesystem.require(spark, path)).schema
+    require_columns(header.names, declared.names, path)
+    reader = spark.read.options(**CSV_READING, enforceSchema=False, multiLine=multiline)
+    typed = reader.csv(path, _retyped(header, declared, declared.names))
+    return typed.select(*map(named, declared.names))
 
 
-def has_text(schema: StructType) -> bool:
-    """Whether any column holds text."""
-    return any(isinstance(column.dataType, StringType) for column in schema)
+def _retyped(stored: StructType, declared: StructType, names: Collection[str]) -> StructType:
+    return StructType([declared[each.name] if each.name in names else each for each in stored])
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
@@ -93,14 +88,13 @@ def scan_parquet_recursive(
     return reader.parquet(filesystem.require(spark, root))
 
 
-def scan_declared(spark: SparkSession, path: str, file_format: Format, schema: Schema) -> DataFrame:
-    """Read the declared columns, with their declared types, from any format."""
-    match Format(file_format):
-        case Format.CSV:
-            return scan_csv_typed(spark, path, schema)
-        case Format.JSON_LINES:
-            return scan_json_lines(spark, path, schema)
-        case Format.PARQUET:
-            declared, stored = as_struct(schema), scan_parquet(spark, path)
-            require_columns(stored.columns, declared.names, path)
-            return stored.to(declared)
+def scan_parquet_typed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read the declared columns of Parquet, converted to their declared types.
+
+    Partition folders are read by their declared type at once, so `geography=06073` keeps its zero.
+    """
+    declared, stored = as_struct(schema), scan_parquet(spark, path)
+    require_columns(stored.columns, declared.names, path)
+    a_file = next(iter(stored.inputFiles()), "")
+    in_folders = [name for name in declared.names if f"/{name}=" in a_file]
+    return scan_parquet(spark, path, _retyped(stored.schema, declared, in_folders)).to(declared)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadcube import filesystem
 from loadcube.functions.columns import named
-from loadcube.sources.readers import CSV_DIALECT, CSV_READING, Format, has_text, scan_json_lines
+from loadcube.sources.readers import CSV_DIALECT, CSV_READING, Format, scan_json_lines
 from loadcube.workspace import concurrently
 
 # Spark's default formats stop at milliseconds.
@@ -74,7 +74,8 @@ def sink_csv(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     writer = _writer(df, path, overwrite).options(**CSV_DIALECT | EXACT_TIMESTAMPS)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n")
     reader = df.sparkSession.read.options(**CSV_READING)
-    return reader.csv(path, df.schema, multiLine=has_text(df.schema), lineSep="\n")
+    has_text = "string" in dict(df.dtypes).values()
+    return reader.csv(path, df.schema, multiLine=has_text, lineSep="\n")
 
 
 def sink_json_lines(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:

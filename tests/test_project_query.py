@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from loadcube.model import Dataset, Source
+from loadcube.operators.mapping import mapping_preimage
+from loadcube.operators.records import subset_members
 from loadcube.operators.units import with_unit_conversion
 from loadcube.plans.harmonize import harmonize, restrict
 from loadcube.plans.query import Aggregation, ResultSettings, dataset_query, project_query
@@ -75,6 +77,17 @@ def test_input_filters_name_the_ids_of_the_project(offices, filters, expected):
     ) == expected
 
 
+def test_input_filters_may_be_subsets_and_supplemental_records(frame, offices):
+    matrix = frame("id string, recent string", ("2010", ""), ("2020", "x"), ("2020", "x"))
+    to_state = [frame(EDGES, ("06073", "CA", 0.5), ("06073", "CA", 0.5))]
+    filters = {
+        "model_year": subset_members(matrix, ["recent"]),
+        "geography": mapping_preimage(to_state, ["CA"]),
+    }
+    result = project_query({"offices": lambda: offices}, STARTS, filters=filters)
+    assert rows(result, "model_year", "value") == [("2020", 2400.0)]
+
+
 def test_a_metric_filter_prunes_the_columns_of_a_pivoted_table(spark, tiny_dir):
     source = restrict(sources.buildings(ProjectTables(spark, tiny_dir)), {"metric": ["heat_gas"]})
     assert "ReadSchema: struct<id:bigint,ts:timestamp,bld_heating:double>" in plan(

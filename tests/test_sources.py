@@ -60,6 +60,14 @@ def test_csv_parts_with_swapped_columns_fail_instead_of_mixing_values(spark, tmp
         readers.scan_csv_typed(spark, str(tmp_path), "x int, y int").collect()
 
 
+def test_ids_in_partition_folders_keep_their_zeros(spark, frame, tmp_path):
+    path = str(tmp_path / "table")
+    table = frame("n int, geography string", (1, "06073"))
+    writers.sink_parquet(table, path, partition_by=["geography"])
+    typed = readers.scan_parquet_typed(spark, path, "geography string, n double")
+    assert rows(typed) == [("06073", 1.0)] and dict(typed.dtypes)["n"] == "double"
+
+
 def test_a_missing_source_is_reported_at_once(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         readers.scan_parquet_recursive(spark, str(tmp_path / "absent"))
