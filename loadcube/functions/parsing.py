@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from loadcube.functions.clock import from_wall_clock
 from loadcube.functions.numeric import is_finite
 
-DECIMAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+DECIMAL_NUMBER = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
 DATE_AND_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 FOUR_DIGITS = r"\A[0-9]{4}\z"
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number in ASCII, with optional sign, exponent and outer spaces."""
-    number = text.try_cast("double")
-    return F.when(F.trim(text).rlike(DECIMAL_NUMBER) & is_finite(number), number)
+    number = F.when(text.rlike(DECIMAL_NUMBER), text).try_cast("double")
+    return F.when(is_finite(number), number)
 
 
 def is_blank(text: Column) -> Column:

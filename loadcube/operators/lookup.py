@@ -84,9 +84,10 @@ def apply_scaling_factor(
     """
     series_keys = ["id", *[key for key in keys if key not in lookup.columns]]
     factors = series_factors(lookup, [key for key in keys if key not in series_keys])
+    hourly = "ts" in keys or "local_time" in keys
     if series_keys == ["id"]:
         series = stage(sum_by(series, series_keys, values))
-    elif "ts" not in series_keys or not repeated(factors, ["id"], MAX_UNSUMMED_FAN_OUT).isEmpty():
+    elif not hourly or not repeated(factors, ["id"], MAX_UNSUMMED_FAN_OUT).isEmpty():
         return sum_relabelled(series, series_keys, lambda df: df.join(factors, "id"), keys, values)
     return sum_by(scale(series.join(factors, "id"), F.col(WEIGHT), values), keys, values)
 

@@ -6,7 +6,6 @@ which can be relabelled, scaled and merged any number of times before `finish_st
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +18,10 @@ from loadcube.operators.frames import scale, union_labelled
 from loadcube.operators.layout import unpivot_metrics
 from loadcube.workspace import stage
 
-# A sketch has 2**14 registers, for a standard error of 0.8% of the distinct count.
-SKETCH_BITS = 14
+# 2**14 registers give a standard error of 0.8% of a distinct count.
+DISTINCT_SKETCH_BITS = 14
+# Exact up to this many values. Beyond it, 99% of ranks are off by less than 0.15% of the count.
+QUANTILE_SKETCH_SIZE = 2048
 
 
 def cell_statistics(dataset: Dataset, keys: Sequence[str] = ()) -> DataFrame:
@@ -104,20 +105,18 @@ def summary_rollup(
     return finish_statistics(counted, list(levels)).drop("null_cells")
 
 
-def approx_percentiles(
-    df: DataFrame, keys: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
-) -> DataFrame:
+def approx_percentiles(df: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """The exact count and maximum of each group's finite values, and percentiles as `p<percent>`.
 
-    Each is a value of the group whose rank is off by at most `rank_error` of the count. The
-    sketches are merged across tasks, so a large group needs no more memory than a small one.
+    Each percentile is a value of the group, taken from a KLL sketch. The sketches are merged
+    across tasks, so a large group needs hardly more memory than a small one.
     """
-    fractions = [percent / 100 for percent in percents]
-    finite = df.where(is_finite(F.col("value")))
-    groups = finite.groupBy(*keys).agg(
+    sketch = F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE)
+    fractions = F.lit([percent / 100 for percent in percents])
+    groups = df.where(is_finite(F.col("value"))).groupBy(*keys).agg(
         F.count("*").alias("value_count"),
         F.max("value").alias("value_max"),
-        F.percentile_approx("value", fractions, math.ceil(1 / rank_error)).alias("_estimates"),
+        F.kll_sketch_get_quantile_double(sketch, fractions).alias("_estimates"),
     )
     estimates = {f"p{percent}": F.col("_estimates")[i] for i, percent in enumerate(percents)}
     return groups.withColumns(estimates).drop("_estimates")
@@ -131,13 +130,11 @@ def approx_distinct_profile(
     `counts` names the columns of each kind of tuple. `scope` is the dimension's name or 'overall';
     the overall row merges the records' sketches, so the facts are read once.
     """
-
-    def sketch(columns: Sequence[str]) -> Column:
-        return F.hll_sketch_agg(tuple_hash(columns), SKETCH_BITS)
-
-    sketches = df.groupBy(dimension).agg(
+    # As arguments of the sketches the hashes would be interpreted. A generator has them compiled.
+    hashes = F.struct(*[tuple_hash(columns).alias(name) for name, columns in counts.items()])
+    sketches = df.select(dimension, F.inline(F.array(hashes))).groupBy(dimension).agg(
         F.count("*").alias("row_count"),
-        *[sketch(columns).alias(name) for name, columns in counts.items()],
+        *[F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS).alias(name) for name in counts],
     )
     merged = sketches.rollup(dimension).agg(
         F.when(F.grouping(dimension) == 1, "overall").otherwise(dimension).alias("scope"),

@@ -140,9 +140,8 @@ def shape_annual_totals(
     and neither do shapes whose weights over the grid have no positive sum.
     """
     _require_hourly(grid)
-    weekly = sum_by(
-        loads.withColumn("_hour", clock.hour_of_week("ts", grid.zone)), [*keys, "_hour"]
-    )
+    in_week = loads.withColumn("_hour", clock.hour_of_week("ts", grid.zone))
+    weekly = sum_by(in_week, [*keys, "_hour"])
     shapes = weekly.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("_hour", "value"))).alias("_shape")
     )
@@ -151,7 +150,7 @@ def shape_annual_totals(
         *keys, "ts", or_zero(F.try_element_at("_shape", hour)).alias("_weight")
     )
     summed = weights.withColumn("_sum", F.sum("_weight").over(Window.partitionBy(*keys)))
-    shaped = summed.where(F.col("_sum") > 0).join(totals.dropna(subset=["value"]), list(keys))
+    shaped = summed.where(F.col("_sum") > 0).join(totals.where(F.isnotnull("value")), list(keys))
     return scale(shaped, F.col("_weight") / F.col("_sum")).drop("_weight", "_sum")
 
 
@@ -177,9 +176,8 @@ def fill_time_gaps(
 
     def observations(name: str) -> Column:
         point = F.struct(slot.alias("slot"), named(name).alias("value"))
-        return F.sort_array(
-            F.collect_list(F.when(slot.isNotNull() & named(name).isNotNull(), point))
-        )
+        observed = slot.isNotNull() & named(name).isNotNull()
+        return F.sort_array(F.collect_list(F.when(observed, point)))
 
     gathered = hourly.groupBy(*keys).agg(*[observations(name).alias(name) for name in metrics])
     points = unpivot_metrics(gathered, keys, metrics, "_points")

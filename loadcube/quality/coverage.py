@@ -6,7 +6,6 @@ row, '1' if it has one and '2' if it has several. Gaps and runs are then found b
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,14 +34,16 @@ def occupancy(df: DataFrame, keys: Sequence[str], slot: Column, slots: int) -> D
     )
     entry = F.when(F.isnotnull("block"), F.struct("block", "digits"))
     series = blocks.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("blocks"),
+        F.sort_array(F.collect_list(entry)).alias("blocks"),
         F.sum("stray_rows").alias("stray_rows"),
     )
-    in_order = F.transform(
-        F.sequence(F.lit(0), F.lit(math.ceil(slots / BLOCK) - 1)),
-        lambda block: F.try_element_at("blocks", block),
-    )
-    strip = F.left(F.array_join(in_order, "", MISSING * BLOCK), F.lit(slots))
+
+    def with_gap_before(current: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get("blocks", index - 1)["block"], F.lit(-1))
+        gap = F.repeat(F.lit(MISSING), BLOCK * (current["block"] - previous - 1))
+        return F.concat(gap, current["digits"])
+
+    strip = F.rpad(F.array_join(F.transform("blocks", with_gap_before), ""), slots, MISSING)
     return series.select(*keys, strip.alias("strip"), "stray_rows")
 
 
