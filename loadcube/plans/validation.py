@@ -81,7 +81,7 @@ def _offenders(
     dimensions = list(expected.records)
     coverage = stage(time_coverage(series, ["id"], expected.grid).select("id", "complete"))
     lookup_ids = lookup.select("id").dropna().distinct()
-    pairs = expected.valid_pairs.dropna()
+    pairs = expected.valid_pairs.select("sector", "subsector").dropna()
     with_a_sector = lookup.join(pairs, "subsector", "semi")
     absent = expected_associations(expected.records, [pairs]).join(lookup, dimensions, "anti")
     gaps = count_declarations(absent, expected.declared_gaps, dimensions)

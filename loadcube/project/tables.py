@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcube.functions.units import METERED_ENERGY
 from loadcube.operators.frames import union_all
 from loadcube.operators.records import attribute_mapping
-from loadcube.operators.units import with_unit_conversion
+from loadcube.sources.catalog import Catalog
 from loadcube.sources.readers import scan_parquet
 
 SCHEMAS = {
@@ -49,7 +46,7 @@ SCHEMAS = {
 SELECTORS = ("in_com", "in_res", "in_trans", "in_ind")
 
 
-class ProjectTables:
+class ProjectTables(Catalog):
     """Opens the tables in a folder as they are asked for, and finds records and mappings in them.
 
     Tracts are far more numerous than other records, so they have a table of their own, which also
@@ -67,27 +64,19 @@ class ProjectTables:
             self._opened[name] = scan_parquet(self._spark, path, SCHEMAS[name])
         return self._opened[name]
 
+    def stored_records(self) -> DataFrame:
+        return self["dimension_records"]
+
+    def stored_edges(self) -> DataFrame:
+        return self["mapping_edges"]
+
     def records(self, dimension: str) -> DataFrame:
-        """The records of one dimension."""
-        if dimension == "tract":
-            return self["tracts"]
-        return self["dimension_records"].where(F.col("dimension") == dimension)
+        return self["tracts"] if dimension == "tract" else super().records(dimension)
 
     def edges(self, source: str, target: str) -> DataFrame:
-        """The edges of the mapping from one dimension to another."""
         if (source, target) == ("tract", "county"):
             return self["tracts"].select("id", "county").toDF("from_id", "to_id")
-        mapping = self["mapping_edges"].where(F.col("mapping") == f"{source}_to_{target}")
-        return mapping.select("from_id", "to_id", "from_fraction")
-
-    def chain(self, *dimensions: str) -> list[DataFrame]:
-        """The mappings that lead through the dimensions in turn."""
-        return [self.edges(source, target) for source, target in pairwise(dimensions)]
-
-    def metric_chain(self, source: str, target: str) -> list[DataFrame]:
-        """The mapping between two metric dimensions, converting between kWh and MWh on the way."""
-        ends = self.records(source), self.records(target)
-        return with_unit_conversion(self.chain(source, target), *ends, METERED_ENERGY)
+        return super().edges(source, target)
 
     def tract_to_state(self) -> list[DataFrame]:
         """From tracts to the `state` that their counties' records name, without any weights."""
