@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=queries.available(), metavar="query")
     run.add_argument("--data", required=True, help="the folder of the project's tables")
     run.add_argument("--output-dir", help="where a job keeps the tables that it writes")
+    run.add_argument(
+        "--parameters", type=json.loads, default={}, help="the query's own, as a JSON object"
+    )
     run.set_defaults(compute=_run)
 
     load = commands.add_parser("load", parents=[common], help="stack a described dataset")
@@ -64,7 +70,7 @@ def _call(job: queries.Query, *arguments: object, **offered: object) -> DataFram
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    query = queries.available()[args.query]
+    query = partial(queries.available()[args.query], **args.parameters)
     return _call(query, spark, args.data, output_dir=args.output_dir, overwrite=args.overwrite)
 
 
@@ -85,6 +91,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(queries.available().items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("loadcube").setLevel(logging.INFO)
     result = args.compute(build_session(args.master), args)
     if args.result:
         sink(result, args.result, args.format, args.overwrite)

@@ -82,9 +82,10 @@ def require_covered(df: DataFrame, dimension: str, edges: DataFrame) -> DataFram
     """The same rows, but the job fails on an id that the edges neither map nor exclude."""
     covered = edges.select(F.col("from_id").alias("_covered")).distinct()
     message = F.format_string(f"the mapping of {dimension} does not cover the id %s", dimension)
-    checked = F.assert_true(F.col("_covered").isNotNull(), message).isNull()
     joined = df.join(covered, F.col(dimension) == F.col("_covered"), "left")
-    return joined.where(checked).drop("_covered")
+    # The id itself carries the check, so no later filter on it can be pushed ahead of the check.
+    checked = F.coalesce("_covered", F.raise_error(message))
+    return joined.withColumn(dimension, checked).drop("_covered")
 
 
 def map_dimension(

@@ -69,7 +69,7 @@ def _pack(facts: DataFrame, keys: Sequence[str], values: Sequence[str], hours: i
     own and comes back unchanged. The bits of `_filled` tell a null sum from an hour without rows.
     """
     step = micros(HOUR)
-    hour = F.expr(f"int(pmod(unix_micros(ts) div {step}, {hours}))")
+    hour = F.expr(f"int(zeroifnull(pmod(unix_micros(ts) div {step}, {hours})))")
     numbered = [named(name).alias(f"_value_{index}") for index, name in enumerate(values)]
     placed = facts.select(*keys, hour.alias("_hour"), *numbered).withColumn(
         "ts", F.timestamp_micros(F.unix_micros("ts") - F.col("_hour") * step)

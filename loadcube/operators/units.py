@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions.units import ENERGY, UnitTable, factor_to
 from loadcube.model import Chain
-from loadcube.operators.records import attach_attributes
 
 
 def convert_units(
-    df: DataFrame, records: DataFrame, target: str, units: UnitTable = ENERGY
+    df: DataFrame,
+    records: DataFrame,
+    target: str,
+    units: UnitTable = ENERGY,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add each metric's `unit`, and its value in the unit `target` as `converted`.
 
     A metric whose unit is absent or of another kind, as power is to energy, is not `convertible`
-    and gets null.
+    and gets null. `keys` tell metrics apart if the facts and records span dimensions.
     """
+    known = records.select(*keys, F.col("id").alias("metric"), "unit").distinct()
     factor = factor_to(F.col("unit"), target, units)
-    return attach_attributes(df, "metric", records, ["unit"]).withColumns(
+    return df.join(known, [*keys, "metric"], "left").withColumns(
         {"converted": F.col("value") * factor, "convertible": factor.isNotNull()}
     )
 

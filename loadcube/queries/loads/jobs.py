@@ -71,8 +71,8 @@ def local_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumnsRenamed({"total": "kwh", "peak": "peak_kwh"})
 
 
-def net_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each county's hourly kWh in the project week: buildings and homes, less solar as of 2040."""
+def net_load(spark: SparkSession, data_dir: str, solar_year: str = "2040") -> DataFrame:
+    """Each county's hourly kWh in the project week: buildings and homes, less a year's solar."""
     tables = ProjectTables(spark, data_dir)
     keys = ["geography", "ts"]
     from_tracts = {"geography": tables.chain("tract", "county")}
@@ -84,9 +84,8 @@ def net_load(spark: SparkSession, data_dir: str) -> DataFrame:
         Source(datasets.homes(tables), from_home_counties, Outside.WRAP),
         {"scenario": ["as_built"], "metric": datasets.HOME_ELECTRICITY},
     )
-    solar = restrict(
-        Source(datasets.solar_output(tables), from_tracts, Outside.DROP), {"model_year": ["2040"]}
-    )
+    all_years = Source(datasets.solar_output(tables), from_tracts, Outside.DROP)
+    solar = restrict(all_years, {"model_year": [solar_year]})
     balance = comparison.net_balance(
         demand={
             "buildings_kwh": harmonize(buildings, PROJECT_WEEK, keys),

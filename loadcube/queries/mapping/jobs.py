@@ -144,16 +144,14 @@ def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
         "outlook_metric": datasets.annual_outlook(tables),
         "solar_metric": datasets.solar_capacities(tables),
     }
-    converted = {
-        name: units.convert_units(
-            harmonize(Source(dataset), keep=["metric"]), tables.records(name), "MWh"
-        )
+    totals = {
+        name: harmonize(Source(dataset), keep=["metric"])
         for name, dataset in by_metric_dimension.items()
     }
-    totals = union_labelled(converted, "dimension").withColumnsRenamed(
-        {"value": "stored", "converted": "mwh"}
-    )
-    return totals.select("dimension", "metric", "unit", "stored", "mwh", "convertible")
+    stored = union_labelled(totals, "dimension")
+    converted = units.convert_units(stored, tables["dimension_records"], "MWh", keys=["dimension"])
+    renamed = converted.withColumnsRenamed({"value": "stored", "converted": "mwh"})
+    return renamed.select("dimension", "metric", "unit", "stored", "mwh", "convertible")
 
 
 def apply_scaling_factor(spark: SparkSession, data_dir: str) -> DataFrame:

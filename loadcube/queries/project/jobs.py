@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcube.functions.units import KWH_PER_MWH
-from loadcube.model import DIMENSIONS, Source
+from loadcube.model import DIMENSIONS, Selection, Source
 from loadcube.plans.derivation import derive_dataset, open_derived
 from loadcube.plans.harmonize import harmonize
 from loadcube.plans.query import (
@@ -26,78 +27,97 @@ from loadcube.timeaxis import Outside
 from loadcube.workspace import output_folder
 
 
-def _query_buildings(
-    tables: ProjectTables, aggregations: list[Aggregation], folder: str, overwrite: bool
-) -> DataFrame:
-    result = ResultSettings(
-        aggregations, output=Output(f"{folder}/table.parquet", overwrite=overwrite)
-    )
-    return project_query(
-        {"buildings": partial(sources.buildings, tables)}, PROJECT_WEEK, result=result
-    )
+def _result_table(spark: SparkSession, output_dir: str | None, overwrite: bool) -> Output:
+    return Output(f"{output_folder(spark, output_dir)}/table.parquet", overwrite=overwrite)
 
 
 def project_query_baseline(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    filters: Selection | None = None,
 ) -> DataFrame:
     """The buildings on the project's counties, subsectors, end uses, units, years and clock."""
-    tables = ProjectTables(spark, data_dir)
-    return _query_buildings(tables, [], output_folder(spark, output_dir), overwrite)
+    members = {"buildings": partial(sources.buildings, ProjectTables(spark, data_dir))}
+    result = ResultSettings(output=_result_table(spark, output_dir, overwrite))
+    return project_query(members, PROJECT_WEEK, filters=filters, result=result)
 
 
 def project_query_five_year(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    filters: Selection | None = None,
 ) -> DataFrame:
     """The buildings on the project's dimensions, with its decades blended into five-year steps."""
     tables = ProjectTables(spark, data_dir)
-    steps = Aggregation(
-        [*DIMENSIONS, "ts"], {"model_year": tables.chain("model_year", "five_year")}
+    members = {"buildings": partial(sources.buildings, tables)}
+    views = {"model_year": tables.chain("model_year", "five_year")}
+    result = ResultSettings(
+        aggregations=[Aggregation([*DIMENSIONS, "ts"], views)],
+        output=_result_table(spark, output_dir, overwrite),
     )
-    return _query_buildings(tables, [steps], output_folder(spark, output_dir), overwrite)
+    return project_query(members, PROJECT_WEEK, filters=filters, result=result)
 
 
-def _query_homes(
-    tables: ProjectTables, places: list[str], folder: str, overwrite: bool
-) -> DataFrame:
+def _query_homes(tables: ProjectTables, places: list[str], wrap: bool, output: Output) -> DataFrame:
+    """Western counties' weeks end after the project's, so without `wrap` they are an error."""
     targets = {
         "geography": tables.chain("home_county", *places),
         "metric": tables.metric_chain("home_metric", "end_use"),
     }
-    result = ResultSettings(
-        sort_columns=["scenario", "geography", "subsector", "metric", "ts", "model_year"],
-        output=Output(f"{folder}/table.parquet", overwrite=overwrite),
-    )
-    return dataset_query(datasets.homes(tables), targets, PROJECT_WEEK, wrap=True, result=result)
+    order = ["scenario", "geography", "subsector", "metric", "ts", "model_year"]
+    result = ResultSettings(sort_columns=order, output=output)
+    return dataset_query(datasets.homes(tables), targets, PROJECT_WEEK, wrap, result)
 
 
 def dataset_query_own_geography(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    wrap: bool = True,
 ) -> DataFrame:
     """The homes on the project's end uses and week, in their own places, written sorted."""
-    tables = ProjectTables(spark, data_dir)
-    return _query_homes(tables, [], output_folder(spark, output_dir), overwrite)
+    output = _result_table(spark, output_dir, overwrite)
+    return _query_homes(ProjectTables(spark, data_dir), [], wrap, output)
 
 
 def dataset_query_project_county(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    wrap: bool = True,
 ) -> DataFrame:
     """The homes on the project's counties, end uses and week, written sorted."""
-    tables = ProjectTables(spark, data_dir)
-    return _query_homes(tables, ["county"], output_folder(spark, output_dir), overwrite)
+    output = _result_table(spark, output_dir, overwrite)
+    return _query_homes(ProjectTables(spark, data_dir), ["county"], wrap, output)
 
 
 def dataset_query_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    wrap: bool = True,
 ) -> DataFrame:
     """The homes on states and the project's end uses and week, written sorted."""
-    tables = ProjectTables(spark, data_dir)
-    return _query_homes(tables, ["county", "state"], output_folder(spark, output_dir), overwrite)
+    output = _result_table(spark, output_dir, overwrite)
+    return _query_homes(ProjectTables(spark, data_dir), ["county", "state"], wrap, output)
 
 
 def project_query_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    states: Sequence[str] = ("CY", "DU", "KE"),
+    time_zone: str = "America/Denver",
 ) -> DataFrame:
-    """A CSV report of three states' hourly home load: pivoted, named, numbered, in Denver time."""
+    """A CSV report of some states' hourly home load: pivoted, named, numbered, in local time."""
     tables, folder = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
     mappings = {
         "geography": tables.chain("home_county", "county"),
@@ -109,9 +129,9 @@ def project_query_report(
     )
     result = ResultSettings(
         aggregations=[by_state],
-        filters={"geography": ["CY", "DU", "KE"]},
+        filters={"geography": states},
         pivot=Pivot("metric", HOME_METRICS),
-        time_zone="America/Denver",
+        time_zone=time_zone,
         names={"geography": tables.records("state")},
         sort_columns=["geography_name", "geography", "scenario", "ts"],
         numbered=True,
@@ -171,14 +191,18 @@ def union_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_projected_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    years: Sequence[int] = (2020, 2040),
 ) -> DataFrame:
-    """Project hourly home load to 2020 and 2040 by the benchmark's growth, and save the dataset."""
+    """Project hourly home load to other years by the benchmark's growth, and save the dataset."""
     tables, store = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
     base = harmonize(
         sources.homes(tables), keep=["geography", "subsector", "metric", "scenario", "ts"]
     )
-    projected = sources.grow_homes(tables, base, [2020, 2040]).select(
+    projected = sources.grow_homes(tables, base, years).select(
         "geography", "subsector", "metric", "scenario", "model_year", "ts", "value"
     )
     records = sources.base_records(tables, projected.columns)

@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcube.model import Selection
 from loadcube.operators import filters
 from loadcube.operators.lookup import join_lookup
 from loadcube.project.datasets import BUILDING_METRICS, PROJECT_ZONE
 from loadcube.project.tables import ProjectTables
 
-
-def filter_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heating and cooling of three home types in four counties, from Tuesday to Friday."""
-    selection = {
-        "geography": ["H03-902", "H04-902", "H05-902", "H03-904"],
-        "subsector": ["bungalow", "terrace", "garden_flat"],
-        "metric": ["el_cool", "el_heat", "gas_heat"],
-    }
+HEATING_AND_COOLING = {
+    "geography": ("H03-902", "H04-902", "H05-902", "H03-904"),
+    "subsector": ("bungalow", "terrace", "garden_flat"),
+    "metric": ("el_cool", "el_heat", "gas_heat"),
+}
+
+
+def filter_dimensions(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = HEATING_AND_COOLING,
+    start: str = "2012-10-30 00:00:00",
+    end: str = "2012-11-02 23:00:00",
+) -> DataFrame:
+    """The rows of the homes that have selected ids and lie in a range on the project's clock."""
     selected = filters.filter_dimensions(ProjectTables(spark, data_dir)["home_loads"], selection)
-    return filters.filter_time_range(
-        selected, PROJECT_ZONE, "2012-10-30 00:00:00", "2012-11-02 23:00:00"
-    )
+    return filters.filter_time_range(selected, PROJECT_ZONE, start, end)
 
 
-def filter_by_supplemental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The building series of the tracts in two states."""
+def filter_by_supplemental(
+    spark: SparkSession, data_dir: str, states: Sequence[str] = ("CY", "DU")
+) -> DataFrame:
+    """The building series of the tracts in some states."""
     tables = ProjectTables(spark, data_dir)
     to_state = tables.chain("tract", "county", "state")
-    lookup = filters.filter_by_supplemental(
-        tables["load_lookup"], "geography", to_state, ["CY", "DU"]
-    )
+    lookup = filters.filter_by_supplemental(tables["load_lookup"], "geography", to_state, states)
     pairs = join_lookup(tables["load_series"], lookup)
     return pairs.select("geography", "sector", "subsector", "ts", *BUILDING_METRICS)
 

@@ -32,13 +32,19 @@ PILOT = {
 }
 
 
-def extract_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut the buildings to the pilot counties' electricity in October, replacing an earlier cut."""
+def extract_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    counties: Sequence[str] = PILOT["county"],
+    end: str = "2012-11-01 00:00:00",
+) -> DataFrame:
+    """Cut the buildings to some counties' electricity up to a time, replacing an earlier cut."""
     tables = ProjectTables(spark, data_dir)
     selection = extraction.Extract(
-        places=filter_record_ids(tables["tracts"], "county", PILOT["county"]),
+        places=filter_record_ids(tables["tracts"], "county", counties),
         metrics=tables.records("building_metric").where(F.col("fuel_id") == "electricity"),
-        end="2012-11-01 00:00:00",
+        end=end,
         zone=PROJECT_ZONE,
     )
     series, lookup = extraction.extract_dataset(
@@ -49,13 +55,18 @@ def extract_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def split_profiles_capacities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    county: str = "03902",
+    model_year: str = "2030",
 ) -> DataFrame:
     """Cut solar to one county and model year, and split it into profiles and capacities."""
     tables, folder = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
     cuts = {
-        "geography": extraction.Cut(["03902"], tables.edges("tract", "county"), tables["tracts"]),
-        "model_year": extraction.Cut(["2030"], tables.edges("solar_year", "model_year")),
+        "geography": extraction.Cut([county], tables.edges("tract", "county"), tables["tracts"]),
+        "model_year": extraction.Cut([model_year], tables.edges("solar_year", "model_year")),
     }
     written = extraction.split_profiles_capacities(
         spark,

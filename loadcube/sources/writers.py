@@ -57,7 +57,8 @@ def _writer(df: DataFrame, path: str, overwrite: bool) -> DataFrameWriter:
     if overwrite:
         filesystem.set_aside(df.sparkSession, path)
     log.info("writing %s", path)
-    return df.write.mode("errorifexists")
+    # The marker tells finished tables from stopped writes, so a cluster must not switch it off.
+    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def sink_parquet(

@@ -50,6 +50,7 @@ def test_packed_sums_equal_row_by_row_sums(frame, value_count):
         )
         for _ in range(400)
     ]
+    facts.append(("a", None, 1, *[1.0] * value_count))
     edges = [("a", "x", 0.5), ("a", "x", 0.25), ("a", "y", 2.0), ("b", "x", 0.0)]
     pieces = defaultdict(list)
     for place, ts, _, *cells in facts:

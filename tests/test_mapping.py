@@ -40,6 +40,8 @@ def test_strict_mapping_accepts_exclusions_but_not_uncovered_ids(facts, edges):
     assert rows(mapping.map_dimension(covered, "place", edges, strict=True)) == [("x", 6.0)]
     with pytest.raises(PySparkException, match="does not cover the id stray"):
         mapping.map_dimension(facts.dropna(), "place", edges, strict=True).collect()
+    with pytest.raises(PySparkException, match="does not cover the id null"):
+        mapping.map_dimension(facts.where("value = 5"), "place", edges, strict=True).collect()
 
 
 def test_a_composed_mapping_equals_its_chain(frame, facts, edges):
@@ -97,7 +99,8 @@ def test_a_lookup_row_without_a_series_is_kept_only_on_request(frame):
 
 
 def test_an_id_that_is_hot_in_both_tables_is_never_paired_row_by_row(spark, without_broadcasts):
-    n, one = F.col("id"), F.lit(1).cast("long").alias("id")
+    n = F.col("id")
+    one = F.least(n + 1, F.lit(1)).alias("id")
     series = spark.range(300_000).select(
         one, F.timestamp_seconds(n % 3 * 3600).alias("ts"), F.lit(0.5).alias("v")
     )

@@ -29,6 +29,12 @@ def test_a_query_writes_where_it_is_told(spark, tiny_dir, tmp_path):
     }
 
 
+def test_a_query_takes_parameters_of_its_own(spark, tiny_dir, tmp_path):
+    options = ["--parameters", '{"policy": "keep"}', "--result", str(tmp_path / "hours")]
+    cli.main(["run", "adjust_leap_day", "--data", tiny_dir, *options])
+    assert max(pq.read_table(tmp_path / "hours")["hour_of_year"].to_pylist()) == 8783
+
+
 def test_a_described_dataset_is_shown_stacked(spark, tmp_path, capsys):
     (tmp_path / "rates.csv").write_text("geography,heat\n06073,0.25\n")
     table = TableFile(str(tmp_path / "rates.csv"), Format.CSV, "geography string, heat double")

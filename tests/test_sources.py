@@ -219,6 +219,16 @@ def test_a_stopped_write_leaves_the_last_version_readable(spark, frame, tmp_path
     assert rows(versions.read_latest(spark, root)) == [(2,)]
 
 
+def test_versions_are_found_where_success_markers_are_switched_off(spark, frame, tmp_path):
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(setting, "false")
+    try:
+        versions.write_version(frame("n int", (1,)), str(tmp_path))
+    finally:
+        spark.conf.unset(setting)
+    assert rows(versions.read_latest(spark, str(tmp_path))) == [(1,)]
+
+
 def test_a_kept_table_is_built_only_until_a_run_finishes_it(spark, frame, tmp_path):
     built = []
 
