@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from loadcube.functions.columns import tuple_hash
 from loadcube.functions.numeric import or_zero
-from loadcube.operators.frames import join_nulls_equal, sum_by
+from loadcube.operators.frames import sum_by
+from loadcube.operators.joins import join_nulls_equal, join_salted
 from loadcube.workspace import stage
 
 # A stratum's units are ranked in this many bands, so that no task sorts a whole large stratum.
@@ -53,7 +54,7 @@ def sample_dataset(
     """Every row of the drawn units, with the `weight` that scales it up to its stratum."""
     units = draw_units(df, strata, unit, one_in, seed)
     weighted = stage(units.withColumn("weight", F.col("population") / F.col("drawn")))
-    return join_nulls_equal(df, weighted, [*strata, unit])
+    return join_salted(df, weighted, [*strata, unit], nulls_equal=True)
 
 
 def estimate_totals(sample: DataFrame, strata: Sequence[str], unit: str) -> DataFrame:

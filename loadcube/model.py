@@ -12,7 +12,7 @@ Record ids are always text and match exactly; null matches nothing. Three kinds
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -120,6 +120,10 @@ class Source:
         if unknown:
             raise ValueError(f"mappings for dimensions that the dataset lacks: {unknown}")
 
+    def mapped(self, **chains: Chain) -> Source:
+        """The same source with other chains for some dimensions."""
+        return replace(self, mappings={**self.mappings, **chains})
+
     @property
     def uses_local_clocks(self) -> bool:
         """Whether a row's instant depends on the zone of its mapped place."""

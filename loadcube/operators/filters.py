@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions.clock import instant
+from loadcube.functions.columns import named
 from loadcube.model import Chain, Ids, Selection
 from loadcube.operators.frames import fetch_if_few
+from loadcube.operators.joins import join_salted
 from loadcube.operators.mapping import mapping_preimage
-from loadcube.operators.records import subset_members
+from loadcube.operators.records import record_ids, subset_members
 from loadcube.workspace import stage
 
 
@@ -34,8 +36,8 @@ def filter_record_ids(df: DataFrame, column: str, ids: Ids) -> DataFrame:
     """
     listed = fetch_if_few(ids.select("id")) if isinstance(ids, DataFrame) else ids
     if listed is None:
-        wanted = stage(ids.select(F.col("id").alias("_wanted")))
-        return df.join(wanted, F.col(column) == F.col("_wanted"), "semi")
+        wanted = stage(record_ids(ids, column))
+        return join_salted(df, wanted, [column], "semi").select(*map(named, df.columns))
     return df.where(F.col(column).isin(list(dict.fromkeys(listed))))
 
 

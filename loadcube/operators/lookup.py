@@ -16,6 +16,7 @@ from loadcube.functions.columns import tuple_hash
 from loadcube.functions.parsing import year_number
 from loadcube.model import Chain
 from loadcube.operators.frames import repeated, scale, sum_by
+from loadcube.operators.joins import fits_broadcast, join_salted
 from loadcube.operators.layout import pivot_dimension
 from loadcube.operators.mapping import follow_all
 from loadcube.operators.summation import WEIGHT, sum_relabelled
@@ -39,9 +40,9 @@ def join_lookup(series: DataFrame, lookup: DataFrame, keep_empty: bool = False)
     outer join, written as an inner and an anti-join, because Spark can neither broadcast the
     preserved side of an outer join nor split a hot key on the other.
     """
-    pairs = series.join(lookup, "id")
+    pairs = join_salted(series, lookup, ["id"])
     if keep_empty:
-        empty = lookup.join(_series_ids(series), "id", "anti")
+        empty = join_salted(lookup, _ids_of(series), ["id"], "anti")
         pairs = pairs.unionByName(empty, allowMissingColumns=True)
     return pairs.drop("id")
 
@@ -49,28 +50,33 @@ def join_lookup(series: DataFrame, lookup: DataFrame, keep_empty: bool = False)
 def restrict_lookup(lookup: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
     """Keep the lookup rows whose id in each given dimension is one of its records."""
     for dimension, known in records.items():
-        ids = known.select(F.col("id").alias("_record"))
-        lookup = lookup.join(ids, F.col(dimension) == F.col("_record"), "semi")
+        ids = known.select(F.col("id").alias(dimension))
+        lookup = join_salted(lookup, ids, [dimension], "semi").select(*lookup.columns)
     return lookup
 
 
 def restrict_series(series: DataFrame, lookup: DataFrame) -> DataFrame:
     """Keep the series that the lookup refers to. A shared id does not repeat rows."""
-    return series.join(lookup.select("id"), "id", "semi")
+    return join_salted(series, _ids_of(lookup), ["id"], "semi")
 
 
 def lookup_with_series(lookup: DataFrame, series: DataFrame) -> DataFrame:
     """Keep the lookup rows whose id has at least one series row."""
-    return lookup.join(_series_ids(series), "id", "semi")
+    return join_salted(lookup, _ids_of(series), ["id"], "semi")
 
 
-def _series_ids(series: DataFrame) -> DataFrame:
-    return stage(series.select("id").distinct())
+def _ids_of(table: DataFrame) -> DataFrame:
+    """Each id once, because Spark cannot split a hot key on the filtering side of a join."""
+    return stage(table.select("id").distinct())
 
 
 def map_lookup(lookup: DataFrame, mappings: Mapping[str, Chain]) -> DataFrame:
     """Map the lookup's dimensions, folding the edges' weights into its scaling factor."""
-    return follow_all(lookup.withColumn(FACTOR, scaling_factor(lookup)), mappings, [FACTOR])
+    weighed = lookup.withColumn(FACTOR, scaling_factor(lookup))
+    if not fits_broadcast(lookup):
+        # The joins may shuffle a large lookup, so copies of a row are merged first.
+        weighed = sum_by(weighed, weighed.drop(FACTOR).columns, [FACTOR])
+    return follow_all(weighed, mappings, [FACTOR])
 
 
 def apply_scaling_factor(
@@ -80,18 +86,23 @@ def apply_scaling_factor(
 
     The keys may come from either table. Factors that feed the same group are added first, so a
     profile that a million lookup rows share is read once per group and not once per row. The
-    series are reduced before the join too, unless they keep every hour and hardly fan out.
+    series are reduced before the join too, unless they keep every hour and the join is cheap.
     """
     series_keys = ["id", *[key for key in keys if key not in lookup.columns]]
     factors = series_factors(lookup, [key for key in keys if key not in series_keys])
     hourly = "ts" in keys or "local_time" in keys
     if series_keys == ["id"]:
         series = stage(sum_by(series, series_keys, values))
-    elif not hourly or not repeated(factors, ["id"], MAX_UNSUMMED_FAN_OUT).isEmpty():
+    elif not (hourly and _cheap_to_join(factors)):
         return sum_relabelled(series, series_keys, lambda df: df.join(factors, "id"), keys, values)
     return sum_by(scale(series.join(factors, "id"), F.col(WEIGHT), values), keys, values)
 
 
+def _cheap_to_join(factors: DataFrame) -> bool:
+    """Whether joining the series as they are would neither shuffle nor multiply them."""
+    return fits_broadcast(factors) and repeated(factors, ["id"], MAX_UNSUMMED_FAN_OUT).isEmpty()
+
+
 def series_factors(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `WEIGHT` with which each series `id` feeds each combination of the lookup's `keys`."""
     weighed = lookup.where(F.isnotnull("id")).withColumn(WEIGHT, scaling_factor(lookup))

@@ -69,7 +69,7 @@ def expand_representative_week(
     )
     needed = weeks.where(F.col("month").isin(*grid.months_anywhere))
     placed = attach_clock(needed, geography, records).withColumn("_slot", clock.week_slot(label))
-    expanded = placed.join(calendar, ["clock", "month", "_slot"])
+    expanded = placed.join(stage(calendar), ["clock", "month", "_slot"])
     return expanded.drop("clock", "_slot", "month", "day_of_week", "hour")
 
 

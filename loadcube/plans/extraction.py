@@ -17,7 +17,6 @@ from loadcube.operators.mapping import restrict_targets
 from loadcube.plans.harmonize import select_from
 from loadcube.sources.readers import Format, scan_parquet, scan_parquet_recursive
 from loadcube.sources.writers import LOOKUP_TABLE, SERIES_TABLE, sink_tables, sink_two_table
-from loadcube.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ def extract_dataset(
 
     early = filter_time_range(series, selection.zone, end=selection.end)
     metrics = select_metric_columns(series.drop("id", "ts").columns, selection.metrics)
-    kept_lookup = stage(restrict_lookup(lookup, {"geography": selection.places}))
+    kept_lookup = restrict_lookup(lookup, {"geography": selection.places})
     kept_series = restrict_series(project_columns(early, ["id", "ts", *metrics]), kept_lookup)
     folder = f"{output_dir}/{name}"
     return sink_two_table(
@@ -105,7 +104,6 @@ def split_profiles_capacities(
             records = cut.records.join(sources, "id", "semi")
             metadata[f"{profiles_dir}/dimensions/{dimension}.csv"] = records
 
-    lookup = stage(lookup)
     renamed = project_columns(profiles, profiles.columns, renames)
     facts = {
         f"{profiles_dir}/{SERIES_TABLE}.parquet": restrict_series(renamed, lookup),
@@ -140,5 +138,4 @@ def subset_dataset(source: Source, selection: Selection) -> Dataset:
     dataset = select_from(source, selection)
     if dataset.lookup is None:
         return dataset
-    lookup = stage(dataset.lookup)
-    return replace(dataset, data=restrict_series(dataset.data, lookup), lookup=lookup)
+    return replace(dataset, data=restrict_series(dataset.data, dataset.lookup))

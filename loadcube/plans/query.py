@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -161,9 +161,8 @@ def _sum_source(
         base = harmonize(source, grid, list(dict.fromkeys([*keep, *step.views])))
         return aggregate_supplemental(base, step.views, keep)
     onward = {key: [*source.mappings.get(key, ()), *view] for key, view in step.views.items()}
-    viewed = replace(source, mappings={**source.mappings, **onward})
     selection = {key: ids for key, ids in wanted.items() if key in source.dataset.dimensions}
-    return harmonize(restrict(viewed, selection), grid, keep)
+    return harmonize(restrict(source.mapped(**onward), selection), grid, keep)
 
 
 def _present(cube: DataFrame, result: ResultSettings) -> DataFrame:

@@ -21,6 +21,7 @@ from loadcube.functions.parsing import (
     timestamp_from_parts,
 )
 from loadcube.operators.frames import keep_greatest, union_all
+from loadcube.operators.joins import join_salted
 from loadcube.sources.datasets import TIME_PARTS
 from loadcube.sources.versions import write_version
 from loadcube.sources.writers import sink_tables
@@ -92,9 +93,11 @@ def merge_series(series: DataFrame, changes: DataFrame) -> DataFrame:
     series unshuffled while the changes are small enough to broadcast.
     """
     key = list(HOUR_KEY)
-    kept = series.join(changes, key, "anti").withColumn("origin", F.lit("kept"))
-    replaced = series.join(changes, key, "semi").select(*key, F.lit("updated").alias("origin"))
-    changed = changes.join(replaced.distinct(), key, "left").fillna({"origin": "inserted"})
+    kept = join_salted(series, changes, key, "anti").withColumn("origin", F.lit("kept"))
+    # Spark moves a semi-join below the `distinct` if it can broadcast. If not, copies merge first.
+    stored_hours = series.select(*key).distinct()
+    replaced = stored_hours.join(changes, key, "semi").withColumn("origin", F.lit("updated"))
+    changed = changes.join(replaced, key, "left").fillna({"origin": "inserted"})
     return union_all([kept, changed])
 
 

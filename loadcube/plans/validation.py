@@ -52,7 +52,8 @@ def validate_dataset(
     """
     spark = series.sparkSession
     tables = {
-        "series": (series, expected.series_schema), "lookup": (lookup, expected.lookup_schema)
+        "series": (series, expected.series_schema),
+        "lookup": (lookup, expected.lookup_schema),
     }
     offenders = _offenders(*(conform(*table) for table in tables.values()), expected)
     bad_columns = [
@@ -83,7 +84,8 @@ def _offenders(
     lookup_ids = lookup.select("id").dropna().distinct()
     pairs = expected.valid_pairs.select("sector", "subsector").dropna()
     with_a_sector = lookup.join(pairs, "subsector", "semi")
-    absent = expected_associations(expected.records, [pairs]).join(lookup, dimensions, "anti")
+    tuples = lookup.select(*dimensions).distinct()
+    absent = expected_associations(expected.records, [pairs]).join(tuples, dimensions, "anti")
     gaps = count_declarations(absent, expected.declared_gaps, dimensions)
     return {
         "null_id": lookup.where(F.isnull("id")),

@@ -87,7 +87,7 @@ def by_fuel(tables: ProjectTables, source: Source, metric_dimension: str) -> Sou
     """The same source wrapped into the project's time, in kWh, with fuels as its metrics."""
     in_kwh = unit_mapping(tables.records(metric_dimension), "kWh")
     chain = [in_kwh, tables.edges(metric_dimension, "end_use"), end_use_to_fuel(tables)]
-    return replace(source, mappings={**source.mappings, "metric": chain}, outside=Outside.WRAP)
+    return replace(source.mapped(metric=chain), outside=Outside.WRAP)
 
 
 def benchmark_rates(tables: ProjectTables) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcube.operators.frames import union_all
-from loadcube.operators.records import attribute_mapping
+from loadcube.operators.records import attach_attributes, attribute_mapping
 from loadcube.sources.catalog import Catalog
 from loadcube.sources.readers import scan_parquet
 
@@ -82,6 +82,11 @@ class ProjectTables(Catalog):
         """From tracts to the `state` that their counties' records name, without any weights."""
         return [self.edges("tract", "county"), attribute_mapping(self.records("county"), "state")]
 
+    def attach_state(self, df: DataFrame) -> DataFrame:
+        """Add the `county` and `state` of each row's tract, or null where they are unknown."""
+        with_county = attach_attributes(df, "geography", self["tracts"], ["county"])
+        return attach_attributes(with_county, "county", self.records("county"), ["state"])
+
     def all_records(self) -> DataFrame:
         """The records of every `dimension`, tracts included."""
         tracts = self["tracts"].select(F.lit("tract").alias("dimension"), "id", "name")

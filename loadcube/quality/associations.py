@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from loadcube.functions.columns import all_of, labels_where, named
 from loadcube.model import Dataset
-from loadcube.operators.frames import expand_over, join_nulls_equal, union_all
+from loadcube.operators.frames import expand_over, union_all
+from loadcube.operators.joins import join_nulls_equal
 from loadcube.operators.records import dimension_product, record_ids
 from loadcube.workspace import stage
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +23,8 @@ from loadcube.workspace import stage
 def map_to_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """The homes on four of the project's dimensions at once, in each end use's own unit."""
     tables = ProjectTables(spark, data_dir)
-    mappings = {
-        **sources.homes(tables).mappings, "metric": tables.metric_chain("home_metric", "end_use")
-    }
+    in_own_units = tables.metric_chain("home_metric", "end_use")
+    mappings = sources.homes(tables).mapped(metric=in_own_units).mappings
     keys = [*mappings, "ts"]
     counted = tables["home_loads"].withColumn("source_rows", F.lit(1))
     totals = mapping.map_to_project(counted, mappings, keys, tallies=["source_rows"])
@@ -77,7 +74,7 @@ def map_solar_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.chain("solar_metric", "capacity_base"), tables.records("capacity_base")
     )
     keep = ["geography", "sector", "subsector", "metric", "model_year"]
-    mapped = harmonize(replace(source, mappings={**source.mappings, "metric": to_base}), keep=keep)
+    mapped = harmonize(source.mapped(metric=to_base), keep=keep)
     return mapped.select(*keep, year_number(F.col("model_year")).alias("time_year"), "value")
 
 
@@ -122,13 +119,9 @@ def map_disaggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark's state totals, split among tracts by their modelled building electricity."""
     tables = ProjectTables(spark, data_dir)
     modelled = harmonize(Source(datasets.building_electricity(tables)), keep=["geography"])
-    weights = attach_attributes(
-        modelled.toDF("geography", "weight"), "geography", tables["tracts"], ["county"]
-    )
-    weights = attach_attributes(weights, "county", tables.records("county"), ["state"])
-    annual = harmonize(
-        Source(datasets.annual_outlook(tables)), keep=["geography", "metric", "time_year"]
-    )
+    weights = tables.attach_state(modelled.withColumnRenamed("value", "weight"))
+    outlook = Source(datasets.annual_outlook(tables))
+    annual = harmonize(outlook, keep=["geography", "metric", "time_year"])
     totals = annual.where(F.isnotnull("time_year")).withColumnRenamed("geography", "state")
     split = mapping.map_disaggregate(totals, "state", weights)
     return split.select("geography", "state", "metric", "time_year", "share", "value")

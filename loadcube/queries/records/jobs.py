@@ -52,9 +52,8 @@ def replace_ids_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     series = tables["load_series"].withColumn("day", local_date(shift("ts", -HOUR), PROJECT_ZONE))
     daily = apply_scaling_factor(series, tables["load_lookup"], keys, BUILDING_METRICS)
     places = {"geography": tables.records("tract"), "subsector": tables.records("building_type")}
-    stacked = layout.unpivot_metrics(
-        records.replace_ids_with_names(daily, places), keys, BUILDING_METRICS
-    )
+    in_named_places = records.replace_ids_with_names(daily, places)
+    stacked = layout.unpivot_metrics(in_named_places, keys, BUILDING_METRICS)
     named = records.replace_ids_with_names(stacked, {"metric": tables.records("building_metric")})
     return named.select("geography", "subsector", "metric", "day", "value")
 
@@ -62,17 +61,13 @@ def replace_ids_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly building MWh by state, region and fuel. Unknown ones are null, so nothing is lost."""
     tables = ProjectTables(spark, data_dir)
-    lookup = records.attach_attributes(
-        tables["load_lookup"], "geography", tables["tracts"], ["county"]
-    )
-    lookup = records.attach_attributes(lookup, "county", tables.records("county"), ["state"])
+    lookup = tables.attach_state(tables["load_lookup"])
     hourly = apply_scaling_factor(tables["load_series"], lookup, ["state", "ts"], BUILDING_METRICS)
-    stacked = layout.unpivot_metrics(hourly, ["state", "ts"], BUILDING_METRICS)
-    stacked = records.attach_attributes(stacked, "state", tables.records("state"), ["region"])
-    stacked = records.attach_attributes(
-        stacked, "metric", tables.records("building_metric"), ["fuel_id"]
-    )
-    return sum_by(stacked, ["state", "region", "fuel_id", "ts"])
+    located = records.attach_attributes(hourly, "state", tables.records("state"), ["region"])
+    stacked = layout.unpivot_metrics(located, ["state", "region", "ts"], BUILDING_METRICS)
+    metrics = tables.records("building_metric")
+    with_fuels = records.attach_attributes(stacked, "metric", metrics, ["fuel_id"])
+    return sum_by(with_fuels, ["state", "region", "fuel_id", "ts"])
 
 
 def cross_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +86,7 @@ def split_composite_id(spark: SparkSession, data_dir: str) -> DataFrame:
     values = ["row_count", *CHARGING_METRICS]
     weeks = ProjectTables(spark, data_dir)["charging_weeks"].withColumn("row_count", F.lit(1))
     bins = sum_by(weeks, ["subsector", "model_year"], values)
-    pieces = one_row_each(
-        {name: F.col(name) for name in BIN_COMPONENTS}, "component", "component_id"
-    )
+    components = {name: F.col(name) for name in BIN_COMPONENTS}
+    pieces = one_row_each(components, "component", "component_id")
     split = records.split_composite_id(bins, "subsector", BIN_COMPONENTS).select("*", pieces)
     return sum_by(split, ["component", "component_id", "model_year"], values)

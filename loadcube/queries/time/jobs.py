@@ -86,10 +86,8 @@ def shape_annual_totals(spark: SparkSession, data_dir: str, year: int = 2020) ->
     annual = harmonize(dwellings, keep=["geography", "time_year"])
     totals = annual.where(F.col("time_year") == year)
     to_state = {"geography": tables.chain("home_county", "county", "state")}
-    homes = restrict(
-        Source(datasets.home_electricity(tables), to_state), {"scenario": ["as_built"]}
-    )
-    loads = harmonize(homes, keep=["geography", "ts"])
+    homes = Source(datasets.home_electricity(tables), to_state)
+    loads = harmonize(restrict(homes, {"scenario": ["as_built"]}), keep=["geography", "ts"])
     grid = TimeGrid.of_year(year, PROJECT_ZONE)
     shaped = time_resolution.shape_annual_totals(totals, loads, ["geography"], grid)
     return shaped.select(F.col("geography").alias("state"), "ts", "value")
@@ -99,9 +97,8 @@ def adjust_leap_day(
     spark: SparkSession, data_dir: str, policy: LeapDay = LeapDay.DROP
 ) -> DataFrame:
     """The leap year's UTC solar profiles as 8,760-hour profiles on the project's clock."""
-    wrapped = time_alignment.wrap_time(
-        ProjectTables(spark, data_dir)["solar_profiles"], PROJECT_YEAR
-    )
+    profiles = ProjectTables(spark, data_dir)["solar_profiles"]
+    wrapped = time_alignment.wrap_time(profiles, PROJECT_YEAR)
     adjusted = time_alignment.adjust_leap_day(wrapped, PROJECT_ZONE, policy)
     return adjusted.select("id", "ts", "hour_of_year", "electricity_pv")
 

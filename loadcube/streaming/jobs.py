@@ -16,6 +16,7 @@ from loadcube.functions import clock
 from loadcube.functions.numeric import or_zero
 from loadcube.model import Chain
 from loadcube.operators.frames import sum_by
+from loadcube.operators.joins import join_salted
 from loadcube.operators.lookup import map_lookup, series_factors
 from loadcube.operators.mapping import map_to_project
 from loadcube.operators.summation import WEIGHT
@@ -70,14 +71,25 @@ def track_mapped_totals(
         counted = rows.withColumn("source_rows", F.lit(1))
         return map_to_project(counted, mappings, keys, tallies=["source_rows"])
 
-    # The state compares bytes, in which 0.0 and -0.0 differ; adding 0 makes them equal.
-    unseen = facts.withColumn("value", F.col("value") + 0.0).dropDuplicates()
-    catch_up(
-        unseen, lambda rows, batch: table.upsert(totals_of(rows), batch), store, large_state=True
-    )
+    def apply(rows: DataFrame, batch: int) -> None:
+        table.upsert(totals_of(rows), batch)
+
+    catch_up(_first_arrivals(facts), apply, store, large_state=True)
     return table.read(totals_of(facts).schema)
 
 
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch in which it first arrives.
+
+    A stream's `dropDuplicates` would send all copies of a row to one task, whereas an aggregate
+    merges them before the shuffle. In a stream the current time is that of the batch, even when
+    the batch is replayed, so a row is new if it has been seen at only one time.
+    """
+    timed = stream.withColumn("_seen", F.current_timestamp())
+    rows = timed.groupBy(*stream.columns).agg((F.min("_seen") == F.max("_seen")).alias("_new"))
+    return rows.where("_new").drop("_new")
+
+
 def track_coverage(series: DataFrame, grid: TimeGrid, store: str) -> DataFrame:
     """Keep how far each series `id` covers a grid in `store/coverage`.
 
@@ -132,18 +144,17 @@ def track_daily_peaks(
     daily = UpsertTable(spark, f"{store}/daily", day)
     factors = series_factors(map_lookup(lookup, {"geography": places}), ["geography"])
 
-    # Joined batch by batch, since in a stream with state Spark would not split a hot series id.
-    def loads_of(rows: DataFrame) -> DataFrame:
-        pairs = shift_interval_convention(rows, grid, Label.BEGINNING).join(factors, "id")
+    def loads_of(pairs: DataFrame) -> DataFrame:
         weighed = pairs.withColumn("value", sum(map(or_zero, metrics)) * F.col(WEIGHT))
-        loads = sum_by(weighed, ["geography", "ts"])
+        summed = sum_by(weighed, ["geography", "ts"])
+        loads = shift_interval_convention(summed, grid, Label.BEGINNING)
         return loads.withColumn("day", clock.local_date("ts", grid.zone))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        with cached(loads_of(rows)) as added:
+        with cached(loads_of(join_salted(rows, factors, ["id"]))) as added:
             hourly.upsert(added, batch)
             touched = hourly.read(added.schema).join(added.select(*day), day, "semi")
             daily.upsert(period_peaks(touched, day), batch)
 
     catch_up(series, apply, store)
-    return daily.read(period_peaks(loads_of(series), day).schema)
+    return daily.read(period_peaks(loads_of(series.join(factors, "id")), day).schema)

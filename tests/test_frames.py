@@ -7,10 +7,11 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from loadcube.operators import frames, layout, ordering
+from loadcube.operators import frames, joins, layout, ordering
 from loadcube.operators.filters import filter_dimensions, filter_record_ids, filter_time_range
 from loadcube.operators.summation import WEIGHT, sum_relabelled
 from loadcube.project.tables import ProjectTables
+from loadcube.workspace import stage
 from tests.helpers import ordered, plan, rows
 
 
@@ -75,6 +76,36 @@ def test_packed_sums_equal_row_by_row_sums(frame, value_count):
     assert rows(summed) == ordered(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, frame, without_broadcasts, how):
+    n = F.col("id")
+    key = F.when(n % 3 == 0, 7).when(n % 3 == 1, n).when(n % 2 == 0, 8)
+    facts = spark.range(3000, numPartitions=8).select(key.alias("key"))
+    table = frame("key int, name string", (7, "a"), (7, "b"), (1, "c"), (None, "d"), (-1, "e"))
+    assert rows(joins.join_salted(facts, table, ["key"], how)) == rows(
+        facts.join(table, "key", how)
+    )
+
+
+def test_copies_of_one_row_are_joined_in_several_tasks(spark, frame, without_broadcasts):
+    copies = stage(spark.range(4000, numPartitions=8).select(F.lit(7).alias("key")))
+    joined = joins.join_salted(copies, frame("key int", (7,)), ["key"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = rows(joined.groupBy(F.spark_partition_id()).count(), "count")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1 and sum(count for (count,) in tasks) == 4000
+
+
+@pytest.mark.parametrize(
+    "limit, fits", [("1MB", True), ("1k", True), ("100b", False), ("-1", False)]
+)
+def test_tables_are_measured_against_the_broadcast_limit(spark, without_broadcasts, limit, fits):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert joins.fits_broadcast(stage(spark.range(1, numPartitions=1))) == fits
+
+
 def test_pivoting_undoes_unpivoting(frame):
     wide = frame("id int, `a.b` double, `c d` double", (1, 1.0, None), (None, 2.0, 3.0))
     stacked = layout.unpivot_metrics(wide, ["id"], ["a.b", "c d"])
