@@ -77,12 +77,12 @@ def ingest_uploads(
     lines: DataFrame, metrics: Sequence[str], grid: TimeGrid, folder: str, overwrite: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Write and return the typed table `accepted.parquet` and `quarantine.parquet`."""
-    with cached(judge_lines(lines.distinct(), metrics, grid)) as judged:
-        tables = {
-            f"{folder}/accepted.parquet": accepted_lines(judged),
-            f"{folder}/quarantine.parquet": rejected_lines(judged),
-        }
-        accepted, rejected = sink_tables(tables, overwrite).values()
+    judged = stage(judge_lines(lines.distinct(), metrics, grid))
+    tables = {
+        f"{folder}/accepted.parquet": accepted_lines(judged),
+        f"{folder}/quarantine.parquet": rejected_lines(judged),
+    }
+    accepted, rejected = sink_tables(tables, overwrite).values()
     return accepted, rejected
 
 

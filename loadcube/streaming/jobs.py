@@ -151,10 +151,10 @@ def track_daily_peaks(
         return loads.withColumn("day", clock.local_date("ts", grid.zone))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        with cached(loads_of(join_salted(rows, factors, ["id"]))) as added:
-            hourly.upsert(added, batch)
-            touched = hourly.read(added.schema).join(added.select(*day), day, "semi")
-            daily.upsert(period_peaks(touched, day), batch)
+        loads = loads_of(join_salted(rows, factors, ["id"]))
+        hourly.upsert(loads, batch)
+        touched = hourly.read(loads.schema).join(hourly.keys_changed_by(batch), day, "semi")
+        daily.upsert(period_peaks(touched, day), batch)
 
     catch_up(series, apply, store)
     return daily.read(period_peaks(loads_of(series.join(factors, "id")), day).schema)

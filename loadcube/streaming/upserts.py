@@ -59,6 +59,11 @@ class UpsertTable:
             reader = reader.schema(StructType([*schema, StructField("_batch", LongType())]))
         return self._merge(reader.parquet(*folders)).drop("_batch")
 
+    def keys_changed_by(self, batch: int) -> DataFrame:
+        """The keys of the rows that the latest batch upserted."""
+        written = self.spark.read.parquet(self._current_folders()[batch])
+        return written.where(F.col("_batch") == batch).select(*self.keys)
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         if self.totals:
             sums = [F.sum(name).alias(name) for name in self.totals]

@@ -106,16 +106,22 @@ def test_a_late_row_closes_its_gap_even_in_a_file_with_an_old_date(frame, tmp_pa
     assert rows(coverage) == [(1, 3, 0, 0, hour(3), True), (2, 0, 0, 1, None, False)]
 
 
-def test_a_late_correction_can_lower_the_peak(frame, tmp_path):
+def test_a_late_correction_lowers_the_peak_despite_a_stop(frame, tmp_path, monkeypatch):
     inbox = Inbox(frame, tmp_path, SERIES)
     lookup = frame("id long, geography string", (1, "a"))
 
-    def catch_up():
+    def days():
         return rows(
             jobs.track_daily_peaks(inbox.stream, lookup, [], ["v"], THREE_HOURS, inbox.store)
         )
 
+    def stop_between_the_two_tables(table, batch):
+        raise RuntimeError("stopped")
+
     inbox.deliver((1, hour(1), 5.0), (1, hour(2), 3.0))
-    assert catch_up() == [("a", "2012-01-01", 2, 8.0, 5.0, hour(0))]
+    assert days() == [("a", "2012-01-01", 2, 8.0, 5.0, hour(0))]
     inbox.deliver((1, hour(1), -4.0), (1, hour(3), None))
-    assert catch_up() == [("a", "2012-01-01", 3, 4.0, 3.0, hour(1))]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(UpsertTable, "keys_changed_by", stop_between_the_two_tables)
+        days()
+    assert days() == [("a", "2012-01-01", 3, 4.0, 3.0, hour(1))]
