@@ -82,9 +82,8 @@ def test_a_salted_join_equals_a_plain_one(spark, frame, without_broadcasts, how)
     key = F.when(n % 3 == 0, 7).when(n % 3 == 1, n).when(n % 2 == 0, 8)
     facts = spark.range(3000, numPartitions=8).select(key.alias("key"))
     table = frame("key int, name string", (7, "a"), (7, "b"), (1, "c"), (None, "d"), (-1, "e"))
-    assert rows(joins.join_salted(facts, table, ["key"], how)) == rows(
-        facts.join(table, "key", how)
-    )
+    salted = joins.join_salted(facts, table, ["key"], how)
+    assert rows(salted) == rows(facts.join(table, "key", how))
 
 
 def test_copies_of_one_row_are_joined_in_several_tasks(spark, frame, without_broadcasts):

@@ -49,9 +49,8 @@ def test_a_composed_mapping_equals_its_chain(frame, facts, edges):
     direct = mapping.compose_mappings(chain)
     assert ("b", "q", 1.5, 2) in rows(direct)
     assert rows(mapping.map_dimension(facts, "place", direct)) == [("p", 3.0), ("q", 18.0)]
-    assert rows(mapping.map_to_project(facts, {"place": chain}, ["place"])) == [
-        ("p", 3.0), ("q", 18.0)
-    ]
+    in_turn = mapping.map_to_project(facts, {"place": chain}, ["place"])
+    assert rows(in_turn) == [("p", 3.0), ("q", 18.0)]
 
 
 def test_replicated_values_are_neither_weighted_nor_repeated(frame, edges):

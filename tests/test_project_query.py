@@ -53,9 +53,8 @@ def test_one_cell_worked_by_hand(frame, offices):
     ]
     halfway = {"model_year": [frame(EDGES, ("2010", "2015", 0.5), ("2020", "2015", 0.5))]}
     settings = ResultSettings([Aggregation(["model_year"], halfway)])
-    assert rows(project_query({"offices": lambda: offices}, STARTS, result=settings)) == [
-        ("2015", 2280.0)
-    ]
+    blended = project_query({"offices": lambda: offices}, STARTS, result=settings)
+    assert rows(blended) == [("2015", 2280.0)]
 
 
 def test_a_mapping_applies_even_if_its_dimension_is_not_kept(offices):
@@ -90,9 +89,8 @@ def test_input_filters_may_be_subsets_and_supplemental_records(frame, offices):
 
 def test_a_metric_filter_prunes_the_columns_of_a_pivoted_table(spark, tiny_dir):
     source = restrict(sources.buildings(ProjectTables(spark, tiny_dir)), {"metric": ["heat_gas"]})
-    assert "ReadSchema: struct<id:bigint,ts:timestamp,bld_heating:double>" in plan(
-        harmonize(source)
-    )
+    executed = plan(harmonize(source))
+    assert "ReadSchema: struct<id:bigint,ts:timestamp,bld_heating:double>" in executed
 
 
 def test_datasets_stay_apart_and_an_excluded_one_is_never_opened(offices):

@@ -45,9 +45,8 @@ def test_values_survive_every_format(frame, tmp_path, file_format):
 
 def test_csv_types_are_bound_by_name(spark, tmp_path):
     path = write(tmp_path / "t.csv", "\ufeffweight,extra,id\r\n0.5,x,06073\r\n,y,00001")
-    assert rows(readers.scan_csv_typed(spark, path, "id string, weight double")) == [
-        ("00001", None), ("06073", 0.5)
-    ]
+    typed = readers.scan_csv_typed(spark, path, "id string, weight double")
+    assert rows(typed) == [("00001", None), ("06073", 0.5)]
     assert dict(readers.scan_csv_inferred(spark, path).dtypes)["id"] == "int"
     with pytest.raises(ValueError, match=r"lacks the columns \['name'\]"):
         readers.scan_csv_typed(spark, path, "id string, name string")

@@ -45,9 +45,8 @@ def test_one_table_becomes_two_with_an_id_for_each_tuple(spark, awkward_dir, tmp
     assert stored.index.tolist() == sums.unstack().index.tolist()
     np.testing.assert_allclose(stored[metrics], sums.unstack()[metrics], atol=1e-11)
     lookup = rows(spark.read.parquet(str(tmp_path / "load_lookup.parquet")))
-    assert len({row[0] for row in lookup} - {None}) == len({row[1:] for row in lookup}) == len(
-        lookup
-    )
+    ids, tuples = {row[0] for row in lookup} - {None}, {row[1:] for row in lookup}
+    assert len(ids) == len(tuples) == len(lookup)
 
 
 def test_compaction_keeps_every_row_and_ignores_other_files(spark, frame, tmp_path):
@@ -90,14 +89,12 @@ def test_an_extract_needs_a_source_an_end_and_a_known_zone(spark, frame, tiny_di
 def test_split_solar_comes_with_the_records_and_edges_that_feed_it(spark, tiny_dir, tmp_path):
     storage.split_profiles_capacities(spark, tiny_dir, str(tmp_path))
     profiles = tmp_path / "profiles"
-    assert pq.read_table(profiles / "load_series.parquet").column_names == [
-        "id", "ts", "pv_profile"
-    ]
+    series = pq.read_table(profiles / "load_series.parquet")
+    assert series.column_names == ["id", "ts", "pv_profile"]
     assert "scaling_factor" not in pq.read_table(profiles / "load_lookup.parquet").column_names
     reader = spark.read.options(header=True, escape='"', multiLine=True)
-    assert set(rows(reader.csv(str(profiles / "dimensions/geography.csv")), "county")) == {
-        ("03902",)
-    }
+    tracts = reader.csv(str(profiles / "dimensions/geography.csv"))
+    assert set(rows(tracts, "county")) == {("03902",)}
     assert set(rows(reader.csv(str(profiles / "mappings/model_year.csv")), "to_id")) == {("2030",)}
     with pytest.raises(FileExistsError):
         storage.split_profiles_capacities(spark, tiny_dir, str(tmp_path))
@@ -107,12 +104,10 @@ def test_a_smaller_project_keeps_only_the_value_columns_that_it_needs(spark, tin
     storage.subset_project(
         spark, tiny_dir, str(tmp_path), selection={"end_use": ["heat_gas", "ev_slow"]}
     )
-    assert pq.read_table(tmp_path / "load_series.parquet").column_names == [
-        "id", "ts", "bld_heating"
-    ]
-    assert pq.read_table(tmp_path / "charging_weeks.parquet").column_names[6:] == [
-        "ev_home", "ev_work"
-    ]
+    series = pq.read_table(tmp_path / "load_series.parquet")
+    assert series.column_names == ["id", "ts", "bld_heating"]
+    weeks = pq.read_table(tmp_path / "charging_weeks.parquet")
+    assert weeks.column_names[6:] == ["ev_home", "ev_work"]
     assert len(list(tmp_path.iterdir())) == 7
 
 

@@ -77,9 +77,8 @@ def test_totals_survive_a_stop_within_a_batch(
         patch.setattr(UpsertTable, "upsert", stop_in_second_batch)
         jobs.track_mapped_totals(inbox.stream, mappings, ["place"], inbox.store)
     inbox.deliver((1, "a", 2.0), (3, "b", 4.0))
-    assert rows(jobs.track_mapped_totals(inbox.stream, mappings, ["place"], inbox.store)) == [
-        ("x", 7.0, 4)
-    ]
+    totals = jobs.track_mapped_totals(inbox.stream, mappings, ["place"], inbox.store)
+    assert rows(totals) == [("x", 7.0, 4)]
 
 
 def test_an_older_line_that_arrives_later_does_not_win(spark, frame, tmp_path):
