@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcube import filesystem
 from loadcube.functions.columns import all_of
 
 # A key is hot if it has this share of the rows, so there are at most 200 hot keys.
@@ -27,13 +23,9 @@ def join_nulls_equal(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files of a stored or staged table are within the session's broadcast limit."""
-    spark = table.sparkSession
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-    sizes = (filesystem.total_bytes(spark, unquote(path)) for path in table.inputFiles())
-    return all(so_far <= limit for so_far in accumulate(sizes, initial=0))
+    """Whether Spark will broadcast a frame: it knows the size, and that is within its limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def join_salted(

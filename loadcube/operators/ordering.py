@@ -1,11 +1,11 @@
-"""Sorting and numbering rows across partitions."""
+"""Sorting, numbering and accumulating rows across partitions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcube.operators.frames import constant_frame
@@ -40,3 +40,31 @@ def number_rows(df: DataFrame, columns: Sequence[str], name: str = "position") -
     )
     position = (F.col("_serial") + F.col("_offset")).alias(name)
     return rows.join(offsets, "_part").select(position, "*").drop("_part", "_serial", "_offset")
+
+
+def over_earlier_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    combine: Callable[[str], Column],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Add the sum, maximum or minimum of `value` over the earlier rows with the same `keys`.
+
+    It is null for a first row. Unlike a window, this spreads a key with many rows over many
+    tasks: the rows are cut into ranges, and each range is told what those before it come to.
+    """
+    tie_broken = df.withColumn("_part", F.spark_partition_id())
+    ranged = tie_broken.repartitionByRange(*keys, *order, "_part")
+    rows = stage(ranged.withColumn("_part", F.spark_partition_id()))
+
+    def earlier(groups: Sequence[str], by: Sequence[str]) -> Column:
+        window = Window.partitionBy(*groups).orderBy(*by)
+        return combine(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    ranges = rows.groupBy(*keys, "_part").agg(combine(value).alias(value))
+    carried = ranges.withColumn(value, earlier(keys, ["_part"]))
+    both = rows.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    result = both.withColumn(name, earlier([*keys, "_part"], ["_own", *order]))
+    return result.where("_own").drop("_own", "_part")
