@@ -32,12 +32,14 @@ class Tokens:
         hashes = [xxh3_64_intdigest(entry, seed) for entry in self.vocabulary.to_pylist()]
         return np.array(hashes, np.uint64)
 
+    def byte_ranges(self, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in `data` ranges of at least one token begin and end."""
+        return (first, stop) if self.starts is None else (self.starts[first], self.ends[stop - 1])
+
     def excerpts(self, first: np.ndarray, stop: np.ndarray) -> pa.Array:
         """The original bytes of ranges of at least one token."""
-        if self.starts is not None:
-            first, stop = self.starts[first], self.ends[stop - 1]
-        data = self.data.tobytes()
-        return pa.array([data[a:b] for a, b in zip(first.tolist(), stop.tolist())], pa.binary())
+        data, bounds = self.data.tobytes(), np.column_stack(self.byte_ranges(first, stop))
+        return pa.array([data[start:end] for start, end in bounds.tolist()], pa.binary())
 
 
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

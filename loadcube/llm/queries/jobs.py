@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcube.llm.decontamination import find_contamination
-from loadcube.llm.documents import read_table, whole_text
+from loadcube.llm.documents import read_table, spaced_words, whole_text
 from loadcube.llm.license_templates import LICENSE_NAMES
 from loadcube.llm.licenses import scan_licenses
 from loadcube.llm.mixing import mix_sources
+from loadcube.llm.near_duplicates import JaccardJoin, Similarity
 from loadcube.llm.quality import judge_quality, learn_quality_rules
+from loadcube.llm.repeated_bytes import remove_repeated_bytes
+from loadcube.llm.repeated_words import remove_repeated_words
 from loadcube.llm.sharding import hilbert_shards
 from loadcube.llm.token_counts import Vocabulary, count_tokens
 
@@ -79,6 +82,24 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 200-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 13-word runs of earlier ones, and a digest of the words left."""
+    digest = F.sha2(F.array_join(spaced_words(F.col("kept")), " "), 256).alias("kept_sha256")
+    trimmed = remove_repeated_words(read_table(spark, data_dir, "documents"))
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)
+
+
 def word_piece_counts(
     spark: SparkSession, data_dir: str, vocabulary: str | None = None
 ) -> DataFrame:
@@ -98,3 +119,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under links of 90% Jaccard similarity between three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin(docs, Similarity(shingle_words=3, threshold=0.9)).classes()
