@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcube.operators.frames import constant_frame, fetch_if_few, sum_by
+from loadcube.operators.frames import sum_by
+from loadcube.operators.joins import join_salted
 from loadcube.workspace import stage
 
+ITERATIONS_PER_STAGE = 4
+
 
 def calibrate(
     modelled: DataFrame, benchmark: DataFrame, margins: tuple[str, str], iterations: int
@@ -20,42 +22,20 @@ def calibrate(
     margin's targets and then to the second's.
 
     All rows of a cell are scaled alike, so the fitting runs on the cells' totals and the rows are
-    touched once. A small table of cells is fitted in memory, and a large one by Spark.
+    touched once. A window over a margin's record holds one cell per record of the other margin.
     """
     rows = stage(modelled.where(F.col("value") > 0))
     targets = sum_by(benchmark, margins).withColumnRenamed("value", "target")
-    cells = sum_by(rows, margins).join(targets.where(F.col("target") > 0), list(margins))
-    few = fetch_if_few(cells.select(F.struct(*margins, "value", "target")))
-    if few is None:
-        factors = _fit_distributed(cells, margins, iterations)
-    else:
-        fitted = [
-            {**{name: cell[name] for name in margins}, "factor": factor}
-            for cell, factor in zip(few, _fit_in_memory(few, margins, iterations))
-        ]
-        schema = f"{margins[0]} string, {margins[1]} string, factor double"
-        factors = constant_frame(rows.sparkSession, fitted, schema)
+    paired = sum_by(rows, margins).join(targets.where(F.col("target") > 0), list(margins))
+    cells = stage(paired.withColumn("factor", F.lit(1.0)))
+    (level,) = cells.agg(F.sum("value") / F.sum("target")).first()
+    for iteration in range(1, iterations + 1):
+        for margin in map(Window.partitionBy, margins):
+            fitted = F.sum(F.col("value") * F.col("factor")).over(margin)
+            correction = F.sum("target").over(margin) * level / fitted
+            cells = cells.withColumn("factor", F.col("factor") * correction)
+        if iteration % ITERATIONS_PER_STAGE == 0:
+            cells = stage(cells)
     calibrated = (F.col("value") * F.col("factor")).alias("calibrated")
-    return rows.join(factors, list(margins)).select(*modelled.columns, calibrated)
-
-
-def _fit_in_memory(cells: list[Row], margins: tuple[str, str], iterations: int) -> list[float]:
-    if not cells:
-        return []
-    start, target = (np.array([cell[name] for cell in cells]) for name in ("value", "target"))
-    target *= start.sum() / target.sum()
-    groups = [np.unique([cell[name] for cell in cells], return_inverse=True)[1] for name in margins]
-    fitted = start.copy()
-    for group in groups * iterations:
-        fitted *= (np.bincount(group, target) / np.bincount(group, fitted))[group]
-    return (fitted / start).tolist()
-
-
-def _fit_distributed(cells: DataFrame, margins: tuple[str, str], iterations: int) -> DataFrame:
-    cells = stage(cells.withColumn("factor", F.lit(1.0)))
-    level = cells.agg(F.sum("value") / F.sum("target")).first()[0]
-    correction = level * F.sum("target") / F.sum(F.col("value") * F.col("factor"))
-    for margin in margins * iterations:
-        corrected = cells.join(cells.groupBy(margin).agg(correction.alias("by")), margin)
-        cells = stage(corrected.withColumn("factor", F.col("factor") * F.col("by")).drop("by"))
-    return cells.select(*margins, "factor")
+    scaled = join_salted(rows, cells.select(*margins, "factor"), margins)
+    return scaled.select(*modelled.columns, calibrated)

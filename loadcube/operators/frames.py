@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -12,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from loadcube.functions.columns import named
+from loadcube.operators.joins import join_salted, known_bytes
+from loadcube.workspace import stage, task_count
 
 # The most rows of a frame that are ever fetched to be written into a plan as constants.
 MAX_INLINE_ROWS = 1000
+# The stored size of the blocks of records over which one task expands a row.
+BLOCK_BYTES = 64 << 10
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -94,21 +97,17 @@ def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Adaptive execution sizes tasks by what they read, so it would leave a small input with a huge
     output to a single task.
     """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def expand_over(df: DataFrame, records: DataFrame) -> DataFrame:
     """Repeat every row of `df` for each row of `records`, whose columns it gains.
 
-    This adds a dimension to a cube. A dimension with few records becomes a constant that each
-    task expands on its own. A larger one is cut into blocks, and each row is sent to every block.
+    This adds a dimension to a cube. The records are cut into blocks, usually a single one that is
+    broadcast, and each row is joined to every block.
     """
-    rows = fetch_if_few(records.select(F.to_json(F.struct("*"))))
-    if rows is not None:
-        return df.select("*", _inline_json(rows, records.schema))
-    blocks = math.ceil(records.count() / MAX_INLINE_ROWS)
+    records = stage(records)
+    blocks = known_bytes(records) // BLOCK_BYTES + 1
     blocked = records.withColumn("_block", F.pmod(F.hash(*records.columns), F.lit(blocks)))
     copies = df.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return copies.hint("merge").join(blocked, "_block").drop("_block")
+    return join_salted(copies, blocked, ["_block"]).drop("_block")

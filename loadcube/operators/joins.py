@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from loadcube.functions.columns import all_of
+from loadcube.functions.columns import all_of, named
+from loadcube.workspace import task_count
 
-# A key is hot if it has this share of the rows, so there are at most 200 hot keys.
-HOT_SHARE = 0.005
+MAX_HOT_KEYS = 500
+# A hot key is cut into pieces that are this much smaller than a task, so that they deal out evenly.
+PIECES_PER_TASK = 8
 
 
 def join_nulls_equal(
@@ -22,10 +25,15 @@ def join_nulls_equal(
     return left.join(renamed, same, how).drop(*[f"_right_{key}" for key in keys])
 
 
+def known_bytes(table: DataFrame) -> int:
+    """Spark's figure for the size of a frame. That of a join is the product of its sides'."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast a frame: it knows the size, and that is within its limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return known_bytes(table) <= limit
 
 
 def join_salted(
@@ -37,20 +45,32 @@ def join_salted(
 ) -> DataFrame:
     """An inner, left, semi or anti-join of facts that have to stay row for row.
 
-    If `table` cannot be broadcast, one pass finds the facts' hot keys. Their rows then join in as
-    many tasks as they were read by, each of which gets a copy of the matching rows of `table`.
-    Adaptive execution alone would miss much of this skew: it goes by compressed bytes, and copies
-    of one row compress to almost nothing.
+    If `table` cannot be broadcast, one pass finds the facts' hot keys. Each is cut into pieces by
+    its share of the rows, and every piece gets a copy of the matching rows of `table`. Adaptive
+    execution alone would miss much of this skew: it goes by compressed bytes, and copies of one
+    row compress to almost nothing.
     """
     join = join_nulls_equal if nulls_equal else type(facts).join
     if fits_broadcast(table):
-        return join(facts, table, list(keys), how)
+        return join(facts, F.broadcast(table), list(keys), how)
     # Equal keys hash alike only if they have the same type on both sides.
     key = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in keys])
-    (hot,) = facts.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.when(key.isin(hot), salts).otherwise(1)
+    hot = {} if facts.isStreaming else _pieces_of_hot_keys(facts, key)
+    if not hot:
+        return join(facts, table, list(keys), how)
+    listed = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
+    pieces = F.when(key.isin(list(hot)), listed[key]).otherwise(1)
     # A partition holds the same rows when it is computed again, so this salt survives a retry.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % pieces)
+    cells = [named(cell.name) for cell in facts.schema if isinstance(cell.dataType, AtomicType)]
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *cells), pieces))
+    if not nulls_equal:
+        salted = salted.repartition(task_count(facts.sparkSession), *keys, "_salt")
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _pieces_of_hot_keys(facts: DataFrame, key: Column) -> dict[int, int]:
+    frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {2 * MAX_HOT_KEYS})")
+    total, counts = facts.select(key.alias("key")).agg(F.count("*"), frequent).first()
+    piece = max(total // (PIECES_PER_TASK * task_count(facts.sparkSession)), 1)
+    return {hashed: count // piece for hashed, count in counts if count >= 2 * piece}

@@ -71,12 +71,9 @@ def _ids_of(table: DataFrame) -> DataFrame:
 
 
 def map_lookup(lookup: DataFrame, mappings: Mapping[str, Chain]) -> DataFrame:
-    """Map the lookup's dimensions, folding the edges' weights into its scaling factor."""
+    """Map the lookup's dimensions, folding copies of a row and the edges' weights into its factor."""
     weighed = lookup.withColumn(FACTOR, scaling_factor(lookup))
-    if not fits_broadcast(lookup):
-        # The joins may shuffle a large lookup, so copies of a row are merged first.
-        weighed = sum_by(weighed, weighed.drop(FACTOR).columns, [FACTOR])
-    return follow_all(weighed, mappings, [FACTOR])
+    return follow_all(sum_by(weighed, weighed.drop(FACTOR).columns, [FACTOR]), mappings, [FACTOR])
 
 
 def apply_scaling_factor(

@@ -14,8 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcube.functions.columns import named
 from loadcube.model import Chain, Ids, MappingType
 from loadcube.operators.frames import expand_over, scale, spread, sum_by
+from loadcube.operators.joins import join_salted
 from loadcube.operators.summation import WEIGHT, sum_relabelled
 from loadcube.workspace import stage
 
@@ -35,23 +37,33 @@ def live_edges(edges: DataFrame) -> DataFrame:
 
 
 def follow(
-    df: DataFrame, dimension: str, chain: Chain, values: Sequence[str] = ("value",)
+    df: DataFrame,
+    dimension: str,
+    chain: Chain,
+    values: Sequence[str] = ("value",),
+    salted: bool = False,
 ) -> DataFrame:
-    """Map one dimension along a chain without regrouping. Excluded and uncovered ids drop."""
+    """Map one dimension along a chain without regrouping. Excluded and uncovered ids drop.
+
+    Facts that have not been summed yet need `salted` joins, as one id may hold most of their rows.
+    """
     for edges in chain:
-        step = live_edges(edges).toDF("_from", "_to", "_weight")
-        joined = df.join(step, F.col(dimension) == F.col("_from"))
+        step = live_edges(edges).toDF(dimension, "_to", "_weight")
+        joined = join_salted(df, step, [dimension]) if salted else df.join(step, dimension)
         moved = scale(joined, F.col("_weight"), values).withColumn(dimension, F.col("_to"))
-        df = moved.drop("_from", "_to", "_weight")
+        df = moved.select(*map(named, df.columns))
     return df
 
 
 def follow_all(
-    df: DataFrame, mappings: Mapping[str, Chain], values: Sequence[str] = ("value",)
+    df: DataFrame,
+    mappings: Mapping[str, Chain],
+    values: Sequence[str] = ("value",),
+    salted: bool = False,
 ) -> DataFrame:
     """Map several dimensions without regrouping. Their weights multiply."""
     for dimension, chain in mappings.items():
-        df = follow(df, dimension, chain, values)
+        df = follow(df, dimension, chain, values, salted)
     return df
 
 
@@ -70,7 +82,7 @@ def map_to_project(
     # Reducing first pays for its shuffle only if there are hours to pack or columns to sum away.
     shrinks = "ts" in keys or not set(df.columns) <= {*own_keys, *summed}
     if not (shrinks and any(mappings.values())):
-        return sum_by(follow_all(df, mappings, values), keys, summed)
+        return sum_by(follow_all(df, mappings, values, salted=True), keys, summed)
 
     def relabel(reduced: DataFrame) -> DataFrame:
         return follow_all(reduced.withColumn(WEIGHT, F.lit(1.0)), mappings, [WEIGHT])
@@ -80,12 +92,12 @@ def map_to_project(
 
 def require_covered(df: DataFrame, dimension: str, edges: DataFrame) -> DataFrame:
     """The same rows, but the job fails on an id that the edges neither map nor exclude."""
-    covered = edges.select(F.col("from_id").alias("_covered")).distinct()
+    covered = edges.select("from_id", "from_id").toDF(dimension, "_covered").distinct()
     message = F.format_string(f"the mapping of {dimension} does not cover the id %s", dimension)
-    joined = df.join(covered, F.col(dimension) == F.col("_covered"), "left")
+    joined = join_salted(df, covered, [dimension], "left")
     # The id itself carries the check, so no later filter on it can be pushed ahead of the check.
     checked = F.coalesce("_covered", F.raise_error(message))
-    return joined.withColumn(dimension, checked).drop("_covered")
+    return joined.withColumn(dimension, checked).select(*map(named, df.columns))
 
 
 def map_dimension(
@@ -104,7 +116,7 @@ def map_dimension(
     if strict:
         df = require_covered(df, dimension, edges)
     if not kind.merges:
-        return follow(df, dimension, [edges], values)
+        return follow(df, dimension, [edges], values, salted=True)
     keys = [name for name in df.columns if name not in values]
     return map_to_project(df, {dimension: [edges]}, keys, values)
 
@@ -139,6 +151,11 @@ def reachable(chain: Chain) -> DataFrame:
     return _paths(chain).select("from_id", "to_id").distinct()
 
 
+def reversed_mapping(chain: Chain) -> DataFrame:
+    """The edges from each end of a chain back to every record that leads there, without weights."""
+    return reachable(chain).toDF("to_id", "from_id")
+
+
 def restrict_targets(chain: Chain, targets: Ids) -> list[DataFrame]:
     """A chain that ends only in the listed ids, or in the records of one dimension.
 
@@ -162,7 +179,8 @@ def map_replicate(df: DataFrame, parent: str, child: str, chain: Chain) -> DataF
     This uses a mapping backwards, for values such as rates that are neither split nor summed.
     Weights play no part, and several paths give one copy.
     """
-    return df.join(reachable(chain).toDF(child, parent), parent)
+    children = stage(reachable(chain).toDF(child, parent))
+    return join_salted(spread(children), stage(df), [parent])
 
 
 def map_disaggregate(totals: DataFrame, parent: str, weights: DataFrame) -> DataFrame:
@@ -174,6 +192,6 @@ def map_disaggregate(totals: DataFrame, parent: str, weights: DataFrame) -> Data
     """
     children = stage(weights.where(F.col(parent).isNotNull() & (F.col("weight") > 0)))
     parents = children.groupBy(parent).agg(F.sum("weight").alias("_parent_weight"))
-    split = spread(children).join(stage(totals.join(parents, parent)), parent)
+    split = join_salted(spread(children), stage(totals.join(parents, parent)), [parent])
     shared = split.withColumn("share", F.col("weight") / F.col("_parent_weight"))
     return scale(shared, F.col("share")).drop("weight", "_parent_weight")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions.columns import labels_where, named, one_row_each
-from loadcube.operators.frames import expand_over, sum_by
+from loadcube.operators.frames import expand_over, spread, sum_by
 
 # The cell that marks membership in a subset matrix.
 MEMBER_MARK = "x"
@@ -80,7 +80,8 @@ def subset_members(matrix: DataFrame, selectors: Sequence[str]) -> DataFrame:
 
 def dimension_product(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every combination of one record from each dimension. Name the largest dimension first."""
-    return reduce(expand_over, [record_ids(records, name) for name, records in dimensions.items()])
+    largest, *others = [record_ids(records, name) for name, records in dimensions.items()]
+    return reduce(expand_over, others, spread(largest))
 
 
 def cross_dimensions(

@@ -7,17 +7,20 @@ combinations; the hourly values are read once, to see which series hold any.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import combinations as subsets_of
 from itertools import compress
+from math import prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions.columns import all_of, labels_where, named
 from loadcube.model import Dataset
-from loadcube.operators.frames import expand_over, union_all
-from loadcube.operators.joins import join_nulls_equal
+from loadcube.operators.frames import expand_over, spread, union_all
+from loadcube.operators.joins import join_salted
 from loadcube.operators.records import dimension_product, record_ids
-from loadcube.workspace import stage
+from loadcube.workspace import concurrently, stage
 
 
 def present_associations(dataset: Dataset) -> DataFrame:
@@ -52,6 +55,7 @@ def expected_associations(
         [*(table.dropna().distinct() for table in valid), *free],
         key=lambda table: min(map(order.index, table.columns)),
     )
+    expected = spread(expected)
     for factor in factors:
         shared = [name for name in factor.columns if name in expected.columns]
         expected = expected.join(factor, shared) if shared else expand_over(expected, factor)
@@ -121,21 +125,36 @@ def compact_missing_associations(
     A pattern is empty if none of the combinations that it matches is present. Those are kept that
     have no more general empty pattern; they may overlap. Each has its number of `fixed_columns`
     and of `covered` combinations.
+
+    The full product is never built. As in a search for frequent item sets, the only candidates
+    are patterns whose every generalization by one column is present.
     """
-    names = list(dimensions)
-    full = _compare(present, dimension_product(dimensions)).where("expected")
-    patterns = full.cube(*names).agg(
-        (len(names) - F.bit_count(F.grouping_id())).alias("fixed_columns"),
-        F.count("*").alias("covered"),
-        F.bool_or("present").alias("present"),
-    )
-    empty = stage(patterns.where(~F.col("present") & (F.col("fixed_columns") > 0)).drop("present"))
-
-    # Emptiness passes to every more specific pattern, so it is enough to look one step up.
-    shortest = empty
-    for freed in names:
-        others = [name for name in names if name != freed]
-        parents = empty.where(F.isnull(freed)).select(*others, F.lit(True).alias("_fixed"))
-        children = shortest.withColumn("_fixed", F.isnotnull(freed))
-        shortest = join_nulls_equal(children, parents, [*others, "_fixed"], "anti").drop("_fixed")
-    return shortest
+    spark, names = present.sparkSession, list(dimensions)
+    ids = {name: record_ids(records, name) for name, records in dimensions.items()}
+    for name in names:
+        present = present.join(ids[name], name, "semi")
+    actions = {name: known.count for name, known in ids.items()}
+    sizes = concurrently(spark, {**actions, "": partial(stage, present.select(*names))})
+    present = sizes.pop("")
+
+    def in_use(columns: Sequence[str]) -> DataFrame:
+        return present.select(*columns).distinct()
+
+    def shortest(fixed: Sequence[str]) -> DataFrame:
+        if len(fixed) == 1:
+            candidates = ids[fixed[0]]
+        elif len(fixed) == 2:
+            candidates = expand_over(spread(in_use(fixed[:1])), in_use(fixed[1:]))
+        else:
+            first, *middle, last = map(list, subsets_of(fixed, len(fixed) - 1))
+            candidates = join_salted(spread(in_use(first)), in_use(last), fixed[1:-1])
+            for columns in middle:
+                candidates = candidates.join(in_use(columns), columns, "semi")
+        covered = prod(size for name, size in sizes.items() if name not in fixed)
+        shape = {"fixed_columns": F.lit(len(fixed)), "covered": F.lit(covered).cast("long")}
+        empty = candidates.join(in_use(fixed), list(fixed), "anti")
+        return stage(empty.withColumns(shape).where(F.col("covered") > 0))
+
+    shapes = [fixed for size in range(len(names)) for fixed in subsets_of(names, size + 1)]
+    found = concurrently(spark, {str(fixed): partial(shortest, fixed) for fixed in shapes})
+    return union_all(found.values()).select(*names, "fixed_columns", "covered")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.model import Chain, Ids
-from loadcube.operators.frames import constant_frame, expand_over, union_all
+from loadcube.operators.frames import constant_frame, expand_over, spread, union_all
 from loadcube.operators.mapping import follow, follow_all
 from loadcube.operators.records import distinct_ids, record_ids
 from loadcube.workspace import stage
@@ -62,7 +62,7 @@ def check_required_multi(
     first, *others = requirements[0]
     blocks = []
     for requirement in requirements:
-        block = _id_column(facts, requirement[first], first)
+        block = spread(_id_column(facts, requirement[first], first))
         for name in others:
             block = expand_over(block, _id_column(facts, requirement[name], name))
         blocks.append(block)

@@ -42,6 +42,12 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks over which work is spread to occupy the whole cluster."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute a frame once into a table in the shared folder, and continue from that table.
 

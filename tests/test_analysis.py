@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcube.analysis import calibration, classification, clustering, peaks, sampling
-from loadcube.operators import frames
 from loadcube.queries.models import jobs as models
 from loadcube.queries.totals import jobs as totals
 from tests.helpers import NULL, read_table, rows
@@ -52,18 +51,17 @@ def fit_row_by_row(table: pd.DataFrame, iterations: int) -> pd.Series:
     return fitted
 
 
-@pytest.mark.parametrize("inline_limit", [1000, 1])
-def test_small_and_large_tables_of_cells_are_fitted_alike(frame, monkeypatch, inline_limit):
-    monkeypatch.setattr(frames, "MAX_INLINE_ROWS", inline_limit)
+@pytest.mark.parametrize("iterations", [2, 9])
+def test_fitting_cells_equals_fitting_rows(frame, iterations):
     kept = [
         ("s", "x", 1.0, 30.0), ("s", "x", 2.0, 30.0), ("s", "y", 4.0, 10.0), ("t", "x", 8.0, 20.0)
     ]
     schema = "state string, subsector string, value double"
     modelled = frame(schema, *[row[:3] for row in kept], ("t", "y", 5.0), ("t", "x", -1.0))
     benchmark = frame(schema, *{(s, t, target) for s, t, _, target in kept}, ("t", "y", 0.0))
-    fitted = rows(calibration.calibrate(modelled, benchmark, ("state", "subsector"), 2))
+    fitted = rows(calibration.calibrate(modelled, benchmark, ("state", "subsector"), iterations))
     expected = fit_row_by_row(
-        pd.DataFrame(kept, columns=["state", "subsector", "mwh", "benchmark"]), 2
+        pd.DataFrame(kept, columns=["state", "subsector", "mwh", "benchmark"]), iterations
     )
     assert [row[3] for row in fitted] == pytest.approx(expected.tolist())
 

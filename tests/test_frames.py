@@ -15,9 +15,9 @@ from loadcube.workspace import stage
 from tests.helpers import ordered, plan, rows
 
 
-@pytest.mark.parametrize("inline_limit", [1000, 2])
-def test_expanding_gives_every_pair_without_a_nested_loop(frame, monkeypatch, inline_limit):
-    monkeypatch.setattr(frames, "MAX_INLINE_ROWS", inline_limit)
+@pytest.mark.parametrize("block_bytes", [1 << 20, 500])
+def test_expanding_gives_every_pair_without_a_nested_loop(frame, monkeypatch, block_bytes):
+    monkeypatch.setattr(frames, "BLOCK_BYTES", block_bytes)
     records = [("007", 0.1), ('"q"\n', 1e-300), ("é", None), ("é", None), (None, -2.0)]
     expanded = frames.expand_over(
         frame("n int", (1,), (2,)), frame("id string, w double", *records)
@@ -26,6 +26,15 @@ def test_expanding_gives_every_pair_without_a_nested_loop(frame, monkeypatch, in
     assert "NestedLoop" not in plan(expanded) and "Cartesian" not in plan(expanded)
 
 
+def test_expanding_keeps_microseconds(spark, frame):
+    instants = spark.range(1000).select(F.timestamp_micros("id").alias("ts"))
+    assert rows(frames.expand_over(frame("n int", (1,)), instants), "ts") == rows(instants)
+
+
+def test_a_frame_without_files_is_not_taken_for_small(spark):
+    assert not joins.fits_broadcast(spark.range(10**11))
+
+
 def test_expanding_over_no_records_gives_no_rows(frame):
     assert rows(frames.expand_over(frame("n int", (1,)), frame("id string"))) == []
 
