@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -89,19 +90,39 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    (system, location), (_, target) = _resolve(spark, path), _resolve(spark, to)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"could not move {path} to {to}")
+
+
 def set_aside(spark: SparkSession, path: str) -> None:
     """Free a path without deleting anything: what is there moves to `_replaced` beside it."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
+    if not exists(spark, path):
         return
     parent, name = posixpath.split(path.rstrip("/"))
     kept = posixpath.join(parent, "_replaced", f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{name}")
-    _, target = _resolve(spark, kept)
-    if not (system.mkdirs(target.getParent()) and system.rename(location, target)):
-        raise OSError(f"could not move {path} to {kept}")
+    move(spark, path, kept)
     log.info("the earlier %s is kept as %s", path, kept)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to, which takes the place of `path` only if the block succeeds."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    own_folder = posixpath.join(parent, f"_draft-{uuid4().hex}")
+    system, location = _resolve(spark, own_folder)
+    system.mkdirs(location)
+    try:
+        yield f"{own_folder}/{name}"
+        set_aside(spark, path)
+        move(spark, f"{own_folder}/{name}", path)
+    finally:
+        system.delete(location, True)
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in `parent`. It alone is removed when the application ends."""
     path = f"{parent}/scratch-{uuid4().hex}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from loadcube.sources.readers import (
     scan_parquet_recursive,
 )
 from loadcube.sources.writers import sink_compacted, sink_parquet, sink_two_table
+from loadcube.workspace import stage
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Compaction moves rows in runs of this length, which keeps a series' rows together.
@@ -55,7 +57,8 @@ def to_one_table(
         named(time_column).cast("timestamp_ltz").alias("ts"),
         *[named(name).cast("double") for name in metrics],
     )
-    pairs = join_lookup(series, lookup.withColumn("id", series_id), keep_empty=True)
+    # The joins read the series more than once, and Parquet is far cheaper to read than CSV.
+    pairs = join_lookup(stage(series), lookup.withColumn("id", series_id), keep_empty=True)
     keys = ["ts", *lookup.drop("id").columns]
     # Dealing the rows to files before they are stacked shuffles a fraction of the data.
     dealt = pairs if files is None else pairs.repartition(files)
@@ -71,7 +74,7 @@ def to_two_table(
     dimensions = [name for name in dataset.data_dimensions if name != "metric"]
     tables = split_series(dataset.data, dimensions, dataset.time.columns, metrics)
     series, lookup = sink_two_table(*tables, folder, overwrite)
-    return Dataset(series, dataset.time, lookup, metrics, dataset.trivial)
+    return replace(dataset, data=series, lookup=lookup, metrics=metrics)
 
 
 def compact_dataset(

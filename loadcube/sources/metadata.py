@@ -11,6 +11,7 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -162,13 +163,19 @@ def association_tables(patterns: DataFrame, dimensions: Sequence[str]) -> dict[s
     }
 
 
-def sink_associations(patterns: DataFrame, dimensions: Sequence[str], folder: str) -> None:
+def sink_associations(
+    patterns: DataFrame, dimensions: Sequence[str], folder: str, overwrite: bool = False
+) -> None:
     """Write one CSV table per shape, named after its columns, as `scan_associations` reads them.
 
-    The folder must be new: a table left by an earlier list would pass for a part of this one.
+    `overwrite` replaces the whole folder, or a table of an earlier list would pass for a new one.
     """
-    if filesystem.list_names(patterns.sparkSession, folder):
+    spark, tables = patterns.sparkSession, association_tables(patterns, dimensions)
+    earlier = filesystem.list_names(spark, folder)
+    if earlier and not overwrite:
         raise FileExistsError(f"{folder} already holds association tables")
-    filesystem.make_folder(patterns.sparkSession, folder)
-    tables = association_tables(patterns, dimensions)
-    sink_tables({f"{folder}/{shape}.{Format.CSV}": table for shape, table in tables.items()})
+    if not all(filesystem.is_finished(spark, f"{folder}/{name}") for name in earlier):
+        raise FileExistsError(f"{folder} holds more than association tables; it is kept")
+    with filesystem.replacing(spark, folder) if earlier else nullcontext(folder) as target:
+        filesystem.make_folder(spark, target)
+        sink_tables({f"{target}/{shape}.{Format.CSV}": table for shape, table in tables.items()})

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadcube import filesystem
@@ -28,6 +30,20 @@ class Format(StrEnum):
     PARQUET = "parquet"
 
 
+@dataclass(frozen=True)
+class TimeText:
+    """How text files spell instants: the zone of those without an offset, and a Spark pattern.
+
+    A wall clock that occurs twice means the earlier instant. Without a pattern, ISO forms are read.
+    """
+
+    zone: str = "UTC"
+    pattern: str | None = None
+
+    def options(self) -> dict[str, str]:
+        return {"timeZone": self.zone} | ({"timestampFormat": self.pattern} if self.pattern else {})
+
+
 def as_struct(schema: Schema) -> StructType:
     """A schema that may be given in DDL, such as `id bigint, ts timestamp`."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -50,7 +66,11 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_typed(
-    spark: SparkSession, path: str, schema: Schema, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    multiline: bool = False,
+    times: TimeText = TimeText(),
 ) -> DataFrame:
     """Read the declared columns of CSV, binding types by name where Spark would by position.
 
@@ -60,8 +80,8 @@ def scan_csv_typed(
     declared = as_struct(schema)
     header = spark.read.options(**CSV_DIALECT).csv(filesystem.require(spark, path)).schema
     require_columns(header.names, declared.names, path)
-    reader = spark.read.options(**CSV_READING, enforceSchema=False, multiLine=multiline)
-    typed = reader.csv(path, _retyped(header, declared, declared.names))
+    reader = spark.read.options(**CSV_READING | times.options(), enforceSchema=False)
+    typed = reader.csv(path, _retyped(header, declared, declared.names), multiLine=multiline)
     return typed.select(*map(named, declared.names))
 
 
@@ -69,9 +89,11 @@ def _retyped(stored: StructType, declared: StructType, names: Collection[str]) -
     return StructType([declared[each.name] if each.name in names else each for each in stored])
 
 
-def scan_json_lines(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+def scan_json_lines(
+    spark: SparkSession, path: str, schema: Schema | None = None, times: TimeText = TimeText()
+) -> DataFrame:
     """Read one JSON object per line. Text ids stay text even when types are inferred."""
-    reader = _reader(spark, schema).options(timeZone="UTC", mode="FAILFAST")
+    reader = _reader(spark, schema).options(**times.options(), mode="FAILFAST")
     return reader.json(filesystem.require(spark, path))
 
 
@@ -97,4 +119,23 @@ def scan_parquet_typed(spark: SparkSession, path: str, schema: Schema) -> DataFr
     require_columns(stored.columns, declared.names, path)
     a_file = next(iter(stored.inputFiles()), "")
     in_folders = [name for name in declared.names if f"/{name}=" in a_file]
-    return scan_parquet(spark, path, _retyped(stored.schema, declared, in_folders)).to(declared)
+    typed = scan_parquet(spark, path, _retyped(stored.schema, declared, in_folders))
+    return from_folder_names(typed, in_folders).to(declared)
+
+
+def to_folder_names(df: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Spell empty text as two quotes in partition columns, since Spark would file it under null.
+
+    Text that is nothing but quotes gains two as well, so that `from_folder_names` can undo this.
+    """
+    return _replace_in_text(df, columns, r'\A("*)\z', '""$1')
+
+
+def from_folder_names(df: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The reverse of `to_folder_names`. Filters on the columns still skip folders."""
+    return _replace_in_text(df, columns, r'\A""("*)\z', "$1")
+
+
+def _replace_in_text(df: DataFrame, columns: Collection[str], pattern: str, by: str) -> DataFrame:
+    texts = [name for name, kind in df.dtypes if name in columns and kind == "string"]
+    return df.withColumns({name: F.regexp_replace(named(name), pattern, by) for name in texts})

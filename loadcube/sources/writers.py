@@ -1,24 +1,33 @@
 """Sinks for CSV, JSON lines and Parquet. Each returns the table that it wrote, read back lazily.
 
 Text, instants and numbers survive every format unchanged. Existing output raises FileExistsError
-unless `overwrite` is set. Even then only a table that Spark wrote is replaced, and it is not
-deleted: it is kept in a folder `_replaced` beside the new one, which Spark's readers skip.
+unless `overwrite` is set. Even then only a table that Spark wrote is replaced, and only once the
+new one is complete. It is not deleted, but kept in a folder `_replaced`, which readers skip.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube import filesystem
 from loadcube.functions.columns import named
-from loadcube.sources.readers import CSV_DIALECT, CSV_READING, Format, scan_json_lines
-from loadcube.workspace import concurrently
+from loadcube.sources.readers import (
+    CSV_DIALECT,
+    CSV_READING,
+    Format,
+    from_folder_names,
+    scan_json_lines,
+    to_folder_names,
+)
+from loadcube.workspace import concurrently, task_count
 
 # Spark's default formats stop at milliseconds.
 EXACT_TIMESTAMPS = {
@@ -51,44 +60,82 @@ def check_target(df: DataFrame, path: str, overwrite: bool) -> None:
             raise ValueError(f"{path} is an input of the job that would replace it")
 
 
-def _writer(df: DataFrame, path: str, overwrite: bool) -> DataFrameWriter:
-    """A writer for a path that is free, once any earlier table has been set aside."""
-    check_target(df, path, overwrite)
-    if overwrite:
-        filesystem.set_aside(df.sparkSession, path)
-    log.info("writing %s", path)
-    # The marker tells finished tables from stopped writes, so a cluster must not switch it off.
-    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+@dataclass(frozen=True)
+class Table:
+    """A frame and how to store it. Parquet may get a folder per combination of `partition_by`."""
+
+    df: DataFrame
+    format: Format = Format.PARQUET
+    partition_by: Sequence[str] = ()
+
+    def write(self, path: str) -> None:
+        log.info("writing %s", path)
+        writer = to_folder_names(self.df, self.partition_by).write
+        # The marker tells finished tables from stopped writes, so a cluster must not switch it off.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        match Format(self.format):
+            case Format.PARQUET:
+                writer.parquet(path, partitionBy=list(self.partition_by), compression="snappy")
+            case Format.JSON_LINES:
+                writer.options(**EXACT_TIMESTAMPS).json(path, ignoreNullFields=False)
+            case Format.CSV:
+                writer.options(**CSV_DIALECT | EXACT_TIMESTAMPS, lineSep="\n")
+                writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+    def read_back(self, path: str) -> DataFrame:
+        spark, schema = self.df.sparkSession, self.df.schema
+        match Format(self.format):
+            case Format.PARQUET:
+                stored = spark.read.schema(schema).parquet(path)
+                return from_folder_names(stored, self.partition_by).select(*map(named, schema.names))
+            case Format.JSON_LINES:
+                return scan_json_lines(spark, path, schema)
+            case Format.CSV:
+                reader = spark.read.options(**CSV_READING, lineSep="\n")
+                return reader.csv(path, schema, multiLine="string" in dict(self.df.dtypes).values())
+
+
+def sink_together(tables: Mapping[str, Table], overwrite: bool = False) -> dict[str, DataFrame]:
+    """Write tables, keyed by their paths, side by side.
+
+    All paths are checked first, and earlier tables give way only when every new one is complete.
+    So neither a refusal nor a failed write leaves a mixture of old and new tables.
+    """
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).df.sparkSession
+    for path, table in tables.items():
+        check_target(table.df, path, overwrite)
+    replaces = overwrite and any(filesystem.exists(spark, path) for path in tables)
+    with ExitStack() as swaps:
+        writes = {}
+        for path, table in tables.items():
+            target = swaps.enter_context(filesystem.replacing(spark, path)) if replaces else path
+            writes[path] = partial(table.write, target)
+        concurrently(spark, writes)
+    return {path: table.read_back(path) for path, table in tables.items()}
+
+
+def sink(df: DataFrame, path: str, file_format: Format, overwrite: bool = False) -> DataFrame:
+    """Write a table in the given format."""
+    return sink_together({path: Table(df, file_format)}, overwrite)[path]
 
 
 def sink_parquet(
     df: DataFrame, path: str, overwrite: bool = False, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write Snappy Parquet, optionally in a folder per combination of `partition_by`."""
-    writer = _writer(df, path, overwrite)
-    writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(named, df.columns))
+    return sink_together({path: Table(df, partition_by=partition_by)}, overwrite)[path]
 
 
 def sink_csv(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     """Write CSV with a header. Null is an empty cell and empty text a quoted one."""
-    writer = _writer(df, path, overwrite).options(**CSV_DIALECT | EXACT_TIMESTAMPS)
-    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n")
-    reader = df.sparkSession.read.options(**CSV_READING)
-    has_text = "string" in dict(df.dtypes).values()
-    return reader.csv(path, df.schema, multiLine=has_text, lineSep="\n")
+    return sink(df, path, Format.CSV, overwrite)
 
 
 def sink_json_lines(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     """Write one JSON object per line, with every column present."""
-    _writer(df, path, overwrite).options(**EXACT_TIMESTAMPS).json(path, ignoreNullFields=False)
-    return scan_json_lines(df.sparkSession, path, df.schema)
-
-
-def sink(df: DataFrame, path: str, file_format: Format, overwrite: bool = False) -> DataFrame:
-    """Write a table in the given format."""
-    sinks = {Format.CSV: sink_csv, Format.JSON_LINES: sink_json_lines, Format.PARQUET: sink_parquet}
-    return sinks[Format(file_format)](df, path, overwrite)
+    return sink(df, path, Format.JSON_LINES, overwrite)
 
 
 def sink_compacted(
@@ -101,32 +148,26 @@ def sink_compacted(
 ) -> DataFrame:
     """Write Parquet with at most `max_files` files in each folder.
 
-    The rows are ordered by folder and then by `run`, by default a hash of the row, and cut into
-    `max_files` equal tasks. So a small folder gets a single file and a large one its share.
+    A folder's rows are dealt into that many lots by `run`, by default a hash of the row, and the
+    lots are cut in order into equal tasks. So a small folder gets a single file, a large one its
+    share, and different folders are written side by side.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
     if partition_by:
         run = F.hash(*map(named, df.columns)) if run is None else run
-        runs = df.withColumn("_run", run)
-        compact = runs.repartitionByRange(max_files, *partition_by, "_run").drop("_run")
+        lots = df.withColumn("_lot", F.pmod(run, F.lit(max_files)))
+        tasks = max(max_files, task_count(df.sparkSession))
+        compact = lots.repartitionByRange(tasks, *partition_by, "_lot").drop("_lot")
     else:
         compact = df.repartition(max_files)
     return sink_parquet(compact, path, overwrite, partition_by)
 
 
 def sink_tables(tables: Mapping[str, DataFrame], overwrite: bool = False) -> dict[str, DataFrame]:
-    """Write tables, keyed by paths whose extension names the format, side by side.
-
-    All paths are checked first, so a refusal leaves no mixture of old and new tables.
-    """
-    for path, df in tables.items():
-        check_target(df, path, overwrite)
-    writes = {
-        path: partial(sink, df, path, Format(path.rpartition(".")[2]), overwrite)
-        for path, df in tables.items()
-    }
-    return concurrently(next(iter(tables.values())).sparkSession, writes) if tables else {}
+    """Write frames together, keyed by paths whose extension names the format."""
+    typed = {path: Table(df, Format(path.rpartition(".")[2])) for path, df in tables.items()}
+    return sink_together(typed, overwrite)
 
 
 def sink_two_table(

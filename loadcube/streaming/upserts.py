@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from loadcube import filesystem
 from loadcube.operators.frames import keep_greatest
 from loadcube.sources.writers import sink_parquet
 
-_FOLDER = re.compile(r"(?P<batch>[0-9]{12})-(?P<kind>changes|merged)-[0-9a-f]+")
+_FOLDER = re.compile(r"(?P<batch>[0-9]{12})-since-(?P<first>[0-9]{12})-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,9 @@ class UpsertTable:
 
     If the table has `totals`, a batch adds to those columns instead of replacing rows.
 
-    A batch writes only its own rows, to a folder of its own, so it costs what it changes. After
-    `merge_every` such folders a batch writes the whole merged table, and readers start from there.
+    A batch writes only its own rows, to a folder of its own, so it costs what it changes. Once
+    there are `merge_every` folders it also takes in the latest ones, but only as far back as a
+    folder is no larger than all after it. So a row is rewritten a logarithmic number of times.
     A folder counts once it is finished, so each batch takes effect exactly once.
     """
 
@@ -43,11 +45,13 @@ class UpsertTable:
             # Spark commits a stream's state only if the replayed batch is computed again.
             rows.write.format("noop").mode("append").save()
             return
-        rows, kind = rows.withColumn("_batch", F.lit(batch).cast("long")), "changes"
-        if len(folders) >= self.merge_every:
-            stored = self.spark.read.parquet(*folders.values())
-            rows, kind = self._merge(stored.unionByName(rows)), "merged"
-        sink_parquet(rows, f"{self.path}/{batch:012d}-{kind}-{uuid4().hex}")
+        rows = rows.withColumn("_batch", F.lit(batch).cast("long"))
+        absorbed = self._worth_merging(folders) if len(folders) >= self.merge_every else []
+        if absorbed:
+            stored = self.spark.read.parquet(*[folders[number] for number in absorbed])
+            rows = self._merge(stored.unionByName(rows))
+        first = max(folders.keys() - absorbed, default=-1) + 1
+        sink_parquet(rows, f"{self.path}/{batch:012d}-since-{first:012d}-{uuid4().hex}")
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. Before the first batch there are none, and `schema` is needed."""
@@ -70,13 +74,17 @@ class UpsertTable:
             return rows.groupBy(*self.keys).agg(*sums, F.max("_batch").alias("_batch"))
         return keep_greatest(rows, self.keys, [*self.precedence, "_batch"])
 
+    def _worth_merging(self, folders: dict[int, str]) -> list[int]:
+        sizes = [filesystem.total_bytes(self.spark, folder) for folder in folders.values()]
+        outgrown = [age + 1 for age, size in enumerate(sizes) if size <= sum(sizes[:age])]
+        return list(folders)[: max(outgrown, default=0)]
+
     def _current_folders(self) -> dict[int, str]:
-        """The finished folder of each batch, back to the last merged one."""
-        folders = {}
+        """The finished folders that no later one has taken in, by their batch, the latest first."""
+        folders, covered_from = {}, math.inf
         for name in reversed(filesystem.list_names(self.spark, self.path)):
             match, folder = _FOLDER.fullmatch(name), f"{self.path}/{name}"
-            if match and filesystem.is_finished(self.spark, folder):
-                folders[int(match["batch"])] = folder
-                if match["kind"] == "merged":
-                    break
+            is_current = match and int(match["batch"]) < covered_from
+            if is_current and filesystem.is_finished(self.spark, folder):
+                folders[int(match["batch"])], covered_from = folder, int(match["first"])
         return folders

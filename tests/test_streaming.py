@@ -43,9 +43,19 @@ def test_a_table_keeps_the_latest_row_through_merges_and_replays(spark, frame, t
     for batch, row in enumerate([("a", 9), ("b", 8), ("a", 7), (None, 6)]):
         table.upsert(frame(schema, row), batch)
     table.upsert(frame(schema, ("a", 99)), 3)
-    (tmp_path / "000000000004-merged-ab").mkdir()
+    (tmp_path / "000000000004-since-000000000000-ab").mkdir()
     assert rows(table.read()) == [(None, 6), ("a", 7), ("b", 8)]
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
+
+
+def test_small_batches_never_rewrite_a_large_table(spark, frame, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], merge_every=3)
+    table.upsert(spark.range(100_000).selectExpr("id", "xxhash64(id) AS n"), 0)
+    for batch in range(1, 13):
+        table.upsert(frame("id long, n long", (batch % 5, batch)), batch)
+    assert rows(table.read().where("id < 5")) == [(0, 10), (1, 11), (2, 12), (3, 8), (4, 9)]
+    assert spark.read.parquet(f"{tmp_path}/*").count() < 100_100
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 5
 
 
 def test_totals_add_up_through_merges_within_a_stream(spark, frame, tmp_path):
