@@ -11,13 +11,13 @@ Record ids are always text and match exactly; null matches nothing. Three kinds
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from loadcube.timeaxis import LocalClock, Outside, RepresentativeWeek, TimeAxis
+from loadcube.timeaxis import Annual, LocalClock, Outside, RepresentativeWeek, TimeAxis, TimeGrid
 
 DIMENSIONS = (
     "geography",
@@ -62,6 +62,8 @@ class Dataset:
             series, and an optional `scaling_factor` multiplies it.
         metrics: The value columns of a pivoted dataset; None if it is stacked.
         trivial: The id of each dimension that has a single record and so is not stored.
+        rates: Whether the values are rates, such as of growth. Those are copied where records
+            split and averaged where they merge, and no query sums them.
     """
 
     data: DataFrame
@@ -69,6 +71,7 @@ class Dataset:
     lookup: DataFrame | None = None
     metrics: Sequence[str] | None = None
     trivial: Mapping[str, str] = field(default_factory=dict)
+    rates: bool = False
 
     @property
     def pivoted(self) -> bool:
@@ -104,9 +107,11 @@ class Source:
     Attributes:
         dataset: The stored facts.
         mappings: The chain for each dimension whose ids are not yet the project's.
-        outside: What to do with instants outside the project's time grid.
+        outside: What to do with instants or years outside the project's time grid.
         scale: A factor for all values, such as 1000 from MWh to kWh.
         zones: Records of the mapped geography with `time_zone`, for time on local clocks.
+        metric_base: Which of the project's metric dimensions it is mapped to, if there are
+            several. Values on different bases, such as energy and capacity, are never combined.
     """
 
     dataset: Dataset
@@ -114,6 +119,7 @@ class Source:
     outside: Outside = Outside.ERROR
     scale: float = 1.0
     zones: DataFrame | None = None
+    metric_base: str | None = None
 
     def __post_init__(self) -> None:
         unknown = sorted(set(self.mappings) - set(self.dataset.dimensions))
@@ -128,3 +134,58 @@ class Source:
     def uses_local_clocks(self) -> bool:
         """Whether a row's instant depends on the zone of its mapped place."""
         return isinstance(self.dataset.time, LocalClock | RepresentativeWeek)
+
+    @property
+    def wraps_years(self) -> bool:
+        """Whether each of its annual values holds in the project's time, whatever its own year."""
+        return isinstance(self.dataset.time, Annual) and self.outside == Outside.WRAP
+
+
+@dataclass(frozen=True)
+class Requirement:
+    """The ids that a fact column must lead to through a chain."""
+
+    column: str
+    ids: Ids
+    chain: Chain = ()
+
+
+@dataclass(frozen=True)
+class Submission:
+    """A dataset as it was delivered, and what it has to fulfil to be admitted to a project.
+
+    Attributes:
+        dataset: The tables with the columns and types that they are stored with.
+        data_schema: The declared columns of the data, in DDL.
+        records: The records of each dimension to check, the largest first. Every combination of
+            them should have rows.
+        series_keys: The columns of the data that tell one series from another.
+        lookup_schema: The declared columns of the lookup, if there is one.
+        required: The project's records that it must reach, by the name of their dimension.
+        declared_gaps: Patterns of the combinations that it is known to lack.
+        implied: Further columns of those patterns that are attributes of a dimension's records,
+            each with that dimension. A pattern that fixes any other column excuses nothing.
+        years: The years that every series of an annual dataset has.
+        any_start: Whether a series may cover the length of its grid from any step on, as those
+            do that run on each place's own clock.
+    """
+
+    dataset: Dataset
+    data_schema: str
+    records: Mapping[str, DataFrame]
+    series_keys: Sequence[str]
+    lookup_schema: str | None = None
+    required: Mapping[str, Requirement] = field(default_factory=dict)
+    declared_gaps: DataFrame | None = None
+    implied: Mapping[str, str] = field(default_factory=dict)
+    years: range | None = None
+    any_start: bool = False
+
+
+@dataclass(frozen=True)
+class Project:
+    """A time grid and the datasets that are mapped onto it, each opened only when it is needed."""
+
+    grid: TimeGrid
+    sources: Mapping[str, Callable[[], Source]]
+    submissions: Mapping[str, Callable[[], Submission]] = field(default_factory=dict)

@@ -43,6 +43,14 @@ def scale(df: DataFrame, factor: Column | float, values: Sequence[str] = ("value
     return df.withColumns({name: named(name) * factor for name in values})
 
 
+def require(df: DataFrame, condition: Column, message: Column) -> DataFrame:
+    """The same rows, but a job that reads one for which the condition does not hold fails.
+
+    The check is a filter, because one within a column would vanish when that column is pruned.
+    """
+    return df.where(F.when(condition, True).otherwise(F.raise_error(message)))
+
+
 def repeated(df: DataFrame, keys: Sequence[str], more_than: int = 1) -> DataFrame:
     """The combinations of `keys` that have more than a given number of rows."""
     return df.groupBy(*keys).count().where(F.col("count") > more_than).select(*keys)

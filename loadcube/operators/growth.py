@@ -96,7 +96,7 @@ def project_growth(
     A series without a rate stays flat.
     """
     targets = inline_rows(
-        [{"model_year": str(year), "_elapsed": year - base_year} for year in dict.fromkeys(years)],
+        [{"model_year": f"{year:04}", "_elapsed": year - base_year} for year in sorted(set(years))],
         "model_year string, _elapsed int",
     )
     rated = join_timeless(base.drop("model_year"), rates.select(*keys, "rate"), keys)

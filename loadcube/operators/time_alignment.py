@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcube.functions import clock
-from loadcube.operators.frames import union_all
+from loadcube.operators.frames import require, union_all
 from loadcube.operators.records import attach_attributes
-from loadcube.timeaxis import HOUR, Label, LeapDay, Outside, TimeGrid
+from loadcube.timeaxis import HOUR, Label, LeapDay, Outside, TimeGrid, micros
 
 
 def time_grid(spark: SparkSession, ranges: Sequence[TimeGrid]) -> DataFrame:
@@ -46,12 +46,17 @@ def wrap_time(df: DataFrame, grid: TimeGrid, outside: Outside = Outside.WRAP) ->
                 clock.wall_clock(ts, grid.zone).cast("string"),
                 F.lit(f" is outside {grid.start} to {grid.end}, and wrapping is not allowed"),
             )
-            checked = F.when(clock.in_range(ts, grid), ts).otherwise(F.raise_error(message))
-            return df.withColumn("ts", checked)
+            return require(df, clock.in_range(ts, grid), message)
         case Outside.KEEP:
             return df
 
 
+def floor_to_hour(df: DataFrame) -> DataFrame:
+    """Move `ts` back to the start of the UTC hour that contains it."""
+    elapsed = F.unix_micros("ts")
+    return df.withColumn("ts", F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(HOUR)))))
+
+
 def convert_time_zone(df: DataFrame, zone: str) -> DataFrame:
     """Add `local_time` in one zone. `ts` stays, since two instants share an hour each autumn."""
     return df.withColumn("local_time", clock.wall_clock("ts", zone))

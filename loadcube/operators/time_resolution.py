@@ -15,6 +15,7 @@ from loadcube.functions import clock
 from loadcube.functions.columns import named
 from loadcube.functions.numeric import or_zero
 from loadcube.operators.frames import scale, spread, sum_by
+from loadcube.operators.joins import join_salted
 from loadcube.operators.layout import unpivot_metrics
 from loadcube.operators.time_alignment import adjust_leap_day, attach_clock
 from loadcube.timeaxis import (
@@ -73,6 +74,13 @@ def expand_representative_week(
     return expanded.drop("clock", "_slot", "month", "day_of_week", "hour")
 
 
+def placeable_weeks(weeks: DataFrame, geography: str, records: DataFrame) -> DataFrame:
+    """The rows of representative weeks that a whole year uses: valid slots in places with a zone."""
+    zoned = records.where(clock.valid_zone(F.col("time_zone")).isNotNull())
+    valid = weeks.where(clock.week_slot(Label.BEGINNING).isNotNull())
+    return join_salted(valid, zoned.select(F.col("id").alias(geography)), [geography], "semi")
+
+
 def to_representative_week(
     series: DataFrame, keys: Sequence[str], value: str, zone: str
 ) -> DataFrame:

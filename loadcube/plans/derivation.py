@@ -17,7 +17,7 @@ from loadcube.operators.frames import union_labelled
 from loadcube.operators.records import distinct_ids
 from loadcube.sources.datasets import DatasetSpec, TableFile, open_dataset, read_spec
 from loadcube.sources.readers import Format
-from loadcube.sources.writers import sink_parquet
+from loadcube.sources.writers import Table, sink_together
 from loadcube.timeaxis import TimeAxis
 
 
@@ -28,20 +28,25 @@ def derive_dataset(
     store: str,
     name: str,
     overwrite: bool = False,
+    series: DataFrame | None = None,
 ) -> None:
     """Write a stacked cube to `store/name`, with the `records` of each dimension's ids in use.
 
-    An id without a record gets one that is named after it.
+    Model years get a folder each. An id without a record gets one that is named after it. The ids
+    are read from the written cube, unless `series`, a smaller frame with the same ones, is given.
     """
     folder = f"{store}/{name}"
     table = TableFile("data.parquet", Format.PARQUET, cube.schema.toNullable().toDDL())
-    saved = sink_parquet(cube, f"{folder}/{table.path}", overwrite)
+    data_path, records_path = f"{folder}/{table.path}", f"{folder}/dimensions.parquet"
+    pending = {data_path: Table(cube, partition_by=sorted({"model_year"} & set(cube.columns)))}
+    if series is None:
+        series, pending = sink_together(pending, overwrite)[data_path], {}
 
     by_column = {column: df.drop("dimension") for column, df in records.items()}
     known = union_labelled(by_column, "dimension").distinct()
-    in_use = distinct_ids(saved, list(records)).join(known, ["dimension", "id"], "left")
+    in_use = distinct_ids(series, list(records)).join(known, ["dimension", "id"], "left")
     described = in_use.withColumn("name", F.coalesce("name", "id")).drop("row_count")
-    sink_parquet(described, f"{folder}/dimensions.parquet", overwrite, partition_by=["dimension"])
+    sink_together({**pending, records_path: Table(described, partition_by=["dimension"])}, overwrite)
 
     spark, description = cube.sparkSession, f"{folder}/dataset.json"
     if overwrite:

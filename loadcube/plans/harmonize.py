@@ -17,7 +17,7 @@ from loadcube.functions.numeric import row_total
 from loadcube.model import Chain, Dataset, Ids, Selection, Source
 from loadcube.operators import time_alignment, time_resolution
 from loadcube.operators.filters import filter_by_supplemental
-from loadcube.operators.frames import spread, sum_by
+from loadcube.operators.frames import require, scale, spread, sum_by
 from loadcube.operators.layout import select_metric_columns, unpivot_metrics
 from loadcube.operators.lookup import apply_scaling_factor, map_lookup
 from loadcube.operators.mapping import (
@@ -28,6 +28,8 @@ from loadcube.operators.mapping import (
     mapping_preimage,
     restrict_targets,
 )
+from loadcube.operators.rates import COUNT, average_rates
+from loadcube.sources.datasets import stack_dataset
 from loadcube.timeaxis import (
     HOUR,
     Annual,
@@ -43,7 +45,9 @@ from loadcube.timeaxis import (
 def harmonize(
     source: Source, grid: TimeGrid | None = None, keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Map a dataset and sum it into a stacked cube.
+    """Map a dataset and sum it into a stacked cube. Rates are averaged, with their `rate_count`.
+
+    Wrapping puts every year of an annual dataset on the grid. Its years stay apart as model years.
 
     Args:
         source: The dataset and its mappings. A mapping applies even if its dimension is not kept.
@@ -56,6 +60,8 @@ def harmonize(
     if unknown := sorted(set(keep) - set(available)):
         raise ValueError(f"cannot keep {unknown}; the dataset has {available}")
 
+    if dataset.rates:
+        return _map_rates(source, grid, keep)
     if grid is None:
         cube = _map_and_sum(source, keep)
     elif isinstance(dataset.time, TimeGrid):
@@ -73,6 +79,18 @@ def _align(data: DataFrame, time: TimeGrid, grid: TimeGrid, outside: Outside) ->
     return time_alignment.wrap_time(relabelled, grid, outside)
 
 
+def _map_rates(source: Source, grid: TimeGrid | None, keep: Sequence[str]) -> DataFrame:
+    time, cells = source.dataset.time, scale(stack_dataset(source.dataset), source.scale)
+    if grid and isinstance(time, TimeGrid):
+        cells = _align(cells, time, grid, source.outside)
+    elif grid and not isinstance(time, Timeless):
+        raise ValueError(f"rates by {time.columns} cannot be put on a grid; query them without one")
+    means = average_rates(cells, source.mappings, [name for name in keep if name in cells.columns])
+    if "ts" in keep and "ts" not in cells.columns:
+        means = time_resolution.repeat_over_grid(spread(means), grid)
+    return means.select(*keep, "value", COUNT)
+
+
 def _map_and_sum(source: Source, keep: Sequence[str]) -> DataFrame:
     dataset = source.dataset
     if dataset.metrics and "metric" not in (*keep, *source.mappings):
@@ -92,7 +110,7 @@ def _map_stored(source: Source, keys: Sequence[str]) -> DataFrame:
     )
     if dataset.lookup is None:
         return map_to_project(dataset.data, in_data, keys, dataset.values)
-    series = follow_all(dataset.data, in_data, dataset.values)
+    series = follow_all(dataset.data, in_data, dataset.values, salted=True)
     return apply_scaling_factor(series, map_lookup(dataset.lookup, in_lookup), keys, dataset.values)
 
 
@@ -123,7 +141,11 @@ def _change_time_axis(source: Source, grid: TimeGrid, keep: Sequence[str]) -> Da
         if source.zones is None:
             raise ValueError("a dataset on local clocks needs the zones of its places")
         dimensions = list(dict.fromkeys([*dimensions, "geography"]))
-    cube = _map_and_sum(source, [*dimensions, *time.columns])
+    if source.wraps_years:
+        each_year = F.explode(F.lit(list(grid.years)))
+        cube = _map_and_sum(_with_model_years(source), dimensions).withColumn("time_year", each_year)
+    else:
+        cube = _map_and_sum(source, [*dimensions, *time.columns])
 
     hour_starts = replace(grid, label=Label.BEGINNING, step=HOUR)
     match time:
@@ -135,14 +157,35 @@ def _change_time_axis(source: Source, grid: TimeGrid, keep: Sequence[str]) -> Da
                 cube, label, grid, "geography", source.zones
             )
         case Annual(additive):
-            years = cube.where(F.col("time_year").isin(*grid.years))
+            years = _years_for(cube, grid, source.outside)
             hourly = time_resolution.annual_to_hourly(years, grid.zone, additive)
-            cube = _align(hourly, hour_starts, grid, Outside.DROP)
+            other_hours = Outside.KEEP if source.outside == Outside.KEEP else Outside.DROP
+            cube = _align(hourly, hour_starts, grid, other_hours)
         case Timeless():
             cube = time_resolution.repeat_over_grid(cube, grid)
     return cube if {*dimensions, "ts"} == set(keep) else sum_by(cube, keep)
 
 
+def _with_model_years(source: Source) -> Source:
+    """An annual source whose years are its model years, unless it stores those already."""
+    dataset = source.dataset
+    if "model_year" in (*dataset.data_dimensions, *dataset.lookup_dimensions):
+        return source
+    if "model_year" not in dataset.trivial or source.mappings.get("model_year"):
+        raise ValueError("wrapped years stay apart only under a stored or unmapped model_year")
+    data = dataset.data.withColumn("model_year", F.col("time_year").cast("string"))
+    trivial = {name: record for name, record in dataset.trivial.items() if name != "model_year"}
+    return replace(source, dataset=replace(dataset, data=data, trivial=trivial))
+
+
+def _years_for(annual: DataFrame, grid: TimeGrid, outside: Outside) -> DataFrame:
+    inside = F.col("time_year").isin(*grid.years)
+    if outside == Outside.ERROR:
+        complaint = f"the year %s is outside {grid.start} to {grid.end}, and wrapping is not allowed"
+        return require(annual, inside, F.format_string(complaint, "time_year"))
+    return annual if outside == Outside.KEEP else annual.where(inside)
+
+
 def select_from(source: Source, selection: Selection) -> Dataset:
     """The part of a dataset that feeds the selected project ids, still in its own ids and layout.
 
@@ -177,6 +220,8 @@ def _feeding(own_ids: Sequence[str], chain: Chain, targets: Ids) -> list[str]:
 
 def restrict(source: Source, selection: Selection) -> Source:
     """A source that reads only what the selection needs and maps only to selected ids."""
+    if source.wraps_years:
+        source = _with_model_years(source)
     mappings = {
         name: restrict_targets(chain, selection[name]) if chain and name in selection else chain
         for name, chain in source.mappings.items()

@@ -8,12 +8,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.model import Chain, Dataset, Selection, Source
+from loadcube.model import Chain, Dataset, Project, Selection, Source
 from loadcube.operators.aggregation import aggregate_supplemental, union_datasets
 from loadcube.operators.filters import filter_dimensions
 from loadcube.operators.frames import sum_by
 from loadcube.operators.layout import pivot_dimension, project_columns
 from loadcube.operators.ordering import number_rows, sort_result
+from loadcube.operators.rates import COUNT, average_rates, copy_rates
 from loadcube.operators.records import replace_ids_with_names
 from loadcube.operators.time_alignment import convert_time_zone
 from loadcube.plans.harmonize import harmonize, restrict
@@ -111,6 +112,7 @@ def project_query(
         raise ValueError("the query has no source dataset that is not excluded")
 
     aggregations = list(result.aggregations)
+    _refuse_meaningless(opened.values(), aggregations)
     if aggregations and aggregations[0].function == "sum":
         first = aggregations.pop(0)
         cube = _sum_while_mapping(opened, grid, first, {} if aggregations else result.filters)
@@ -119,10 +121,21 @@ def project_query(
         if len(sources) == 1 and not aggregations:
             cube = cube.drop("dataset_id")
     for step in aggregations:
-        cube = aggregate_supplemental(cube, step.views, step.keys, step.function)
+        cube = _aggregate(cube, step)
     return _present(cube, result)
 
 
+def query_project(
+    project: Project,
+    datasets: Sequence[str],
+    filters: Selection | None = None,
+    result: ResultSettings = ResultSettings(),
+) -> DataFrame:
+    """Run `project_query` on the named datasets of a project, and on its grid."""
+    chosen = {name: project.sources[name] for name in datasets}
+    return project_query(chosen, project.grid, filters=filters, result=result)
+
+
 def dataset_query(
     dataset: Dataset,
     targets: Mapping[str, Chain],
@@ -133,13 +146,34 @@ def dataset_query(
 ) -> DataFrame:
     """Map the listed dimensions of one dataset, and its time if a grid is given.
 
-    Other dimensions keep the dataset's own ids. Without `wrap`, an hour outside the grid is an
-    error.
+    Other dimensions keep the dataset's own ids. Without `wrap`, an hour or a year outside the grid
+    is an error.
     """
     source = Source(dataset, targets, Outside.WRAP if wrap else Outside.ERROR, zones=zones)
     return project_query({"dataset": lambda: source}, grid, result=result)
 
 
+def _refuse_meaningless(sources: Collection[Source], aggregations: Sequence[Aggregation]) -> None:
+    rates = {source.dataset.rates for source in sources}
+    bases = {source.metric_base for source in sources} - {None}
+    for step in aggregations:
+        if True in rates and step.function == "sum":
+            raise ValueError("rates cannot be summed; take their mean")
+        if len(rates) > 1:
+            raise ValueError("rates cannot be aggregated together with quantities")
+        if len(bases) > 1 and not {"dataset_id", "metric"} & set(step.keys):
+            raise ValueError(f"values on {sorted(bases)} must stay apart by dataset_id or metric")
+
+
+def _aggregate(cube: DataFrame, step: Aggregation) -> DataFrame:
+    if COUNT not in cube.columns:
+        return aggregate_supplemental(cube, step.views, step.keys, step.function)
+    if step.function == "mean":
+        return average_rates(cube, step.views, step.keys)
+    reduced = aggregate_supplemental(copy_rates(cube, step.views), {}, step.keys, step.function)
+    return reduced.withColumn(COUNT, F.isnotnull("value").cast("long"))
+
+
 def _sum_while_mapping(
     sources: Mapping[str, Source], grid: TimeGrid | None, step: Aggregation, wanted: Selection
 ) -> DataFrame:
@@ -168,7 +202,7 @@ def _sum_source(
 def _present(cube: DataFrame, result: ResultSettings) -> DataFrame:
     table = filter_dimensions(cube, result.filters)
     if result.pivot:
-        keys = [name for name in table.columns if name not in (result.pivot.dimension, "value")]
+        keys = table.drop(result.pivot.dimension, "value", COUNT).columns
         table = pivot_dimension(table, keys, result.pivot.dimension, result.pivot.ids)
     if result.time_zone:
         table = _move_after(convert_time_zone(table, result.time_zone), "local_time", "ts")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions.columns import any_of
-from loadcube.operators.frames import constant_frame, repeated, sum_by, union_all, union_labelled
+from loadcube.operators.frames import constant_frame, repeated, sum_by, union_labelled
 from loadcube.operators.records import attach_attributes
 from loadcube.quality.associations import count_declarations, expected_associations
 from loadcube.quality.coverage import time_coverage
-from loadcube.quality.schema import column_problems, conform
+from loadcube.quality.schema import bad_columns, conform
 from loadcube.sources.readers import Schema
 from loadcube.sources.writers import sink_parquet
 from loadcube.timeaxis import TimeGrid
@@ -47,33 +47,26 @@ def validate_dataset(
     """Run every check, and return each `check_name` with its `violations` and whether it `passed`.
 
     The offending ids and tuples are written to `path`, in a folder per check. No failure stops
-    the other checks: tables that differ from their schema add the row 'bad_column' and are then
-    checked as far as they fit it. The series are read once.
+    the other checks: columns that differ from their schema are written under 'bad_column', and the
+    tables are then checked as far as they fit it. The series are read once.
     """
-    spark = series.sparkSession
     tables = {
         "series": (series, expected.series_schema),
         "lookup": (lookup, expected.lookup_schema),
     }
     offenders = _offenders(*(conform(*table) for table in tables.values()), expected)
-    bad_columns = [
-        {"table_name": name, "column_name": column, "problem": problem}
-        for name, table in tables.items()
-        for column, problem in column_problems(*table).items()
-    ]
-    if bad_columns:
-        schema = "table_name string, column_name string, problem string"
-        offenders["bad_column"] = constant_frame(spark, bad_columns, schema)
-
-    labelled = union_labelled(offenders, "check_name")
+    labelled = union_labelled({**offenders, "bad_column": bad_columns(tables)}, "check_name")
     written = sink_parquet(labelled, path, overwrite, partition_by=["check_name"])
-    zeros = [{"check_name": name, "violations": 0} for name in offenders]
-    tallies = [
-        constant_frame(spark, zeros, "check_name string, violations int"),
-        written.select("check_name", F.lit(1).alias("violations")),
-    ]
-    report = sum_by(union_all(tallies), ["check_name"], ["violations"])
-    return report.withColumn("passed", F.col("violations") == 0)
+    checks = [{"check_name": name} for name in offenders]
+    return verdicts(written.withColumn("violations", F.lit(1)), checks)
+
+
+def verdicts(offenders: DataFrame, checks: Sequence[Mapping[str, str]]) -> DataFrame:
+    """The summed `violations` of each of the checks that were run, and whether it `passed`."""
+    keys = list(checks[0])
+    run = constant_frame(offenders.sparkSession, checks, ", ".join(f"{key} string" for key in keys))
+    counted = run.join(sum_by(offenders, keys, ["violations"]), keys, "left").fillna(0)
+    return counted.withColumn("passed", F.col("violations") == 0)
 
 
 def _offenders(
@@ -91,7 +84,7 @@ def _offenders(
         "null_id": lookup.where(F.isnull("id")),
         "id_without_series": lookup_ids.join(coverage, "id", "anti"),
         "series_without_lookup": coverage.join(lookup_ids, "id", "anti").select("id"),
-        "unknown_record": _with_unknown_record(lookup, expected.records),
+        "unknown_record": with_unknown_record(lookup, expected.records),
         "repeated_tuple": repeated(lookup, dimensions),
         "unexpected_pair": with_a_sector.join(pairs, ["sector", "subsector"], "anti"),
         "undeclared_gap": gaps.where(F.col("declarations") == 0).select(*dimensions),
@@ -99,7 +92,8 @@ def _offenders(
     }
 
 
-def _with_unknown_record(lookup: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+def with_unknown_record(lookup: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows whose id in any of the given dimensions is null or none of its records."""
     marked = lookup
     for dimension, known in records.items():
         marks = known.select("id", F.lit(True).alias(f"known_{dimension}"))

@@ -15,11 +15,11 @@ from loadcube.timeaxis import Annual, Label, RepresentativeWeek, TimeGrid, Timel
 PROJECT_ZONE = "Etc/GMT+5"
 WEATHER_YEAR = 2012
 HOME_YEAR = 2018
-CHARGING_YEARS = (2030, 2040, 2050)
 
 PROJECT_WEEK = TimeGrid("2012-10-29 00:00:00", "2012-11-04 23:00:00", PROJECT_ZONE)
 PROJECT_YEAR = TimeGrid.of_year(WEATHER_YEAR, PROJECT_ZONE)
 BUILDING_HOURS = TimeGrid("2012-10-29 01:00:00", "2012-11-05 00:00:00", PROJECT_ZONE, Label.ENDING)
+BUILDING_YEAR = TimeGrid("2012-01-01 01:00:00", "2013-01-01 00:00:00", PROJECT_ZONE, Label.ENDING)
 SOLAR_HOURS = TimeGrid.of_year(WEATHER_YEAR, "UTC")
 
 HOME_ELECTRICITY = ("el_plug", "el_cool", "el_heat")
@@ -31,6 +31,8 @@ OUTLOOK_ELECTRICITY = ("el_chill", "el_vent", "el_warm", "el_misc")
 OUTLOOK_METRICS = (*OUTLOOK_ELECTRICITY, "gas_warm")
 
 _WEATHER = {"weather_year": str(WEATHER_YEAR)}
+_BUILDING_TRIVIAL = {"scenario": "baseline", "model_year": "2012", **_WEATHER}
+_SOLAR_TRIVIAL = {"scenario": "baseline", **_WEATHER}
 _OUTLOOK_TRIVIAL = {
     "sector": "com",
     "scenario": "baseline",
@@ -54,8 +56,7 @@ def home_electricity(tables: ProjectTables) -> Dataset:
 
 def building_series(tables: ProjectTables) -> Dataset:
     """Hourly MWh of buildings, labelled by the hour's end, as stored: without their lookup."""
-    trivial = {"scenario": "baseline", "model_year": "2012", **_WEATHER}
-    return Dataset(tables["load_series"], BUILDING_HOURS, None, BUILDING_METRICS, trivial)
+    return Dataset(tables["load_series"], BUILDING_HOURS, None, BUILDING_METRICS, _BUILDING_TRIVIAL)
 
 
 def buildings(tables: ProjectTables) -> Dataset:
@@ -68,23 +69,30 @@ def building_electricity(tables: ProjectTables) -> Dataset:
     return replace(buildings(tables), metrics=BUILDING_ELECTRICITY)
 
 
+def building_year_electricity(tables: ProjectTables) -> Dataset:
+    """The same end uses of typical buildings, which many tracts share, over the whole year."""
+    series, lookup = tables["year_series"], tables["year_lookup"]
+    return Dataset(series, BUILDING_YEAR, lookup, BUILDING_ELECTRICITY, _BUILDING_TRIVIAL)
+
+
 def solar_output(tables: ProjectTables) -> Dataset:
     """Hourly kWh of rooftop solar by tract: shared profiles times installed kW."""
     profiles, lookup = tables["solar_profiles"], tables["solar_lookup"]
-    return Dataset(profiles, SOLAR_HOURS, lookup, ["electricity_pv"], _WEATHER)
+    return Dataset(profiles, SOLAR_HOURS, lookup, ["electricity_pv"], _SOLAR_TRIVIAL)
 
 
 def solar_profiles(tables: ProjectTables) -> Dataset:
     """Hourly kWh per installed kW, under the project's own metric id."""
     profiles = tables["solar_profiles"].withColumnRenamed("electricity_pv", "pv_profile")
     lookup = tables["solar_lookup"].drop(FACTOR)
-    return Dataset(profiles, SOLAR_HOURS, lookup, ["pv_profile"], _WEATHER)
+    return Dataset(profiles, SOLAR_HOURS, lookup, ["pv_profile"], _SOLAR_TRIVIAL)
 
 
 def solar_capacities(tables: ProjectTables) -> Dataset:
     """Installed kW by tract and year."""
     capacities = capacity_from_lookup(tables["solar_lookup"])
-    return Dataset(capacities, Annual(additive=False), trivial={"metric": "installed", **_WEATHER})
+    trivial = {"metric": "installed", **_SOLAR_TRIVIAL}
+    return Dataset(capacities, Annual(additive=False), trivial=trivial)
 
 
 def charging(tables: ProjectTables) -> Dataset:
@@ -108,4 +116,4 @@ def outlook_electricity(tables: ProjectTables) -> Dataset:
 def growth_rates(tables: ProjectTables) -> Dataset:
     """The benchmark's yearly growth by division and building type; 0.01 is 1% a year."""
     rows = tables["outlooks"].where((F.col("dataset") == "growth_rate") & F.isnull("time_year"))
-    return Dataset(rows, Timeless(), metrics=OUTLOOK_METRICS, trivial=_OUTLOOK_TRIVIAL)
+    return Dataset(rows, Timeless(), metrics=OUTLOOK_METRICS, trivial=_OUTLOOK_TRIVIAL, rates=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadcube.model import Dataset, Source
 from loadcube.operators.growth import project_growth
-from loadcube.operators.mapping import map_replicate
+from loadcube.operators.mapping import map_replicate, reversed_mapping
 from loadcube.operators.records import attribute_mapping
 from loadcube.operators.units import unit_mapping
 from loadcube.project import datasets
@@ -45,7 +45,7 @@ def buildings(tables: ProjectTables) -> Source:
         "metric": tables.metric_chain("building_metric", "end_use"),
         "model_year": tables.chain("building_year", "model_year"),
     }
-    return Source(datasets.buildings(tables), mappings, Outside.KEEP)
+    return Source(datasets.buildings(tables), mappings, Outside.KEEP, metric_base="end_use")
 
 
 def homes(tables: ProjectTables) -> Source:
@@ -56,7 +56,7 @@ def homes(tables: ProjectTables) -> Source:
         "metric": tables.chain("home_metric", "end_use"),
         "scenario": tables.chain("home_scenario", "scenario"),
     }
-    return Source(datasets.homes(tables), mappings, Outside.WRAP)
+    return Source(datasets.homes(tables), mappings, Outside.WRAP, metric_base="end_use")
 
 
 def charging(tables: ProjectTables) -> Source:
@@ -65,7 +65,8 @@ def charging(tables: ProjectTables) -> Source:
         "subsector": tables.chain("ev_bin", "subsector"),
         "metric": tables.chain("ev_metric", "end_use"),
     }
-    return Source(datasets.charging(tables), mappings, zones=tables.records("county"))
+    zones = tables.records("county")
+    return Source(datasets.charging(tables), mappings, zones=zones, metric_base="end_use")
 
 
 def solar(tables: ProjectTables, dataset: Dataset, outside: Outside = Outside.ERROR) -> Source:
@@ -78,6 +79,25 @@ def solar(tables: ProjectTables, dataset: Dataset, outside: Outside = Outside.ER
     return Source(dataset, mappings, outside)
 
 
+def solar_profiles(tables: ProjectTables, outside: Outside) -> Source:
+    """Hourly kWh per installed kW, on the project's base of profile metrics."""
+    source = solar(tables, datasets.solar_profiles(tables), outside)
+    return replace(source, metric_base="profile_base")
+
+
+def solar_capacities(tables: ProjectTables, outside: Outside) -> Source:
+    """Installed kW, on the project's base of capacity metrics."""
+    source = solar(tables, datasets.solar_capacities(tables), outside)
+    mapped = source.mapped(metric=tables.chain("solar_metric", "capacity_base"))
+    return replace(mapped, metric_base="capacity_base")
+
+
+def growth_rates(tables: ProjectTables) -> Source:
+    """The benchmark's growth rates, copied from each division to its counties."""
+    to_counties = reversed_mapping(tables.chain("county", "state", "division"))
+    return Source(datasets.growth_rates(tables), {"geography": [to_counties]})
+
+
 def end_use_to_fuel(tables: ProjectTables) -> DataFrame:
     """The edges from each of the project's end uses to its fuel."""
     return attribute_mapping(tables.records("end_use"), "fuel_id")

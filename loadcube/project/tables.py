@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcube.functions.parsing import year_number
 from loadcube.operators.frames import union_all
 from loadcube.operators.records import attach_attributes, attribute_mapping
 from loadcube.sources.catalog import Catalog
@@ -41,6 +42,8 @@ SCHEMAS = {
         mapping string, mapping_type string, from_dimension string, to_dimension string,
         from_id string, to_id string, from_fraction double""",
 }
+# Separate runs of the building model cover the whole year, in the same layout.
+SCHEMAS |= {"year_series": SCHEMAS["load_series"], "year_lookup": SCHEMAS["load_lookup"]}
 
 # The columns of the subset matrix in `dimension_records`.
 SELECTORS = ("in_com", "in_res", "in_trans", "in_ind")
@@ -64,6 +67,15 @@ class ProjectTables(Catalog):
             self._opened[name] = scan_parquet(self._spark, path, SCHEMAS[name])
         return self._opened[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns and types of its files, which may not be the declared ones."""
+        return scan_parquet(self._spark, f"{self._folder}/{name}.parquet")
+
+    def model_years(self) -> list[int]:
+        """The years that the project's model-year records name with four digits."""
+        years = self.records("model_year").select(year_number(F.col("id"))).dropna().distinct()
+        return sorted(year for (year,) in years.collect())
+
     def stored_records(self) -> DataFrame:
         return self["dimension_records"]
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions import clock
-from loadcube.functions.columns import named
+from loadcube.functions.columns import all_of, named
 from loadcube.operators.time_alignment import time_grid
 from loadcube.timeaxis import HOURS_PER_WEEK, Label, TimeGrid
 
@@ -21,6 +21,7 @@ MISSING, SINGLE, REPEATED = "012"
 # Rows are counted in blocks of neighbouring slots. A series' rows lie together in its files, so
 # this shrinks them by the block's length before the shuffle; counting slot by slot would not.
 BLOCK = 24
+REPRESENTATIVE_SLOTS = 12 * HOURS_PER_WEEK
 
 
 def occupancy(df: DataFrame, keys: Sequence[str], slot: Column, slots: int) -> DataFrame:
@@ -82,6 +83,20 @@ def check_time_coverage(series: DataFrame, keys: Sequence[str], grid: TimeGrid)
     return time_coverage(series, keys, grid).where(~F.col("complete")).drop("complete")
 
 
+def incomplete_series(df: DataFrame, keys: Sequence[str], slot: Column, slots: int) -> DataFrame:
+    """The keys of the series whose rows are not exactly `slots` consecutive slots, once each."""
+    placed = df.select(*keys, slot.cast("long").alias("slot"))
+    words = placed.groupBy(*keys, F.shiftright("slot", 6)).agg(
+        F.count("*").alias("rows"),
+        F.expr("bit_count(bit_or(shiftleft(1L, int(slot & 63))))").alias("filled"),
+        F.min("slot").alias("first"),
+        F.max("slot").alias("last"),
+    )
+    sizes = F.sum("rows"), F.sum("filled"), F.max("last") - F.min("first") + 1
+    complete = all_of(size.eqNullSafe(slots) for size in sizes).alias("complete")
+    return words.groupBy(*keys).agg(complete).where("not complete").drop("complete")
+
+
 def reporting_profile(series: DataFrame, values: Sequence[str], grid: TimeGrid) -> DataFrame:
     """The `row_count` and `null_cells` of all series together at each instant of a grid.
 
@@ -94,11 +109,15 @@ def reporting_profile(series: DataFrame, values: Sequence[str], grid: TimeGrid)
     return time_grid(series.sparkSession, [grid]).join(stored, "ts", "left").fillna(0)
 
 
+def representative_slot() -> Column:
+    """The place of a row among the hours of twelve representative weeks; null if it is invalid."""
+    hour = clock.week_slot(Label.BEGINNING)
+    return F.when(hour.isNotNull(), (F.col("month") - 1) * HOURS_PER_WEEK + hour)
+
+
 def check_representative_weeks(weeks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The series that do not have each hour of one week for all twelve months exactly once."""
-    slots, strip = 12 * HOURS_PER_WEEK, F.col("strip")
-    hour = clock.week_slot(Label.BEGINNING)
-    slot = F.when(hour.isNotNull(), (F.col("month") - 1) * HOURS_PER_WEEK + hour)
+    slot, slots, strip = representative_slot(), REPRESENTATIVE_SLOTS, F.col("strip")
     complete_months = sum(
         (F.substring(strip, start + 1, HOURS_PER_WEEK) == SINGLE * HOURS_PER_WEEK).cast("long")
         for start in range(0, slots, HOURS_PER_WEEK)

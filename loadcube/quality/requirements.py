@@ -6,27 +6,17 @@ Weights and values play no part, and supplying more than is required is no viola
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.model import Chain, Ids
+from loadcube.model import Chain, Ids, Requirement
 from loadcube.operators.frames import constant_frame, expand_over, spread, union_all
 from loadcube.operators.mapping import follow, follow_all
 from loadcube.operators.records import distinct_ids, record_ids
 from loadcube.workspace import stage
 
 
-@dataclass(frozen=True)
-class Requirement:
-    """The ids that a fact column must lead to through a chain."""
-
-    column: str
-    ids: Ids
-    chain: Chain = ()
-
-
 def _id_column(like: DataFrame, ids: Ids, name: str) -> DataFrame:
     if isinstance(ids, DataFrame):
         return record_ids(ids, name)

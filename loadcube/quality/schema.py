@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql.types import DataType, FractionalType, StringType, TimestampTyp
 
 from loadcube.functions.columns import named, one_row_each
 from loadcube.functions.parsing import is_blank, parse_number, parse_timestamps
-from loadcube.operators.frames import inline_rows, union_all
+from loadcube.operators.frames import constant_frame, inline_rows, union_all
 from loadcube.sources.readers import Schema, as_struct
 
+log = logging.getLogger(__name__)
+
 
 def column_problems(df: DataFrame, schema: Schema) -> dict[str, str]:
     """The columns that are a 'missing_column', an 'extra_column' or of the 'wrong_type'."""
@@ -25,6 +28,19 @@ def column_problems(df: DataFrame, schema: Schema) -> dict[str, str]:
     return problems
 
 
+def bad_columns(tables: Mapping[str, tuple[DataFrame, Schema]]) -> DataFrame:
+    """The `column_problems` of named tables as rows, each of which is also logged as a warning."""
+    found = [
+        {"table_name": name, "column_name": column, "problem": problem}
+        for name, table in tables.items()
+        for column, problem in column_problems(*table).items()
+    ]
+    for row in found:
+        log.warning("%(table_name)s differs from its schema: %(problem)s %(column_name)s", row)
+    spark = next(df.sparkSession for df, _ in tables.values())
+    return constant_frame(spark, found, "table_name string, column_name string, problem string")
+
+
 def conform(df: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the declared columns and types, with null for what is missing or does not fit."""
     declared = as_struct(schema)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcube.model import Requirement
 from loadcube.operators.frames import union_labelled
 from loadcube.operators.lookup import lookup_with_series
 from loadcube.operators.records import subset_members
-from loadcube.plans import validation
+from loadcube.plans import admission, validation
 from loadcube.project import expectations
 from loadcube.project.datasets import BUILDING_HOURS, BUILDING_METRICS, SOLAR_HOURS
+from loadcube.project.definition import load_project
 from loadcube.project.tables import SCHEMAS, ProjectTables
 from loadcube.quality import associations, coverage, mappings, records, requirements, schema
-from loadcube.quality.requirements import Requirement
 from loadcube.sources.metadata import sink_associations
 from loadcube.sources.readers import scan_parquet
 from loadcube.sources.writers import sink_csv
@@ -38,13 +39,19 @@ def validate_dataset(
         valid_pairs=expectations.valid_pairs(tables),
         declared_gaps=tables["declared_gaps"],
     )
-    # Both tables are read as they are stored, since their schemas are among what is checked.
-    series = scan_parquet(spark, f"{data_dir}/load_series.parquet")
-    lookup = scan_parquet(spark, f"{data_dir}/load_lookup.parquet")
+    series, lookup = tables.as_stored("load_series"), tables.as_stored("load_lookup")
     path = f"{output_folder(spark, output_dir)}/offenders.parquet"
     return validation.validate_dataset(series, lookup, expected, path, overwrite)
 
 
+def validate_project(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Run the admission checks on all six delivered datasets, and write what offends them."""
+    path = f"{output_folder(spark, output_dir)}/offenders.parquet"
+    return admission.validate_project(load_project(ProjectTables(spark, data_dir)), path, overwrite)
+
+
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing columns, extra columns and misfitting values of each uploaded file."""
     lines = scan_parquet(spark, f"{data_dir}/load_uploads.parquet")
@@ -172,14 +179,15 @@ def check_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_missing_associations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """The shortest patterns of what the buildings lack, written as one CSV table per shape."""
     tables = ProjectTables(spark, data_dir)
     present = expectations.present_combinations(tables)
     known = expectations.building_records(tables)
     patterns = stage(associations.compact_missing_associations(present, known))
-    sink_associations(patterns, list(known), f"{output_folder(spark, output_dir)}/missing_patterns")
+    folder = f"{output_folder(spark, output_dir)}/missing_patterns"
+    sink_associations(patterns, list(known), folder, overwrite)
     return patterns
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcube.functions.numeric import is_finite
+from loadcube.functions.parsing import year_number
 from loadcube.model import Source
 from loadcube.operators import growth
 from loadcube.operators.layout import pivot_dimension
 from loadcube.plans.harmonize import harmonize
 from loadcube.project import datasets
-from loadcube.project.datasets import CHARGING_YEARS, HOME_YEAR, OUTLOOK_METRICS
+from loadcube.project.datasets import HOME_YEAR, OUTLOOK_METRICS
 from loadcube.project.tables import ProjectTables
 from loadcube.sources.datasets import stack_dataset
 from loadcube.sources.writers import sink_csv
@@ -25,12 +26,17 @@ def interpolate_model_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_charging_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each county's stored charging kWh per month, for every year between the modelled decades."""
-    weeks = datasets.charging(ProjectTables(spark, data_dir))
-    every_year = range(min(CHARGING_YEARS), max(CHARGING_YEARS) + 1)
-    edges = growth.interpolation_weights(spark, CHARGING_YEARS, every_year)
-    source = Source(weeks, {"model_year": [edges]})
-    return harmonize(source, keep=["geography", "metric", "model_year", "month"])
+    """Each county's stored charging kWh per month, for every year between its own model years.
+
+    A decade that a county lacks is bridged, and nothing is given before its first or after its last.
+    """
+    keys = ["geography", "metric", "month"]
+    weeks = Source(datasets.charging(ProjectTables(spark, data_dir)))
+    stored = harmonize(weeks, keep=[*keys, "model_year"])
+    annual = stored.withColumn("time_year", year_number(F.col("model_year")))
+    model_year = F.col("time_year").cast("string").alias("model_year")
+    every_year = growth.interpolate_years(annual, keys)
+    return every_year.select("geography", "metric", model_year, "month", "value")
 
 
 def derive_growth_rates(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcube.functions.units import KWH_PER_MWH
 from loadcube.model import DIMENSIONS, Selection, Source
+from loadcube.operators.time_resolution import placeable_weeks
 from loadcube.plans.derivation import derive_dataset, open_derived
 from loadcube.plans.harmonize import harmonize
 from loadcube.plans.query import (
@@ -18,9 +20,11 @@ from loadcube.plans.query import (
     ResultSettings,
     dataset_query,
     project_query,
+    query_project,
 )
 from loadcube.project import datasets, sources
 from loadcube.project.datasets import HOME_METRICS, PROJECT_WEEK, PROJECT_YEAR
+from loadcube.project.definition import load_project
 from loadcube.project.tables import ProjectTables
 from loadcube.sources.readers import Format
 from loadcube.timeaxis import Outside
@@ -162,6 +166,44 @@ def project_query_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_query(members, PROJECT_WEEK, filters={"model_year": ["2040"]}, result=result)
 
 
+def project_query_multi_metric(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    wrap: bool = True,
+) -> DataFrame:
+    """Solar profiles and installed capacities side by side, by state, model year and hour.
+
+    The profiles' UTC year and the capacities' own years are not the project's, so without `wrap`
+    they are an error. A capacity holds undivided in every hour.
+    """
+    tables = ProjectTables(spark, data_dir)
+    keys = ["dataset_id", "geography", "metric", "model_year", "ts"]
+    result = ResultSettings(
+        aggregations=[Aggregation(keys, {"geography": tables.chain("county", "state")})],
+        renames={"geography": "state"},
+        output=_result_table(spark, output_dir, overwrite),
+    )
+    project = load_project(tables, wrap)
+    return query_project(project, ["solar_profiles", "solar_capacities"], result=result)
+
+
+def map_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean growth rate of each planning area's counties, by building type and merged end use."""
+    tables = ProjectTables(spark, data_dir)
+    views = {
+        "geography": tables.chain("county", "area"),
+        "metric": tables.chain("outlook_metric", "outlook_use"),
+    }
+    result = ResultSettings(
+        aggregations=[Aggregation(["geography", "subsector", "metric"], views, "mean")],
+        renames={"geography": "area", "value": "rate"},
+    )
+    members = {"growth_rate": partial(sources.growth_rates, tables)}
+    return project_query(members, grid=None, result=result)
+
+
 def union_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings and homes in kWh by county, end use and hour, each under its id; no charging."""
     tables = ProjectTables(spark, data_dir)
@@ -216,7 +258,10 @@ def derive_mapped_charging(
     """Expand the charging weeks over the project's year on local clocks, and save the dataset."""
     tables, store = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
     keep = ["geography", "subsector", "metric", "model_year", "ts"]
-    hourly = harmonize(sources.charging(tables), PROJECT_YEAR, keep)
+    source = sources.charging(tables)
+    hourly = harmonize(source, PROJECT_YEAR, keep)
+    used = placeable_weeks(source.dataset.data, "geography", source.zones)
+    series = harmonize(replace(source, dataset=replace(source.dataset, data=used)), keep=keep[:-1])
     records = sources.base_records(tables, keep)
-    derive_dataset(hourly, PROJECT_YEAR, records, store, "mapped_charging", overwrite)
+    derive_dataset(hourly, PROJECT_YEAR, records, store, "mapped_charging", overwrite, series)
     return open_derived(spark, store, "mapped_charging").data

@@ -2,82 +2,131 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcube.functions import units
+from loadcube.functions import clock, units
 from loadcube.functions.numeric import or_zero
 from loadcube.model import Source
-from loadcube.operators.frames import expand_over, scale, sum_by, union_all, union_labelled
+from loadcube.operators.frames import expand_over, scale, spread, sum_by, union_all, union_labelled
 from loadcube.operators.layout import pivot_dimension
 from loadcube.operators.mapping import follow, map_disaggregate, reachable
 from loadcube.operators.records import attach_attributes, record_ids
-from loadcube.operators.time_resolution import shape_annual_totals
+from loadcube.operators.time_alignment import floor_to_hour, time_grid
 from loadcube.plans.harmonize import harmonize
 from loadcube.project import datasets, expectations, sources
-from loadcube.project.datasets import PROJECT_WEEK
+from loadcube.project.datasets import PROJECT_WEEK, PROJECT_YEAR, PROJECT_ZONE
 from loadcube.project.tables import ProjectTables
 from loadcube.sources.datasets import stack_dataset
 from loadcube.sources.writers import sink_parquet
-from loadcube.timeaxis import HOURS_PER_COMMON_YEAR, Outside
+from loadcube.timeaxis import HOURS_PER_WEEK, Label, Outside, TimeGrid
 from loadcube.workspace import concurrently, output_folder, stage
 
-MODEL_YEARS = (2010, 2020, 2030, 2040, 2050)
 DEMANDS = ("buildings_kwh", "homes_kwh", "charging_kwh", "benchmark_kwh")
 LOADS = (*DEMANDS, "solar_kwh", "other_fuels_kwh")
-KEYS = ("geography", "model_year", "scenario", "ts")
-BY_FUEL = ("geography", "metric", "model_year", "ts")
+DATED_LOADS = ("charging_kwh", "solar_kwh", "other_fuels_kwh")
+SERIES = ["geography", "model_year"]
+BY_FUEL = [*SERIES, "metric", "ts"]
 
 
 def build_whole_project(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    grid: TimeGrid = PROJECT_YEAR,
 ) -> DataFrame:
-    """Write the load of every hour of the project week by county, model year and scenario.
+    """Write the load of every hour of the project's year by county, model year and scenario.
 
     Each source of electricity has a column in kWh, which is 0 where it has no data:
 
     * buildings: modelled, and scaled to each year by the project's multipliers.
     * homes: modelled per scenario, and projected at the benchmark's growth rates.
-    * charging: representative weeks read on each county's clock.
-    * benchmark: the commercial end uses that no model covers.
-    * solar: profiles times installed capacity.
+    * charging: each month's representative week, read on the county's clock.
+    * benchmark: the year's commercial end uses that no model covers, shaped like the buildings.
+    * solar: profiles times installed capacity, wrapped from their UTC year.
+
+    Buildings and homes are modelled for one week, which repeats by weekday and hour. A row off the
+    whole hour counts in the hour that contains it. `grid` may narrow the year to some of its hours.
 
     Only the homes differ between scenarios. `net_kwh` is the first four less solar, and
     `other_fuels_kwh` is the modelled use of gas and the like. `undeclared_gaps` counts the series
     that a county's buildings lack without saying so, and warns that its load is understated.
     """
+    hours = range(PROJECT_YEAR.first_micros, PROJECT_YEAR.last_micros + 1, PROJECT_YEAR.step_micros)
+    within = grid.first_micros in hours and grid.last_micros in hours
+    if not within or (grid.step, grid.label) != (PROJECT_YEAR.step, Label.BEGINNING):
+        raise ValueError("the grid must be a range of hour starts within the project's year")
+
     tables = ProjectTables(spark, data_dir)
+    years = tables.model_years()
     builders = {
         "buildings_kwh": _buildings,
-        "homes_kwh": _projected_homes,
+        "homes_kwh": partial(_projected_homes, years=years),
         "charging_kwh": _charging,
-        "benchmark_kwh": _unmodelled_electricity,
+        "benchmark_kwh": partial(_unmodelled_electricity, years=years),
         "solar_kwh": _solar,
-        "gaps": _undeclared_gaps,
     }
 
-    def build(name: str) -> DataFrame:
-        return stage(builders[name](tables))
+    def build(builder: Callable[[ProjectTables], DataFrame]) -> DataFrame:
+        return stage(builder(tables).where(F.col("model_year").isin([f"{y:04}" for y in years])))
+
+    actions = {name: partial(build, builder) for name, builder in builders.items()}
+    parts = concurrently(spark, {**actions, "gaps": lambda: stage(_undeclared_gaps(tables))})
+    table = _assemble(parts, record_ids(tables.records("scenario"), "scenario"), grid)
+    path = f"{output_folder(spark, output_dir)}/project_load.parquet"
+    return sink_parquet(table, path, overwrite)
+
+
+def _hour_of_week() -> Column:
+    return clock.hour_of_week("ts", PROJECT_ZONE).alias("hour")
 
-    parts = concurrently(spark, {name: partial(build, name) for name in builders})
-    gaps, homes = parts.pop("gaps"), parts.pop("homes_kwh").withColumn("load", F.lit("homes_kwh"))
-    scenarios = record_ids(tables.records("scenario"), "scenario")
-    rows = union_all([expand_over(union_labelled(parts, "load"), scenarios), homes])
 
+def _side_by_side(rows: DataFrame, keys: Sequence[str], loads: Sequence[str]) -> DataFrame:
     load = F.when(F.col("metric") == "electricity", F.col("load")).otherwise("other_fuels_kwh")
-    in_years = rows.where(F.col("model_year").isin(*map(str, MODEL_YEARS)))
-    loads = pivot_dimension(in_years.withColumn("load", load), KEYS, "load", LOADS)
-    table = loads.join(gaps, "geography", "left").select(
+    labelled = rows.withColumns({"load": load, "hour": _hour_of_week()})
+    return pivot_dimension(labelled, [*SERIES, "hour", *keys], "load", loads)
+
+
+def _assemble(parts: dict[str, DataFrame], scenarios: DataFrame, grid: TimeGrid) -> DataFrame:
+    """Join the parts by hour of the week, and expand to the weeks of the grid after all shuffles."""
+
+    def labelled(*names: str) -> DataFrame:
+        return union_labelled({name: parts[name] for name in names}, "load")
+
+    shared = expand_over(labelled("buildings_kwh", "benchmark_kwh"), scenarios)
+    weekly = _side_by_side(union_all([shared, labelled("homes_kwh")]), ["scenario"], LOADS)
+    hourly = spread(labelled("charging_kwh", "solar_kwh"), SERIES)
+    entry = F.struct(F.unix_micros("ts"), F.struct(*DATED_LOADS))
+    by_hour = _side_by_side(hourly, ["ts"], DATED_LOADS).groupBy(*SERIES, "hour")
+    dated = by_hour.agg(F.map_from_entries(F.collect_list(entry)).alias("dated"))
+
+    known = labelled(*DEMANDS, "solar_kwh").select(*SERIES).distinct()
+    series = expand_over(spread(known.join(parts["gaps"], "geography", "left")), scenarios)
+    first_week = F.explode(F.sequence(F.lit(0), F.lit(min(grid.size, HOURS_PER_WEEK) - 1)))
+    ts = clock.slot_instant(F.col("slot"), grid)
+    week = series.withColumn("slot", first_week).withColumn("ts", ts).select("*", _hour_of_week())
+    filled = week.join(weekly.hint("merge"), [*SERIES, "hour", "scenario"], "left")
+    joined = spread(filled, [*SERIES, "hour"]).join(dated.hint("merge"), [*SERIES, "hour"], "left")
+
+    every_week = F.explode(F.sequence("slot", F.lit(grid.size - 1), F.lit(HOURS_PER_WEEK)))
+    instants = joined.withColumn("slot", every_week).withColumn("ts", ts)
+    rows = instants.withColumn("now", F.try_element_at("dated", F.unix_micros("ts")))
+    loads = {name: or_zero(name) for name in LOADS}
+    loads |= {name: loads[name] + or_zero(f"now.{name}") for name in DATED_LOADS}
+    return rows.select(
         F.col("geography").alias("county"),
-        *KEYS[1:],
-        *[or_zero(name).alias(name) for name in LOADS],
-        (sum(map(or_zero, DEMANDS)) - or_zero("solar_kwh")).alias("net_kwh"),
+        "model_year",
+        "scenario",
+        "ts",
+        *[load.alias(name) for name, load in loads.items()],
+        (sum(loads[name] for name in DEMANDS) - loads["solar_kwh"]).alias("net_kwh"),
         F.zeroifnull("count").alias("undeclared_gaps"),
     )
-    path = f"{output_folder(spark, output_dir)}/project_load.parquet"
-    return sink_parquet(table, path, overwrite)
 
 
 def _buildings(tables: ProjectTables) -> DataFrame:
@@ -87,47 +136,48 @@ def _buildings(tables: ProjectTables) -> DataFrame:
 
 def _charging(tables: ProjectTables) -> DataFrame:
     source = sources.by_fuel(tables, sources.charging(tables), "ev_metric")
-    return harmonize(source, PROJECT_WEEK, BY_FUEL)
+    return harmonize(source, PROJECT_YEAR, BY_FUEL)
 
 
 def _solar(tables: ProjectTables) -> DataFrame:
-    source = sources.solar(tables, datasets.solar_output(tables), Outside.DROP)
-    output = harmonize(source, PROJECT_WEEK, ["geography", "model_year", "ts"])
+    stored = datasets.solar_output(tables)
+    source = sources.solar(tables, replace(stored, data=floor_to_hour(stored.data)), Outside.WRAP)
+    output = harmonize(source, PROJECT_YEAR, [*SERIES, "ts"])
     return output.withColumn("metric", F.lit("electricity"))
 
 
-def _projected_homes(tables: ProjectTables) -> DataFrame:
+def _projected_homes(tables: ProjectTables, years: Sequence[int]) -> DataFrame:
     keep = ["geography", "subsector", "metric", "scenario", "ts"]
     base = harmonize(sources.homes(tables), PROJECT_WEEK, keep)
-    projected = sources.grow_homes(tables, base, MODEL_YEARS)
+    projected = sources.grow_homes(tables, base, years)
     by_fuel = follow(projected, "metric", [sources.end_use_to_fuel(tables)])
     return sum_by(by_fuel, [*BY_FUEL, "scenario"])
 
 
-def _unmodelled_electricity(tables: ProjectTables) -> DataFrame:
-    """An average week of the benchmark's commercial electricity for end uses that buildings lack.
+def _unmodelled_electricity(tables: ProjectTables, years: Sequence[int]) -> DataFrame:
+    """A week of the benchmark's commercial electricity for end uses that the buildings lack.
 
-    A state's total is split among its counties, and then among the hours, in proportion to the
-    modelled electricity of buildings.
+    A state's total is split among its counties and hours in proportion to the modelled electricity
+    of buildings, such that the week adds up to it when it repeats through the year.
     """
     modelled = reachable(tables.chain("building_metric", "end_use", "outlook_metric"))
     commercial = stack_dataset(datasets.outlook_electricity(tables)).where(
-        (F.col("subsector") != "dwellings") & F.col("time_year").isin(*MODEL_YEARS)
+        (F.col("subsector") != "dwellings") & F.col("time_year").isin(*years)
     )
     lacking = commercial.join(modelled, F.col("metric") == F.col("to_id"), "anti").withColumns(
         {"state": F.col("geography"), "model_year": F.col("time_year").cast("string")}
     )
-    week_in_kwh = units.factor("trillion_btu", "kWh") * PROJECT_WEEK.size / HOURS_PER_COMMON_YEAR
-    by_state = scale(sum_by(lacking, ["state", "model_year"]), week_in_kwh)
+    by_state = scale(sum_by(lacking, ["state", "model_year"]), units.factor("trillion_btu", "kWh"))
 
     places = {"geography": tables.chain("tract", "county")}
     buildings = Source(datasets.building_electricity(tables), places, Outside.WRAP)
-    shapes = stage(harmonize(buildings, PROJECT_WEEK, ["geography", "ts"]))
-    weights = sum_by(shapes, ["geography"]).withColumnRenamed("value", "weight")
+    shapes = harmonize(buildings, PROJECT_WEEK, ["geography", "ts"]).select("*", _hour_of_week())
+    weeks = time_grid(shapes.sparkSession, [PROJECT_YEAR]).groupBy(_hour_of_week()).count()
+    weights = scale(shapes.join(weeks, "hour"), F.col("count")).withColumnRenamed("value", "weight")
     located = attach_attributes(weights, "geography", tables.records("county"), ["state"])
-    by_county = map_disaggregate(by_state, "state", located).drop("state", "share")
-    hourly = shape_annual_totals(by_county, shapes, ["geography"], PROJECT_WEEK)
-    return hourly.withColumn("metric", F.lit("electricity"))
+    in_all_weeks = map_disaggregate(by_state, "state", located)
+    in_one_week = scale(in_all_weeks, 1 / F.col("count")).withColumn("metric", F.lit("electricity"))
+    return in_one_week.select(*BY_FUEL, "value")
 
 
 def _undeclared_gaps(tables: ProjectTables) -> DataFrame:

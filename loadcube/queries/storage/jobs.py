@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 
 from loadcube.functions.clock import local_date, shift
 from loadcube.functions.columns import one_row_each
+from loadcube.functions.numeric import row_total
 from loadcube.model import Dataset, Source
 from loadcube.operators.filters import filter_dimensions, filter_record_ids
 from loadcube.operators.frames import union_labelled
 from loadcube.operators.layout import unpivot_metrics
+from loadcube.operators.lookup import map_lookup, series_factors
 from loadcube.plans import conversion, extraction, uploads
 from loadcube.plans.harmonize import harmonize
+from loadcube.plans.refresh import refresh_cells
 from loadcube.project import datasets
 from loadcube.project.datasets import BUILDING_HOURS, BUILDING_METRICS, HOME_METRICS, PROJECT_ZONE
 from loadcube.project.tables import ProjectTables
-from loadcube.sources.versions import materialize, read_latest
+from loadcube.sources.versions import materialize, read_latest, write_version
 from loadcube.sources.writers import sink_tables
-from loadcube.timeaxis import HOUR
-from loadcube.workspace import concurrently, output_folder
+from loadcube.timeaxis import HOUR, Outside
+from loadcube.workspace import concurrently, output_folder, stage
 
 # The records of a small pilot project.
 PILOT = {
@@ -180,8 +183,7 @@ def compact_homes(
     """
     folders = ["scenario", "metric"]
     compact = conversion.compact_dataset(spark, root, output, folders, max_files, overwrite)
-    # Neither column is ever null, but Spark files empty text under its folder name for null.
-    return compact.fillna("", folders).groupBy(*folders, "geography").agg(
+    return compact.groupBy(*folders, "geography").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("value")).alias("null_values"),
         F.count_distinct("sample_id").alias("samples"),
@@ -226,12 +228,7 @@ def materialize_mapped_dataset(
     """
 
     def build() -> DataFrame:
-        tables = ProjectTables(spark, data_dir)
-        mappings = {
-            "geography": tables.chain("tract", "county"),
-            "subsector": tables.chain("building_type", "subsector"),
-        }
-        source = Source(datasets.building_electricity(tables), mappings)
+        source = _mapped_electricity(ProjectTables(spark, data_dir))
         return harmonize(source, keep=["geography", "subsector", "ts"])
 
     cells = materialize(spark, output_folder(spark, output_dir), "building_electricity", build)
@@ -244,3 +241,36 @@ def materialize_mapped_dataset(
     return reported.groupBy("report", "item").agg(
         F.count("*").alias("cells"), F.sum("value").alias("total"), F.max("value").alias("peak")
     )
+
+
+def refresh_mapped_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry the uploads into stored county electricity, and show which cells they revise or add.
+
+    The mapped series are stored as a first version, unless `output_dir` has one already. The
+    result is the next version, in which all cells that no upload feeds are reused.
+    """
+    tables, store = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
+    source, dimensions = _mapped_electricity(tables), ["geography", "subsector"]
+    build = partial(harmonize, source, datasets.PROJECT_WEEK, [*dimensions, "ts"])
+    lines = uploads.judge_lines(tables["load_uploads"], BUILDING_METRICS, BUILDING_HOURS)
+    hours = ["id", shift("ts", -HOUR).alias("ts"), row_total(source.dataset.metrics).alias("value")]
+    lookup = map_lookup(source.dataset.lookup, source.mappings)
+    steps = {
+        "stored": lambda: materialize(spark, store, "county_electricity", build),
+        "changes": lambda: stage(uploads.winning_lines(lines).select(hours)),
+        "factors": lambda: series_factors(lookup, dimensions),
+    }
+    series = source.dataset.data.select(hours)
+    cells = refresh_cells(series=series, dimensions=dimensions, **concurrently(spark, steps))
+    names = {"geography": "county", "value": "mwh", "previous": "previous_mwh"}
+    return write_version(cells, f"{store}/county_electricity").withColumnsRenamed(names)
+
+
+def _mapped_electricity(tables: ProjectTables) -> Source:
+    mappings = {
+        "geography": tables.chain("tract", "county"),
+        "subsector": tables.chain("building_type", "subsector"),
+    }
+    return Source(datasets.building_electricity(tables), mappings, Outside.KEEP)

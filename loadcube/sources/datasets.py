@@ -13,12 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcube import filesystem
+from loadcube.functions.clock import from_wall_clock
 from loadcube.functions.parsing import timestamp_from_parts
 from loadcube.model import Dataset
 from loadcube.operators.frames import scale
 from loadcube.operators.layout import add_trivial_dimensions, project_columns, unpivot_metrics
 from loadcube.operators.lookup import join_lookup, scaling_factor
-from loadcube.sources.readers import Format, scan_csv_typed, scan_json_lines, scan_parquet_typed
+from loadcube.sources.readers import (
+    Format,
+    TimeText,
+    scan_csv_typed,
+    scan_json_lines,
+    scan_parquet_typed,
+)
 from loadcube.timeaxis import (
     Annual,
     Label,
@@ -43,7 +50,8 @@ TIME_KINDS = {
 class TableFile:
     """A stored table: its place, its format, its columns in DDL, and new names for any of them.
 
-    `multiline` says that quoted text in a CSV table may hold line breaks.
+    `multiline` says that quoted text in a CSV table may hold line breaks. `time_format` is the
+    Spark pattern of the timestamps in a text file, unless they are in an ISO form.
     """
 
     path: str
@@ -51,14 +59,16 @@ class TableFile:
     schema: str
     renames: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = False
+    time_format: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The declared columns, bound by name and with their declared types."""
+    def read(self, spark: SparkSession, zone: str = "UTC") -> DataFrame:
+        """The declared columns and types, bound by name. Times without an offset are in `zone`."""
+        times = TimeText(zone, self.time_format)
         match Format(self.format):
             case Format.CSV:
-                table = scan_csv_typed(spark, self.path, self.schema, self.multiline)
+                table = scan_csv_typed(spark, self.path, self.schema, self.multiline, times)
             case Format.JSON_LINES:
-                table = scan_json_lines(spark, self.path, self.schema)
+                table = scan_json_lines(spark, self.path, self.schema, times)
             case Format.PARQUET:
                 table = scan_parquet_typed(spark, self.path, self.schema)
         return project_columns(table, table.columns, self.renames)
@@ -68,8 +78,8 @@ class TableFile:
 class DatasetSpec:
     """The files, layout and dimensions of a dataset. The fields mean what those of `Dataset` do.
 
-    A dataset on a `TimeGrid` stores either `ts` or `year`, `month`, `day` and `hour` on the grid's
-    clock.
+    A dataset on a `TimeGrid` stores either `ts` or `year`, `month`, `day` and `hour`. Whatever has
+    no offset, be it text, parts or a `timestamp_ntz`, is read on the grid's clock.
     """
 
     data: TableFile
@@ -77,6 +87,7 @@ class DatasetSpec:
     lookup: TableFile | None = None
     metrics: Sequence[str] | None = None
     trivial: Mapping[str, str] = field(default_factory=dict)
+    rates: bool = False
 
     def to_json(self) -> str:
         """The description as a JSON document with the same field names."""
@@ -113,13 +124,17 @@ def read_spec(spark: SparkSession, path: str) -> DatasetSpec:
 
 def open_dataset(spark: SparkSession, spec: DatasetSpec) -> Dataset:
     """The dataset in its stored layout, which is the cheapest one to filter and to map."""
-    data = spec.data.read(spark)
-    if isinstance(spec.time, TimeGrid) and "ts" not in data.columns:
-        ts = timestamp_from_parts(*map(F.col, TIME_PARTS), spec.time.zone)
+    on_grid = isinstance(spec.time, TimeGrid)
+    zone = spec.time.zone if on_grid else "UTC"
+    data = spec.data.read(spark, zone)
+    if dict(data.dtypes).get("ts") == "timestamp_ntz":
+        data = data.withColumn("ts", from_wall_clock("ts", zone))
+    elif on_grid and "ts" not in data.columns:
+        ts = timestamp_from_parts(*map(F.col, TIME_PARTS), zone)
         complaint = F.raise_error(F.format_string("no such time: %s-%s-%s hour %s", *TIME_PARTS))
         data = data.withColumn("ts", F.coalesce(ts, complaint)).drop(*TIME_PARTS)
     lookup = spec.lookup.read(spark) if spec.lookup else None
-    return Dataset(data, spec.time, lookup, spec.metrics, spec.trivial)
+    return Dataset(data, spec.time, lookup, spec.metrics, spec.trivial, spec.rates)
 
 
 def stack_dataset(dataset: Dataset, carry: Sequence[str] = ()) -> DataFrame:

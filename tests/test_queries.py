@@ -14,6 +14,7 @@ QUERIES = {name: query for name, query in available().items() if equivalent_sql(
 WITHOUT_SQL = {
     "approx_dimension_profile",
     "approx_load_percentiles",
+    "build_whole_project",
     "cluster_load_shapes",
     "infer_building_type",
     "sample_dataset",
