@@ -8,10 +8,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Runs of anything but ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# Runs of digits, the letters a to z and all that is not ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, which is three times as fast as testing ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+# Runs of ASCII letters and digits and of all that is not ASCII.
+PLAIN_WORD = f"[^{_SEPARATORS}]+"
+# Runs of anything but ASCII white space, which is all that Java counts as such.
+SPACED_WORD = r"\S+"
 
 # Intermediate tables name a document by id and text, so two texts under one id are not confused.
 KEY = ["id", "text_hash"]
@@ -72,7 +74,7 @@ def plain_words(text: Column) -> Column:
 
 def count_plain_words(text: Column) -> Column:
     """The number of `plain_words`, without the cost of changing their case."""
-    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
+    return F.regexp_count(text, F.lit(PLAIN_WORD)).cast("long")
 
 
 def with_grams(df: DataFrame, sizes: Iterable[int]) -> DataFrame:
