@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loadcube.sources import metadata, readers, versions, writers
-from loadcube.sources.datasets import DatasetSpec, TableFile, load_dataset
+from loadcube.sources.datasets import DatasetSpec, TableFile, load_dataset, open_dataset
 from loadcube.sources.readers import Format
 from loadcube.timeaxis import Annual, Label, RepresentativeWeek, TimeGrid
 from tests.helpers import rows
@@ -241,3 +241,49 @@ def test_a_kept_table_is_built_only_until_a_run_finishes_it(spark, frame, tmp_pa
     assert rows(versions.materialize(spark, str(tmp_path), "kept", build)) == [(1,)]
     versions.materialize(spark, str(tmp_path), "kept", build, refresh=True)
     assert rows(spark.table("kept")) == [(2,)]
+
+
+def test_a_failed_overwrite_leaves_both_tables_of_a_pair(spark, frame, tmp_path):
+    old = frame("id long", (1,))
+    writers.sink_two_table(old, old, str(tmp_path))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 5).isNull())
+    with pytest.raises(Exception, match="is not true"):
+        writers.sink_two_table(frame("id long", (2,)), failing, str(tmp_path), overwrite=True)
+    assert [rows(spark.read.parquet(str(path))) for path in tmp_path.iterdir()] == [[(1,)]] * 2
+
+
+def test_empty_text_survives_in_a_partition_column(spark, frame, tmp_path):
+    table = frame("kind string, n int", ("", 1), (None, 2), ('""', 3), ('"', 4), ('"a"', 5))
+    path = str(tmp_path / "table")
+    assert rows(writers.sink_compacted(table, path, 1, partition_by=["kind"])) == rows(table)
+    assert rows(readers.scan_parquet_typed(spark, path, table.schema)) == rows(table)
+
+
+def test_folders_of_one_file_each_are_written_by_several_tasks(spark, tmp_path):
+    table = spark.range(8000).withColumn("kind", F.col("id") % 4)
+    written = writers.sink_compacted(table, str(tmp_path / "t"), 1, partition_by=["kind"])
+    assert len(written.inputFiles()) == 4
+    assert len({Path(path).name.split("-")[1] for path in written.inputFiles()}) >= 3
+
+
+def test_association_tables_are_replaced_as_a_whole(frame, tmp_path):
+    schema, folder = "sector string, metric string", tmp_path / "gaps"
+    for pattern in [("com", None), (None, "fans")]:
+        metadata.sink_associations(frame(schema, pattern), ["sector", "metric"], str(folder), True)
+    assert [path.name for path in folder.iterdir()] == ["metric.csv"]
+
+
+@pytest.mark.parametrize(
+    ("name", "content", "schema", "pattern"),
+    [
+        ("t.csv", "ts\n2012-11-04 01:00:00\n", "ts timestamp", None),
+        ("t.csv", "ts\n2012-11-04T07:00:00Z\n", "ts timestamp", None),
+        ("t.csv", "ts\n2012-11-04 01:00:00\n", "ts timestamp_ntz", None),
+        ("t.json", '{"ts": "04/11/2012 01:00"}', "ts timestamp", "dd/MM/yyyy HH:mm"),
+        ("t.csv", "year,month,day,hour\n2012,11,4,1", "year int, month int, day int, hour int", None),
+    ],
+)
+def test_every_layout_is_read_in_the_declared_zone(spark, tmp_path, name, content, schema, pattern):
+    file = TableFile(write(tmp_path / name, content), name[2:], schema, time_format=pattern)
+    spec = DatasetSpec(file, TimeGrid.of_year(2012, "America/Denver"))
+    assert rows(open_dataset(spark, spec).data) == [("2012-11-04 07:00",)]
