@@ -64,7 +64,8 @@ def take_census(
         tally = _Tally(keys, counts, marks)
         shared = tally.counts[tally.places] > counts
         lengths = pc.list_value_length(packets["keys"]).to_numpy()
-        sender, place = np.repeat(packets["chunk"].to_numpy(), lengths)[shared], tally.places[shared]
+        sender = np.repeat(packets["chunk"].to_numpy(), lengths)[shared]
+        place = tally.places[shared]
         bucket = np.full(len(sender), packets["bucket"][0].as_py())
         return _pack(sender, sender, bucket, keys[shared], tally.counts[place], tally.marks[place])
 

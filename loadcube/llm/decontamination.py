@@ -52,7 +52,7 @@ DEFAULT_RULE = ContaminationRule()
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Each row's `doc_id`, `n_words`, `n_hit`, `item_ids`, `spans` and whether it is `contaminated`.
+    """Each row's `doc_id`, `n_words`, `n_hit`, `item_ids`, `spans` and verdict `contaminated`.
 
     `benchmark` has `item_id` and `text`. `spans` are the occurrences of its windows, and `item_ids`
     their items as sorted strings. ASCII case and punctuation are ignored. Null and empty texts
@@ -103,7 +103,8 @@ def _occurrences(texts: DataFrame, item_windows: DataFrame, rule: ContaminationR
     sizes = [row.k for row in windows.select("k").distinct().collect()]
 
     split = texts.select(*KEY, plain_words(F.col("text")).alias("words"))
-    corpus = with_grams(split, sizes).select(*KEY, "gram", "position", F.size("words").alias("room"))
+    room = F.size("words").alias("room")
+    corpus = with_grams(split, sizes).select(*KEY, "gram", "position", room)
     candidates = stage(_candidates(corpus, _prefixes(windows, corpus, sizes)))
     return stage(_verify(texts, candidates, windows))
 
@@ -132,7 +133,7 @@ def _prefixes(windows: DataFrame, corpus: DataFrame, sizes: list[int]) -> DataFr
 
 
 def _candidates(corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The places where a window fits into a text and enough of its prefix is at the right offset."""
+    """The places where a window fits into a text and enough of its prefix is in position."""
     aligned = _join_grams(corpus, prefixes).withColumn("start", F.expr("position - offset"))
     fitting = aligned.where("start >= 0 and start + length <= room")
     votes = fitting.groupBy(*KEY, "window", "start", "needed").count()
@@ -140,7 +141,7 @@ def _candidates(corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _verify(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> DataFrame:
-    """The candidates whose stretch of the text lacks no more shingles than their window can spare."""
+    """The candidates whose stretch of text lacks no more shingles than their window can spare."""
     claim = F.struct("window", "start", "length", "k", "spare", F.col("words").alias("wanted"))
     described = join_salted(candidates, windows, ["window"])
     claims = described.groupBy(*KEY).agg(F.collect_list(claim).alias("claims"))

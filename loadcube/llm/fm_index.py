@@ -60,7 +60,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """An index of texts of non-negative symbols. Text `i` starts at `offsets[i]`, with `ranks[i]`."""
+    """An index of texts of non-negative symbols. Text `i` starts at `offsets[i]` and has a rank."""
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, ranks: np.ndarray):
         separated = np.insert(symbols + 1, offsets[1:], 0)
@@ -73,7 +73,7 @@ class FMIndex:
         self.shifts = smaller - leaves
 
     def extend(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """A step of backward search: the suffixes that are a symbol and then one within `bounds`."""
+        """A step of backward search: the suffixes that are a symbol and then one in `bounds`."""
         return self.shifts[symbols + 1] + self.transform.descend(symbols + 1, bounds)
 
     def matching_statistics(

@@ -312,7 +312,7 @@ class _PrefixMinima:
         return np.minimum(least + 1, self.text.cap)
 
     def _complete(self, step: _Step) -> np.ndarray:
-        """Compare symbols where no tuple brought a value: in chains and at a symbol's first seed."""
+        """Compare symbols where no tuple brought a value: in chains and at the first seed."""
         unknown = (step.common < 0) | (changes(step.induced) & ~step.induced)
         new_symbol = changes(step.symbols)
         unknown[0], new_symbol[0] = True, self.passed == 0

@@ -121,8 +121,8 @@ def mix_sources(
     weights = weights(list(sizes)) if callable(weights) else weights
     targets = capped_targets(sizes, weights, share * sum(sizes.values()), max_epochs)
     plans = [
-        SourcePlan(number, source, size, targets[source], _draws(size, targets[source], block_words))
-        for number, (source, size) in enumerate(sizes.items())
+        SourcePlan(number, name, size, targets[name], _draws(size, targets[name], block_words))
+        for number, (name, size) in enumerate(sizes.items())
     ]
     schema = "number long, source string, source_size long, target double"
     sources = F.broadcast(constant_frame(docs.sparkSession, map(asdict, plans), schema))
@@ -209,7 +209,7 @@ def _source_sizes(distinct: DataFrame) -> dict[str | None, int]:
 
 
 def _draws(size: int, target: float, block_words: int) -> int:
-    """The number of blocks, taken pass by pass with the short one last, that is nearest a target."""
+    """How many blocks, taken pass by pass with the short one last, come nearest to a target."""
     if not size:
         return 0
     epochs, rest = divmod(target, size)

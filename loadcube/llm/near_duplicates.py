@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadcube.llm.arrays import changes, list_array, owners_of
 from loadcube.llm.census import ROW_BYTES, Survey, parts_for, take_census
@@ -95,7 +96,8 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """Each row's `doc_id`, `n_shingles` and `component_id`: the least id that links reach."""
         joined = self._rows.join(self._stars().toDF("id", "least"), "id", "left")
-        return joined.select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+        component_id = F.coalesce("least", "doc_id").alias("component_id")
+        return joined.select("doc_id", "n_shingles", component_id)
 
     def survivors(self) -> DataFrame:
         """The input without near duplicates: of each class, the row with the least id, once."""
@@ -120,7 +122,7 @@ class JaccardJoin:
 
         Unlike the classes, these grow with the square of a crowd of near copies.
         """
-        members = self._sets.withColumn("class", F.col("id")).withColumn("group", F.explode("groups"))
+        members = self._sets.withColumns({"class": F.col("id"), "group": F.explode("groups")})
         links = self._search(members, all_links=True).distinct()
         doc_id = F.nullif("high", F.lit(NULL_ID)).alias("doc_id")
         return links.select(doc_id, F.col("low").alias("other_id"), "similarity")
@@ -176,7 +178,7 @@ class JaccardJoin:
             links = list(_links_in_blocks(rows, similarity, all_links))
             return pa.table(list(zip(*links)) or [[], [], []], LINKS)
 
-        return placed.groupBy("shard").applyInArrow(search, "high long, low long, similarity double")
+        return placed.groupBy("shard").applyInArrow(search, from_arrow_schema(LINKS))
 
 
 def _survey(similarity: Similarity, rows: pa.Table) -> Survey:

@@ -188,7 +188,8 @@ def _trim(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for rows in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
         tokens = windows.split(rows["text"])
         text = owners_of(pc.list_value_length(rows["spans"]).fill_null(0).to_numpy())
-        bounds = (tokens.offsets[text] + end.to_numpy() for end in rows["spans"].flatten().flatten())
+        listed = rows["spans"].flatten()
+        bounds = (tokens.offsets[text] + listed.field(end).to_numpy() for end in ("start", "end"))
         text, starts, ends = _merge_spans(text, *bounds)
         local = [starts - tokens.offsets[text], ends - tokens.offsets[text]]
         first_spans = np.searchsorted(text, np.arange(len(rows) + 1))

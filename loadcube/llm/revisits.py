@@ -29,6 +29,7 @@ PROTECTED_HEADERS = (
 )
 # Query parameters that only track the visitor.
 TRACKING_PARAMETER = r"^(utm_[a-z]+|fbclid|gclid)(=|$)"
+DEFAULT_PORT = r"^(http:.*):80$|^(https:.*):443$"
 URL_PARTS = r"(?s)^(?:([^:/?#]+://)(?:[^/?#]*@)?([^/?#]*))?([^?#]*)\??([^#]*)"
 
 
@@ -40,7 +41,7 @@ def canonical_url(url: Column) -> Column:
     """
     url = F.nullif(F.trim(url), F.lit(""))
     scheme, host, path, query = (F.regexp_extract(url, URL_PARTS, part) for part in (1, 2, 3, 4))
-    origin = F.regexp_replace(F.lower(F.concat(scheme, host)), "^(http:.*):80$|^(https:.*):443$", "$1$2")
+    origin = F.regexp_replace(F.lower(F.concat(scheme, host)), DEFAULT_PORT, "$1$2")
     wanted = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))
     parameters = F.regexp_replace(F.array_join(F.sort_array(wanted), "&"), "^(?=.)", "?")
     return F.concat(origin, F.regexp_replace(path, "^$", "/"), parameters)

@@ -66,7 +66,7 @@ def hilbert_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `hilbert_shards` to a new path: a folder per shard, files in slot order."""
+    """Write the result of `hilbert_shards` to a new path, a folder per shard, in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

@@ -153,7 +153,8 @@ def contamination(texts: list[tuple], items: list[tuple]) -> list[tuple]:
                     hit.update(range(start, start + width))
                     quoted |= owners[window]
         ids = sorted(str(item_id) for item_id in quoted - {None})
-        result.append((doc_id, len(words), len(hit), ids, bool(hit) and 20 * len(hit) >= len(words)))
+        contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        result.append((doc_id, len(words), len(hit), ids, contaminated))
     return result
 
 

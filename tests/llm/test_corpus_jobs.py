@@ -58,7 +58,8 @@ def test_benchmark_contamination(spark, tiny_dir, sample):
 
 
 def test_near_duplicate_classes(spark, small_dir):
-    expected = corpus.components(stored(small_dir, "documents", "doc_id", "text"), 3, Fraction(9, 10))
+    texts = stored(small_dir, "documents", "doc_id", "text")
+    expected = corpus.components(texts, 3, Fraction(9, 10))
     assert rows(jobs.near_duplicate_classes(spark, small_dir)) == ordered(expected)
 
 

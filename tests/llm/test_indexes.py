@@ -23,7 +23,9 @@ from loadcube.llm.spill import Spill, SpillQueue
 
 thorough = settings(max_examples=150, deadline=None, database=None)
 runs = st.tuples(st.lists(st.integers(1, 4), min_size=1, max_size=6), st.integers(1, 25))
-repetitive = st.lists(runs, max_size=8).map(lambda parts: [s for unit, n in parts for s in unit * n])
+repetitive = st.lists(runs, max_size=8).map(lambda each: [s for unit, n in each for s in unit * n])
+ranked_texts = st.lists(st.tuples(repetitive, st.integers(0, 3)), min_size=1, max_size=4)
+flagged_sets = st.lists(st.tuples(st.sets(st.integers(0, 12)), st.booleans()), max_size=10)
 
 
 def padded(symbols, cap, spill):
@@ -64,7 +66,8 @@ def test_induced_sorting_gives_the_suffix_and_prefix_arrays(symbols, batch, cap)
 
 def test_sorting_needs_far_less_memory_than_the_text_and_leaves_no_files(tmp_path):
     half = np.random.default_rng(1).integers(1, 30, 600_000)
-    text = padded(np.concatenate([half, np.full(200_000, 7), half]), 200, Spill(str(tmp_path), 2048))
+    symbols = np.concatenate([half, np.full(200_000, 7), half])
+    text = padded(symbols, 200, Spill(str(tmp_path), batch=2048))
     tracemalloc.start()
     long_prefixes = sum(np.count_nonzero(common == 200) for _, common in sort_suffixes(text))
     _, peak = tracemalloc.get_traced_memory()
@@ -87,7 +90,7 @@ def test_the_queue_keeps_arrival_order_through_its_file(tmp_path):
 
 
 @thorough
-@given(st.lists(st.tuples(repetitive, st.integers(0, 3)), min_size=1, max_size=4), st.integers(1, 9))
+@given(ranked_texts, st.integers(1, 9))
 def test_matching_statistics_look_only_at_texts_of_lower_rank(ranked, cap):
     texts = *in_a_row([text for text, _ in ranked]), np.array([rank for _, rank in ranked])
     expected = [
@@ -112,7 +115,7 @@ def test_merge_skip_counts_like_a_counter(lists, needed):
 
 
 @thorough
-@given(st.lists(st.tuples(st.sets(st.integers(0, 12)), st.booleans()), max_size=10), st.integers(1, 8))
+@given(flagged_sets, st.integers(1, 8))
 def test_divide_skip_finds_every_earlier_indexed_set_with_enough_overlap(rows, needed):
     sets, indexed = [each for each, _ in rows], np.array([flag for _, flag in rows], bool)
     index = InvertedIndex(*in_a_row(sets), indexed)
@@ -122,7 +125,7 @@ def test_divide_skip_finds_every_earlier_indexed_set_with_enough_overlap(rows, n
         assert list(index.search(query, needed, lambda _: True)) == expected
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (5, 8, 9, 10)])
 def test_similar_sets_share_one_of_their_rarest_signatures(threshold):
     random = np.random.default_rng(2)
     for size in [*range(1, 60), 130, 195, 290]:

@@ -26,7 +26,8 @@ def mix(docs):
 
 def test_every_source_gives_its_target_to_within_half_a_block(mix):
     usage = mix.usage()
-    assert rows(usage, "doc_id", "size") == ordered((r[0], len(spaced(r[1]))) for r in awkward_rows())
+    sizes = ordered((doc_id, len(spaced(text))) for doc_id, text, *_ in awkward_rows())
+    assert rows(usage, "doc_id", "size") == sizes
     assert usage.where("taken > 3 * size").isEmpty()
     sources = rows(usage.groupBy("source", "source_size", "target").sum("size", "taken"))
     for _, source_size, target, size, taken in sources:
@@ -84,7 +85,8 @@ def test_shards_do_not_depend_on_the_input_s_partitions(docs):
 def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
     skewed = F.pow(F.lit(1.3), F.col("id") % 64).alias("x")
     named = F.format_string("%02d", F.expr("id div 64")).alias("y")
-    grid = spark.range(4096).select(F.col("id").alias("doc_id"), F.lit("").alias("text"), skewed, named)
+    grid = spark.range(4096).select("*", skewed, named).toDF("doc_id", "x", "y")
+    grid = grid.withColumn("text", F.lit(""))
     write_shards(hilbert_shards(grid, ["x", "y"], 64), str(tmp_path / "shards"))
     files = list(ds.dataset(tmp_path / "shards").get_fragments())
     for wanted in (ds.field("x") == 1.0, ds.field("y") == "40"):

@@ -44,7 +44,7 @@ def test_rules_hold_on_labels_that_they_were_not_learned_from(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
     judged = judge_quality(docs, rules).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    shares = judged.where("not base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = judged.where("not base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
     kept = dict(rows(shares))
     assert kept[0] < 0.02 and kept[1] > 0.99
 

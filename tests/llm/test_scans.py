@@ -63,8 +63,13 @@ def test_neighbouring_diagonals_merge_and_edits_lower_the_score(texts):
         words[:12],
     ]
     scanned = scan_licenses(texts(*map(" ".join, variants)), [Template("t", " ".join(words), 0.8)])
-    expected = [(0, 2, 22, 1.0), (1, 0, 22, 0.9), (2, 1, 20, 0.95), (3, 0, 20, 0.95), (3, 27, 47, 1)]
-    assert spans(scanned) == expected
+    assert spans(scanned) == [
+        (0, 2, 22, 1.0),
+        (1, 0, 22, 0.9),
+        (2, 1, 20, 0.95),
+        (3, 0, 20, 0.95),
+        (3, 27, 47, 1.0),
+    ]
 
 
 def test_every_notice_is_recognized(texts):
@@ -98,7 +103,8 @@ def test_a_twentieth_is_enough(frame, texts):
 def test_lower_containment_tolerates_a_changed_word(frame, texts):
     item = "a b c d e f g h i j k l m"
     given = texts(item.replace("g", "x"), item.replace("d", "x").replace("j", "x"))
-    found = find_contamination(given, frame(BENCHMARK, (1, item)), ContaminationRule(containment=0.7))
+    tolerant = ContaminationRule(containment=0.7)
+    found = find_contamination(given, frame(BENCHMARK, (1, item)), tolerant)
     assert rows(found, "doc_id", "n_hit") == [(0, 13), (1, 0)]
 
 
