@@ -39,7 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words go, and `n_chars` is the length of what was taken.
     """
-    return mix_sources(docs, stepped_weights).documents().withColumn("n_chars", F.length("text").cast("long"))
+    taken = mix_sources(docs, stepped_weights).documents()
+    return taken.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
