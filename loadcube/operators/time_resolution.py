@@ -75,7 +75,7 @@ def expand_representative_week(
 
 
 def placeable_weeks(weeks: DataFrame, geography: str, records: DataFrame) -> DataFrame:
-    """The rows of representative weeks that a whole year uses: valid slots in places with a zone."""
+    """The rows of representative weeks that a year uses: valid slots in places with a zone."""
     zoned = records.where(clock.valid_zone(F.col("time_zone")).isNotNull())
     valid = weeks.where(clock.week_slot(Label.BEGINNING).isNotNull())
     return join_salted(valid, zoned.select(F.col("id").alias(geography)), [geography], "semi")

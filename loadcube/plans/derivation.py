@@ -46,7 +46,8 @@ def derive_dataset(
     known = union_labelled(by_column, "dimension").distinct()
     in_use = distinct_ids(series, list(records)).join(known, ["dimension", "id"], "left")
     described = in_use.withColumn("name", F.coalesce("name", "id")).drop("row_count")
-    sink_together({**pending, records_path: Table(described, partition_by=["dimension"])}, overwrite)
+    pending[records_path] = Table(described, partition_by=["dimension"])
+    sink_together(pending, overwrite)
 
     spark, description = cube.sparkSession, f"{folder}/dataset.json"
     if overwrite:

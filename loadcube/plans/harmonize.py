@@ -143,7 +143,8 @@ def _change_time_axis(source: Source, grid: TimeGrid, keep: Sequence[str]) -> Da
         dimensions = list(dict.fromkeys([*dimensions, "geography"]))
     if source.wraps_years:
         each_year = F.explode(F.lit(list(grid.years)))
-        cube = _map_and_sum(_with_model_years(source), dimensions).withColumn("time_year", each_year)
+        yearless = _map_and_sum(_with_model_years(source), dimensions)
+        cube = yearless.withColumn("time_year", each_year)
     else:
         cube = _map_and_sum(source, [*dimensions, *time.columns])
 
@@ -181,7 +182,7 @@ def _with_model_years(source: Source) -> Source:
 def _years_for(annual: DataFrame, grid: TimeGrid, outside: Outside) -> DataFrame:
     inside = F.col("time_year").isin(*grid.years)
     if outside == Outside.ERROR:
-        complaint = f"the year %s is outside {grid.start} to {grid.end}, and wrapping is not allowed"
+        complaint = f"year %s is outside {grid.start} to {grid.end}, and wrapping is not allowed"
         return require(annual, inside, F.format_string(complaint, "time_year"))
     return annual if outside == Outside.KEEP else annual.where(inside)
 

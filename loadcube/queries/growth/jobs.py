@@ -28,7 +28,7 @@ def interpolate_model_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolate_charging_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's stored charging kWh per month, for every year between its own model years.
 
-    A decade that a county lacks is bridged, and nothing is given before its first or after its last.
+    A decade that a county lacks is bridged. Nothing is given before its first or after its last.
     """
     keys = ["geography", "metric", "month"]
     weeks = Source(datasets.charging(ProjectTables(spark, data_dir)))

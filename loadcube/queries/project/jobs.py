@@ -190,7 +190,7 @@ def project_query_multi_metric(
 
 
 def map_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean growth rate of each planning area's counties, by building type and merged end use."""
+    """The mean growth rate of each planning area's counties, by type and merged end use."""
     tables = ProjectTables(spark, data_dir)
     views = {
         "geography": tables.chain("county", "area"),

@@ -93,7 +93,7 @@ def _side_by_side(rows: DataFrame, keys: Sequence[str], loads: Sequence[str]) ->
 
 
 def _assemble(parts: dict[str, DataFrame], scenarios: DataFrame, grid: TimeGrid) -> DataFrame:
-    """Join the parts by hour of the week, and expand to the weeks of the grid after all shuffles."""
+    """Join the parts by hour of the week, and expand to the grid's weeks after all shuffles."""
 
     def labelled(*names: str) -> DataFrame:
         return union_labelled({name: parts[name] for name in names}, "load")

@@ -86,8 +86,8 @@ class Table:
         spark, schema = self.df.sparkSession, self.df.schema
         match Format(self.format):
             case Format.PARQUET:
-                stored = spark.read.schema(schema).parquet(path)
-                return from_folder_names(stored, self.partition_by).select(*map(named, schema.names))
+                stored = spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
+                return from_folder_names(stored, self.partition_by)
             case Format.JSON_LINES:
                 return scan_json_lines(spark, path, schema)
             case Format.CSV:

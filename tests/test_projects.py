@@ -72,7 +72,8 @@ def test_rates_are_copied_and_averaged_but_never_summed(frame):
     assert rows(dataset_query(rates, places)) == expected
     assert rows(dataset_query(rates, places, TWO_HOURS).drop("ts")) == ordered(2 * expected)
 
-    merged = by("geography", function="mean", geography=[frame(EDGES, *[(p, "n", 2.0) for p in "xy"])])
+    to_north = [frame(EDGES, ("x", "n", 2.0), ("y", "n", 2.0))]
+    merged = by("geography", function="mean", geography=to_north)
     assert rows(dataset_query(rates, places, result=merged)) == [("n", 0.03, 3)]
     with pytest.raises(ValueError, match="cannot be summed"):
         dataset_query(rates, places, result=by("geography"))
@@ -106,7 +107,8 @@ def test_each_planted_fault_fails_its_own_check(spark, frame, tmp_path):
         ("repeated year", "bad_time", 1),
         ("stranger", "unknown_record", 2),
     ]
-    offenders = spark.read.parquet(str(tmp_path / "offenders")).where("dataset in ('floats', 'hole')")
+    written = spark.read.parquet(str(tmp_path / "offenders"))
+    offenders = written.where("dataset in ('floats', 'hole')")
     assert rows(offenders, "column_name", "geography") == [(None, "a"), ("value", None)]
 
 
@@ -140,4 +142,5 @@ def test_a_derived_dataset_lists_exactly_the_ids_in_use(spark, awkward_dir, tmp_
     (folder,) = tmp_path.iterdir()
     listed = spark.read.parquet(str(folder / "dimensions.parquet"))
     for (name,) in rows(listed.select("dimension").distinct()):
-        assert rows(listed.where(f"dimension = '{name}'"), "id") == rows(data.select(name).distinct())
+        in_use = data.select(name).distinct()
+        assert rows(listed.where(f"dimension = '{name}'"), "id") == rows(in_use)

@@ -67,7 +67,8 @@ def test_running_totals_of_a_hot_key_span_partitions(frame):
         expected.append((key, turn, value, sum(so_far[key]) if so_far[key] else None))
         so_far[key].append(value)
     table = frame("key string, turn int, value long", *given).repartition(3)
-    assert rows(over_earlier_rows(table, ["key"], ["turn"], F.sum, "value", "sum")) == ordered(expected)
+    totals = over_earlier_rows(table, ["key"], ["turn"], F.sum, "value", "sum")
+    assert rows(totals) == ordered(expected)
 
 
 def test_a_hub_s_neighbours_all_point_to_the_least_node(frame):

@@ -280,7 +280,7 @@ def test_association_tables_are_replaced_as_a_whole(frame, tmp_path):
         ("t.csv", "ts\n2012-11-04T07:00:00Z\n", "ts timestamp", None),
         ("t.csv", "ts\n2012-11-04 01:00:00\n", "ts timestamp_ntz", None),
         ("t.json", '{"ts": "04/11/2012 01:00"}', "ts timestamp", "dd/MM/yyyy HH:mm"),
-        ("t.csv", "year,month,day,hour\n2012,11,4,1", "year int, month int, day int, hour int", None),
+        ("t.csv", "year,month,day,hour\n2012,11,4,1", "year int,month int,day int,hour int", None),
     ],
 )
 def test_every_layout_is_read_in_the_declared_zone(spark, tmp_path, name, content, schema, pattern):

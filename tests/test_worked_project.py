@@ -56,9 +56,11 @@ INSERT INTO mapping_edges (mapping, from_id, to_id, from_fraction) VALUES
     ('end_use_to_outlook_metric', 'air', 'el_chill', 1),
     ('end_use_to_outlook_metric', 'plugs', 'el_misc', 1),
     ('ev_bin_to_subsector', 'bin', 'car', 1),
-    ('ev_metric_to_end_use', 'ev_home', 'plugs', 1), ('ev_metric_to_end_use', 'ev_work', 'plugs', 1),
+    ('ev_metric_to_end_use', 'ev_home', 'plugs', 1),
+    ('ev_metric_to_end_use', 'ev_work', 'plugs', 1),
     ('panel_to_subsector', 'p', 'rooftop', 1),
-    ('solar_year_to_model_year', '2030', '2030', 1), ('solar_year_to_model_year', '2040', '2040', 1);
+    ('solar_year_to_model_year', '2030', '2030', 1),
+    ('solar_year_to_model_year', '2040', '2040', 1);
 
 INSERT INTO home_loads VALUES
     (1, 'H1', 'villa', 'as_built', 'el_plug', '2012-10-29 05:00:00+00', 2),
@@ -98,7 +100,8 @@ def run(spark, tiny_dir, tmp_path_factory):
 
 def test_the_whole_project_has_every_hour_and_conserves_each_source(run):
     load = run("build_whole_project")
-    sizes = load.groupBy("county", "model_year", "scenario").agg(F.count("*"), F.count_distinct("ts"))
+    series = load.groupBy("county", "model_year", "scenario")
+    sizes = series.agg(F.count("*"), F.count_distinct("ts"))
     years, scenarios = ("2030", "2040", "2060"), ("base", "pumps")
     assert rows(sizes) == [("c1", year, s, 8784, 8784) for year in years for s in scenarios]
 
@@ -204,7 +207,8 @@ def test_overlapping_selectors_each_count_a_row(run):
 
 
 def test_collapsing_keeps_places_without_a_record(run):
-    cells = run("collapse_dimension").where("scenario = 'as_built' and subsector = 'all_subsectors'")
+    collapsed = run("collapse_dimension").where("subsector = 'all_subsectors'")
+    cells = collapsed.where("scenario = 'as_built'")
     expected = [(None, MIDNIGHT, None), ("H1", MIDNIGHT, 12), ("H1", ONE, 6), ("H2", MIDNIGHT, 1)]
     assert rows(cells, "geography", "ts", "value") == expected
 
@@ -271,4 +275,5 @@ def test_dimension_records(run):
 
 def test_representative_weeks(run):
     faults = run("check_representative_weeks").where("geography = 'c3'")
-    assert rows(faults) == [("c3", "bin", "2030", 2016, 0, 1, 0), ("c3", "bin", "2050", 2015, 1, 0, 0)]
+    expected = [("2030", 2016, 0, 1, 0), ("2050", 2015, 1, 0, 0)]
+    assert rows(faults) == [("c3", "bin", *row) for row in expected]
