@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from loadcube.functions.columns import all_of, named
 from loadcube.workspace import task_count
@@ -14,6 +13,7 @@ from loadcube.workspace import task_count
 MAX_HOT_KEYS = 500
 # A hot key is cut into pieces that are this much smaller than a task, so that they deal out evenly.
 PIECES_PER_TASK = 8
+EXACT_TYPES = ("string", "binary", "int", "bigint", "date", "timestamp", "timestamp_ntz")
 
 
 def join_nulls_equal(
@@ -61,7 +61,8 @@ def join_salted(
     listed = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
     pieces = F.when(key.isin(list(hot)), listed[key]).otherwise(1)
     # A partition holds the same rows when it is computed again, so this salt survives a retry.
-    cells = [named(cell.name) for cell in facts.schema if isinstance(cell.dataType, AtomicType)]
+    # Floating-point sums might differ in their last digit, and play no part in it.
+    cells = [named(name) for name, kind in facts.dtypes if kind in EXACT_TYPES]
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *cells), pieces))
     if not nulls_equal:
         salted = salted.repartition(task_count(facts.sparkSession), *keys, "_salt")
