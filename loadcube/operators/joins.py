@@ -42,6 +42,7 @@ def join_salted(
     keys: Sequence[str],
     how: str = "inner",
     nulls_equal: bool = False,
+    first_match: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti-join of facts that have to stay row for row.
 
@@ -49,15 +50,21 @@ def join_salted(
     its share of the rows, and every piece gets a copy of the matching rows of `table`. Adaptive
     execution alone would miss much of this skew: it goes by compressed bytes, and copies of one
     row compress to almost nothing.
+
+    With `first_match`, repeated keys of `table` count once, at no cost of a further shuffle.
     """
     join = join_nulls_equal if nulls_equal else type(facts).join
+
+    def matches(rows: DataFrame, *salt: str) -> DataFrame:
+        return rows.dropDuplicates([*keys, *salt]) if first_match else rows
+
     if fits_broadcast(table):
-        return join(facts, F.broadcast(table), list(keys), how)
+        return join(facts, F.broadcast(matches(table)), list(keys), how)
     # Equal keys hash alike only if they have the same type on both sides.
     key = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in keys])
     hot = {} if facts.isStreaming else _pieces_of_hot_keys(facts, key)
     if not hot:
-        return join(facts, table, list(keys), how)
+        return join(facts, matches(table), list(keys), how)
     listed = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
     pieces = F.when(key.isin(list(hot)), listed[key]).otherwise(1)
     # A partition holds the same rows when it is computed again, so this salt survives a retry.
@@ -67,7 +74,7 @@ def join_salted(
     if not nulls_equal:
         salted = salted.repartition(task_count(facts.sparkSession), *keys, "_salt")
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, matches(copied, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _pieces_of_hot_keys(facts: DataFrame, key: Column) -> dict[int, int]:
