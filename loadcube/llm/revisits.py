@@ -85,10 +85,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("payload_digest").alias("stored_digest"),
         headers.alias("stored"),
         "payload",
-    ).dropDuplicates(list(original))
-    paired = join_salted(asked, stored, list(original), "left").withColumn("outcome", _outcome())
+    )
+    paired = join_salted(asked, stored, list(original), "left", first_match=True)
     resolved = F.col("outcome") == "resolved"
-    return paired.select(
+    return paired.withColumn("outcome", _outcome()).select(
         "record_id",
         "target_uri",
         "canonical_url",
