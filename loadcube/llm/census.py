@@ -14,11 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadcube.llm.arrays import changes, list_array, scramble, stable_order
-from loadcube.operators.frames import spread
+from loadcube.workspace import task_count
 
 CHUNKS_PER_BUCKET = 4
 # What a row weighs besides its text, so that a chunk of very short texts stays small too.
@@ -48,8 +48,7 @@ def take_census(
     """The conclusions of all chunks. Rows have a `text`, and other columns that tell them apart."""
     chunks = parts_for(texts, F.octet_length("text") + ROW_BYTES, chunk_bytes)
     buckets = math.ceil(chunks / CHUNKS_PER_BUCKET)
-    chunk = F.pmod(F.xxhash64(*texts.drop("text").columns), F.lit(chunks))
-    chunked = spread(texts.withColumn("chunk", chunk), ["chunk"])
+    chunked = deal(texts, "chunk", F.xxhash64(*texts.drop("text").columns), chunks)
 
     def report(rows: pa.Table) -> pa.Table:
         found = survey(rows)
@@ -77,9 +76,19 @@ def take_census(
         tally.counts[place], tally.marks[place] = counts, marks
         return found.conclude(tally.counts[tally.places], tally.marks[tally.places])
 
-    reports = chunked.groupBy("chunk").applyInArrow(report, PACKET)
-    replies = reports.groupBy("bucket").applyInArrow(reply, PACKET)
-    return chunked.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(conclude, schema)
+    reports = chunked.applyInArrow(report, PACKET)
+    replies = deal(reports, "bucket", F.col("bucket"), buckets).applyInArrow(reply, PACKET)
+    returned = deal(replies, "chunk", F.col("chunk"), chunks)
+    return chunked.cogroup(returned).applyInArrow(conclude, schema)
+
+
+def deal(df: DataFrame, name: str, key: Column, parts: int) -> GroupedData:
+    """Group rows by `key` modulo `parts`, as the column `name`.
+
+    The parts go to the tasks in turn. Hashing them would give some tasks several times their share.
+    """
+    numbered = df.withColumn(name, F.pmod(key, F.lit(parts)).cast("int"))
+    return numbered.repartitionById(min(parts, task_count(df.sparkSession)), name).groupBy(name)
 
 
 def parts_for(df: DataFrame, size: Column, part_size: int) -> int:

@@ -11,7 +11,6 @@ leading class as queries against all its blocks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -20,20 +19,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadcube.llm.arrays import changes, list_array, owners_of
-from loadcube.llm.census import ROW_BYTES, Survey, parts_for, take_census
+from loadcube.llm.arrays import changes, list_array
+from loadcube.llm.census import ROW_BYTES, Survey, deal, parts_for, take_census
 from loadcube.llm.divide_skip import InvertedIndex
 from loadcube.llm.documents import KEY, NULL_ID, key_columns, keyed_texts, without
 from loadcube.llm.shingles import part_signatures, set_hashes, shingle_sets
+from loadcube.operators.frames import sum_by
 from loadcube.operators.graph import least_connected
 from loadcube.operators.joins import join_salted
-from loadcube.workspace import stage
+from loadcube.workspace import stage, task_count
 
 CHUNK_BYTES = 3 << 20
+SHARD_BYTES = 1 << 20
 FIRST_BLOCK_SETS = 16
 SET = ["id", "set_hash"]
 SIGNED = (
@@ -122,10 +123,23 @@ class JaccardJoin:
 
         Unlike the classes, these grow with the square of a crowd of near copies.
         """
-        members = self._sets.withColumns({"class": F.col("id"), "group": F.explode("groups")})
-        links = self._search(members, all_links=True).distinct()
         doc_id = F.nullif("high", F.lit(NULL_ID)).alias("doc_id")
-        return links.select(doc_id, F.col("low").alias("other_id"), "similarity")
+        return self._all_links().select(doc_id, F.col("low").alias("other_id"), "similarity")
+
+    def link_counts(self) -> DataFrame:
+        """Each row's `doc_id` and `n_links` to other rows, copies included. It costs `pairs`."""
+        pairs = stage(self._all_links())
+        ends = pairs.select("high", "low").union(pairs.select("low", "high")).toDF("low", "id")
+        with_itself = ends.union(self._sets.select("id", "id")).distinct()
+        reached = join_salted(with_itself, self._sets.select("id", "copies"), ["id"])
+        totals = stage(sum_by(reached, ["low"], ["copies"]))
+        by_id = join_salted(self._copies, totals, ["low"]).groupBy(F.col("high").alias("id"))
+        joined = self._rows.join(by_id.agg(F.max("copies").alias("reached")), "id", "left")
+        return joined.select("doc_id", F.zeroifnull(F.col("reached") - 1).alias("n_links"))
+
+    def _all_links(self) -> DataFrame:
+        members = self._sets.withColumns({"class": F.col("id"), "group": F.explode("groups")})
+        return self._search(members, all_links=True).distinct()
 
     def _stars(self) -> DataFrame:
         """Every id that is not the least of its class, with that least one."""
@@ -143,42 +157,72 @@ class JaccardJoin:
         """Links between the classes in each group.
 
         Every member is indexed in one block of its group, and travellers visit the other blocks
-        as queries. When `scouting`, the leading class travels, and otherwise all the rest.
+        as queries, in waves no larger than a block. When `scouting`, the leading class travels,
+        and otherwise all the rest.
         """
+        groups = stage(self._plan_groups(members, scouting))
+        work = F.expr("bytes * waves + travelling * (blocks - 1)")
+        shards = max(parts_for(groups, work, SHARD_BYTES), task_count(groups.sparkSession))
+        planned = join_salted(members.select("group", "class", *SET), groups, ["group"])
+        meetings = _meetings(planned, scouting)
+        placed = join_salted(meetings, self._sets.select(*SET, "text"), SET).drop(*SET)
+        similarity = self._similarity
+
+        def search(rows: pa.Table) -> pa.Table:
+            links = list(_links_in_blocks(rows, similarity, all_links))
+            return pa.table(list(zip(*links)) or [[], [], []], LINKS)
+
+        dealt = deal(placed, "shard", F.col("meeting"), shards)
+        return dealt.applyInArrow(search, from_arrow_schema(LINKS))
+
+    def _plan_groups(self, members: DataFrame, scouting: bool) -> DataFrame:
+        """The `leader`, `blocks` and `waves` of each group that has more than one class."""
         sizes = [F.sum(name).alias(name) for name in ("sets", "bytes")]
         classes = members.withColumn("sets", F.lit(1)).groupBy("group", "class")
         weighed = classes.agg(*sizes, F.sum("popularity").alias("weight"))
-        leader = F.max(F.struct("weight", "class", "bytes")).alias("leader")
-        mixed = weighed.groupBy("group").agg(*sizes, leader).where("bytes > leader.bytes")
-        blocks = F.ceil(F.col("bytes") / self._block_bytes)
+        lead = F.max(F.struct("weight", "class", "bytes", "sets")).alias("lead")
+        mixed = weighed.groupBy("group").agg(*sizes, lead).where("sets > lead.sets")
+
+        def parts(size: Column, sets: Column) -> Column:
+            return F.least(F.ceil(size / self._block_bytes), sets)
+
+        blocks = parts(F.col("bytes"), F.col("sets"))
+        travelling, travellers = F.col("lead.bytes"), F.col("lead.sets")
         if scouting:
             blocks = F.greatest(blocks, F.ceil(F.col("sets") / FIRST_BLOCK_SETS))
-        groups = stage(mixed.withColumn("blocks", F.least(blocks, "sets")))
-        travelling = F.expr("leader.bytes" if scouting else "bytes - leader.bytes")
-        shards = parts_for(groups, F.col("bytes") + travelling * (F.col("blocks") - 1), CHUNK_BYTES)
-
-        plans = groups.select("group", "blocks", F.col("leader.class").alias("leader"))
-        planned = join_salted(members.select("group", "class", *SET), plans, ["group"])
-        travels = (F.col("class") == F.col("leader")) == scouting
-        own = F.pmod(F.xxhash64("group", *SET), F.col("blocks"))
-        visits = F.when(travels, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
-        with_texts = planned.join(self._sets.select(*SET, "text"), SET)
-        block = F.xxhash64("group", "visit")
-        placed = with_texts.withColumn("visit", F.explode(visits)).select(
-            F.pmod(block, F.lit(shards)).alias("shard"),
-            block.alias("block"),
-            (F.col("visit") != own).alias("visitor"),
-            (travels | F.lit(scouting)).alias("asks"),
-            "class",
-            "text",
+        else:
+            travelling, travellers = F.col("bytes") - travelling, F.col("sets") - travellers
+        return mixed.select(
+            "group",
+            "bytes",
+            F.col("lead.class").alias("leader"),
+            blocks.alias("blocks"),
+            travelling.alias("travelling"),
+            parts(travelling, travellers).alias("waves"),
         )
-        similarity = self._similarity
 
-        def search(rows: pa.Table) -> pa.Table:
-            links = list(_links_in_blocks(rows, similarity, all_links))
-            return pa.table(list(zip(*links)) or [[], [], []], LINKS)
 
-        return placed.groupBy("shard").applyInArrow(search, from_arrow_schema(LINKS))
+def _meetings(planned: DataFrame, scouting: bool) -> DataFrame:
+    """Each `meeting` of a block and a wave that a member is in, and whether it `asks` there.
+
+    A member stays in its block for every wave. A traveller is also a `visitor` of the other blocks.
+    """
+    block, wave = (
+        F.pmod(F.xxhash64(F.lit(name), "group", *SET), name) for name in ("blocks", "waves")
+    )
+    travels = (F.col("class") == F.col("leader")) == scouting
+    stops = F.col("waves") + F.when(travels, F.col("blocks") - 1).otherwise(0)
+    stop = F.col("stop")
+    visitor = stop >= F.col("waves")
+    visited = F.pmod(block + 1 + stop - F.col("waves"), "blocks")
+    meeting = F.when(visitor, F.xxhash64("group", visited, wave))
+    return planned.withColumn("stop", F.explode(F.sequence(F.lit(0), stops - 1))).select(
+        *SET,
+        "class",
+        meeting.otherwise(F.xxhash64("group", block, stop)).alias("meeting"),
+        visitor.alias("visitor"),
+        (visitor | ((travels | F.lit(scouting)) & (stop == wave))).alias("asks"),
+    )
 
 
 def _survey(similarity: Similarity, rows: pa.Table) -> Survey:
@@ -206,14 +250,29 @@ def _survey(similarity: Similarity, rows: pa.Table) -> Survey:
     return Survey(signatures.keys, np.ones(len(ids), np.int64), ids, assign_groups)
 
 
+def _least_overlaps(
+    sizes: np.ndarray, meetings: np.ndarray, indexed: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """The T of each set: what it must share with even the smallest partner in its meeting."""
+    p, q = threshold.as_integer_ratio()
+    new = changes(meetings)
+    smallest = np.minimum.reduceat(np.where(indexed, sizes, sizes.max()), np.flatnonzero(new))
+    partner = np.maximum(smallest[np.cumsum(new) - 1], -(-sizes * p // q))
+    return -(-(sizes + partner) * p // (p + q))
+
+
 def _links_in_blocks(
     rows: pa.Table, similarity: Similarity, all_links: bool
 ) -> Iterator[tuple[int, int, float]]:
-    """Links between classes. Unless all are wanted, those already connected are not probed."""
-    rows = rows.sort_by([(name, "ascending") for name in ("block", "visitor", "asks", "class")])
+    """Links between classes wherever a block meets a wave. Each meeting has lists of its own.
+
+    Unless all links are wanted, classes that are already connected are not probed.
+    """
+    rows = rows.sort_by([(name, "ascending") for name in ("meeting", "visitor", "asks", "class")])
     shingles, offsets = shingle_sets(rows["text"], similarity.shingle_words)
-    blocks = rows["block"].to_numpy().view(np.uint64)[owners_of(np.diff(offsets))]
-    index = InvertedIndex(shingles + blocks, offsets, ~rows["visitor"].to_numpy())
+    meetings, indexed = rows["meeting"].to_numpy().view(np.uint64), ~rows["visitor"].to_numpy()
+    index = InvertedIndex(shingles + np.repeat(meetings, np.diff(offsets)), offsets, indexed)
+    needed = _least_overlaps(np.diff(offsets), meetings, indexed, similarity.fraction).tolist()
     sizes, classes = np.diff(offsets).tolist(), rows["class"].to_pylist()
     p, q = similarity.fraction.as_integer_ratio()
     merged_into: dict[int, int] = {}
@@ -230,8 +289,7 @@ def _links_in_blocks(
         return small * q >= large * p and root(query) != root(other)
 
     for query in np.flatnonzero(rows["asks"].to_numpy()).tolist():
-        needed = math.ceil(Fraction(sizes[query] * p, q))
-        for other, common in index.search(query, needed, partial(is_open, query)):
+        for other, common in index.search(query, needed[query], partial(is_open, query)):
             union = sizes[query] + sizes[other] - common
             if common * q >= union * p:
                 low, high = sorted((root(query), root(other)))

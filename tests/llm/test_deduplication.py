@@ -1,5 +1,6 @@
 """Repeated passages and near duplicates, against brute force."""
 
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -67,6 +68,9 @@ def test_pairs_and_membership_hold_every_link(texts, without_broadcasts):
     representatives = [row for row in enumerate(crowd) if row[0] not in dict(copies)]
     expected = corpus.links(representatives, 3, Fraction(9, 10))
     assert rows(join.pairs()) == ordered((b, a, similarity) for a, b, similarity in expected)
+    everyone = corpus.links(list(enumerate(crowd)), 3, Fraction(9, 10))
+    counts = Counter(end for *ends, _ in everyone for end in ends)
+    assert rows(join.link_counts()) == [(doc_id, counts[doc_id]) for doc_id in range(60)]
 
 
 def test_a_chain_of_links_at_the_threshold_is_one_class(texts):
