@@ -147,19 +147,20 @@ def _verify(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> Data
     claims = described.groupBy(*KEY).agg(F.collect_list(claim).alias("claims"))
     suspects = texts.join(broadcast_if_few(candidates.select(*KEY).distinct()), KEY, "semi")
     split = suspects.join(claims.hint("merge"), KEY).withColumn("words", plain_words(F.col("text")))
-    each = split.select(*KEY, "words", F.inline_outer("claims"))
-
-    def differs(offset: Column) -> Column:
-        return F.slice("wanted", offset, "k") != F.slice("words", F.col("start") + offset, "k")
-
-    lacking = F.size(F.filter(F.expr("sequence(1, length - k + 1)"), differs))
-    return each.where(lacking <= F.col("spare")).select(
-        *KEY,
-        F.size("words").cast("long").alias("n_words"),
-        "window",
-        "start",
-        (F.col("start") + F.col("length")).alias("end"),
-    )
+
+    def holds(claim: Column) -> Column:
+        def differs(offset: Column) -> Column:
+            found = F.slice("words", claim["start"] + offset, claim["k"])
+            return found != F.slice(claim["wanted"], offset, claim["k"])
+
+        offsets = F.sequence(F.lit(1), claim["length"] - claim["k"] + 1)
+        return F.size(F.filter(offsets, differs)) <= claim["spare"]
+
+    # The claims are tested within the text's row, or each would get its own copy of the words.
+    n_words = F.size("words").cast("long").alias("n_words")
+    tested = split.select(*KEY, n_words, F.filter("claims", holds).alias("claims"))
+    hits = tested.select(*KEY, "n_words", F.inline_outer("claims")).dropna(subset="start")
+    return hits.select(*KEY, "n_words", "window", "start", F.expr("start + length").alias("end"))
 
 
 def _coverage(hits: DataFrame) -> DataFrame:
