@@ -17,6 +17,7 @@ from loadcube.functions.numeric import or_zero
 from loadcube.operators.frames import scale, spread, sum_by
 from loadcube.operators.joins import join_salted
 from loadcube.operators.layout import unpivot_metrics
+from loadcube.operators.summation import PACKED_WIDTH
 from loadcube.operators.time_alignment import adjust_leap_day, attach_clock
 from loadcube.timeaxis import (
     HOUR,
@@ -162,6 +163,31 @@ def shape_annual_totals(
     return scale(shaped, F.col("_weight") / F.col("_sum")).drop("_weight", "_sum")
 
 
+def _observations(
+    series: DataFrame, keys: Sequence[str], metrics: Sequence[str], grid: TimeGrid
+) -> DataFrame:
+    """For each series and metric, the sorted array of its observed slots and their means.
+
+    Neighbouring hours are averaged side by side in one row, which shrinks the first shuffle.
+    """
+    hours = max(PACKED_WIDTH // (2 * len(metrics)), 1)
+    placed = series.withColumn("_slot", clock.grid_slot(F.col("ts"), grid)).withColumns(
+        {"_offset": F.col("_slot") % hours, "_first": F.col("_slot") - F.col("_slot") % hours}
+    )
+
+    def means(name: str) -> Column:
+        return F.array([F.avg(F.when(F.col("_offset") == n, named(name))) for n in range(hours)])
+
+    def observations(name: str) -> Column:
+        value = named(name)[F.col("_offset")]
+        point = F.struct((F.col("_first") + F.col("_offset")).alias("slot"), value.alias("value"))
+        return F.sort_array(F.collect_list(F.when(value.isNotNull(), point)))
+
+    blocks = placed.groupBy(*keys, "_first").agg(*[means(name).alias(name) for name in metrics])
+    hourly = spread(blocks, keys).withColumn("_offset", F.explode(F.lit(list(range(hours)))))
+    return hourly.groupBy(*keys).agg(*[observations(name).alias(name) for name in metrics])
+
+
 def fill_time_gaps(
     series: DataFrame, keys: Sequence[str], metrics: Sequence[str], grid: TimeGrid
 ) -> DataFrame:
@@ -178,16 +204,7 @@ def fill_time_gaps(
     neither joined nor sorted.
     """
     slot = F.col("_slot")
-    hourly = series.groupBy(*keys, clock.grid_slot(F.col("ts"), grid).alias("_slot")).agg(
-        *[F.avg(named(name)).alias(name) for name in metrics]
-    )
-
-    def observations(name: str) -> Column:
-        point = F.struct(slot.alias("slot"), named(name).alias("value"))
-        observed = slot.isNotNull() & named(name).isNotNull()
-        return F.sort_array(F.collect_list(F.when(observed, point)))
-
-    gathered = hourly.groupBy(*keys).agg(*[observations(name).alias(name) for name in metrics])
+    gathered = _observations(series, keys, metrics, grid)
     points = unpivot_metrics(gathered, keys, metrics, "_points")
     ends = F.arrays_zip(
         F.array_prepend("_points", None).alias("_from"),
