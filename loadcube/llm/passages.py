@@ -33,7 +33,7 @@ from loadcube.llm.arrays import (
     owners_of,
     window_starts,
 )
-from loadcube.llm.census import Survey, parts_for, take_census
+from loadcube.llm.census import Survey, deal, parts_for, take_census
 from loadcube.llm.documents import KEY, keyed_texts
 from loadcube.operators.joins import join_salted
 from loadcube.workspace import stage
@@ -79,8 +79,8 @@ def remove_passages(
     distinct = stage(merged.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
     homed, crowded = distinct.where("home is not null"), distinct.where("home is null")
-    shard = F.pmod(F.xxhash64("home"), F.lit(parts_for(homed, F.length("text"), shard_bytes)))
-    shards = homed.select(shard.alias("shard"), "digest", "id", "text").groupBy("shard")
+    parts = parts_for(homed, F.length("text"), shard_bytes)
+    shards = deal(homed.drop("copies"), "shard", F.xxhash64("home"), parts)
     counted = take_census(crowded, partial(_survey_windows, windows), SPANS, CROWDED_CHUNK_BYTES)
     found = stage(shards.applyInArrow(search, SPANS).union(counted))
 
