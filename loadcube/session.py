@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hourly facts compress to about three bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task that fills only a few partition folders need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -128,14 +128,19 @@ def to_folder_names(df: DataFrame, columns: Collection[str]) -> DataFrame:
 
     Text that is nothing but quotes gains two as well, so that `from_folder_names` can undo this.
     """
-    return _replace_in_text(df, columns, r'\A("*)\z', '""$1')
+    return _change_quotes(df, columns, lambda quotes: F.concat(quotes, F.lit('""')))
 
 
 def from_folder_names(df: DataFrame, columns: Collection[str]) -> DataFrame:
     """The reverse of `to_folder_names`. Filters on the columns still skip folders."""
-    return _replace_in_text(df, columns, r'\A""("*)\z', "$1")
+    return _change_quotes(df, columns, lambda quotes: F.regexp_replace(quotes, '^""', ""))
 
 
-def _replace_in_text(df: DataFrame, columns: Collection[str], pattern: str, by: str) -> DataFrame:
+def _change_quotes(
+    df: DataFrame, columns: Collection[str], change: Callable[[Column], Column]
+) -> DataFrame:
+    def changed(text: Column) -> Column:
+        return F.when(F.replace(text, F.lit('"')) == "", change(text)).otherwise(text)
+
     texts = [name for name, kind in df.dtypes if name in columns and kind == "string"]
-    return df.withColumns({name: F.regexp_replace(named(name), pattern, by) for name in texts})
+    return df.withColumns({name: changed(named(name)) for name in texts})
