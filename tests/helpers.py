@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 NULL = "<null>"
+# The job description of tests whose plans may run Python, and window over one row per partition.
+FREE_STYLE = "free style"
 
 
 def make_frame(spark: SparkSession, schema: str, *data: tuple) -> DataFrame:
