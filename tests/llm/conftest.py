@@ -4,9 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcube.workspace import stage
+from tests.helpers import FREE_STYLE
 from tests.llm.corpus import CLASHING, DOCUMENTS, awkward_rows
 
 
+@pytest.fixture(scope="module", autouse=True)
+def free_style(spark):
+    spark.sparkContext.setJobDescription(FREE_STYLE)
+    yield
+    spark.sparkContext.setJobDescription(None)
+
+
 @pytest.fixture(scope="session")
 def docs(frame):
     """The awkward documents in three files, with extra columns whose names clash."""
