@@ -73,10 +73,12 @@ def map_to_project(
     keys: Sequence[str],
     values: Sequence[str] = ("value",),
     tallies: Sequence[str] = (),
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Map several dimensions of large facts at once, and sum per combination of `keys`.
 
-    `tallies` are summed over the mapped rows too, but without the weights.
+    `tallies` are summed over the mapped rows too, but without the weights. Naming the `order` of a
+    later sort may save its shuffle.
     """
     own_keys, summed = list(dict.fromkeys([*keys, *mappings])), [*values, *tallies]
     # Reducing first pays for its shuffle only if there are hours to pack or columns to sum away.
@@ -87,7 +89,7 @@ def map_to_project(
     def relabel(reduced: DataFrame) -> DataFrame:
         return follow_all(reduced.withColumn(WEIGHT, F.lit(1.0)), mappings, [WEIGHT])
 
-    return sum_relabelled(df, own_keys, relabel, keys, values, tallies)
+    return sum_relabelled(df, own_keys, relabel, keys, values, tallies, order)
 
 
 def require_covered(df: DataFrame, dimension: str, edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ them several times cheaper, above all where a series fans out to many targets.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def sum_relabelled(
     keys: Sequence[str],
     values: Sequence[str],
     tallies: Sequence[str] = (),
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Sum weighted facts per combination of `keys`.
 
@@ -44,6 +46,8 @@ def sum_relabelled(
         keys: The keys of the result.
         values: The columns to weigh and sum.
         tallies: Columns to sum without weights, such as counts of rows.
+        order: The columns by which the result will be sorted. If that keeps each series together,
+            the packed rows are put in ranges, and the sort needs no shuffle of single hours.
     """
     summed = [*values, *tallies]
     hours = PACKED_WIDTH // len(summed) if summed and "ts" in keys else 1
@@ -59,6 +63,9 @@ def sum_relabelled(
         F.bit_or("_filled").alias("_filled"),
         *[F.expr(f"array({sums(index, name)})").alias(name) for index, name in enumerate(summed)],
     )
+    leading = list(takewhile(lambda name: name in keys and name != "ts", order))
+    if leading and {*leading, "ts"} == set(keys):
+        blocks = blocks.repartitionByRange(*leading)
     return _unpack(blocks, summed, hours)
 
 

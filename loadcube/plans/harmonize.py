@@ -43,7 +43,10 @@ from loadcube.timeaxis import (
 
 
 def harmonize(
-    source: Source, grid: TimeGrid | None = None, keep: Sequence[str] | None = None
+    source: Source,
+    grid: TimeGrid | None = None,
+    keep: Sequence[str] | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Map a dataset and sum it into a stacked cube. Rates are averaged, with their `rate_count`.
 
@@ -53,6 +56,7 @@ def harmonize(
         source: The dataset and its mappings. A mapping applies even if its dimension is not kept.
         grid: The project's time. Without one the dataset keeps its own time columns.
         keep: The dimension and time columns of the result; all of them by default.
+        order: The columns of a later sort, which can then often do without a shuffle.
     """
     dataset = source.dataset
     available = [*dataset.dimensions, *(grid or dataset.time).columns]
@@ -63,10 +67,10 @@ def harmonize(
     if dataset.rates:
         return _map_rates(source, grid, keep)
     if grid is None:
-        cube = _map_and_sum(source, keep)
+        cube = _map_and_sum(source, keep, order)
     elif isinstance(dataset.time, TimeGrid):
         aligned = _align(dataset.data, dataset.time, grid, source.outside)
-        cube = _map_and_sum(replace(source, dataset=replace(dataset, data=aligned)), keep)
+        cube = _map_and_sum(replace(source, dataset=replace(dataset, data=aligned)), keep, order)
     else:
         cube = _change_time_axis(source, grid, keep)
     return cube.select(*keep, (F.col("value") * source.scale).alias("value"))
@@ -91,17 +95,17 @@ def _map_rates(source: Source, grid: TimeGrid | None, keep: Sequence[str]) -> Da
     return means.select(*keep, "value", COUNT)
 
 
-def _map_and_sum(source: Source, keep: Sequence[str]) -> DataFrame:
+def _map_and_sum(source: Source, keep: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     dataset = source.dataset
     if dataset.metrics and "metric" not in (*keep, *source.mappings):
         summed = dataset.data.withColumn("value", row_total(dataset.metrics))
         source = replace(source, dataset=replace(dataset, data=summed, metrics=None))
     stored = [*dataset.data_dimensions, *dataset.lookup_dimensions, *dataset.time.columns]
     keys = [name for name in keep if name in stored]
-    return _map_unstored(_map_stored(source, keys), source, keys, keep)
+    return _map_unstored(_map_stored(source, keys, order), source, keys, keep)
 
 
-def _map_stored(source: Source, keys: Sequence[str]) -> DataFrame:
+def _map_stored(source: Source, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Map the dimensions that are columns, and sum to one row per key in the stored layout."""
     dataset = source.dataset
     in_data, in_lookup = (
@@ -109,7 +113,7 @@ def _map_stored(source: Source, keys: Sequence[str]) -> DataFrame:
         for dimensions in (dataset.data_dimensions, dataset.lookup_dimensions)
     )
     if dataset.lookup is None:
-        return map_to_project(dataset.data, in_data, keys, dataset.values)
+        return map_to_project(dataset.data, in_data, keys, dataset.values, order=order)
     series = follow_all(dataset.data, in_data, dataset.values, salted=True)
     return apply_scaling_factor(series, map_lookup(dataset.lookup, in_lookup), keys, dataset.values)
 

@@ -116,10 +116,10 @@ def project_query(
     if aggregations and aggregations[0].function == "sum":
         first = aggregations.pop(0)
         cube = _sum_while_mapping(opened, grid, first, {} if aggregations else result.filters)
+    elif len(sources) == 1 and not aggregations:
+        cube = harmonize(*opened.values(), grid, order=result.sort_columns)
     else:
         cube = union_datasets({name: harmonize(source, grid) for name, source in opened.items()})
-        if len(sources) == 1 and not aggregations:
-            cube = cube.drop("dataset_id")
     for step in aggregations:
         cube = _aggregate(cube, step)
     return _present(cube, result)

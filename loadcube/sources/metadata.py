@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import nullcontext
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from loadcube.functions.columns import labels_where
 from loadcube.operators.frames import constant_frame, union_all
 from loadcube.sources.readers import CSV_DIALECT, Format, require_columns
 from loadcube.sources.writers import sink_tables
+from loadcube.workspace import concurrently
 
 # What joins column names in the name of an association table, as in `sector__subsector`.
 SHAPE_SEPARATOR = "__"
@@ -42,8 +44,9 @@ def _scan_csv_by_header(
     spark: SparkSession, root: str, required: Sequence[str] = ()
 ) -> list[DataFrame]:
     files_by_header = defaultdict(list)
-    for path in _files(spark, root, Format.CSV):
-        line = filesystem.first_line(spark, path)
+    files = _files(spark, root, Format.CSV)
+    reads = {path: partial(filesystem.first_line, spark, path) for path in files}
+    for path, line in concurrently(spark, reads).items():
         header = tuple(next(csv.reader([line]), ()))
         require_columns(header, required, path)
         if header:

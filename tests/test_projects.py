@@ -1,5 +1,6 @@
 """Projects that mix time axes, metric bases and rates: queries, admission and refreshes."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -16,7 +17,7 @@ from loadcube.queries.project.jobs import derive_mapped_charging
 from loadcube.queries.project.unmodelled import derive_unmodelled_load
 from loadcube.queries.storage.jobs import refresh_mapped_dataset
 from loadcube.timeaxis import Annual, TimeGrid, Timeless
-from tests.helpers import ordered, rows
+from tests.helpers import ordered, plan, rows, rows_in_order
 
 EDGES = "from_id string, to_id string, from_fraction double"
 TWO_HOURS = TimeGrid("2012-06-01 00:00", "2012-06-01 01:00", "UTC")
@@ -144,3 +145,13 @@ def test_a_derived_dataset_lists_exactly_the_ids_in_use(spark, awkward_dir, tmp_
     for (name,) in rows(listed.select("dimension").distinct()):
         in_use = data.select(name).distinct()
         assert rows(listed.where(f"dimension = '{name}'"), "id") == rows(in_use)
+
+
+def test_sorting_by_series_shuffles_packed_rows_only(frame):
+    hours = [(place, f"2012-06-01 0{hour}:00", 1.0) for place in "cab" for hour in (1, 0)]
+    dataset = Dataset(frame("geography string, ts timestamp, value double", *hours), TWO_HOURS)
+    places = {"geography": [frame(EDGES, *[(place, place.upper(), 2.0) for place in "abc"])]}
+    result = dataset_query(dataset, places, result=ResultSettings(sort_columns=["geography", "ts"]))
+    (ranges,) = re.findall(r"rangepartitioning\(.*", plan(result))
+    assert "ts#" not in ranges
+    assert rows_in_order(result) == sorted((place.upper(), ts, 2.0) for place, ts, _ in hours)
