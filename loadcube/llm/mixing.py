@@ -16,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcube.functions.columns import tuple_hash
 from loadcube.llm.arrays import owners_of, ranges, scramble
 from loadcube.llm.documents import KEY, key_columns, spaced_words, whole_text
 from loadcube.operators.frames import constant_frame
-from loadcube.operators.joins import join_nulls_equal
+from loadcube.operators.joins import join_nulls_equal, join_salted
 from loadcube.operators.ordering import over_earlier_rows
 from loadcube.workspace import stage
 
 # Sources are fetched and broadcast, as their weights are a parameter.
 MAX_SOURCES = 100_000
-DOCUMENT = [*KEY, "source"]
+COPY = [*KEY, "copy"]
 
 Weights = Mapping[str | None, float]
 
@@ -55,22 +56,20 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Each row's `doc_id`, `size`, `source_size`, `target`, words `taken`, and `source`."""
-        taken = self.segments.groupBy(*DOCUMENT, "copy").agg(F.sum("length").alias("taken"))
-        joined = join_nulls_equal(_each_copy(self.layout), taken, [*DOCUMENT, "copy"], "left")
-        words = F.coalesce("taken", F.lit(0)).alias("taken")
-        return joined.select("doc_id", "size", "source_size", "target", words, "source")
+        taken = self.segments.groupBy(*COPY).agg(F.sum("length").alias("taken"))
+        joined = _each_copy(self.layout).join(taken, COPY, "left").fillna({"taken": 0})
+        return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
         """A document's row for each pass over its source that takes words of it.
 
         A text that is taken whole is unchanged. Otherwise it has a line for each block's words.
         """
-        run = F.struct("start", "length")
-        passes = self.segments.groupBy(*DOCUMENT, "copy", "epoch").agg(
-            F.sort_array(F.collect_list(run)).alias("runs"),
+        passes = self.segments.groupBy(*COPY, "epoch").agg(
+            F.sort_array(F.collect_list(F.struct("start", "length"))).alias("runs"),
             (F.sum("length") == F.max("size")).alias("whole"),
         )
-        taken = self._with_rows(passes, "runs", "whole")
+        taken = self._with_rows(stage(passes))
         split = taken.withColumn("words", F.when(~F.col("whole"), spaced_words(F.col("row.text"))))
         lines = F.transform("runs", lambda run: _excerpt(run["start"], run["length"]))
         text = F.when(F.isnull("words"), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
@@ -78,19 +77,21 @@ class Mix:
 
     def blocks(self) -> DataFrame:
         """The training blocks: `shard`, `slot`, `source`, `doc_ids` and `text`."""
-        taken = self._with_rows(self.segments, "shard", "slot", "place", "start", "length")
-        split = taken.withColumn("words", spaced_words(F.col("row.text")))
-        text = _excerpt(F.col("start"), F.col("length")).alias("text")
-        parts = F.sort_array(F.collect_list(F.struct("place", "row.doc_id", text)))
-        return split.groupBy("shard", "slot", "source").agg(
+        runs = F.collect_list(F.struct("shard", "slot", "place", "start", "length")).alias("runs")
+        taken = self._with_rows(stage(self.segments.groupBy(*COPY).agg(runs)))
+        words = spaced_words(F.col("row.text")).alias("words")
+        split = taken.select("row.doc_id", "row.source", "runs", words)
+        text = _excerpt(F.col("start"), F.col("length"))
+        cut = split.select("*", F.inline_outer("runs")).withColumn("text", text)
+        parts = F.sort_array(F.collect_list(F.struct("place", "doc_id", "text")))
+        return cut.groupBy("shard", "slot", "source").agg(
             parts["doc_id"].alias("doc_ids"), F.array_join(parts["text"], " ").alias("text")
         )
 
-    def _with_rows(self, parts: DataFrame, *columns: str) -> DataFrame:
+    def _with_rows(self, parts: DataFrame) -> DataFrame:
         """Parts of documents with the input `row`, of which a repeated one is joined only once."""
-        rows = self.docs.select(*key_columns(), _source(), F.struct("*").alias("row"))
-        joined = join_nulls_equal(rows.dropDuplicates(DOCUMENT), parts, DOCUMENT)
-        return joined.select("row", "source", *columns)
+        rows = self.docs.select(*_key_columns(), F.struct("*").alias("row"))
+        return join_salted(parts, rows, KEY, first_match=True)
 
 
 def mix_sources(
@@ -113,7 +114,7 @@ def mix_sources(
     gives the same mix, however the input is partitioned.
     """
     size = F.size(spaced_words(whole_text())).cast("long").alias("size")
-    sized = docs.select(*key_columns(), "doc_id", _source(), size)
+    sized = docs.select(*_key_columns(), "doc_id", _source(), size)
     counted = sized.groupBy(sized.columns).agg(F.count("*").alias("copies"))
     distinct = stage(counted.withColumn("words", F.col("size") * F.col("copies")))
 
@@ -192,6 +193,12 @@ def shard_draws(
     return before, quotas
 
 
+def _key_columns() -> list[Column]:
+    """A `KEY` that also tells apart rows that differ only in their source."""
+    known_id, _ = key_columns()
+    return [known_id, tuple_hash(["text", "source"]).alias("text_hash")]
+
+
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
@@ -230,8 +237,7 @@ def _pack(layout: DataFrame, block_words: int) -> DataFrame:
     block_start = F.col("block") * block_words - F.col("begin")
     start = F.greatest(block_start, F.lit(0))
     return copies.withColumn("block", F.explode(touched)).select(
-        *DOCUMENT,
-        "copy",
+        *COPY,
         "size",
         "number",
         "block",

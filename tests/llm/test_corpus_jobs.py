@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from loadcube.llm.mixing import mix_sources
 from loadcube.llm.queries import jobs
 from loadcube.workspace import stage
 from tests.helpers import ordered, rows
@@ -89,3 +90,26 @@ def test_the_pipeline_accepts_awkward_and_empty_tables(spark, tiny_dir, tmp_path
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert set(result.columns) == {*given.columns, "curve_index"}
     assert result.isEmpty() == given.isEmpty()
+
+
+def test_texts_of_half_a_million_words_take_linear_time(spark, frame, tmp_path):
+    quoted, varied = corpus.prose(1, 20), corpus.prose(2, 500_000)
+    texts = [varied, f"{varied} MIT License", f"{quoted} CC BY " * 20_000, "z" * 3_000_000]
+    tables = {
+        "documents": frame(corpus.DOCUMENTS, *[(n, t, "en", "s", 1) for n, t in enumerate(texts)]),
+        "benchmark": frame("item_id long, text string", (1, quoted)),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def column(job, name):
+        return [value for _, value in rows(job(spark, str(tmp_path)), "doc_id", name)]
+
+    assert column(jobs.benchmark_contamination, "n_hit") == [0, 0, 400_000, 0]
+    assert column(jobs.license_findings, "n_base") == [0, 1, 20_000, 0]
+    assert column(jobs.near_duplicate_classes, "component_id") == [0, 0, 2, 3]
+    assert column(jobs.repeated_word_removal, "n_removed") == [0, 500_000, 0, 0]
+    removed = [len(varied), len(varied), len(texts[2]), len(texts[3])]
+    assert column(jobs.repeated_byte_removal, "n_removed") == removed
+    assert column(jobs.word_piece_counts, "n_words") == [500_000, 500_002, 440_000, 1]
+    assert mix_sources(tables["documents"], {"s": 1}).blocks().toArrow().num_rows == 11_251
