@@ -31,7 +31,7 @@ from loadcube.llm.shingles import part_signatures, set_hashes, shingle_sets
 from loadcube.operators.frames import sum_by
 from loadcube.operators.graph import least_connected
 from loadcube.operators.joins import join_salted
-from loadcube.workspace import stage, task_count
+from loadcube.workspace import stage
 
 CHUNK_BYTES = 3 << 20
 SHARD_BYTES = 1 << 20
@@ -92,7 +92,8 @@ class JaccardJoin:
         )
         leads = self._sets.select("home", "set_hash", F.col("id").alias("low"))
         members = grouped.select("home", "set_hash", F.col("id").alias("high"))
-        self._copies = join_salted(members, leads, ["home", "set_hash"]).select("high", "low")
+        led = join_salted(members, leads, ["home", "set_hash"])
+        self._copies = stage(led.select("high", "low"))
 
     def classes(self) -> DataFrame:
         """Each row's `doc_id`, `n_shingles` and `component_id`: the least id that links reach."""
@@ -162,7 +163,7 @@ class JaccardJoin:
         """
         groups = stage(self._plan_groups(members, scouting))
         work = F.expr("bytes * waves + travelling * (blocks - 1)")
-        shards = max(parts_for(groups, work, SHARD_BYTES), task_count(groups.sparkSession))
+        shards = parts_for(groups, work, SHARD_BYTES)
         planned = join_salted(members.select("group", "class", *SET), groups, ["group"])
         meetings = _meetings(planned, scouting)
         placed = join_salted(meetings, self._sets.select(*SET, "text"), SET).drop(*SET)
