@@ -28,7 +28,7 @@ PACKET = "chunk long, bucket long, keys array<long>, counts array<long>, marks a
 
 
 @dataclass(frozen=True)
-class Survey:
+class ChunkKeys:
     """The 64-bit keys of a chunk, each with a count and a mark, and what to make of the totals.
 
     `conclude` gets each key's total count and least mark in the corpus. With `routes`, a second
@@ -43,7 +43,7 @@ class Survey:
 
 
 def take_census(
-    texts: DataFrame, survey: Callable[[pa.Table], Survey], schema: str, chunk_bytes: int
+    texts: DataFrame, keys_of: Callable[[pa.Table], ChunkKeys], schema: str, chunk_bytes: int
 ) -> DataFrame:
     """The conclusions of all chunks. Rows have a `text`, and other columns that tell them apart."""
     chunks = parts_for(texts, F.octet_length("text") + ROW_BYTES, chunk_bytes)
@@ -51,7 +51,7 @@ def take_census(
     chunked = deal(texts, "chunk", F.xxhash64(*texts.drop("text").columns), chunks)
 
     def report(rows: pa.Table) -> pa.Table:
-        found = survey(rows)
+        found = keys_of(rows)
         tally = _Tally(found.keys.view(np.int64), found.counts, found.marks)
         routes = (found.keys if found.routes is None else found.routes)[tally.examples]
         bucket = (scramble(routes) % np.uint64(buckets)).astype(np.int64)
@@ -69,7 +69,7 @@ def take_census(
         return _pack(sender, sender, bucket, keys[shared], tally.counts[place], tally.marks[place])
 
     def conclude(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        found = survey(rows)
+        found = keys_of(rows)
         tally = _Tally(found.keys.view(np.int64), found.counts, found.marks)
         keys, counts, marks = _unpack(replies)
         place = np.searchsorted(tally.keys, keys)

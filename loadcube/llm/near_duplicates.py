@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadcube.llm.arrays import changes, list_array
-from loadcube.llm.census import ROW_BYTES, Survey, deal, parts_for, take_census
+from loadcube.llm.census import ROW_BYTES, ChunkKeys, deal, parts_for, take_census
 from loadcube.llm.divide_skip import InvertedIndex
 from loadcube.llm.documents import KEY, NULL_ID, key_columns, keyed_texts, without
 from loadcube.llm.shingles import part_signatures, set_hashes, shingle_sets
@@ -79,7 +79,7 @@ class JaccardJoin:
     ):
         self._docs, self._similarity, self._block_bytes = docs, similarity, block_bytes
         texts = keyed_texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
-        signed = stage(take_census(texts, partial(_survey, similarity), SIGNED, CHUNK_BYTES))
+        signed = stage(take_census(texts, partial(_signature_keys, similarity), SIGNED, CHUNK_BYTES))
         self._rows = signed.withColumn("home", F.get("groups", 0))
         grouped = self._rows.where(F.size("groups") > 0)
         self._sets = stage(
@@ -226,7 +226,7 @@ def _meetings(planned: DataFrame, scouting: bool) -> DataFrame:
     )
 
 
-def _survey(similarity: Similarity, rows: pa.Table) -> Survey:
+def _signature_keys(similarity: Similarity, rows: pa.Table) -> ChunkKeys:
     """Count a chunk's signatures, and name each document's groups after their least ids."""
     shingles, offsets = shingle_sets(rows["text"], similarity.shingle_words)
     signatures = part_signatures(shingles, offsets, similarity.fraction)
@@ -248,7 +248,7 @@ def _survey(similarity: Similarity, rows: pa.Table) -> Survey:
         return pa.table({name: rows[name] for name in (*KEY, "doc_id")} | described)
 
     ids = rows["id"].to_numpy()[signatures.sets]
-    return Survey(signatures.keys, np.ones(len(ids), np.int64), ids, assign_groups)
+    return ChunkKeys(signatures.keys, np.ones(len(ids), np.int64), ids, assign_groups)
 
 
 def _least_overlaps(

@@ -33,7 +33,7 @@ from loadcube.llm.arrays import (
     owners_of,
     window_starts,
 )
-from loadcube.llm.census import Survey, deal, parts_for, take_census
+from loadcube.llm.census import ChunkKeys, deal, parts_for, take_census
 from loadcube.llm.documents import KEY, keyed_texts
 from loadcube.operators.joins import join_salted
 from loadcube.workspace import stage
@@ -73,7 +73,7 @@ def remove_passages(
     the `SPANS` of their repeats.
     """
     texts = keyed_texts(docs)
-    cut = take_census(texts.drop("doc_id"), partial(_survey_anchors, windows), REGIONS, CHUNK_BYTES)
+    cut = take_census(texts.drop("doc_id"), partial(_anchor_keys, windows), REGIONS, CHUNK_BYTES)
     regions = stage(cut.withColumn("digest", F.unhex(F.sha2("text", 256))))
     merged = regions.groupBy("digest", "home", "text")
     distinct = stage(merged.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
@@ -81,7 +81,7 @@ def remove_passages(
     homed, crowded = distinct.where("home is not null"), distinct.where("home is null")
     parts = parts_for(homed, F.length("text"), shard_bytes)
     shards = deal(homed.drop("copies"), "shard", F.xxhash64("home"), parts)
-    counted = take_census(crowded, partial(_survey_windows, windows), SPANS, CROWDED_CHUNK_BYTES)
+    counted = take_census(crowded, partial(_window_keys, windows), SPANS, CROWDED_CHUNK_BYTES)
     found = stage(shards.applyInArrow(search, SPANS).union(counted))
 
     places = regions.drop("text", "home")
@@ -144,7 +144,7 @@ def _anchor_runs(tokens: Tokens, windows: Windows) -> tuple[np.ndarray, ...]:
     return text[within], first[within], stop[within], anchors[within]
 
 
-def _survey_anchors(windows: Windows, rows: pa.Table) -> Survey:
+def _anchor_keys(windows: Windows, rows: pa.Table) -> ChunkKeys:
     """Count a chunk's anchors, and cut out the `REGIONS` of those that occur again."""
     tokens = windows.split(rows["text"])
     text, first, stop, anchors = _anchor_runs(tokens, windows)
@@ -163,10 +163,10 @@ def _survey_anchors(windows: Windows, rows: pa.Table) -> Survey:
         }
         return pa.table({name: rows[name].take(text[heads]) for name in KEY} | region)
 
-    return Survey(anchors, np.ones(len(anchors), np.int64), stretch, cut_regions)
+    return ChunkKeys(anchors, np.ones(len(anchors), np.int64), stretch, cut_regions)
 
 
-def _survey_windows(windows: Windows, regions: pa.Table) -> Survey:
+def _window_keys(windows: Windows, regions: pa.Table) -> ChunkKeys:
     """Count every window of some regions, and give the `SPANS` of the repeats."""
     tokens = windows.split(regions["text"])
     starts, region = window_starts(tokens.offsets, windows.width)
@@ -180,7 +180,7 @@ def _survey_windows(windows: Windows, regions: pa.Table) -> Survey:
         again = starts[windows.is_repeat(counts, least, ids)]
         return spans_of_windows(regions, tokens.offsets, again, windows.width)
 
-    return Survey(keys, copies, ids, repeats, routes)
+    return ChunkKeys(keys, copies, ids, repeats, routes)
 
 
 def _trim(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
