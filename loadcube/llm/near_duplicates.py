@@ -79,8 +79,8 @@ class JaccardJoin:
     ):
         self._docs, self._similarity, self._block_bytes = docs, similarity, block_bytes
         texts = keyed_texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
-        signed = stage(take_census(texts, partial(_signature_keys, similarity), SIGNED, CHUNK_BYTES))
-        self._rows = signed.withColumn("home", F.get("groups", 0))
+        signed = take_census(texts, partial(_signature_keys, similarity), SIGNED, CHUNK_BYTES)
+        self._rows = stage(signed).withColumn("home", F.get("groups", 0))
         grouped = self._rows.where(F.size("groups") > 0)
         self._sets = stage(
             grouped.groupBy("home", "set_hash").agg(
