@@ -6,7 +6,8 @@ finds the links. Documents with equal sets take part once.
 
 Classes do not need all links of a crowd of near copies. So a first search compares small blocks
 with their group's most typical member, and a second takes only the members outside their group's
-leading class as queries against all its blocks.
+leading class as queries against all its blocks. Before that, crowds are regrouped by their rarest
+shingles, which dismisses most of the texts that resemble the rest without being similar enough.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadcube.llm.arrays import changes, list_array
+from loadcube.llm.arrays import changes, list_array, owners_of, ranges
 from loadcube.llm.census import ROW_BYTES, ChunkKeys, deal, parts_for, take_census
 from loadcube.llm.divide_skip import InvertedIndex
 from loadcube.llm.documents import KEY, NULL_ID, key_columns, keyed_texts, without
@@ -34,13 +35,14 @@ from loadcube.operators.joins import join_salted
 from loadcube.workspace import stage
 
 CHUNK_BYTES = 3 << 20
-SHARD_BYTES = 1 << 20
+CROWD_CHUNK_BYTES = SHARD_BYTES = 1 << 20
 FIRST_BLOCK_SETS = 16
 SET = ["id", "set_hash"]
 SIGNED = (
     "id long, text_hash long, doc_id long, n_shingles long, set_hash long, popularity double, "
     "groups array<long>, text string"
 )
+PREFIXED = "id long, set_hash long, group long, size long, reach long"
 LINKS = pa.schema({"high": pa.int64(), "low": pa.int64(), "similarity": pa.float64()})
 
 
@@ -140,7 +142,7 @@ class JaccardJoin:
 
     def _all_links(self) -> DataFrame:
         members = self._sets.withColumns({"class": F.col("id"), "group": F.explode("groups")})
-        return self._search(members, all_links=True).distinct()
+        return self._search(self._regroup_crowds(members), all_links=True).distinct()
 
     def _stars(self) -> DataFrame:
         """Every id that is not the least of its class, with that least one."""
@@ -150,7 +152,29 @@ class JaccardJoin:
         known = self._sets.drop("text").join(stars.toDF("id", "class"), "id", "left")
         classed = known.withColumn("class", F.coalesce("class", "id"))
         members = stage(classed.withColumn("group", F.explode("groups")).drop("groups"))
-        return least_connected(self._search(members).drop("similarity").union(stars))
+        further = self._search(self._regroup_crowds(members)).drop("similarity")
+        return least_connected(further.union(stars))
+
+    def _regroup_crowds(self, members: DataFrame) -> DataFrame:
+        """Replace the groups that need several blocks by groups around rare shingles.
+
+        Two similar sets meet at the rarest shingle that they share. Each can match only what comes
+        after that one in its own order, so it has a `reach`: the largest size that the other may
+        have. The smaller of the two reaches its own size, and the larger has to reach it.
+        """
+        members = members.select("group", *SET, "class", "bytes", "popularity")
+        crowds = stage(self._plan_groups(members, False).where("blocks > 1").select("group"))
+        if crowds.isEmpty():
+            return members
+        crowded = stage(join_salted(members, crowds, ["group"], "semi").drop("group").distinct())
+        texts = self._sets.select(*SET, "text").join(crowded, SET, "semi")
+        keys_of = partial(_shingle_keys, self._similarity)
+        prefixed = stage(take_census(texts, keys_of, PREFIXED, CROWD_CHUNK_BYTES))
+        could_be_smaller = prefixed.where("reach >= size")
+        smallest = could_be_smaller.groupBy("group").agg(F.min("size").alias("least"))
+        hopeful = join_salted(prefixed, smallest, ["group"]).where("reach >= least")
+        regrouped = hopeful.select(F.xxhash64("group").alias("group"), *SET).join(crowded, SET)
+        return stage(join_salted(members, crowds, ["group"], "anti").unionByName(regrouped))
 
     def _search(
         self, members: DataFrame, scouting: bool = False, all_links: bool = False
@@ -251,6 +275,27 @@ def _signature_keys(similarity: Similarity, rows: pa.Table) -> ChunkKeys:
     return ChunkKeys(signatures.keys, np.ones(len(ids), np.int64), ids, assign_groups)
 
 
+def _shingle_keys(similarity: Similarity, sets: pa.Table) -> ChunkKeys:
+    """Count the shingles of some sets, and give each set's reach in the groups of its rarest."""
+    shingles, offsets = shingle_sets(sets["text"], similarity.shingle_words)
+    sizes = np.diff(offsets)
+    owner = owners_of(sizes)
+    p, q = similarity.fraction.as_integer_ratio()
+
+    def assign_groups(counts: np.ndarray, least_ids: np.ndarray) -> pa.Table:
+        rarest_first = np.lexsort([shingles, counts, owner])
+        size, group = sizes[owner], least_ids[rarest_first]
+        reach = (size - ranges(0, sizes)) * (p + q) // p - size
+        useful = np.flatnonzero((counts[rarest_first] > 1) & (reach * q >= size * p))
+        useful = useful[np.lexsort([group[useful], owner[useful]])]
+        first = useful[changes(owner[useful], group[useful])]
+        described = {"group": group[first], "size": size[first], "reach": reach[first]}
+        return pa.table({name: sets[name].take(owner[first]) for name in SET} | described)
+
+    ids = sets["id"].to_numpy()[owner]
+    return ChunkKeys(shingles, np.ones(len(ids), np.int64), ids, assign_groups)
+
+
 def _least_overlaps(
     sizes: np.ndarray, meetings: np.ndarray, indexed: np.ndarray, threshold: Fraction
 ) -> np.ndarray:

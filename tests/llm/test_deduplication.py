@@ -73,6 +73,21 @@ def test_pairs_and_membership_hold_every_link(texts, without_broadcasts):
     assert rows(join.link_counts()) == [(doc_id, counts[doc_id]) for doc_id in range(60)]
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (1, "0.8")])
+def test_regrouping_a_crowd_of_many_sizes_loses_no_link(texts, width, threshold):
+    words = prose(1, 120).split()
+    crowd = [
+        edited(" ".join(words[seed % 11 : 120 - seed % 13]), seed % 6, seed % 17)
+        + f" {prose(seed % 3, seed % 7)} own{seed}"
+        for seed in range(300)
+    ]
+    join = JaccardJoin(texts(*crowd), Similarity(width, float(threshold)), block_bytes=20_000)
+    expected = corpus.links(list(enumerate(crowd)), width, Fraction(threshold))
+    assert rows(join.pairs()) == ordered((b, a, similarity) for a, b, similarity in expected)
+    classes = corpus.components(list(enumerate(crowd)), width, Fraction(threshold))
+    assert rows(join.classes()) == classes
+
+
 def test_a_chain_of_links_at_the_threshold_is_one_class(texts):
     words = [f"w{number}" for number in range(60)]
     chain = [" ".join(words[start : start + 19]) for start in range(40)]
