@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from loadcube.llm.documents import (
     KEY,
-    broadcast_if_few,
     count_plain_words,
-    few_enough,
+    join_narrow,
     keyed_texts,
     plain_words,
     whole_text,
@@ -109,13 +108,6 @@ def _occurrences(texts: DataFrame, item_windows: DataFrame, rule: ContaminationR
     return stage(_verify(texts, candidates, windows))
 
 
-def _join_grams(corpus: DataFrame, table: DataFrame) -> DataFrame:
-    """Join with a staged table, which is broadcast if small. Else frequent grams are salted."""
-    if few_enough(table):
-        return corpus.join(F.broadcast(table), "gram")
-    return join_salted(corpus, table, ["gram"])
-
-
 def _prefixes(windows: DataFrame, corpus: DataFrame, sizes: list[int]) -> DataFrame:
     """The shingles of each window that are rarest in the whole corpus.
 
@@ -123,8 +115,8 @@ def _prefixes(windows: DataFrame, corpus: DataFrame, sizes: list[int]) -> DataFr
     lets the positional bound dismiss nearly all chance matches.
     """
     shingles = with_grams(windows, sizes).where("gram_size = k")
-    frequencies = _join_grams(corpus, stage(shingles.select("gram").distinct())).groupBy("gram")
-    rated = join_salted(shingles, stage(frequencies.count()), ["gram"], "left")
+    in_corpus = join_narrow(corpus, stage(shingles.select("gram").distinct()), ["gram"])
+    rated = join_salted(shingles, stage(in_corpus.groupBy("gram").count()), ["gram"], "left")
     entry = F.struct("count", "gram", F.col("position").alias("offset"))
     prefix = F.slice(F.sort_array(F.collect_list(entry)), 1, F.col("spare") + 2).alias("prefix")
     ordered = rated.groupBy("window", "length", "spare").agg(prefix)
@@ -134,7 +126,8 @@ def _prefixes(windows: DataFrame, corpus: DataFrame, sizes: list[int]) -> DataFr
 
 def _candidates(corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The places where a window fits into a text and enough of its prefix is in position."""
-    aligned = _join_grams(corpus, prefixes).withColumn("start", F.expr("position - offset"))
+    matches = join_narrow(corpus, prefixes, ["gram"])
+    aligned = matches.withColumn("start", F.expr("position - offset"))
     fitting = aligned.where("start >= 0 and start + length <= room")
     votes = fitting.groupBy(*KEY, "window", "start", "needed").count()
     return votes.where("count >= needed").select(*KEY, "window", "start")
@@ -145,7 +138,8 @@ def _verify(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> Data
     claim = F.struct("window", "start", "length", "k", "spare", F.col("words").alias("wanted"))
     described = join_salted(candidates, windows, ["window"])
     claims = described.groupBy(*KEY).agg(F.collect_list(claim).alias("claims"))
-    suspects = texts.join(broadcast_if_few(candidates.select(*KEY).distinct()), KEY, "semi")
+    claimed = join_narrow(texts, candidates.select(*KEY).distinct(), KEY, "semi")
+    suspects = claimed.dropDuplicates(KEY)
     split = suspects.join(claims.hint("merge"), KEY).withColumn("words", plain_words(F.col("text")))
 
     def holds(claim: Column) -> Column:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcube.operators.frames import repeated, spread
+from loadcube.operators.joins import join_salted
+from loadcube.workspace import stage
+
 # Java looks listed characters up in a table, which is three times as fast as testing ranges.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # Runs of ASCII letters and digits and of all that is not ASCII.
@@ -20,6 +24,7 @@ KEY = ["id", "text_hash"]
 NULL_ID = 2**63 - 1
 
 MAX_BROADCAST_ROWS = 500_000
+COPIES_PER_PIECE = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,20 +48,46 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), "doc_id", whole_text().alias("text"))
 
 
-def few_enough(table: DataFrame) -> bool:
-    """Whether a staged table of a few numbers per row may be broadcast."""
-    return table.count() <= MAX_BROADCAST_ROWS
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """The distinct rows of `keyed_texts`, each with its number of `copies`.
+
+    Repeats are found by their keys. So only their texts are shuffled, and once from each task.
+    """
+    texts = keyed_texts(docs)
+    single = texts.withColumn("copies", F.lit(1).cast("long"))
+    keys = stage(repeated(texts, KEY))
+    if keys.isEmpty():
+        return single
+    equal = join_narrow(texts, keys, KEY, "semi").groupBy(texts.columns)
+    merged = stage(equal.agg(F.count("*").alias("copies")))
+    return join_narrow(single, keys, KEY, "anti").unionByName(merged)
+
+
+def each_copy(rows: DataFrame) -> DataFrame:
+    """A row for each of a `KEY`'s `copies`, numbered as `copy`. Many are made by many tasks."""
+    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.col("piece"))
+    piece = F.greatest(F.ceil(F.sqrt("copies")), F.lit(COPIES_PER_PIECE))
+    pieces = rows.withColumn("piece", piece).withColumn("copy", F.explode(starts))
+    numbers = F.sequence("copy", F.least(F.col("copy") + F.col("piece"), "copies") - 1)
+    return spread(pieces, [*KEY, "copy"]).withColumn("copy", F.explode(numbers)).drop("piece")
+
 
+def join_narrow(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a staged table of a few numbers per row.
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Staged keys of documents, to be broadcast if that is safe, so that no text is shuffled."""
-    return F.broadcast(keys) if few_enough(keys) else keys
+    A short one is broadcast, so that no text is shuffled. Otherwise frequent keys are salted.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_salted(rows, table, keys, how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `KEY` is not in a staged table."""
     wrapped = docs.select(*key_columns(), F.struct("*").alias("row"))
-    return wrapped.join(broadcast_if_few(rejected.select(*KEY)), KEY, "anti").select("row.*")
+    return join_narrow(wrapped, rejected.select(*KEY), KEY, "anti").select("row.*")
 
 
 def spaced_words(text: Column) -> Column:

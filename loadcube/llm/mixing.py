@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loadcube.functions.columns import tuple_hash
 from loadcube.llm.arrays import owners_of, ranges, scramble
-from loadcube.llm.documents import KEY, key_columns, spaced_words, whole_text
+from loadcube.llm.documents import KEY, each_copy, key_columns, spaced_words, whole_text
 from loadcube.operators.frames import constant_frame
 from loadcube.operators.joins import join_nulls_equal, join_salted
 from loadcube.operators.ordering import over_earlier_rows
@@ -57,7 +57,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """Each row's `doc_id`, `size`, `source_size`, `target`, words `taken`, and `source`."""
         taken = self.segments.groupBy(*COPY).agg(F.sum("length").alias("taken"))
-        joined = _each_copy(self.layout).join(taken, COPY, "left").fillna({"taken": 0})
+        joined = each_copy(self.layout).join(taken, COPY, "left").fillna({"taken": 0})
         return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
@@ -225,14 +225,10 @@ def _draws(size: int, target: float, block_words: int) -> int:
     return int(epochs * math.ceil(size / block_words) + blocks + (2 * over >= next_block))
 
 
-def _each_copy(layout: DataFrame) -> DataFrame:
-    return layout.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-
-
 def _pack(layout: DataFrame, block_words: int) -> DataFrame:
     """The run of words that each document puts into each block that it touches."""
     begin = F.col("offset") + F.col("copy") * F.col("size")
-    copies = _each_copy(layout.where("size > 0")).withColumn("begin", begin)
+    copies = each_copy(layout.where("size > 0")).withColumn("begin", begin)
     touched = F.expr(f"sequence(begin div {block_words}, (begin + size - 1) div {block_words})")
     block_start = F.col("block") * block_words - F.col("begin")
     start = F.greatest(block_start, F.lit(0))

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from loadcube.llm.arrays import changes, list_array, owners_of, ranges
 from loadcube.llm.census import ROW_BYTES, ChunkKeys, deal, parts_for, take_census
 from loadcube.llm.divide_skip import InvertedIndex
-from loadcube.llm.documents import KEY, NULL_ID, key_columns, keyed_texts, without
+from loadcube.llm.documents import KEY, NULL_ID, distinct_texts, each_copy, key_columns, without
 from loadcube.llm.shingles import part_signatures, set_hashes, shingle_sets
 from loadcube.operators.frames import sum_by
 from loadcube.operators.graph import least_connected
@@ -39,8 +39,8 @@ CROWD_CHUNK_BYTES = SHARD_BYTES = 1 << 20
 FIRST_BLOCK_SETS = 16
 SET = ["id", "set_hash"]
 SIGNED = (
-    "id long, text_hash long, doc_id long, n_shingles long, set_hash long, popularity double, "
-    "groups array<long>, text string"
+    "id long, text_hash long, doc_id long, copies long, n_shingles long, set_hash long, "
+    "popularity double, groups array<long>, text string"
 )
 PREFIXED = "id long, set_hash long, group long, size long, reach long"
 LINKS = pa.schema({"high": pa.int64(), "low": pa.int64(), "similarity": pa.float64()})
@@ -80,14 +80,14 @@ class JaccardJoin:
         block_bytes: int = 1 << 20,
     ):
         self._docs, self._similarity, self._block_bytes = docs, similarity, block_bytes
-        texts = keyed_texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+        texts = distinct_texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
         signed = take_census(texts, partial(_signature_keys, similarity), SIGNED, CHUNK_BYTES)
         self._rows = stage(signed).withColumn("home", F.get("groups", 0))
         grouped = self._rows.where(F.size("groups") > 0)
         self._sets = stage(
             grouped.groupBy("home", "set_hash").agg(
                 F.min("id").alias("id"),
-                F.count("*").alias("copies"),
+                F.sum("copies").alias("copies"),
                 F.max(F.octet_length("text") + ROW_BYTES).alias("bytes"),
                 *[F.first(name).alias(name) for name in ("popularity", "groups", "text")],
             )
@@ -99,15 +99,13 @@ class JaccardJoin:
 
     def classes(self) -> DataFrame:
         """Each row's `doc_id`, `n_shingles` and `component_id`: the least id that links reach."""
-        joined = self._rows.join(self._stars().toDF("id", "least"), "id", "left")
         component_id = F.coalesce("least", "doc_id").alias("component_id")
-        return joined.select("doc_id", "n_shingles", component_id)
+        return each_copy(self._classed()).select("doc_id", "n_shingles", component_id)
 
     def survivors(self) -> DataFrame:
         """The input without near duplicates: of each class, the row with the least id, once."""
-        later = self._rows.join(self._stars().toDF("id", "least"), "id", "left")
-        counted = later.where("n_shingles > 0").groupBy(*KEY, "least").count()
-        surplus = stage(counted.where("least is not null or count > 1"))
+        linked = self._classed().where("n_shingles > 0 and (least is not null or copies > 1)")
+        surplus = stage(linked.select(*KEY, "least"))
         unique, repeated = without(self._docs, surplus), surplus.where("least is null")
         if repeated.isEmpty():
             return unique
@@ -137,9 +135,15 @@ class JaccardJoin:
         reached = join_salted(with_itself, self._sets.select("id", "copies"), ["id"])
         totals = stage(sum_by(reached, ["low"], ["copies"]))
         by_id = join_salted(self._copies, totals, ["low"]).groupBy(F.col("high").alias("id"))
-        joined = self._rows.join(by_id.agg(F.max("copies").alias("reached")), "id", "left")
+        most = by_id.agg(F.max("copies").alias("reached"))
+        joined = each_copy(join_salted(self._rows.drop("text"), most, ["id"], "left"))
         return joined.select("doc_id", F.zeroifnull(F.col("reached") - 1).alias("n_links"))
 
+    def _classed(self) -> DataFrame:
+        """The distinct rows, with the `least` id of their class unless that is their own."""
+        stars = self._stars().toDF("id", "least")
+        return join_salted(self._rows.drop("text"), stars, ["id"], "left")
+
     def _all_links(self) -> DataFrame:
         members = self._sets.withColumns({"class": F.col("id"), "group": F.explode("groups")})
         return self._search(self._regroup_crowds(members), all_links=True).distinct()
@@ -269,10 +273,10 @@ def _signature_keys(similarity: Similarity, rows: pa.Table) -> ChunkKeys:
             "groups": list_array(least_ids[chosen], firsts),
             "text": pc.if_else(np.diff(firsts) > 0, rows["text"], None),
         }
-        return pa.table({name: rows[name] for name in (*KEY, "doc_id")} | described)
+        return pa.table({name: rows[name] for name in (*KEY, "doc_id", "copies")} | described)
 
-    ids = rows["id"].to_numpy()[signatures.sets]
-    return ChunkKeys(signatures.keys, np.ones(len(ids), np.int64), ids, assign_groups)
+    ids, copies = (rows[name].to_numpy()[signatures.sets] for name in ("id", "copies"))
+    return ChunkKeys(signatures.keys, copies, ids, assign_groups)
 
 
 def _shingle_keys(similarity: Similarity, sets: pa.Table) -> ChunkKeys:

@@ -34,7 +34,7 @@ from loadcube.llm.arrays import (
     window_starts,
 )
 from loadcube.llm.census import ChunkKeys, deal, parts_for, take_census
-from loadcube.llm.documents import KEY, keyed_texts
+from loadcube.llm.documents import KEY, distinct_texts, keyed_texts
 from loadcube.operators.joins import join_salted
 from loadcube.workspace import stage
 
@@ -44,7 +44,7 @@ HOME_TOKENS = 2048
 # Anchors are found block by block, so that the work stays in the processor's cache.
 BLOCK_TOKENS = 1 << 15
 
-REGIONS = "id long, text_hash long, origin long, length long, home long, text binary"
+REGIONS = "id long, text_hash long, copies long, origin long, length long, home long, text binary"
 SPANS = "digest binary, id long, start long, end long"
 TRIMMED = "doc_id long, n_tokens long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -72,11 +72,11 @@ def remove_passages(
     `search` is an Arrow function from a shard's regions, with `digest`, least `id` and `text`, to
     the `SPANS` of their repeats.
     """
-    texts = keyed_texts(docs)
-    cut = take_census(texts.drop("doc_id"), partial(_anchor_keys, windows), REGIONS, CHUNK_BYTES)
+    texts = distinct_texts(docs).drop("doc_id")
+    cut = take_census(texts, partial(_anchor_keys, windows), REGIONS, CHUNK_BYTES)
     regions = stage(cut.withColumn("digest", F.unhex(F.sha2("text", 256))))
     merged = regions.groupBy("digest", "home", "text")
-    distinct = stage(merged.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    distinct = stage(merged.agg(F.min("id").alias("id"), F.sum("copies").alias("copies")))
 
     homed, crowded = distinct.where("home is not null"), distinct.where("home is null")
     parts = parts_for(homed, F.length("text"), shard_bytes)
@@ -84,7 +84,7 @@ def remove_passages(
     counted = take_census(crowded, partial(_window_keys, windows), SPANS, CROWDED_CHUNK_BYTES)
     found = stage(shards.applyInArrow(search, SPANS).union(counted))
 
-    places = regions.drop("text", "home")
+    places = regions.drop("text", "home", "copies")
     in_first_copies = places.join(found, ["digest", "id"])
     copied = distinct.where("copies > 1").select("digest", "copies", F.col("id").alias("least"))
     repeat = windows.is_repeat(F.col("copies"), F.col("least"), F.col("id"))
@@ -94,7 +94,8 @@ def remove_passages(
     )
     span = F.struct(*[(F.col("origin") + F.col(end)).alias(end) for end in ("start", "end")])
     per_text = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    marked = texts.join(per_text, KEY, "left").select(F.col("doc_id").cast("long"), "text", "spans")
+    every_row = join_salted(keyed_texts(docs), per_text, KEY, "left")
+    marked = every_row.select(F.col("doc_id").cast("long"), "text", "spans")
     removed = F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)")
     return marked.mapInArrow(partial(_trim, windows), TRIMMED).withColumn("n_removed", removed)
 
@@ -149,6 +150,7 @@ def _anchor_keys(windows: Windows, rows: pa.Table) -> ChunkKeys:
     tokens = windows.split(rows["text"])
     text, first, stop, anchors = _anchor_runs(tokens, windows)
     stretch = (rows["id"].to_numpy()[text] << 16) + (first - tokens.offsets[text]) // HOME_TOKENS
+    copies = rows["copies"].to_numpy()[text]
 
     def cut_regions(counts: np.ndarray, homes: np.ndarray) -> pa.Table:
         shared, crowded = counts > 1, counts > windows.max_anchor_count
@@ -156,6 +158,7 @@ def _anchor_keys(windows: Windows, rows: pa.Table) -> ChunkKeys:
         ends = np.maximum.reduceat(stop, heads)[shared[heads]] + windows.width - 1
         heads = heads[shared[heads]]
         region = {
+            "copies": copies[heads],
             "origin": first[heads] - tokens.offsets[text[heads]],
             "length": ends - first[heads],
             "home": pa.array(homes[heads], mask=crowded[heads]),
@@ -163,7 +166,7 @@ def _anchor_keys(windows: Windows, rows: pa.Table) -> ChunkKeys:
         }
         return pa.table({name: rows[name].take(text[heads]) for name in KEY} | region)
 
-    return ChunkKeys(anchors, np.ones(len(anchors), np.int64), stretch, cut_regions)
+    return ChunkKeys(anchors, copies, stretch, cut_regions)
 
 
 def _window_keys(windows: Windows, regions: pa.Table) -> ChunkKeys:
