@@ -73,7 +73,8 @@ def _ids_of(table: DataFrame) -> DataFrame:
 def map_lookup(lookup: DataFrame, mappings: Mapping[str, Chain]) -> DataFrame:
     """Map the lookup's dimensions. Copies of a row and the edges' weights fold into its factor."""
     weighed = lookup.withColumn(FACTOR, scaling_factor(lookup))
-    return follow_all(sum_by(weighed, weighed.drop(FACTOR).columns, [FACTOR]), mappings, [FACTOR])
+    merged = sum_by(weighed, weighed.drop(FACTOR).columns, [FACTOR])
+    return follow_all(merged, mappings, [FACTOR], salted=True)
 
 
 def apply_scaling_factor(

@@ -55,6 +55,12 @@ def test_products_of_dimensions(spark, expand):
     assert_evenly_spread(expand({"a": places(spark, 5000), "b": places(spark, 20)}), 100_000)
 
 
+def test_mapping_a_lookup_whose_rows_share_a_subsector(spark, frame):
+    lookup = spark.range(200_000).withColumn("subsector", F.expr("if(id % 3 = 0, 'a', 'b')"))
+    edges = frame(EDGES, ("a", "x"), ("b", "y"))
+    assert_evenly_spread(map_lookup(lookup, {"subsector": [edges]}), 200_000)
+
+
 def test_copies_of_a_lookup_row_are_always_merged(frame):
     lookup = frame("id long, geography string", (1, "a"), (1, "a"))
     assert rows(map_lookup(lookup, {"geography": [frame(EDGES, ("a", "x"))]})) == [(1, "x", 2.0)]
