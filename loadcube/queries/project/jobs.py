@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcube.functions.units import KWH_PER_MWH
 from loadcube.model import DIMENSIONS, Selection, Source
@@ -28,7 +29,7 @@ from loadcube.project.definition import load_project
 from loadcube.project.tables import ProjectTables
 from loadcube.sources.readers import Format
 from loadcube.timeaxis import Outside
-from loadcube.workspace import output_folder
+from loadcube.workspace import output_folder, stage
 
 
 def _result_table(spark: SparkSession, output_dir: str | None, overwrite: bool) -> Output:
@@ -241,14 +242,13 @@ def derive_projected_dataset(
 ) -> DataFrame:
     """Project hourly home load to other years by the benchmark's growth, and save the dataset."""
     tables, store = ProjectTables(spark, data_dir), output_folder(spark, output_dir)
-    base = harmonize(
-        sources.homes(tables), keep=["geography", "subsector", "metric", "scenario", "ts"]
-    )
-    projected = sources.grow_homes(tables, base, years).select(
-        "geography", "subsector", "metric", "scenario", "model_year", "ts", "value"
-    )
+    keys = ["geography", "subsector", "metric", "scenario"]
+    base = stage(harmonize(sources.homes(tables), keep=[*keys, "ts"]))
+    projected = sources.grow_homes(tables, base, years).select(*keys, "model_year", "ts", "value")
+    each_year = F.explode(F.lit([f"{year:04}" for year in years]))
+    series = base.select(*keys).distinct().withColumn("model_year", each_year)
     records = sources.base_records(tables, projected.columns)
-    derive_dataset(projected, PROJECT_WEEK, records, store, "projected_homes", overwrite)
+    derive_dataset(projected, PROJECT_WEEK, records, store, "projected_homes", overwrite, series)
     return open_derived(spark, store, "projected_homes").data
 
 
