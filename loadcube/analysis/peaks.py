@@ -53,6 +53,33 @@ def coincident_peak(loads: DataFrame, part: str, system: Sequence[str]) -> DataF
     )
 
 
+def monthly_peaks(
+    loads: DataFrame, keys: Sequence[str], parts: Sequence[str], zone: str
+) -> DataFrame:
+    """A year's `energy` and `peak` by series and `month` in `zone`, and each part's load then.
+
+    The load is the sum of the columns `parts`, of which a null one is 0. `hours` counts the rows
+    of a month, and `is_annual_peak` marks the first month of the series' highest peak.
+    """
+    filled = loads.fillna(0.0, list(parts)).withColumn("value", sum(map(F.col, parts)))
+    months = filled.groupBy(*keys, F.month(clock.local_date("ts", zone)).alias("month")).agg(
+        F.count("*").alias("hours"),
+        F.sum("value").alias("energy"),
+        peak_of("value", *parts).alias("top"),
+    )
+    annual = F.max("top").over(Window.partitionBy(*keys))
+    return months.select(
+        *keys,
+        "month",
+        "hours",
+        "energy",
+        F.col("top.ts").alias("peak_ts"),
+        F.col("top.load").alias("peak"),
+        *[F.col("top")[part].alias(f"peak_{part}") for part in parts],
+        (F.col("top.ts") == annual["ts"]).alias("is_annual_peak"),
+    )
+
+
 def load_duration_curve(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `hour_rank` by falling load, with `time_share` and `energy_share` so far."""
     series = Window.partitionBy(*keys)

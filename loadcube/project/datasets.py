@@ -31,6 +31,7 @@ OUTLOOK_ELECTRICITY = ("el_chill", "el_vent", "el_warm", "el_misc")
 OUTLOOK_METRICS = (*OUTLOOK_ELECTRICITY, "gas_warm")
 
 _WEATHER = {"weather_year": str(WEATHER_YEAR)}
+_HOME_TRIVIAL = {"sector": "res", "model_year": str(HOME_YEAR), **_WEATHER}
 _BUILDING_TRIVIAL = {"scenario": "baseline", "model_year": "2012", **_WEATHER}
 _SOLAR_TRIVIAL = {"scenario": "baseline", **_WEATHER}
 _OUTLOOK_TRIVIAL = {
@@ -43,13 +44,20 @@ _OUTLOOK_TRIVIAL = {
 
 def homes(tables: ProjectTables) -> Dataset:
     """Hourly kWh of sampled homes. Their week runs on each county's standard clock."""
-    trivial = {"sector": "res", "model_year": str(HOME_YEAR), **_WEATHER}
-    return Dataset(tables["home_loads"], PROJECT_WEEK, trivial=trivial)
+    return Dataset(tables["home_loads"], PROJECT_WEEK, trivial=_HOME_TRIVIAL)
 
 
 def home_electricity(tables: ProjectTables) -> Dataset:
     """The homes' non-null values of electric end uses."""
-    dataset = homes(tables)
+    return _electric_homes(homes(tables))
+
+
+def home_year_electricity(tables: ProjectTables) -> Dataset:
+    """The same for a smaller sample of homes over the whole year."""
+    return _electric_homes(Dataset(tables["year_homes"], PROJECT_YEAR, trivial=_HOME_TRIVIAL))
+
+
+def _electric_homes(dataset: Dataset) -> Dataset:
     electric = F.col("metric").isin(*HOME_ELECTRICITY) & F.isnotnull("value")
     return replace(dataset, data=dataset.data.where(electric))
 

@@ -42,8 +42,12 @@ SCHEMAS = {
         mapping string, mapping_type string, from_dimension string, to_dimension string,
         from_id string, to_id string, from_fraction double""",
 }
-# Separate runs of the building model cover the whole year, in the same layout.
-SCHEMAS |= {"year_series": SCHEMAS["load_series"], "year_lookup": SCHEMAS["load_lookup"]}
+# Separate runs of the building and home models cover the whole year, in the same layouts.
+SCHEMAS |= {
+    "year_series": SCHEMAS["load_series"],
+    "year_lookup": SCHEMAS["load_lookup"],
+    "year_homes": SCHEMAS["home_loads"],
+}
 
 # The columns of the subset matrix in `dimension_records`.
 SELECTORS = ("in_com", "in_res", "in_trans", "in_ind")

@@ -76,6 +76,16 @@ INSERT INTO load_series VALUES
 INSERT INTO load_lookup VALUES
     (1, 't1', 'com', 'shop'), (1, 't2', 'com', 'shop'), (2, 't2', 'com', 'shop'),
     (NULL, 't1', 'com', 'barn');
+INSERT INTO year_lookup VALUES (5, 't1', 'com', 'shop'), (5, 't2', 'com', 'shop');
+INSERT INTO year_series VALUES
+    (5, '2012-07-01 21:00:00+00', 0.002, 0.001, 9), (5, '2012-07-01 21:30:00+00', NULL, 0.001, 9),
+    (5, '2012-02-01 05:00:00+00', 0.001, NULL, 9), (5, '2012-01-01 05:00:00+00', 0.001, NULL, 9),
+    (5, '2012-03-05 12:00:00+00', NULL, NULL, 9);
+INSERT INTO year_homes VALUES
+    (1, 'H1', 'villa', 'as_built', 'el_cool', '2012-07-01 20:00:00+00', 1),
+    (1, 'H1', 'villa', 'as_built', 'el_cool', '2012-07-02 20:00:00+00', 9),
+    (1, 'H1', 'villa', 'as_built', 'gas_heat', '2012-02-01 04:00:00+00', 30),
+    (1, 'H1', 'villa', 'heat_pumps', 'el_heat', '2012-02-01 04:00:00+00', 10);
 INSERT INTO solar_profiles VALUES
     (1, '2012-10-29 05:00:00+00', 0.5), (1, '2012-01-01 00:00:00+00', 0.25);
 INSERT INTO solar_lookup VALUES (1, 't1', '2030', 'res', 'p', 2), (1, 't1', '2040', 'res', 'p', 4);
@@ -136,6 +146,19 @@ def test_net_load(run):
     assert rows(run("net_load")) == [("c1", *row) for row in expected]
 
 
+def test_heat_pumps_move_the_year_s_peak_into_winter(run):
+    # The last hours of January and of December on the project's clock. The latter is wrapped.
+    january, july, december = "2012-02-01 04:00", "2012-07-01 20:00", "2013-01-01 04:00"
+    assert rows(run("seasonal_peaks")) == [
+        ("S", "base", 1, 1, 2, january, 2, 2, 0, False),
+        ("S", "base", 7, 2, 18, july, 9, 8, 1, True),
+        ("S", "base", 12, 1, 2, december, 2, 2, 0, False),
+        ("S", "pumps", 1, 1, 12, january, 12, 2, 10, True),
+        ("S", "pumps", 7, 1, 8, july, 8, 8, 0, False),
+        ("S", "pumps", 12, 1, 2, december, 2, 2, 0, False),
+    ]
+
+
 def test_load_duration_curve(run):
     assert rows(run("load_duration_curve")) == [
         ("c1", "as_built", MIDNIGHT, 2, 2, 1.0, 1.0),
