@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from loadcube.workspace import task_count
 MAX_HOT_KEYS = 500
 # A hot key is cut into pieces that are this much smaller than a task, so that they deal out evenly.
 PIECES_PER_TASK = 8
+# About the most rows of a table with unique keys that one task of a shuffled join holds.
+KEYS_PER_TASK = 500_000
 EXACT_TYPES = ("string", "binary", "int", "bigint", "date", "timestamp", "timestamp_ntz")
 
 
@@ -43,6 +46,7 @@ def join_salted(
     how: str = "inner",
     nulls_equal: bool = False,
     first_match: bool = False,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti-join of facts that have to stay row for row.
 
@@ -52,7 +56,12 @@ def join_salted(
     row compress to almost nothing.
 
     With `first_match`, repeated keys of `table` count once, at no cost of a further shuffle.
+
+    `unique_keys` promises that `table` has each key once. It is then cut into as many parts as its
+    rows call for. A task holds one part, and the facts pass through without being held or sorted.
     """
+    if unique_keys and nulls_equal:
+        raise ValueError("unique_keys cannot be combined with nulls_equal")
     join = join_nulls_equal if nulls_equal else type(facts).join
 
     def matches(rows: DataFrame, *salt: str) -> DataFrame:
@@ -60,11 +69,20 @@ def join_salted(
 
     if fits_broadcast(table):
         return join(facts, F.broadcast(matches(table)), list(keys), how)
+    tasks = task_count(facts.sparkSession)
+    if unique_keys:
+        tasks = max(tasks, math.ceil(table.count() / KEYS_PER_TASK))
+
+    def parts(rows: DataFrame, *salt: str) -> DataFrame:
+        if unique_keys:
+            return rows.repartition(tasks, *keys, *salt).hint("shuffle_hash")
+        return matches(rows, *salt)
+
     # Equal keys hash alike only if they have the same type on both sides.
     key = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in keys])
-    hot = {} if facts.isStreaming else _pieces_of_hot_keys(facts, key)
+    hot = {} if facts.isStreaming else _pieces_of_hot_keys(facts, key, tasks)
     if not hot:
-        return join(facts, matches(table), list(keys), how)
+        return join(facts, parts(table), list(keys), how)
     listed = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
     pieces = F.when(key.isin(list(hot)), listed[key]).otherwise(1)
     # A partition holds the same rows when it is computed again, so this salt survives a retry.
@@ -72,13 +90,13 @@ def join_salted(
     cells = [named(name) for name, kind in facts.dtypes if kind in EXACT_TYPES]
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *cells), pieces))
     if not nulls_equal:
-        salted = salted.repartition(task_count(facts.sparkSession), *keys, "_salt")
+        salted = salted.repartition(tasks, *keys, "_salt")
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join(salted, matches(copied, "_salt"), [*keys, "_salt"], how).drop("_salt")
+    return join(salted, parts(copied, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _pieces_of_hot_keys(facts: DataFrame, key: Column) -> dict[int, int]:
+def _pieces_of_hot_keys(facts: DataFrame, key: Column, tasks: int) -> dict[int, int]:
     frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {2 * MAX_HOT_KEYS})")
     total, counts = facts.select(key.alias("key")).agg(F.count("*"), frequent).first()
-    piece = max(total // (PIECES_PER_TASK * task_count(facts.sparkSession)), 1)
+    piece = max(total // (PIECES_PER_TASK * tasks), 1)
     return {hashed: count // piece for hashed, count in counts if count >= 2 * piece}

@@ -90,13 +90,14 @@ def merge_series(series: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace all rows of each changed hour by its one change, and add the hours that are new.
 
     `origin` is 'kept', 'updated' or 'inserted'. Unlike a full outer join, these joins leave the
-    series unshuffled while the changes are small enough to broadcast.
+    series unshuffled while the changes are small enough to broadcast. Either way a task holds
+    only changed hours, so its memory does not depend on how many hours are stored.
     """
     key = list(HOUR_KEY)
-    kept = join_salted(series, changes, key, "anti").withColumn("origin", F.lit("kept"))
-    # Spark moves a semi-join below the `distinct` if it can broadcast. If not, copies merge first.
-    stored_hours = series.select(*key).distinct()
-    replaced = stored_hours.join(changes, key, "semi").withColumn("origin", F.lit("updated"))
+    unchanged = join_salted(series, changes, key, "anti", unique_keys=True)
+    kept = unchanged.withColumn("origin", F.lit("kept"))
+    displaced = join_salted(series.select(*key), changes, key, "semi", unique_keys=True)
+    replaced = displaced.distinct().withColumn("origin", F.lit("updated"))
     changed = changes.join(replaced, key, "left").fillna({"origin": "inserted"})
     return union_all([kept, changed])
 
