@@ -24,6 +24,7 @@ from loadcube.operators.time_alignment import shift_interval_convention
 from loadcube.plans import uploads
 from loadcube.quality.coverage import SINGLE, count_of, first_missing_slot
 from loadcube.streaming.arrivals import catch_up
+from loadcube.streaming.repeats import first_arrivals
 from loadcube.streaming.upserts import UpsertTable
 from loadcube.timeaxis import Label, TimeGrid
 from loadcube.workspace import cached, concurrently
@@ -61,8 +62,8 @@ def track_mapped_totals(
 ) -> DataFrame:
     """Keep the mapped sum `value` and its `source_rows` by `keys` in `store/totals`.
 
-    Rows that are equal in all columns count once, however far apart they arrive. The state for
-    that has an entry per distinct row; it is spread evenly by the row's hash and kept on disk.
+    Rows that are equal in all columns count once, however far apart they arrive. For that, the
+    delivered rows are kept in `store/arrived`, and each batch is compared with the earlier ones.
     """
     spark = facts.sparkSession
     table = UpsertTable(spark, f"{store}/totals", keys, totals=["value", "source_rows"])
@@ -72,24 +73,12 @@ def track_mapped_totals(
         return map_to_project(counted, mappings, keys, tallies=["source_rows"])
 
     def apply(rows: DataFrame, batch: int) -> None:
-        table.upsert(totals_of(rows), batch)
+        table.upsert(totals_of(first_arrivals(spark, f"{store}/arrived", rows, batch)), batch)
 
-    catch_up(_first_arrivals(facts), apply, store, large_state=True)
+    catch_up(facts, apply, store)
     return table.read(totals_of(facts).schema)
 
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch in which it first arrives.
-
-    A stream's `dropDuplicates` would send all copies of a row to one task, whereas an aggregate
-    merges them before the shuffle. In a stream the current time is that of the batch, even when
-    the batch is replayed, so a row is new if it has been seen at only one time.
-    """
-    timed = stream.withColumn("_seen", F.current_timestamp())
-    rows = timed.groupBy(*stream.columns).agg((F.min("_seen") == F.max("_seen")).alias("_new"))
-    return rows.where("_new").drop("_new")
-
-
 def track_coverage(series: DataFrame, grid: TimeGrid, store: str) -> DataFrame:
     """Keep how far each series `id` covers a grid in `store/coverage`.
 

@@ -88,3 +88,21 @@ class UpsertTable:
             if is_current and filesystem.is_finished(self.spark, folder):
                 folders[int(match["batch"])], covered_from = folder, int(match["first"])
         return folders
+
+
+class AppendTable(UpsertTable):
+    """A table that keeps every row of every batch, copies too. Merging only joins its folders."""
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a batch, unless it has been added before. No batch may be left out."""
+        if batch > max(self._current_folders(), default=-1) + 1:
+            raise FileNotFoundError(f"{self.path} lacks batch {batch - 1}; start a new store")
+        super().upsert(rows, batch)
+
+    def split_at(self, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that came before the latest batch, and its own."""
+        rows, number = self.spark.read.parquet(*self._current_folders().values()), F.col("_batch")
+        return rows.where(number < batch).drop("_batch"), self.keys_changed_by(batch)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
