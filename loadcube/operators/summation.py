refresh_mapped_dataset: join days, not single hours

Symptom: A refresh shuffled 180 MB for 26 MB of input.
Evidence: 138 MB came from summing the revised cells. Every hour that feeds them was listed (1.9 million rows), and that list and the series went through five shuffles hour by hour.
Fix: Pack cells, changes and series into the 24-hour rows that mapping already uses and join those, so the refresh shuffles the series once. Small uploads still filter the series at the scan.
Effect: at 1 GB of input CPU 724 -> 567 s, shuffle 2.36 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.47 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 940 -> 147 MB; at 6 GB of input CPU 2876 -> 1537 s, shuffle 14.86 -> 4.39 GB, spill 1.26 -> 0.00 GB, read 3.38 -> 2.62 GB, longest task 47 -> 51 s, peak JVM execution memory of a task 1057 -> 369 MB; with hot keys, at 1 GB of input CPU 740 -> 523 s, shuffle 2.25 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.50 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 940 -> 147 MB.

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.functions.columns import named
-from loadcube.operators.frames import scale, sum_by
+from loadcube.operators.frames import scale, sum_by, union_all
+from loadcube.operators.joins import fits_broadcast, join_salted
 from loadcube.timeaxis import HOUR, micros
+from loadcube.workspace import stage
 
 WEIGHT = "_row_weight"
 # The value columns of a packed row. With many more, the JVM stops compiling the generated code.
@@ -69,6 +71,54 @@ def sum_relabelled(
     return _unpack(blocks, summed, hours)
 
 
+def sum_corrected(
+    cells: DataFrame,
+    series: DataFrame,
+    changes: DataFrame,
+    factors: DataFrame,
+    dimensions: Sequence[str],
+) -> DataFrame:
+    """The weighted sum of the series in each listed cell, with the changes in place of their hours.
+
+    Args:
+        cells: The cells to sum, once each: `dimensions` and `ts`. One without a time gives no row.
+        series: Hourly rows: `id`, `ts` and `value`.
+        changes: A row for each `id` and `ts` that replaces all of that hour, even with a null.
+        factors: The `WEIGHT` with which each `id` feeds each combination of `dimensions`.
+
+    Cells, series and changes are packed into the same blocks of hours and joined block by block,
+    so the series are shuffled once, in packed rows.
+    """
+    cell, block = [*dimensions, "ts"], ["id", "ts"]
+    hours = [f"_hour_{hour}" for hour in range(PACKED_WIDTH)]
+    new_hours = [f"_new_{hour}" for hour in range(PACKED_WIDTH)]
+    # Its `_filled` marks the listed hours, and only those are unpacked in the end.
+    wanted = _pack(cells, cell, [], PACKED_WIDTH)
+    feeds = stage(join_salted(factors, wanted, dimensions, nulls_equal=True))
+    new = _pack(changes, block, ["value"], PACKED_WIDTH).toDF(*block, "_changed", *new_hours)
+    feeds = stage(join_salted(feeds, new, block, "left"))
+
+    # The changed hours are added without values, so that a block with no stored rows joins too.
+    stored = union_all([_drop_unneeded(series, feeds), changes.select(*block)])
+    old = _pack(stored, block, ["value"], PACKED_WIDTH).drop("_filled").toDF(*block, *hours)
+    latest = {
+        name: F.expr(f"if(getbit(_changed, {hour}) = 1, {new_hours[hour]}, {name})")
+        for hour, name in enumerate(hours)
+    }
+    pieces = join_salted(feeds, old, block).withColumns(latest)
+    sums = sum_by(scale(pieces, F.col(WEIGHT), hours), [*cell, "_filled"], hours)
+    blocks = sums.select(*cell, "_filled", F.array(*hours).alias("value"))
+    return _unpack(blocks, ["value"], PACKED_WIDTH)
+
+
+def _drop_unneeded(series: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Keep only the hours that the blocks of `feeds` mark, unless that would take a shuffle."""
+    if not fits_broadcast(feeds):
+        return series
+    needed = stage(_unpack(feeds.select("id", "ts", "_filled"), [], PACKED_WIDTH))
+    return join_salted(series, needed, ["id", "ts"], "semi") if fits_broadcast(needed) else series
+
+
 def _pack(facts: DataFrame, keys: Sequence[str], values: Sequence[str], hours: int) -> DataFrame:
     """Sum facts into blocks whose `ts` is that of their first hour.
 

@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.operators.frames import scale, sum_by, union_all
+from loadcube.operators.frames import union_all
 from loadcube.operators.joins import join_nulls_equal, join_salted
-from loadcube.operators.summation import WEIGHT
+from loadcube.operators.summation import sum_corrected
 from loadcube.workspace import stage
 
-HOUR_KEY = ["id", "ts"]
-
 
 def refresh_cells(
     stored: DataFrame,
@@ -31,16 +29,12 @@ def refresh_cells(
         factors: How the series feed the dimensions, from `series_factors`.
 
     Each cell gains its `previous` value and a `status`: 'added', 'revised' or 'kept'. Only the
-    cells that a change feeds are summed again, from only the hours that feed them. Unlike adding
+    cells that a change feeds are summed again, from only the series that feed them. Unlike adding
     differences, that leaves no rounding behind, and gives null where no value remains.
     """
     cell = [*dimensions, "ts"]
     touched = stage(join_salted(changes, factors, ["id"]).select(*cell).distinct())
-    feeds = stage(join_salted(factors, touched, dimensions, nulls_equal=True))
-    unchanged = stage(feeds.select(*HOUR_KEY).distinct().join(changes, HOUR_KEY, "anti"))
-    others = sum_by(join_salted(series, unchanged, HOUR_KEY, "semi"), HOUR_KEY)
-    pieces = join_salted(feeds, others.unionByName(changes), HOUR_KEY)
-    fresh = sum_by(scale(pieces, F.col(WEIGHT)), cell)
+    fresh = sum_corrected(touched, series, changes, factors, dimensions)
 
     before = stored.select(*cell, F.col("value").alias("previous"))
     kept = join_nulls_equal(before, touched, cell, "anti")
